@@ -1,0 +1,16 @@
+"""Integer expressions that Spark has no single function for."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def floor_div(number: Column | str, divisor: int) -> Column:
+    """Division rounded down, exact for every 64-bit integer, negative ones too."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("long")
+
+
+def sum_if(condition: Column, amount: Column | str) -> Column:
+    """The sum of an amount over the rows that meet a condition; 0 if no row does."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(F.when(condition, amount).otherwise(0))
