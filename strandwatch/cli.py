@@ -1,0 +1,163 @@
+"""The command line. Every command exits with 0 on success, and with 1 on wrong usage or failure."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from strandwatch.jobs.amino_acid_reports import amino_acid_frames_job, amino_acid_report_job
+from strandwatch.operators.logs.alerts import LABEL_STYLES, replay_alerts
+from strandwatch.operators.logs.configs import AlertConfig
+from strandwatch.plans.catalog import ready_made_queries
+from strandwatch.sources.storage import shared_folder
+from strandwatch.sources.topics import Capture, FolderBroker, KafkaBroker, as_capture, open_topics
+from strandwatch.streaming.alerting import malformed_messages, syslog_alert_job
+from strandwatch.streaming.log_files import ingest_log_files
+from strandwatch.streaming.runs import StreamRun
+
+log = logging.getLogger("strandwatch")
+
+TOPICS_HELP = "Kafka servers (host:port), a topic folder, or a capture table (*.parquet)"
+POLL_SECONDS = 1
+
+
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str):
+        self.print_usage(sys.stderr)
+        self.exit(1, f"{self.prog}: {message}\n")
+
+
+def _open_sink(address: str) -> KafkaBroker | FolderBroker:
+    sink = open_topics(address)
+    if isinstance(sink, Capture):
+        raise ValueError(f"{address} is a capture, which can't be published to")
+    return sink
+
+
+def _stream_run(spark: SparkSession, args: argparse.Namespace, name: str) -> StreamRun:
+    """Unless told otherwise a job resumes by its name, as a consumer group does."""
+    folder = args.state or f"{shared_folder(spark)}/strandwatch/{args.command}-{quote(name, safe='')}"
+    return StreamRun(folder, None if args.once else args.interval)
+
+
+def _count(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = amino_acid_report_job if args.command == "report" else amino_acid_frames_job
+    job(spark, args.input, args.output, args.code_file, compat=not args.corrected)
+
+
+def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = syslog_alert_job(
+        spark,
+        open_topics(args.source),
+        _open_sink(args.sink or args.source),
+        AlertConfig(args.group, args.in_pattern, args.out_topic, args.interval, args.threshold),
+        _stream_run(spark, args, args.group),
+        labels=args.labels,
+        fail_on_malformed=args.fail_on_malformed,
+    )
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(POLL_SECONDS)
+        for batch_id, n_malformed in malformed_messages(query).items():
+            if batch_id > reported and n_malformed:
+                log.warning("batch %s: dropped %s malformed messages", batch_id, n_malformed)
+                reported = batch_id
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = _stream_run(spark, args, f"{args.topic}-{args.folder}")
+    ingest_log_files(spark, args.folder, _open_sink(args.sink), args.topic, run).awaitTermination()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    replay_alerts(as_capture(open_topics(args.source).read(spark, args.topic))).write.parquet(args.output)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = ready_made_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--state", help="folder on shared storage from which the job resumes")
+    command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = _Parser(prog="strandwatch", description=__doc__)
+    parser.set_defaults(master=None)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    for name, purpose, output in (
+        ("report", "count amino acids into one sorted report", "new folder for the report"),
+        ("frames", "count amino acids into one folder per frame", "prefix of the new folders *_RF1 to *_RF3"),
+    ):
+        count = commands.add_parser(name, help=purpose, description=purpose)
+        count.add_argument("input", help="FASTA file, folder or glob")
+        count.add_argument("output", help=output)
+        count.add_argument("code_file", help="codon table: name, symbol and codons, separated by tabs")
+        count.add_argument("--corrected", action="store_true", help="skip headers; read runs of tabs as one")
+        count.set_defaults(run=_count)
+
+    alert = commands.add_parser("alert", help="republish severe log messages as JSON alerts")
+    alert.add_argument("source", help=TOPICS_HELP)
+    alert.add_argument("master", help="Spark master, such as local[4] or yarn")
+    alert.add_argument("in_pattern", help="regular expression for whole topic names; case is ignored")
+    alert.add_argument("out_topic")
+    alert.add_argument("group", help="consumer group; starting the same group again resumes it")
+    alert.add_argument("interval", type=int, help="milliseconds between batches")
+    alert.add_argument("threshold", type=int, help="mildest severity that alerts, from 0 (emerg) to 7 (debug)")
+    alert.add_argument("--sink", help="where the output topic is, if not at the source")
+    alert.add_argument("--labels", choices=LABEL_STYLES, default="compat", help="how the JSON field is named")
+    alert.add_argument("--fail-on-malformed", action="store_true", help="stop instead of counting them")
+    _add_stream_options(alert)
+    alert.set_defaults(run=_alert)
+
+    ingest = commands.add_parser("ingest", help="publish the lines of log files as they land in a folder")
+    ingest.add_argument("folder")
+    ingest.add_argument("sink", help="Kafka servers (host:port) or a topic folder")
+    ingest.add_argument("topic")
+    ingest.add_argument("--interval", type=int, default=5000, help="milliseconds between batches")
+    _add_stream_options(ingest)
+    ingest.set_defaults(run=_ingest)
+
+    replay = commands.add_parser("replay", help="decode an alert topic, from its beginning, into a table")
+    replay.add_argument("source", help=TOPICS_HELP)
+    replay.add_argument("topic")
+    replay.add_argument("output", help="new folder for the Parquet table")
+    replay.set_defaults(run=_replay)
+
+    query = commands.add_parser("query", help="run a ready-made query over a data folder")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
+    query.add_argument("data_dir")
+    query.add_argument("output", nargs="?", help="new folder for the result; without it, some rows are shown")
+    query.set_defaults(run=_query)
+
+    commands.add_parser("list", help="list the ready-made queries")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in ready_made_queries().items():
+            print(f"{name:32}{query.__doc__}")
+        return 0
+
+    logging.basicConfig(format="%(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"strandwatch {args.command}").config("spark.ui.enabled", "false")
+    try:
+        args.run((builder.master(args.master) if args.master else builder).getOrCreate(), args)
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
+        print(f"strandwatch {args.command}: {error}", file=sys.stderr)
+        return 1
+    return 0

@@ -14,7 +14,10 @@ SEVERITY_ALIASES = {"panic": 0, "error": 3, "warning": 4}
 # The names that established consumers of the alert topic expect: " err" has a leading space.
 COMPAT_SEVERITY_NAMES = ("emerg", "alert", "crit", " err", "warn", "notice", "info", "debug")
 
-CRITICAL, ERROR, WARNING, DEBUG = 2, 3, 4, 7
+CRITICAL, ERROR, WARNING, INFO, DEBUG = 2, 3, 4, 6, 7
+
+# Stands for a word that varies in a message template.
+VARIABLE = "<*>"
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _DAYS_UP_TO = {
@@ -97,7 +100,7 @@ def logged_second(time: Column, year: int) -> Column:
 def mask_numbers(text: Column) -> Column:
     """Replace every space-delimited word that holds an ASCII digit with ``<*>``."""
     # Starting only at a word's first character keeps the search linear in very long words.
-    return F.regexp_replace(text, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")
+    return F.regexp_replace(text, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
 
 
 def name_like_words(text: Column) -> Column:

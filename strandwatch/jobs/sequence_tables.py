@@ -13,8 +13,7 @@ from strandwatch.operators.sequences.file_counts import (
     files_without_code,
 )
 from strandwatch.sources.keyed_table import KeyedTable
-from strandwatch.sources.storage import cut_lineage
-from strandwatch.sources.tables import write_table
+from strandwatch.sources.storage import cut_lineage, write_table
 
 
 def load_codon_dictionaries(code_lines: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From topic records to JSON alerts and back. Every step works row by row, on tables and on streams."""
+"""From topic records to JSON alerts and back. The steps work on tables and on streams alike."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from strandwatch.functions.syslog import (
     leading_severity,
     severity_name,
 )
+from strandwatch.operators.logs.entries import once_per_record
 
 # The ways to name an alert's JSON field, each as the labels of severities 0 to 7.
 LABEL_STYLES = {
@@ -57,3 +58,9 @@ def decode_alerts(records: DataFrame, column: str = "value") -> DataFrame:
     # Passing through a generator keeps later filters from parsing the JSON once more for each use.
     fields = F.inline_outer(F.array(decode_alert(F.col(column).cast("string"))))
     return with_severity(records.select("*", fields).withColumn("decoded", F.col("line").isNotNull()))
+
+
+def replay_alerts(capture: DataFrame) -> DataFrame:
+    """Each record of one alert topic, once, with its place, its time and what `decode_alerts` finds in it."""
+    decoded = decode_alerts(once_per_record(capture, "msg_time", "msg_value"), "msg_value")
+    return decoded.select("partition_no", "msg_offset", "msg_time", "decoded", "label", "line", "severity")

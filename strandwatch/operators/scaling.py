@@ -1,6 +1,7 @@
 """Building blocks that keep ordered work spread out when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows while they are used more than once. Their lineage stays, so lost ones are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings that shapes a plan. More than ``limit`` rows are an error, never cut off."""
     fetched = rows.take(limit + 1)
@@ -31,9 +41,11 @@ def with_running_extreme(
     order: str,
     block_size: int,
     ahead: bool = False,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Add the greatest ``value`` of a key up to each row, or with ``ahead`` the least from that row on.
 
+    ``order`` must be unique within a key. With ``exclusive`` a row's own value is left out.
     A plain window would sort a whole key in one task. Here rows are sorted within blocks of
     ``block_size`` values of the integer column ``order``, and a key only gathers one row per block.
     """
@@ -52,6 +64,7 @@ def with_running_extreme(
         .where(F.col("_carried").isNotNull())
     )
     own_block = Window.partitionBy(*block).orderBy(direction(order))
+    own_block = own_block.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return (
         blocked.withColumn(name, extreme(name).over(own_block))
         .join(carried, block, "left")

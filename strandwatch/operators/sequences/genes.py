@@ -1,6 +1,6 @@
 """Candidate genes: open reading frames (ORFs), and the codons that they are written in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, ascii_slice, frame_at
@@ -15,7 +15,7 @@ from strandwatch.sources.storage import cut_lineage
 MIN_CODONS = 100
 GENE = (*RECORD, "start_pos")
 
-_OPPOSITE_STOPS = tuple(map(opposite_codon, STOP_CODONS))
+OPPOSITE_STOPS = tuple(map(opposite_codon, STOP_CODONS))
 
 
 def find_orfs(tiles: DataFrame, width: int, strands: str = "+-", min_codons: int = MIN_CODONS) -> DataFrame:
@@ -34,8 +34,8 @@ def find_orfs(tiles: DataFrame, width: int, strands: str = "+-", min_codons: int
         ),
         "-": RunRule(
             "-",
-            joins=lambda before, after: after not in _OPPOSITE_STOPS,
-            flags=lambda codon: int(codon in _OPPOSITE_STOPS),
+            joins=lambda before, after: after not in OPPOSITE_STOPS,
+            flags=lambda codon: int(codon in OPPOSITE_STOPS),
             anchor=opposite_codon(START_CODON),
             min_length=min_codons,
         ),
@@ -54,39 +54,35 @@ def find_orfs(tiles: DataFrame, width: int, strands: str = "+-", min_codons: int
     return orfs.where(F.col("n_codons") >= min_codons)
 
 
+def frame_on_own_strand() -> Column:
+    """The frame of a region with ``strand, start_pos, end_pos`` in a record of ``n_bases``."""
+    mirrored_start = F.col("n_bases") - F.col("end_pos") + 1
+    return frame_at(F.when(F.col("strand") == "+", F.col("start_pos")).otherwise(mirrored_start))
+
+
 def open_reading_frames(lines: DataFrame, min_codons: int = MIN_CODONS, tiling: Tiling = Tiling()) -> DataFrame:
     """The ORFs of both strands. Positions are those of the given strand, frames those of the ORF's own."""
     tiles = tiling.tiles(lines, RUN_OVERLAP)
-    mirrored_start = F.col("n_bases") - F.col("end_pos") + 1
-    frame = frame_at(F.when(F.col("strand") == "+", F.col("start_pos")).otherwise(mirrored_start))
     return (
         find_orfs(tiles, tiling.width, min_codons=min_codons)
         .join(record_lengths(tiles), list(RECORD))
-        .select(*RECORD, "strand", "start_pos", "end_pos", frame.alias("frame"), "n_codons")
-    )
-
-
-def longest_open_stretches(tiles: DataFrame, width: int, stops: tuple[str, ...] = STOP_CODONS) -> DataFrame:
-    """``*RECORD, frame, start_pos, n_codons`` of each record's longest run of plain, non-stop triplets."""
-    coder = TripletCoder.of_codons(set(TRIPLETS) - set(stops))
-    stretches = find_runs(tiles, width, coder, [RunRule(longest_only=True)])
-    best = F.min(F.struct((-F.col("length")).alias("shortness"), "frame", "start_pos")).alias("best")
-    return (
-        stretches.groupBy(*RECORD)
-        .agg(best)
-        .select(*RECORD, "best.frame", "best.start_pos", (-F.col("best.shortness")).alias("n_codons"))
+        .select(*RECORD, "strand", "start_pos", "end_pos", frame_on_own_strand().alias("frame"), "n_codons")
     )
 
 
 def best_reading_frame(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """Per record, its longest stretch free of stops, and how many stops that frame has in all."""
+    """Per record, its longest stretch of plain triplets without a stop, and all stops of that frame."""
     tiles = tiling.tiles(lines, RUN_OVERLAP)
+    open_triplets = TripletCoder.of_codons(set(TRIPLETS) - set(STOP_CODONS))
+    stretches = find_runs(tiles, tiling.width, open_triplets, [RunRule(longest_only=True)])
+    best = F.min(F.struct(-F.col("length"), "frame", "start_pos", F.col("length").alias("n_codons")))
     stops = tally(tiles, RECORD, TripletCoder.of_codons(STOP_CODONS), tiling.width)
-    n_stops = F.zeroifnull(F.get(F.array(*FRAME_COLUMNS), F.col("frame") - 1))
+    n_stops = F.zeroifnull(F.get(F.array(*FRAME_COLUMNS), F.col("best.frame") - 1))
     return (
-        longest_open_stretches(tiles, tiling.width)
+        stretches.groupBy(*RECORD)
+        .agg(best.alias("best"))
         .join(stops.groupBy(*RECORD).agg(*sum_frames()), list(RECORD), "left")
-        .select(*RECORD, "frame", "start_pos", "n_codons", n_stops.alias("n_stops"))
+        .select(*RECORD, "best.frame", "best.start_pos", "best.n_codons", n_stops.alias("n_stops"))
     )
 
 
@@ -107,6 +103,12 @@ def region_pieces(tiles: DataFrame, width: int, regions: DataFrame, extra_codons
     )
 
 
+def count_region_codons(tiles: DataFrame, width: int, regions: DataFrame) -> DataFrame:
+    """Partial counts ``*regions.columns, codon, n`` of the regions' codons as the given strand spells them."""
+    counts = tally(region_pieces(tiles, width, regions), regions.columns, TripletCoder.of_codons(TRIPLETS), width)
+    return counts.where("rf1 > 0").select(*regions.columns, F.col("label").alias("codon"), F.col("rf1").alias("n"))
+
+
 def codon_pair_bias(
     lines: DataFrame, dictionary: DataFrame, min_codons: int = MIN_CODONS, tiling: Tiling = Tiling()
 ) -> DataFrame:
@@ -149,9 +151,7 @@ def codon_adaptation_index(
     organisms = files.select("file_id", "organism").dropna()
     orfs = find_orfs(tiles, tiling.width, "+", min_codons).join(organisms, "file_id")
     gene = [*GENE, "organism"]
-    usage = tally(region_pieces(tiles, tiling.width, orfs), gene, TripletCoder.of_codons(TRIPLETS), tiling.width)
-    usage = usage.select(*gene, F.col("label").alias("codon"), F.col("rf1").alias("n")).where(F.col("n") > 0)
-    usage = cut_lineage(usage)
+    usage = cut_lineage(count_region_codons(tiles, tiling.width, orfs.select(*gene, "end_pos")))
 
     choices = (
         dictionary.withColumn("n_synonyms", F.count("*").over(Window.partitionBy("amino_acid")))

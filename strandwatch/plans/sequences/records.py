@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records
 from strandwatch.plans.inputs import code, dictionary, fasta_files, fasta_lines
 from strandwatch.sources.reports import write_protein_fasta
-from strandwatch.sources.storage import work_folder
-from strandwatch.sources.tables import read_table, write_table
+from strandwatch.sources.storage import work_folder, write_table
+from strandwatch.sources.tables import read_table
 
 
 def fasta_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwatch.sources.storage import commit_folder, list_names, make_folder
+from strandwatch.sources.storage import commit_folder, list_names, no_rows
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
@@ -27,11 +27,6 @@ def stored_versions(names: Sequence[str], kind: str, before: int | None = None)
     return sorted(version for version in versions if before is None or version < before)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
-    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """One writer at a time may update the table. A key may have a few rows, which are replaced together."""
@@ -98,27 +93,3 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(no_rows(rows.sparkSession, self.schema).schema)
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """A table that only grows, by one folder for each version."""
-
-    path: str
-    schema: str
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        return stored_versions(list_names(spark, self.path), CHANGES)
-
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a version unless it is there already, and return its stored rows."""
-        spark = rows.sparkSession
-        commit_folder(rows.to(no_rows(spark, self.schema).schema), self.path, folder_name(CHANGES, version))
-        return self.read_version(spark, version)
-
-    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{folder_name(CHANGES, version)}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        make_folder(spark, self.path)
-        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,12 +73,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/strandwatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows as Parquet to a new folder, and return the stored table."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive the executors that made them."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute rows once into shared storage, where they outlive the executors that made them.
+
+    A written table also has a measured size, so Spark broadcasts it in joins only if it is small.
+    """
+    return write_table(rows, work_folder(rows.sparkSession, "step"))
 
 
 def commit_folder(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:

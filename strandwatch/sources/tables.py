@@ -41,12 +41,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as Parquet to a new folder, and return the stored table."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def file_stream_options(spark: SparkSession) -> dict[str, str | int]:
     """How every folder is watched: a backlog is worked off in steps, and no file is too old to read."""
     return {

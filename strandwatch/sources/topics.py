@@ -20,8 +20,8 @@ from strandwatch.sources.tables import CAPTURE_SCHEMA, stream_parquet
 ALL_TOPICS = "(?s).*"
 HEADERS_TYPE = "array<struct<key: string, value: binary>>"
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
-# Kafka's codes for a timestamp set by the producer and one set by the broker.
-CREATE_TIME, APPEND_TIME = 0, 1
+# Kafka's code for a timestamp that the broker set on arrival.
+APPEND_TIME = 1
 
 
 class TopicSource(Protocol):

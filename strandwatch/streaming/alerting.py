@@ -86,8 +86,8 @@ def resume_consumer_group(
     positions = spark.read.schema(positions.schema).parquet(run.path("positions"))
 
     records = as_capture(source.subscribe(spark, config.in_pattern, config.consumer_group))
-    lines = from_positions(records, positions).select(*RECORD_KEY, F.col("msg_value").alias("line"))
-    owed = raise_alerts(lines, config.threshold, "compat").dropDuplicates(list(RECORD_KEY))
+    lines = from_positions(records, positions).withColumnRenamed("msg_value", "line")
+    owed = run.once_per_record(raise_alerts(lines, config.threshold, "compat"), "alert")
     origin = {f"source_{name}": F.col(name) for name in RECORD_KEY}
     return publish_alerts(owed, sink, config.out_topic, run, **origin)
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strandwatch.functions.clock import to_micros
+from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.sources.keyed_table import KeyedTable
 from strandwatch.sources.storage import work_folder
 
@@ -39,10 +42,15 @@ class StreamRun:
 
     With ``interval_ms`` the job runs a micro-batch that often until it is stopped. Without, it works
     off what has arrived and ends.
+
+    Jobs remember every record, so that no delay changes a result. Where the broker's arrival times are
+    known to be at most some ``disorder`` (such as ``"1 day"``) out of order, older records are
+    forgotten, and one that breaks that promise is ignored.
     """
 
     folder: str
     interval_ms: int | None = None
+    disorder: str | None = None
 
     @classmethod
     def once(cls, spark: SparkSession, purpose: str) -> "StreamRun":
@@ -54,7 +62,16 @@ class StreamRun:
 
     def stage(self, name: str) -> "StreamRun":
         """The run of one stage of a chain, which stops and resumes on its own."""
-        return StreamRun(self.path(name), self.interval_ms)
+        return replace(self, folder=self.path(name))
+
+    def once_per_record(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The record key and the given columns of a stream's records, each the first time it arrives."""
+        key = list(RECORD_KEY)
+        if self.disorder is None:
+            return rows.select(*key, *columns).dropDuplicates(key)
+        arrival = F.timestamp_micros(to_micros(F.col("msg_time"))).alias("arrival")
+        recent = rows.select(*key, *columns, arrival).withWatermark("arrival", self.disorder)
+        return recent.dropDuplicates([*key, "arrival"]).drop("arrival")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_ms is None:
