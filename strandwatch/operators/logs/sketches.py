@@ -58,6 +58,8 @@ def frequent_messages(entries: DataFrame, share: float = 0.001) -> DataFrame:
     return (
         items.groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"))
+        # Merging fails where there is no sketch at all, which a constant group rules out.
+        .groupBy(F.lit(True))
         .agg(F.sum("n").alias("n_entries"), F.call_function("approx_top_k_estimate", merged, listed).alias("top"))
         .select(F.inline("top"), "n_entries")
         .where(F.col("count") >= F.floor(share * F.col("n_entries")))

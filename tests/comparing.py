@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from strandwatch.plans.cross_checks import assemble
 from strandwatch.sources.tables import SCHEMAS, table_path
 
 SPARK_TYPES = {
@@ -69,3 +70,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual").limit(3).fetchall()
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").limit(3).fetchall()
         assert not missing and not surplus, f"missing {missing}, surplus {surplus}"
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """Run a statement, which may build on the library's statements, over a folder's tables."""
+    with open_tables(data_dir) as connection:
+        return connection.sql(assemble(statement)).fetchall()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, or has run if the frame was collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
