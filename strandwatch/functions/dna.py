@@ -1,5 +1,6 @@
 """Expressions over the lines of FASTA files."""
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -23,13 +24,18 @@ def record_name(header: Column) -> Column:
     return F.regexp_extract(header, r"\A>([^ \t]*)", 1)
 
 
+def without_letters(text: Column, letters: str) -> Column:
+    """Remove a few characters. One by one is several times faster than ``translate`` or a pattern."""
+    return reduce(F.replace, map(F.lit, letters), text)
+
+
 def without_white_space(line: Column) -> Column:
-    return F.replace(F.replace(line, F.lit(" ")), F.lit("\t"))
+    return without_letters(line, " \t")
 
 
-def complement(bases: Column) -> Column:
-    """Swap A with T and C with G. Other characters, lower case too, stay as they are."""
-    return F.translate(bases, "ACGT", "TGCA")
+def mirrored(bases: Column) -> Column:
+    """The opposite strand. Characters other than upper-case A, C, G and T only change places."""
+    return F.translate(F.reverse(bases), "ACGT", "TGCA")
 
 
 def to_upper(text: Column) -> Column:
@@ -37,9 +43,14 @@ def to_upper(text: Column) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def count_letters(text: Column, letter_class: str) -> Column:
-    """How many characters of a text are in a class of ASCII letters, such as ``"GC"`` or ``"a-z"``."""
-    return F.octet_length(F.regexp_replace(text, f"[^{letter_class}]++", ""))
+def count_letters(text: Column, letters: str) -> Column:
+    """How many characters of a text are among a few ASCII letters."""
+    return F.octet_length(text) - F.octet_length(without_letters(text, letters))
+
+
+def count_lower_case(text: Column) -> Column:
+    """How many characters of a text are a-z."""
+    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[a-z]++", ""))
 
 
 def frame_at(position: Column) -> Column:

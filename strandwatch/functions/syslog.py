@@ -1,12 +1,14 @@
 """Expressions over log lines of the form ``severity,facility,time,host,tag,message``."""
 
 import calendar
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import DAY, HOUR, MINUTE, seconds_of
+from strandwatch.functions.general import literal
 
 # Syslog's severity names, from 0 (most severe) to 7, and the other spellings that hosts use.
 SEVERITY_NAMES = ("emerg", "alert", "crit", "err", "warn", "notice", "info", "debug")
@@ -30,10 +32,10 @@ _DAYS_UP_TO = {
 
 def _field_patterns(year: int) -> dict[str, str]:
     """What each checked field must look like, in line order. Only dates of the given year match."""
-    dates = "|".join(
-        f"{month} {{1,2}}(?:{_DAYS_UP_TO[calendar.monthrange(year, number)[1]]})"
-        for number, month in enumerate(MONTHS, 1)
-    )
+    months_by_length = defaultdict(list)
+    for number, month in enumerate(MONTHS, 1):
+        months_by_length[calendar.monthrange(year, number)[1]].append(month)
+    dates = "|".join(f"(?:{'|'.join(months)})  ?(?:{_DAYS_UP_TO[n]})" for n, months in months_by_length.items())
     return {
         "severity": "[0-7]",
         "facility": "(?:[01]?[0-9]|2[0-3])",
@@ -67,7 +69,7 @@ def leading_severity(line: Column) -> Column:
 
 
 def severity_name(severity: Column, names: tuple[str, ...] = SEVERITY_NAMES) -> Column:
-    return F.get(F.lit(list(names)), severity)
+    return F.get(literal(names, "array<string>"), severity)
 
 
 def field(line: Column, number: int) -> Column:
@@ -91,7 +93,7 @@ def logged_second(time: Column, year: int) -> Column:
     def number(position: int) -> Column:
         return F.substring(time, position, 2).try_cast("long")
 
-    month_starts = F.lit([seconds_of(datetime(year, month, 1)) for month in range(1, 13)])
+    month_starts = literal([seconds_of(datetime(year, month, 1)) for month in range(1, 13)], "array<bigint>")
     month_index = (F.instr(F.lit("".join(MONTHS)), F.substring(time, 1, 3)) / 3).cast("int")
     day, hour, minute, second = number(-11), number(-8), number(-5), number(-2)
     return F.get(month_starts, month_index) + (day - 1) * DAY + hour * HOUR + minute * MINUTE + second

@@ -5,22 +5,20 @@ differently in the three frames. Both are measured on tiles, so a record may be
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import FRAME_COLUMNS, all_frames_total, is_header
+from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, is_header
+from strandwatch.functions.general import array_total
 from strandwatch.functions.genetic_code import STOP_CODONS, TRIPLETS
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.models.training import Classifier, accuracy
 from strandwatch.operators.sequences.genes import OPPOSITE_STOPS
 from strandwatch.operators.sequences.records import RECORD, Tiling
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
-from strandwatch.operators.sequences.tallies import sum_frames, tally
+from strandwatch.operators.sequences.tallies import tally_vectors
 from strandwatch.sources.storage import cut_lineage
 
-# Fractions are summed as whole millionths, so that equal sequences get exactly equal features.
-PRECISION = 1_000_000
-
 
 def _as_dna(token: str) -> str | None:
     """Masked sequence and RNA read like plain DNA."""
@@ -28,6 +26,12 @@ def _as_dna(token: str) -> str | None:
     return triplet if triplet in TRIPLETS else None
 
 
+def _unevenness(triplet: Column) -> Column:
+    """A triplet's chi-square against an even spread over the three frames; 2 is expected by chance."""
+    squares = sum(triplet[name] * triplet[name] for name in FRAME_COLUMNS)
+    return F.zeroifnull(F.try_divide(3 * squares, triplet["counts"])) - triplet["counts"]
+
+
 def record_features(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """``*RECORD, features`` for every record; all features of an empty one are 0."""
     tiles, coder = tiling.tiles(lines, RUN_OVERLAP), TripletCoder("ACGTUacgtu", _as_dna)
@@ -38,32 +42,26 @@ def record_features(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     longest = [F.max(F.when(F.col("rule") == rule.name, F.col("length"))) for rule in rules]
     openness = find_runs(tiles, tiling.width, coder, rules).groupBy(*RECORD).agg(F.array(*longest).alias("open"))
 
-    # Each triplet's chi-square against an even spread over the frames; 2 is expected by chance.
-    unevenness = 3 * sum(F.pow(name, 2) for name in FRAME_COLUMNS) / all_frames_total() - all_frames_total()
-    periodicity = (
-        tally(tiles, RECORD, coder, tiling.width)
-        .groupBy(*RECORD, "label")
-        .agg(*sum_frames())
-        .groupBy(*RECORD)
-        .agg(
-            F.sum(all_frames_total()).alias("n_triplets"),
-            (F.sum(F.floor(PRECISION * unevenness)) / (2 * PRECISION * F.count("*"))).alias("periodicity"),
-        )
+    in_frames = dict(zip(FRAME_COLUMNS, ([frame] for frame in FRAMES)))
+    counted = tally_vectors(tiles, [*RECORD, "tile_start"], coder, tiling.width, counts=FRAMES, **in_frames)
+    # Whole numbers add up alike in any order, so equal sequences get exactly equal features.
+    chi_square = F.floor(array_total(F.transform(F.arrays_zip("counts", *FRAME_COLUMNS), _unevenness)))
+    n_stops = sum(F.col("counts")[TRIPLETS.index(stop)] for stop in STOP_CODONS + OPPOSITE_STOPS)
+    composition = counted.groupBy(*RECORD).agg(
+        F.sum(array_total("counts")).alias("n_triplets"),
+        F.sum(n_stops).alias("n_stops"),
+        F.try_divide(F.sum(chi_square), F.sum(F.size(F.array_remove("counts", 0)))).alias("unevenness"),
     )
-    n_triplets, forward, opposite = F.col("n_triplets"), F.col("open")[0], F.col("open")[1]
-    features = [
-        F.log1p(n_triplets),
-        F.log1p(forward),
-        F.log1p(opposite),
-        3 * forward / (n_triplets + 2),
-        3 * opposite / (n_triplets + 2),
-        F.log1p("periodicity"),
-    ]
+    # An open stretch is the more telling, the commoner stops are in a sequence of that base composition.
+    stop_rate = (F.col("n_stops") + 1) / (2 * F.col("n_triplets") + 20)
+    features = [F.log1p("n_triplets"), F.log1p("unevenness")]
+    for stretch in (F.col("open")[0], F.col("open")[1]):
+        features += [F.log1p(stretch), F.log1p(stretch * stop_rate), 3 * stretch / (F.col("n_triplets") + 2)]
     return (
         lines.where(is_header(F.col("line")))
         .select("file_id", F.col("line_no").alias("header_line_no"))
         .join(openness, list(RECORD), "left")
-        .join(periodicity, list(RECORD), "left")
+        .join(composition, list(RECORD), "left")
         .select(*RECORD, array_to_vector(F.array(*map(F.zeroifnull, features))).alias("features"))
     )
 

@@ -5,9 +5,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwatch.functions.general import array_total, dot
 from strandwatch.models.training import Classifier, accuracy, training_set
 from strandwatch.operators.sequences.usage import file_profiles
 from strandwatch.sources.storage import cut_lineage
@@ -22,10 +23,6 @@ def _stable_profiles(lines: DataFrame, min_codons: int) -> DataFrame:
     return profiles.withColumn("features", array_to_vector("shares"))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
 def cluster_files(lines: DataFrame, k: int = 12, seed: int = 1, min_codons: int = MIN_CODONS) -> DataFrame:
     """``file_id, n_codons, cluster_no, distance``: k-means clusters, and the distance to each one's mean."""
     profiles = _stable_profiles(lines, min_codons)
@@ -35,10 +32,10 @@ def cluster_files(lines: DataFrame, k: int = 12, seed: int = 1, min_codons: int
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     means = assigned.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    distance = F.sqrt(_total(F.zip_with("shares", "mean", lambda share, mean: (share - mean) ** 2)))
+    distance = F.sqrt(array_total(F.zip_with("shares", "mean", lambda share, mean: (share - mean) ** 2)))
     # There are at most k means.
-    placed = assigned.join(F.broadcast(means), "prediction")
-    return placed.select("file_id", "n_codons", (F.col("prediction") + 1).alias("cluster_no"), distance.alias("distance"))
+    placed = assigned.join(F.broadcast(means), "prediction").withColumn("cluster_no", F.col("prediction") + 1)
+    return placed.select("file_id", "n_codons", "cluster_no", distance.alias("distance"))
 
 
 def principal_axes(lines: DataFrame, n_axes: int = 2, min_codons: int = MIN_CODONS) -> DataFrame:
@@ -52,8 +49,7 @@ def principal_axes(lines: DataFrame, n_axes: int = 2, min_codons: int = MIN_CODO
         mean = profiles.agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
         for number, weights in enumerate(PCA(k=n_axes, inputCol="features").fit(profiles).pc.toArray().T):
             weights = weights * np.sign(weights[np.argmax(np.abs(weights) > np.abs(weights).max() - 1e-12)])
-            weighted = F.zip_with("shares", F.lit(weights), lambda share, weight: share * weight)
-            axes[number] = _total(weighted) - float(mean @ weights)
+            axes[number] = dot("shares", F.lit(weights)) - float(mean @ weights)
     return profiles.select("file_id", "n_codons", *(axis.alias(f"axis_{n}") for n, axis in enumerate(axes, 1)))
 
 

@@ -6,18 +6,18 @@ better those preferences explain them than the organism's triplets at large. The
 training set, and the last winners are laid along their records.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import all_frames_total, complement
-from strandwatch.functions.genetic_code import TRIPLETS
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.dna import FRAMES
+from strandwatch.functions.general import array_total, dot, floor_div, literal, sum_arrays
+from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.scaling import with_running_extreme
 from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
-from strandwatch.operators.sequences.tallies import tally
+from strandwatch.operators.sequences.tallies import tally_vectors
 from strandwatch.operators.sequences.usage import with_organism
 from strandwatch.sources.storage import cut_lineage
 
@@ -31,31 +31,34 @@ MIN_SCORE = 6.0
 NEIGHBOURHOOD = 1024
 
 
-def _mirrored(codon: str) -> Column:
-    return complement(F.reverse(codon))
+def _mirrored(counts: str) -> Column:
+    """Counts of the 64 triplets as the opposite strand spells them."""
+    places = literal([TRIPLETS.index(opposite_codon(triplet)) for triplet in TRIPLETS], "array<int>")
+    return F.transform(places, lambda place: F.col(counts)[place])
+
+
+def _totals(counted: DataFrame, name: str) -> DataFrame:
+    totals = counted.groupBy("organism").agg(sum_arrays("counts", len(TRIPLETS)).alias(name))
+    return totals.withColumn(f"n_{name}", array_total(name))
 
 
 def _background(tiles: DataFrame, width: int, files: DataFrame) -> DataFrame:
-    """``organism, codon, chance``: each triplet's share over all positions of both strands."""
-    counts = with_organism(tally(tiles, ["file_id"], TripletCoder.of_codons(TRIPLETS), width), files)
-    return (
-        counts.groupBy("organism", "label")
-        .agg(F.sum(all_frames_total()).alias("n"))
-        .withColumn("codon", F.explode(F.array("label", _mirrored("label"))))
-        .groupBy("organism", "codon")
-        .agg(F.sum("n").alias("n"))
-        .select("organism", "codon", (F.col("n") / F.sum("n").over(Window.partitionBy("organism"))).alias("chance"))
-    )
+    """``organism, chances``: each triplet's share over all positions of both strands, never quite 0."""
+    counted = tally_vectors(tiles, ["file_id"], TripletCoder.of_codons(TRIPLETS), width, counts=FRAMES)
+    n_all = 2 * F.col("n_seen") + len(TRIPLETS)
+    chances = F.zip_with("seen", _mirrored("seen"), lambda here, opposite: (here + opposite + 1) / n_all)
+    return _totals(with_organism(counted, files), "seen").select("organism", chances.alias("chances"))
 
 
-def _score(usage: DataFrame, gene_usage: DataFrame, background: DataFrame) -> DataFrame:
+def _score(orfs: DataFrame, genes: DataFrame, background: DataFrame) -> DataFrame:
     """The ORFs that score well enough under the codon preferences of the given genes."""
-    counts = gene_usage.groupBy("organism", "codon").agg(F.sum("n").alias("n"))
-    n, chance = F.zeroifnull("n"), F.col("chance")
-    in_genes = (n + PRIOR_CODONS * chance) / (F.sum(n).over(Window.partitionBy("organism")) + PRIOR_CODONS)
-    weights = background.join(counts, ["organism", "codon"], "left")
-    weights = cut_lineage(weights.select("organism", "codon", F.log(in_genes / chance).alias("weight")))
-    scored = usage.join(weights, ["organism", "codon"]).groupBy(*ORF).agg(F.expr("sum(n * weight) AS score"))
+
+    def log_odds(n: Column, chance: Column) -> Column:
+        return F.log((n / chance + PRIOR_CODONS) / (F.col("n_in_genes") + PRIOR_CODONS))
+
+    models = _totals(genes, "in_genes").join(background, "organism")
+    models = cut_lineage(models.select("organism", F.zip_with("in_genes", "chances", log_odds).alias("weights")))
+    scored = orfs.join(models, "organism").groupBy(*ORF).agg(F.sum(dot("counts", "weights")).alias("score"))
     return cut_lineage(scored.where(F.col("score") >= MIN_SCORE))
 
 
@@ -83,7 +86,7 @@ def _lay_out(genes: DataFrame, lengths: DataFrame, block_size: int) -> DataFrame
     framed = genes.join(lengths, list(RECORD)).withColumn("frame", frame_on_own_strand())
     beyond_end = lengths.withColumn("start_pos", F.col("n_bases") + 1)
     marks = with_running_extreme(
-        framed.unionByName(beyond_end, allowMissingColumns=True),
+        cut_lineage(framed.unionByName(beyond_end, allowMissingColumns=True)),
         "reached",
         end,
         keys=RECORD,
@@ -110,10 +113,10 @@ def segment_records(
     tiles = cut_lineage(tiling.tiles(lines, RUN_OVERLAP))
     background = cut_lineage(_background(tiles, tiling.width, files))
     orfs = with_organism(find_orfs(tiles, tiling.width, min_codons=min_codons), files)
-    as_read = F.when(F.col("strand") == "+", F.col("codon")).otherwise(_mirrored("codon"))
-    usage = cut_lineage(count_region_codons(tiles, tiling.width, orfs).withColumn("codon", as_read))
+    as_read = F.when(F.col("strand") == "+", F.col("counts")).otherwise(_mirrored("counts"))
+    orfs = cut_lineage(count_region_codons(tiles, tiling.width, orfs).withColumn("counts", as_read))
 
-    genes = _unshadowed(_score(usage, usage.where(F.col("n_codons") >= SEED_CODONS), background))
+    genes = _unshadowed(_score(orfs, orfs.where(F.col("n_codons") >= SEED_CODONS), background))
     for _ in range(refinements):
-        genes = _unshadowed(_score(usage, usage.join(cut_lineage(genes), list(ORF), "left_semi"), background))
-    return _lay_out(cut_lineage(genes), cut_lineage(record_lengths(tiles)), block_size=1000 * tiling.width)
+        genes = _unshadowed(_score(orfs, orfs.join(genes, list(ORF), "left_semi"), background))
+    return _lay_out(genes, record_lengths(tiles), block_size=1000 * tiling.width)

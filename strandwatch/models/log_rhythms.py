@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import HOUR, from_seconds, seconds_of, to_seconds
-from strandwatch.functions.numbers import floor_div, sum_if
+from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import ERROR, mask_numbers
 from strandwatch.operators.logs.entries import once_per_record
 from strandwatch.sources.storage import cut_lineage

@@ -31,7 +31,7 @@ def _variable_places(templates: DataFrame, min_variants: int) -> DataFrame:
         .select("template_id", "whole", "n_fixed", F.posexplode(words).alias("place", "word"))
         .withColumn("is_masked", F.col("word") == VARIABLE)
         .where(F.col("is_masked") | (F.col("n_fixed") > MIN_FIXED_WORDS))
-        .select("template_id", "place", "is_masked", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")).alias("rest"))
+        .withColumn("rest", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")))
     )
     varying = (
         slots.groupBy("rest", "place")

@@ -1,10 +1,9 @@
 """What gets lost between a host's log file, the input topics and the alert topic."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwatch.functions.general import literal
 from strandwatch.functions.syslog import ERROR, SEVERITY_ALIASES, SEVERITY_NAMES
 from strandwatch.operators.logs.alerts import decode_alerts, filter_by_severity, label_severity, with_severity
 from strandwatch.operators.logs.entries import log_entries, once_per_record
@@ -19,7 +18,7 @@ def missed_alerts(records: DataFrame, threshold: int = ERROR) -> DataFrame:
     line = F.col("msg_value")
     is_priority = line.startswith("<")
     priority = F.regexp_extract(line, r"\A<([0-9]{1,3})>", 1).try_cast("int")
-    named = F.create_map(*map(F.lit, chain(*levels.items())))[F.lower(F.substring_index(line, ",", 1))]
+    named = literal(levels, "map<string, int>")[F.lower(F.substring_index(line, ",", 1))]
     recognised = records.where(line.rlike(rf"\A(?:<[0-9]{{1,3}}>|(?i:{'|'.join(levels)}),)")).withColumns(
         {
             "notation": F.when(is_priority, "priority").otherwise("name"),

@@ -11,14 +11,20 @@ RECORD_KEY = ("topic", "partition_no", "msg_offset")
 FIELDS = ("severity", "facility", "ts", "host", "tag", "message")
 
 
-def _typed_fields(line: Column, year: int) -> dict[str, Column]:
+def _entry_columns(line: Column, year: int) -> dict[str, Column]:
+    second, tag = syslog.logged_second(syslog.field(line, 3), year), syslog.field(line, 5)
+    ts = from_seconds(second)
     return {
         "severity": syslog.leading_severity(line),
         "facility": syslog.field(line, 2).try_cast("int"),
-        "ts": from_seconds(syslog.logged_second(syslog.field(line, 3), year)),
+        "ts": ts,
         "host": syslog.field(line, 4),
-        "tag": syslog.field(line, 5),
+        "tag": tag,
         "message": syslog.message(line),
+        "line": line,
+        "program": syslog.program(tag),
+        "second": second,
+        "log_date": ts.cast("date"),
     }
 
 
@@ -29,8 +35,8 @@ def parse_syslog(rows: DataFrame, year: int, column: str = "msg_value") -> DataF
     """
     line = F.col(column)
     checked = rows.withColumn("error", syslog.line_error(line, year))
-    is_good = F.col("error").isNull()
-    fields = [F.when(is_good, value).alias(name) for name, value in _typed_fields(line, year).items()]
+    is_good, columns = F.col("error").isNull(), _entry_columns(line, year)
+    fields = [F.when(is_good, columns[name]).alias(name) for name in FIELDS]
     return checked.select(*rows.columns, *fields, "error")
 
 
@@ -41,14 +47,7 @@ def log_entries(rows: DataFrame, year: int, column: str = "msg_value") -> DataFr
     that a query doesn't use cost nothing. Redelivered rows are still there: see `once_per_record`.
     """
     line = F.col(column)
-    fields = _typed_fields(line, year)
-    derived = {
-        "line": line,
-        "program": syslog.program(fields["tag"]),
-        "second": syslog.logged_second(syslog.field(line, 3), year),
-        "log_date": fields["ts"].cast("date"),
-    }
-    return rows.where(syslog.is_well_formed(line, year)).withColumns(fields | derived)
+    return rows.where(syslog.is_well_formed(line, year)).withColumns(_entry_columns(line, year))
 
 
 def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import ERROR, leading_severity
 from strandwatch.operators.logs.entries import once_per_record
 from strandwatch.operators.scaling import with_running_extreme

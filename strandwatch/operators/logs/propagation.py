@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import from_seconds
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import name_like_words
 from strandwatch.operators.graphs import connected_components, page_rank
 from strandwatch.operators.logs.entries import once_per_record

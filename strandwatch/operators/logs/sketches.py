@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import to_micros
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.operators.logs.entries import once_per_record
 
 # A theta sketch of 2^14 entries has a standard error of 0.8%, and is exact for smaller sets.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import MICROS_PER_SECOND, to_micros
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
 
 SOURCE = ("host", "program")
@@ -24,21 +24,23 @@ _STEPS = "array<struct<at: bigint, free_at: bigint>>"
 
 def _ways_through(times: Column, pause: int, pauses_per_block: int) -> Column:
     """For a block's sorted times, the steps: entered by ``at`` at the latest, it is free from ``free_at``."""
+    block_length = pause * pauses_per_block
 
-    def steps_of(sorted_times: np.ndarray) -> list[tuple[int, int]]:
-        following = np.searchsorted(sorted_times, sorted_times + pause)
-        last_sent = np.where(following < len(following), following, np.arange(len(following)))
+    @F.arrow_udf(_STEPS)
+    def ways_through(blocks: pa.Array) -> pa.Array:
+        at = blocks.flatten().to_numpy()
+        block = np.repeat(np.arange(len(blocks)), blocks.value_lengths())
+        # The blocks of a batch are laid out on one time line, so that they are all searched at once.
+        laid_out = at % block_length + block * block_length
+        following = np.searchsorted(laid_out, laid_out + pause)
+        last_sent = np.where(np.append(block, -1)[following] == block, following, np.arange(len(at)))
         for _ in range(pauses_per_block.bit_length()):
             last_sent = last_sent[last_sent]
         # A pause from an earlier block ends before the one that the block's first alert would begin.
-        exits = last_sent[: following[0] + 1]
-        latest_entries = np.flatnonzero(np.diff(exits, append=-1))
-        return list(zip(sorted_times[latest_entries], sorted_times[exits[latest_entries]] + pause))
-
-    @F.arrow_udf(_STEPS)
-    def ways_through(blocks: pa.Array) -> pa.Array:
-        step = pa.struct([("at", pa.int64()), ("free_at", pa.int64())])
-        return pa.array([steps_of(block.values.to_numpy()) for block in blocks], pa.list_(step))
+        entries = np.flatnonzero(np.arange(len(at)) <= following[np.searchsorted(block, block)])
+        entries = entries[np.diff(last_sent[entries], append=-1) != 0]
+        steps = pa.StructArray.from_arrays([at[entries], at[last_sent[entries]] + pause], ["at", "free_at"])
+        return pa.ListArray.from_arrays(np.searchsorted(block[entries], np.arange(len(blocks) + 1)), steps)
 
     return ways_through(times)
 

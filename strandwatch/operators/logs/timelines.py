@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import DAY, HOUR, from_seconds, to_seconds
-from strandwatch.functions.numbers import floor_div, sum_if
+from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import CRITICAL, DEBUG, WARNING
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
 from strandwatch.operators.scaling import with_periods, with_running_extreme

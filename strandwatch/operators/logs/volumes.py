@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import DAY, from_seconds
-from strandwatch.functions.numbers import floor_div, sum_if
+from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import ERROR, SEVERITY_NAMES, leading_severity, mask_numbers
 from strandwatch.operators.logs.entries import once_per_record
 from strandwatch.sources.storage import cut_lineage
@@ -81,8 +81,9 @@ def top_alert_sources(alerts: DataFrame, places: int = 10) -> DataFrame:
 
 def alert_templates(alerts: DataFrame, new_within: int = DAY) -> DataFrame:
     """Alerts condensed to their wording without numbers. A template that began recently ``is_new``."""
+    template = mask_numbers(F.col("message")).alias("template")
     templates = cut_lineage(
-        once_per_record(alerts, "program", mask_numbers(F.col("message")).alias("template"), "host", "second", "severity")
+        once_per_record(alerts, "program", template, "host", "second", "severity")
         .groupBy("program", "template")
         .agg(
             F.count("*").alias("n_alerts"),

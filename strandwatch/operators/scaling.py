@@ -6,13 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small or unsplittable input. Larger inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # Dealing rows by their place in the file keeps neighbours together and needs no sort to be repeatable.
+    return scan.repartition(cores, F.shiftright(F.monotonically_increasing_id(), 8))
 
 
 @contextmanager

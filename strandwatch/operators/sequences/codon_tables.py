@@ -7,7 +7,7 @@ fields and the symbol is taken for the list of codons.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import is_blank
@@ -70,13 +70,14 @@ def usable_code_files(lines: DataFrame) -> DataFrame:
 
 def codon_dictionaries(lines: DataFrame, *, compat: bool = False) -> DataFrame:
     """The resolved dictionaries of all usable files."""
-    listed = list_codons(lines, compat=compat)
-    return resolve_codon_table(listed.join(bad_code_lines(lines, compat=compat), "code_file", "left_anti"))
+    judged = lines.withColumn("unusable", F.bool_or(_is_bad(compat)).over(Window.partitionBy("code_file")))
+    return resolve_codon_table(list_codons(judged.where("NOT unusable"), compat=compat))
 
 
 def dictionary_of(lines: DataFrame, code_file: str, *, compat: bool = False) -> DataFrame:
     """``codon, amino_acid, symbol`` of one file; no rows if it is unknown or unusable."""
-    own_lines = lines.where(F.col("code_file") == code_file)
+    # A codon table has a few dozen lines. In one partition it is resolved without any shuffle.
+    own_lines = lines.where(F.col("code_file") == code_file).coalesce(1)
     return codon_dictionaries(own_lines, compat=compat).select("codon", "amino_acid", "symbol")
 
 

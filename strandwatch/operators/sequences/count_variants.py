@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, complement, count_letters, is_header, to_upper
+from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, count_lower_case, frame_at, is_header, mirrored, to_upper
+from strandwatch.functions.general import literal, sum_if
 from strandwatch.functions.genetic_code import STANDARD_CODE_FILE
-from strandwatch.functions.numbers import sum_if
 from strandwatch.operators.scaling import collect_settings
 from strandwatch.operators.sequences.codon_tables import (
     GeneticCode,
@@ -28,18 +28,22 @@ MAX_CODE_FILES = 10_000
 
 
 def six_frame_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``strand, frame, amino_acid, n`` for each line and for its opposite strand."""
-    strands = F.stack(F.lit(2), F.lit("+"), "line", F.lit("-"), F.reverse("line")).alias("strand", "line")
-    counted = count_triplets(without_headers(lines).select(strands), by=["strand"])
-    # Swapping the letters of some hundred counted triplets is cheaper than swapping those of every line.
-    codon = F.when(F.col("strand") == "-", complement(F.col("codon"))).otherwise(F.col("codon"))
-    named = translate_codons(counted.withColumn("codon", codon), dictionary)
+    """``strand, frame, amino_acid, n`` for each line and for its opposite strand.
+
+    The opposite strand holds the same triplets mirrored, in frames that follow from the line's length.
+    So only the counts are mirrored, never the lines.
+    """
+    sized = without_headers(lines).withColumn("leftover", F.length("line") % 3)
+    mirrored_frame = frame_at(F.col("leftover") - F.col("frame") + 5)
+    strands = F.stack(F.lit(2), F.lit("+"), "frame", "codon", F.lit("-"), mirrored_frame, mirrored(F.col("codon")))
+    counted = count_triplets(sized, by=["leftover"]).select(strands.alias("strand", "frame", "codon"), "n")
+    named = translate_codons(counted, dictionary)
     return named.groupBy("strand", "frame", "amino_acid").agg(F.sum("n").alias("n"))
 
 
 def soft_mask_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per amino acid and frame, the matches written in upper, lower and mixed case."""
-    n_small = count_letters(F.col("codon"), "a-z")
+    n_small = count_lower_case(F.col("codon"))
     counted = count_triplets(without_headers(lines))
     folded = counted.withColumns({"n_small": n_small, "codon": to_upper(F.col("codon"))})
     return (
@@ -65,7 +69,7 @@ def compare_genetic_codes(
 ) -> DataFrame:
     """Per usable codon table and amino acid, its count and what it gains and loses against a baseline."""
     usable = collect_settings(usable_code_files(code_lines), MAX_CODE_FILES, "codon tables")
-    code_files = F.lit([row.code_file for row in usable]).cast("array<string>")
+    code_files = literal([row.code_file for row in usable], "array<string>")
     standard = dictionary_of(code_lines, baseline).select("codon", F.col("amino_acid").alias("standard_name"))
     readings = (
         count_triplets(without_headers(lines))
@@ -134,7 +138,7 @@ def sampled_counts(lines: DataFrame, code: GeneticCode, fraction: float = 0.1, s
         .agg(F.sum("n").alias("n"), squares.alias("squares"))
         .drop("cut_line")
     )
-    names = F.lit(sorted({amino_acid.name for amino_acid in code.values()})).cast("array<string>")
+    names = literal(sorted({amino_acid.name for amino_acid in code.values()}), "array<string>")
     unseen = lines.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("amino_acid"))
     unseen = unseen.select("amino_acid", F.explode(F.lit(list(FRAMES))), F.lit(0), F.lit(0.0))
     return (

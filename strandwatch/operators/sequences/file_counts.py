@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, all_frames_total
+from strandwatch.functions.general import sum_if
 from strandwatch.functions.genetic_code import STANDARD_CODE_FILE
-from strandwatch.functions.numbers import sum_if
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import (
     GeneticCode,

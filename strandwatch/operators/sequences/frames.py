@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, ascii_slice, is_header, pieces
-from strandwatch.functions.numbers import sum_if
+from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, ascii_slice, frame_at, is_header, pieces
+from strandwatch.functions.general import floor_div, sum_if
 
 # Lines are read in pieces of this many characters: a multiple of 3 that holds a wrapped line whole.
 PIECE_WIDTH = 120
@@ -25,6 +25,29 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~is_header(F.col("line")))
 
 
+def _windows(lines: DataFrame, column: str, size: int, stride: int, prefixes: bool) -> DataFrame:
+    """Replace a text column with ``position, window``: up to ``size`` characters from every ``stride``-th.
+
+    With ``prefixes`` the positions begin at -2, three before the text, and show what they reach of it.
+    """
+    piece, start = F.col("piece"), F.col("start")
+    cut = lines.select("*", F.posexplode(pieces(F.col(column), PIECE_WIDTH, 2)).alias("piece_no", "piece"))
+    cut = cut.withColumns({"size": F.length(piece), "bytes": piece.cast("binary")})
+    is_ascii = F.col("size") == F.octet_length(piece)
+    first = F.lit(1)
+    window = F.when(is_ascii, ascii_slice(F.col("bytes"), start, size)).otherwise(F.substring(piece, start, size))
+    if prefixes:
+        first = F.when(F.col("piece_no") == 0, -2).otherwise(first)
+        window = F.when(start < 1, F.left(piece, start + size - 1)).otherwise(window)
+    # Naming the bytes here makes Spark convert a piece once, rather than once for each of its windows.
+    last = F.greatest(F.least("size", F.octet_length("bytes"), F.lit(PIECE_WIDTH)), F.lit(1))
+    return cut.withColumn("start", F.explode(F.sequence(first, last, F.lit(stride)))).select(
+        *(name for name in lines.columns if name != column),
+        (F.col("piece_no") * PIECE_WIDTH + start).alias("position"),
+        window.alias("window"),
+    )
+
+
 def split_reading_frames(
     lines: DataFrame, column: str = "line", *, frames: Sequence[int] = FRAMES, prefixes: bool = False
 ) -> DataFrame:
@@ -34,14 +57,13 @@ def split_reading_frames(
     """
     if not frames or not set(frames) <= set(FRAMES):
         raise ValueError(f"frames must be among {FRAMES}, not {tuple(frames)}")
-    text, frame = F.col(column), F.col("frame")
-    prefix = F.left(text, frame - 1) if prefixes else F.lit("")
-    tokens = F.regexp_extract_all(F.substr(text, frame), F.lit("(?s).{1,3}"), 0)
+    position = F.col("position")
+    token_no = floor_div(position + 2, 3).cast("int")
     return (
-        lines.withColumn("frame", F.explode(F.lit(list(frames))))
-        .select("*", F.posexplode(F.array_prepend(tokens, prefix)).alias("token_no", "codon"))
-        .where(F.col("codon") != "")
-        .drop(column)
+        _windows(lines, column, size=3, stride=1, prefixes=prefixes)
+        .withColumns({"frame": frame_at(position + 3), "token_no": token_no, "codon": F.col("window")})
+        .where(F.col("frame").isin(*frames) & (F.col("codon") != ""))
+        .drop("position", "window")
     )
 
 
@@ -55,29 +77,20 @@ def count_tokens(
     The counted windows are then cut into their tokens. A token may stand in several rows, whose ``n``
     add up. With ``prefixes``, skipped characters are counted too and marked by ``is_prefix``.
     """
-    piece, position, window = F.col("piece"), F.col("position"), F.col("window")
-    cut = lines.select(*by, F.posexplode(pieces(F.col(column), PIECE_WIDTH, 2)).alias("piece_no", "piece"))
-    measured = cut.withColumn("size", F.length(piece))
-    last_position = F.least(F.greatest("size", F.lit(1)), F.lit(PIECE_WIDTH))
-    is_ascii = F.col("size") == F.octet_length(piece)
-    text = F.when(is_ascii, ascii_slice(F.col("bytes"), position, WINDOW))
-    opens_line = (position == 1) & (F.col("piece_no") == 0) if prefixes else F.lit(False)
+    window, is_prefix = F.col("window"), F.col("is_prefix")
     windows = (
-        measured.withColumn("bytes", piece.cast("binary"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), last_position, F.lit(3))))
-        .withColumns({"window": text.otherwise(F.substring(piece, position, WINDOW)), "opens": opens_line})
-        .groupBy(*by, "window", "opens")
+        _windows(lines.select(*by, column), column, size=WINDOW, stride=3, prefixes=prefixes)
+        .withColumn("is_prefix", F.col("position") < 1 if prefixes else F.lit(False))
+        .groupBy(*by, "window", "is_prefix")
         .agg(F.count("*").alias("n"))
     )
-
-    def token(frame: int, codon: Column, is_prefix: bool) -> Column:
-        return F.struct(F.lit(frame).alias("frame"), codon.alias("codon"), F.lit(is_prefix).alias("is_prefix"))
-
-    tokens = [token(frame, F.substring(window, frame, 3), False) for frame in FRAMES]
-    if prefixes:
-        tokens += [token(f, F.when(F.col("opens"), F.substring(window, 1, f - 1)), True) for f in (2, 3)]
-    counted = windows.select(*by, F.inline(F.array(*tokens)), "n").where(F.col("codon") != "")
-    return counted if prefixes else counted.drop("is_prefix")
+    frame = F.col("frame")
+    codon = F.when(is_prefix, F.left(window, frame - 1)).otherwise(F.substring(window, frame, 3))
+    return (
+        windows.withColumn("frame", F.explode(F.lit(list(FRAMES))))
+        .select(*by, "frame", codon.alias("codon"), *(["is_prefix"] if prefixes else []), "n")
+        .where(F.col("codon") != "")
+    )
 
 
 def count_triplets(lines: DataFrame, column: str = "line", *, by: Sequence[str] = ()) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, ascii_slice, frame_at
+from strandwatch.functions.general import dot, floor_div, literal, sum_arrays
 from strandwatch.functions.genetic_code import START_CODON, STOP_CODONS, TRIPLETS, opposite_codon
-from strandwatch.functions.numbers import floor_div, sum_if
 from strandwatch.functions.triplet_coder import TripletCoder
+from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
-from strandwatch.operators.sequences.tallies import sum_frames, tally
+from strandwatch.operators.sequences.tallies import sum_frames, tally, tally_vectors
 from strandwatch.sources.storage import cut_lineage
 
 MIN_CODONS = 100
@@ -104,9 +105,9 @@ def region_pieces(tiles: DataFrame, width: int, regions: DataFrame, extra_codons
 
 
 def count_region_codons(tiles: DataFrame, width: int, regions: DataFrame) -> DataFrame:
-    """Partial counts ``*regions.columns, codon, n`` of the regions' codons as the given strand spells them."""
-    counts = tally(region_pieces(tiles, width, regions), regions.columns, TripletCoder.of_codons(TRIPLETS), width)
-    return counts.where("rf1 > 0").select(*regions.columns, F.col("label").alias("codon"), F.col("rf1").alias("n"))
+    """Add partial ``counts`` of the 64 `TRIPLETS` among the regions' codons, as the given strand spells them."""
+    coder = TripletCoder.of_codons(TRIPLETS)
+    return tally_vectors(region_pieces(tiles, width, regions), regions.columns, coder, width, counts=[1])
 
 
 def codon_pair_bias(
@@ -140,35 +141,35 @@ def codon_pair_bias(
 
 
 def codon_adaptation_index(
-    lines: DataFrame,
-    files: DataFrame,
-    dictionary: DataFrame,
-    min_codons: int = MIN_CODONS,
-    tiling: Tiling = Tiling(),
+    lines: DataFrame, files: DataFrame, code: GeneticCode, min_codons: int = MIN_CODONS, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Sharp and Li's index for each forward ORF, with weights from all forward ORFs of its organism."""
+    """Sharp and Li's index for each forward ORF, with weights from all forward ORFs of its organism.
+
+    A codon's weight is its count divided by that of its commonest synonym. Stops, and codons that have
+    no synonym, aren't scored.
+    """
     tiles = tiling.tiles(lines, RUN_OVERLAP)
-    organisms = files.select("file_id", "organism").dropna()
-    orfs = find_orfs(tiles, tiling.width, "+", min_codons).join(organisms, "file_id")
-    gene = [*GENE, "organism"]
-    usage = cut_lineage(count_region_codons(tiles, tiling.width, orfs.select(*gene, "end_pos")))
-
-    choices = (
-        dictionary.withColumn("n_synonyms", F.count("*").over(Window.partitionBy("amino_acid")))
-        .where((F.col("n_synonyms") > 1) & ~F.col("codon").isin(*STOP_CODONS))
-        .select("codon", "amino_acid")
-    )
-    favourite = F.max("n").over(Window.partitionBy("organism", "amino_acid"))
-    weights = (
-        usage.groupBy("organism", "codon")
-        .agg(F.sum("n").alias("n"))
-        .join(choices, "codon")
-        .select("organism", "codon", F.log(F.col("n") / favourite).alias("log_weight"))
-    )
-    n_scored = sum_if(F.col("log_weight").isNotNull(), "n")
-    adaptation = F.exp(F.try_divide(F.sum(F.col("n") * F.col("log_weight")), n_scored))
+    orfs = find_orfs(tiles, tiling.width, "+", min_codons).select(*GENE, "end_pos")
+    orfs = orfs.join(files.select("file_id", "organism").dropna(), "file_id")
+    usage = cut_lineage(count_region_codons(tiles, tiling.width, orfs))
+
+    def rivals(triplet: str) -> list[int]:
+        synonyms = [codon for codon in code if triplet in code and code[codon].name == code[triplet].name]
+        is_scored = len(synonyms) > 1 and triplet not in STOP_CODONS
+        return [TRIPLETS.index(codon) for codon in synonyms if codon in TRIPLETS] if is_scored else []
+
+    all_rivals = literal([rivals(triplet) for triplet in TRIPLETS], "array<array<int>>")
+    is_scored = literal([int(bool(rivals(triplet))) for triplet in TRIPLETS], "array<int>")
+
+    def log_weight(n: Column, place: Column) -> Column:
+        favourite = F.array_max(F.transform(all_rivals[place], lambda rival: F.col("totals")[rival]))
+        return F.zeroifnull(F.log(F.try_divide(n, favourite)))
+
+    weights = usage.groupBy("organism").agg(sum_arrays("counts", len(TRIPLETS)).alias("totals"))
+    n_scored = F.sum(dot("counts", is_scored)).cast("long")
+    adaptation = F.exp(F.try_divide(F.sum(dot("counts", "log_weights")), n_scored))
     return (
-        usage.join(weights, ["organism", "codon"], "left")
-        .groupBy(*gene)
+        usage.join(weights.select("organism", F.transform("totals", log_weight).alias("log_weights")), "organism")
+        .groupBy(*GENE, "organism")
         .agg(n_scored.alias("n_scored"), adaptation.alias("adaptation"))
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, all_frames_total
+from strandwatch.functions.general import literal, sum_if
 from strandwatch.functions.genetic_code import STOP_CODONS, STOP_NAME
-from strandwatch.functions.numbers import sum_if
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.records import RECORD, Tiling
@@ -49,12 +49,11 @@ def amino_acid_repeats(
         min_length=min_codons,
     )
     repeats = find_runs(tiling.tiles(lines, RUN_OVERLAP), tiling.width, TripletCoder.of_codons(names), [rule])
-    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))).cast("map<string, string>")
     return repeats.select(
         *RECORD,
         "start_pos",
         "frame",
-        name_of[F.col("label")].alias("amino_acid"),
+        literal(names, "map<string, string>")[F.col("label")].alias("amino_acid"),
         F.col("length").alias("n_codons"),
         F.bit_count("flags").alias("n_distinct_codons"),
     )

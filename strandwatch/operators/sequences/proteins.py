@@ -1,26 +1,25 @@
 """Sequences as proteins: translation, searching for peptides and counting them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import ascii_slice, pieces, to_upper
+from strandwatch.functions.dna import ascii_slice, to_upper
+from strandwatch.functions.general import floor_div, literal
 from strandwatch.functions.genetic_code import RESIDUES, STOP_NAME
-from strandwatch.functions.numbers import floor_div
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.frames import without_headers
 from strandwatch.operators.sequences.records import RECORD, Tiling
-from strandwatch.operators.sequences.tallies import LONG_LINE
+from strandwatch.operators.sequences.tallies import line_pieces
 from strandwatch.operators.sequences.usage import with_organism
 
-# Stands where no peptide may pass. Symbols are trimmed, so none is a space.
-BREAK = " "
 PEPTIDE_LENGTH = 8
-SEED_LENGTH = 5
+SEED_LENGTH = 4
 # A theta sketch of 2^14 entries has a standard error of 0.8%, and is exact for smaller sets.
 SKETCH_BITS = 14
 
@@ -37,6 +36,15 @@ def symbols_of(code: GeneticCode, *, stops: bool = True) -> dict[str, str]:
     return symbols
 
 
+def _pack(digits: np.ndarray, length: int, radix: int) -> np.ndarray:
+    """The number that every ``length`` adjacent digits make."""
+    numbers = np.zeros(len(digits) - length + 1, np.int64)
+    for place in range(length):
+        numbers *= radix
+        numbers += digits[place : place + len(numbers)]
+    return numbers
+
+
 def translate_frames(texts: DataFrame, symbols: dict[str, str], miss: str) -> DataFrame:
     """Replace ``bases`` with ``frame, protein``: one byte for each whole triplet, if there are any."""
     coder = TripletCoder("".join(symbols), symbols.get)
@@ -75,59 +83,90 @@ def translate_records(
     )
 
 
+def _seeded_positions(protein: Column, seeds: Iterable[str]) -> Column:
+    """The positions at which one of the seeds may start, by a table of 2^20 flags however many they are."""
+
+    def number(seed: str, filler: str) -> int:
+        return reduce(lambda so_far, letter: so_far * 32 + ord(letter) % 32, seed.ljust(SEED_LENGTH, filler), 0)
+
+    is_seed = np.zeros(32**SEED_LENGTH, bool)
+    for seed in seeds:
+        is_seed[number(seed, "\x00") : number(seed, "\x1f") + 1] = True
+    flags = np.packbits(is_seed)
+
+    @F.arrow_udf("array<int>")
+    def seeded(proteins: pa.Array) -> pa.Array:
+        letters = np.frombuffer(b"".join([*proteins.to_pylist(), bytes(SEED_LENGTH - 1)]), np.uint8)
+        found = np.flatnonzero(np.unpackbits(flags).take(_pack(letters % 32, SEED_LENGTH, 32)))
+        starts = np.concatenate([[0], np.cumsum(pc.binary_length(proteins))])
+        bounds = np.searchsorted(found, starts)
+        positions = found - np.repeat(starts[:-1], np.diff(bounds)) + 1
+        return pa.ListArray.from_arrays(bounds, positions.astype(np.int32))
+
+    return seeded(protein)
+
+
 def search_peptides(
     lines: DataFrame, code: GeneticCode, probes: DataFrame, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """``probe_id, *RECORD, start_pos, frame`` for every place where a forward frame spells a probe.
 
-    Positions meet probes in an equi-join on their first few residues, and only those pairs are compared
-    in full. Spark broadcasts the probes while they are small and shuffles them beyond that.
+    A probe's first few residues are its seed. Only places that start with some seed become rows, and
+    they meet the probes in an equi-join, which Spark broadcasts while the probes are small.
     """
     wanted = probes.select("probe_id", to_upper(F.trim("peptide")).alias("peptide"))
     wanted = wanted.where(F.col("peptide").rlike(rf"\A[{RESIDUES}]++\z"))
-    size = F.length("peptide")
-    longest, seed_lengths = wanted.agg(F.max(size), F.collect_set(F.least(size, F.lit(SEED_LENGTH)))).first()
-    longest = longest or 1
-    wanted = wanted.select("probe_id", F.col("peptide").cast("binary"))
-    wanted = wanted.withColumn("seed", F.xxhash64(F.substring("peptide", 1, SEED_LENGTH)))
+    wanted = wanted.withColumn("seed", F.substring("peptide", 1, SEED_LENGTH))
+    # The alphabet allows fewer than 170,000 seeds.
+    longest, seeds = wanted.agg(F.max(F.length("peptide")), F.collect_set("seed")).first()
+    longest, position = longest or 1, F.col("position")
 
-    position = F.col("position")
-    own_positions = F.sequence(F.lit(1), F.least(F.octet_length("protein"), F.lit(tiling.width // 3)))
     places = (
-        translate_frames(tiling.tiles(lines, overlap=3 * longest - 1), symbols_of(code), BREAK)
-        .withColumn("seed_length", F.explode(F.lit(seed_lengths).cast("array<int>")))
-        .withColumn("position", F.explode(own_positions))
+        translate_frames(tiling.tiles(lines, overlap=3 * longest - 1), symbols_of(code), miss=" ")
+        .withColumn("position", F.explode(_seeded_positions(F.col("protein"), seeds)))
+        .where(position <= tiling.width // 3)
         .select(
             *RECORD,
             (F.col("tile_start") + F.col("frame") + 3 * (position - 1)).alias("start_pos"),
             "frame",
-            "seed_length",
-            F.xxhash64(F.substring("protein", position, F.col("seed_length"))).alias("seed"),
-            F.substring("protein", position, longest).alias("onward"),
+            ascii_slice(F.col("protein"), position, longest).alias("onward"),
         )
+        .withColumn("seed_length", F.explode(literal(sorted(set(map(len, seeds))), "array<int>")))
+        .where(F.col("seed_length") <= F.length("onward"))
+        .withColumn("seed", F.left("onward", "seed_length"))
     )
-    is_hit = (F.substring("onward", 1, size) == F.col("peptide")) & (
-        F.col("seed_length") == F.least(size, F.lit(SEED_LENGTH))
-    )
-    return places.join(wanted, "seed").where(is_hit).select("probe_id", *RECORD, "start_pos", "frame")
+    hits = places.join(wanted, "seed").where(F.startswith("onward", "peptide"))
+    return hits.select("probe_id", *RECORD, "start_pos", "frame")
 
 
 def peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
-    """Replace ``bases`` with a row for each ``peptide``: adjacent residues without a miss or a stop."""
-    unbroken = F.regexp_extract_all(F.col("protein").cast("string"), F.lit(f"[^{BREAK}]{{{length},}}+"), 0)
-    return (
-        translate_frames(texts, symbols_of(code, stops=False), BREAK)
-        .withColumn("stretch", F.explode(unbroken.cast("array<binary>")))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.octet_length("stretch") - length + 1)))
-        .select(*texts.drop("bases").columns, F.substring("stretch", F.col("position"), length).alias("peptide"))
-    )
+    """Replace ``bases`` with a row for each ``peptide``: adjacent residues without a miss or a stop.
+
+    A peptide is given as the number that has its residues for digits, which is exact and quick to group by.
+    """
+    symbols = symbols_of(code, stops=False)
+    coder = TripletCoder("".join(symbols), symbols.get)
+    if len(coder.labels) ** length >= 2**63:
+        raise ValueError(f"peptides of {length} residues don't fit into 64 bits")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for coded in coder.encode(batches, "bases"):
+            for skip in range(3):
+                residues = np.pad(coded.codes[skip::3], (0, length - 1))
+                found = np.flatnonzero(_pack(residues == 0, length, 1) == 0)
+                bounds = np.searchsorted(found, [*coded.starts // 3, len(residues)])
+                numbers = _pack(residues, length, len(coder.labels))[found]
+                yield coded.rows.append_column("peptide", pa.ListArray.from_arrays(bounds, numbers))
+
+    numbered = texts.mapInArrow(number, f"{texts.drop('bases').schema.toDDL()}, peptide array<bigint>")
+    return numbered.withColumn("peptide", F.explode("peptide"))
 
 
 def peptide_spectrum(
     lines: DataFrame, code: GeneticCode, length: int = PEPTIDE_LENGTH, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """``occurrences, n_peptides``: exactly how many distinct peptides occur once, twice and so on."""
-    tiles = tiling.tiles(lines, overlap=3 * length - 1).select("file_id", "bases")
+    tiles = tiling.tiles(lines, overlap=3 * length - 1)
     counts = peptides(tiles, code, length).groupBy("peptide").agg(F.count("*").alias("occurrences"))
     return counts.groupBy("occurrences").agg(F.count("*").alias("n_peptides"))
 
@@ -140,8 +179,7 @@ def distinct_peptides(
     Tasks exchange only sketches. A theta sketch depends on the set of peptides alone, not on their
     order or repetition.
     """
-    cut = F.explode(pieces(F.col("line"), LONG_LINE, 3 * length - 1))
-    texts = with_organism(without_headers(lines), files).select("organism", cut.alias("bases"))
+    texts = with_organism(line_pieces(lines, 3 * length - 1), files).select("organism", "bases")
     return (
         peptides(texts, code, length)
         .groupBy("organism")

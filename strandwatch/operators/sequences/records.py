@@ -5,13 +5,25 @@ or joins a record's text in one task. Lines are ordered within blocks, and a fil
 summary row per block. Sequences are handed on as tiles of bounded length.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import count_letters, is_blank, is_header, pieces, record_name, without_white_space
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.dna import (
+    count_letters,
+    count_lower_case,
+    is_blank,
+    is_header,
+    pieces,
+    record_name,
+    without_white_space,
+)
+from strandwatch.functions.general import floor_div
 from strandwatch.operators.scaling import with_running_extreme
 
 RECORD = ("file_id", "header_line_no")
@@ -36,7 +48,7 @@ def index_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
         "n_bases": F.length(without_white_space(line)),
         "n_gc": count_letters(line, "GCgc"),
         "n_unknown": count_letters(line, "Nn"),
-        "n_masked": count_letters(line, "a-z"),
+        "n_masked": count_lower_case(line),
     }
     measured = lines.select(
         "file_id",
@@ -98,20 +110,36 @@ def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     return of_lines.union(of_records).union(of_names)
 
 
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side combiner: append a line's bases to the row before it, if that holds the line before it.
+
+    Any order of rows is fine. They usually come in file order, and then few are left to sort.
+    """
+    for batch in filter(len, batches):
+        file_id, block, line_no = (np.diff(batch[name]) for name in ("file_id", "block", "line_no"))
+        follows = (file_id == 0) & (block == 0) & (line_no == 1) & np.asarray(batch["header"].is_null())[1:]
+        bounds = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
+        texts = pa.ListArray.from_arrays(bounds, batch["bases"])
+        joined = pc.binary_join(texts, pa.scalar("", batch["bases"].type))
+        yield batch.drop_columns("bases").take(bounds[:-1]).append_column("bases", joined)
+
+
 def locate_bases(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """``*RECORD, offset, bases`` for each line with bases; ``offset`` counts its record's earlier bases."""
+    """``*RECORD, offset, bases``: the sequences in parts of whole lines, ``offset`` bases from their start."""
     line = F.col("line")
-    marked = lines.dropna(subset=["file_id", "line_no"]).select(
+    marked = lines.select(
         "file_id",
         "line_no",
         floor_div("line_no", block_lines).alias("block"),
         F.when(is_header(line), F.col("line_no")).alias("header"),
         F.when(is_header(line), "").otherwise(without_white_space(line)).alias("bases"),
     )
+    # Shuffling here lets the blocks and their summaries share one scan of the lines.
+    marked = marked.mapInArrow(_join_neighbours, marked.schema).repartition("file_id", "block")
 
     # Within a block: the latest header, and the bases since that header or else since the block began.
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    passed_at_header = F.max(F.when(F.col("header").isNotNull(), F.col("passed"))).over(in_block)
+    passed_at_header = F.max(F.when(F.col("header").isNotNull(), F.col("passed") - F.col("size"))).over(in_block)
     local = (
         marked.withColumn("size", F.length("bases"))
         .withColumn("passed", F.sum("size").over(in_block))
@@ -172,14 +200,14 @@ class Tiling:
         ``width`` bases, and shows ``overlap`` more so that it can see those things to their end.
         """
         located = locate_bases(lines, self.block_lines)
-        cut = located.select(*RECORD, "offset", F.posexplode(pieces(F.col("bases"), self.width)))
-        cut = cut.select(*RECORD, (cut["offset"] + cut.pos.cast("long") * self.width).alias("offset"), cut.col)
+        cut = located.select("*", F.posexplode(pieces(F.col("bases"), self.width)).alias("piece_no", "piece"))
+        cut = cut.withColumn("offset", F.col("offset") + F.col("piece_no").cast("long") * self.width)
 
         offset, tile_start = F.col("offset"), F.col("tile_start")
         first_tile = floor_div(F.greatest(offset - overlap, F.lit(0)), self.width) * self.width
-        tile_starts = F.sequence(first_tile, offset + F.length("col") - 1, F.lit(self.width).cast("long"))
+        tile_starts = F.sequence(first_tile, offset + F.length("piece") - 1, F.lit(self.width).cast("long"))
         skipped = F.greatest(tile_start - offset, F.lit(0))
-        visible = F.substr("col", skipped + 1, tile_start + self.width + overlap - offset - skipped)
+        visible = F.substr("piece", skipped + 1, tile_start + self.width + overlap - offset - skipped)
         in_order = F.sort_array(F.collect_list(F.struct(offset, visible.alias("text"))))
         return (
             cut.withColumn("tile_start", F.explode(tile_starts))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandwatch.functions.general import literal
 from strandwatch.functions.triplet_coder import CodedTexts, TripletCoder
 from strandwatch.operators.sequences.records import RECORD
 
@@ -47,21 +48,22 @@ class RunRule:
 class _RunFinder:
     """A rule as lookup tables over codes."""
 
-    def __init__(self, rule: RunRule, coder: TripletCoder, width: int):
-        self.rule, self.width = rule, width
+    def __init__(self, rule: RunRule, coder: TripletCoder):
+        self.rule = rule
         self.joins = np.zeros((len(coder.labels),) * 2, bool)
         self.joins[1:, 1:] = [[rule.joins(a, b) for b in coder.labels[1:]] for a in coder.labels[1:]]
         self.flags = coder.table(rule.flags, 0, np.uint64).view(np.int64)
         self.is_anchor = coder.table(lambda label: label == rule.anchor, False, bool)
 
-    def pieces(self, coded: CodedTexts, skip: int) -> pa.RecordBatch:
-        """The runs of one frame of some tiles, each cut off at the end of its tile's own bases."""
+    def pieces(self, coded: CodedTexts, counted: np.ndarray, skip: int) -> pa.RecordBatch:
+        """The runs of one frame of some tiles, over the positions that are ``counted``."""
         step = self.rule.step
-        codes = coded.codes[skip::step].astype(np.intp)
-        inside = coded.leading(self.width)[skip::step] & (codes != 0)
-        goes_on = self.joins.take(codes * len(self.joins) + np.roll(codes, -1))
-        chained = goes_on & inside & np.roll(inside, -1)
-        first, last = np.flatnonzero(inside & ~np.roll(chained, 1)), np.flatnonzero(inside & ~chained)
+        codes, inside = coded.codes[skip::step].astype(np.intp), np.ascontiguousarray(counted[skip::step])
+        # The last position is padding, so it neither opens nor closes a run.
+        goes_on = self.joins.take(codes[:-1] * len(self.joins) + codes[1:])
+        chained = goes_on & inside[:-1] & inside[1:]
+        first = np.flatnonzero(inside & ~np.concatenate([[False], chained]))
+        last = np.flatnonzero(inside[:-1] & ~chained)
 
         tile_slots = coded.starts // step
         tile = np.searchsorted(tile_slots, first, side="right") - 1
@@ -104,18 +106,19 @@ def find_runs(tiles: DataFrame, width: int, coder: TripletCoder, rules: Sequence
     Columns: ``*RECORD, rule, frame, start_pos, length, label, flags, first_anchor, last_anchor``.
     ``length`` counts tokens, ``label`` is that of the first, and positions start at 1.
     """
-    finders = [_RunFinder(rule, coder, width) for rule in rules]
+    finders = [_RunFinder(rule, coder) for rule in rules]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for coded in coder.encode(batches, "bases"):
+            counted = coded.leading(width) & (coded.codes != 0)
             for finder in finders:
-                yield from (finder.pieces(coded, skip) for skip in range(finder.rule.step))
+                yield from (finder.pieces(coded, counted, skip) for skip in range(finder.rule.step))
 
     found = tiles.select(*RECORD, "tile_start", "bases").mapInArrow(find, _PIECE_SCHEMA)
     # A run inside a tile is complete, and keeping it with its tile keeps it away from its record's task.
     lane = [*RECORD, "rule", "frame", "own_tile"]
     along = Window.partitionBy(*lane).orderBy("start_pos")
-    min_lengths = F.create_map(*(F.lit(value) for rule in rules for value in (rule.name, rule.min_length)))
+    min_lengths = literal({rule.name: rule.min_length for rule in rules}, "map<string, int>")
     return (
         found.withColumn("own_tile", F.when(~F.col("at_edge"), F.col("tile_start")))
         .withColumn("opens_at", F.when(~F.lag("goes_on", default=False).over(along), F.col("start_pos")))
@@ -123,7 +126,7 @@ def find_runs(tiles: DataFrame, width: int, coder: TripletCoder, rules: Sequence
         .groupBy(*lane, "run_start")
         .agg(
             F.sum("length").alias("length"),
-            F.get(F.lit(coder.labels).cast("array<string>"), F.min_by("code", "start_pos")).alias("label"),
+            F.get(literal(coder.labels, "array<string>"), F.min_by("code", "start_pos")).alias("label"),
             F.bit_or("flags").alias("flags"),
             F.min("first_anchor").alias("first_anchor"),
             F.max("last_anchor").alias("last_anchor"),

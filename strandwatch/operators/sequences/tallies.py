@@ -13,44 +13,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, pieces
-from strandwatch.functions.triplet_coder import TripletCoder
+from strandwatch.functions.triplet_coder import CodedTexts, TripletCoder
 from strandwatch.operators.sequences.frames import without_headers
 
 # Longer lines are cut, at a multiple of 3, before they reach Python.
 LONG_LINE = 30_000
 
 
+def _count(coded: CodedTexts, n_codes: int, width: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct keys of some coded texts, and their counts by frame, key and label."""
+    keys = coded.rows.to_pandas()
+    group = keys.groupby(list(keys), sort=False, dropna=False).ngroup().to_numpy()
+    first_rows = np.unique(group, return_index=True)[1]
+    codes = coded.codes * coded.leading(width)
+    origin = np.repeat(group * n_codes, coded.spans // 3)
+    counts = [np.bincount(origin + codes[skip::3], minlength=len(first_rows) * n_codes) for skip in range(3)]
+    return coded.rows.take(first_rows), np.stack(counts).reshape(3, -1, n_codes)[:, :, 1:]
+
+
 def tally(texts: DataFrame, keys: Sequence[str], coder: TripletCoder, width: int) -> DataFrame:
     """Partial counts ``*keys, label, rf1, rf2, rf3`` of the tokens in the first ``width`` of ``bases``.
 
     A key whose texts are spread over several batches has several rows per label: see `sum_frames`.
     """
-    keys, labels = list(keys), coder.labels
+    names = [*keys, "label", *FRAME_COLUMNS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = pa.array(coder.labels[1:], pa.string())
         for coded in coder.encode(batches, "bases"):
-            group = coded.rows.to_pandas().groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-            first_rows = np.unique(group, return_index=True)[1]
-            codes = coded.codes * coded.leading(width)
-            origin = np.repeat(group * len(labels), coded.spans // 3)
-            size = len(first_rows) * len(labels)
-            counts = np.stack([np.bincount(origin + codes[skip::3], minlength=size) for skip in range(3)])
-            counts[:, :: len(labels)] = 0
-            cells = np.flatnonzero(counts.any(axis=0))
-            columns = coded.rows.take(first_rows[cells // len(labels)]).columns
-            columns += [pa.array(labels, pa.string()).take(cells % len(labels)), *counts[:, cells]]
-            yield pa.record_batch(columns, [*keys, "label", *FRAME_COLUMNS])
-
-    schema = f"{texts.select(keys).schema.toDDL()}, label string, rf1 bigint, rf2 bigint, rf3 bigint"
+            groups, counts = _count(coded, len(coder.labels), width)
+            group, label = np.nonzero(counts.any(axis=0))
+            yield pa.record_batch([*groups.take(group).columns, labels.take(label), *counts[:, group, label]], names)
+
+    schema = f"{texts.select(*keys).schema.toDDL()}, label string, rf1 bigint, rf2 bigint, rf3 bigint"
     return texts.select(*keys, "bases").mapInArrow(count, schema)
 
 
-def tally_lines(
-    lines: DataFrame, keys: Sequence[str], coder: TripletCoder, *, width: int = LONG_LINE
+def tally_vectors(
+    texts: DataFrame, keys: Sequence[str], coder: TripletCoder, width: int, **frames: Sequence[int]
 ) -> DataFrame:
+    """Like `tally`, but with one row per key: each further argument names an array and the frames it sums.
+
+    An array has a count for each of the coder's labels, in their sorted order.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for coded in coder.encode(batches, "bases"):
+            groups, counts = _count(coded, len(coder.labels), width)
+            offsets = np.arange(len(groups) + 1) * counts.shape[2]
+            for name, summed in frames.items():
+                vectors = sum(counts[frame - 1] for frame in summed)
+                groups = groups.append_column(name, pa.ListArray.from_arrays(offsets, vectors.ravel()))
+            yield groups
+
+    schema = ", ".join([texts.select(*keys).schema.toDDL(), *(f"{name} array<bigint>" for name in frames)])
+    return texts.select(*keys, "bases").mapInArrow(count, schema)
+
+
+def line_pieces(lines: DataFrame, overlap: int = 2) -> DataFrame:
+    """Add ``bases``: every line that is not a header, cut into overlapping pieces if it is a `LONG_LINE`."""
+    return without_headers(lines).withColumn("bases", F.explode(pieces(F.col("line"), LONG_LINE, overlap)))
+
+
+def tally_lines(lines: DataFrame, keys: Sequence[str], coder: TripletCoder) -> DataFrame:
     """`tally` over the whole of every line that is not a header, with frames restarting on each."""
-    cut = without_headers(lines).withColumn("bases", F.explode(pieces(F.col("line"), width, 2)))
-    return tally(cut, keys, coder, width)
+    return tally(line_pieces(lines), keys, coder, LONG_LINE)
 
 
 def sum_frames() -> list[Column]:

@@ -1,15 +1,14 @@
 """Codon usage of organisms and files, over the three frames of every line that is not a header."""
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import FRAME_COLUMNS, all_frames_total
+from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, all_frames_total
+from strandwatch.functions.general import array_total, literal, sum_arrays
 from strandwatch.functions.genetic_code import TRIPLETS
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.tallies import sum_frames, tally_lines
+from strandwatch.operators.sequences.tallies import LONG_LINE, line_pieces, sum_frames, tally_lines, tally_vectors
 
 UNKNOWN_ORGANISM = "unknown"
 
@@ -20,25 +19,16 @@ def with_organism(rows: DataFrame, files: DataFrame) -> DataFrame:
     return registered.fillna({"organism": UNKNOWN_ORGANISM})
 
 
-def _partial_counts(lines: DataFrame, codons: Iterable[str]) -> DataFrame:
-    return tally_lines(lines, ["file_id"], TripletCoder.of_codons(codons)).withColumnRenamed("label", "codon")
-
-
-def _by_codon(value: Column) -> Column:
-    """An aggregate that gathers a group's rows, one for each codon, into a map."""
-    return F.map_from_entries(F.collect_list(F.struct("codon", value)))
-
-
 def codon_usage(lines: DataFrame, files: DataFrame, code: GeneticCode) -> DataFrame:
     """Per organism and codon, unseen ones too: counts, rate per thousand and use among its synonyms."""
-    entries = F.array(*(F.struct(F.lit(codon), F.lit(name)) for codon, (name, _) in code.items()))
+    names = literal({codon: amino_acid.name for codon, amino_acid in code.items()}, "map<string, string>")
     counts = (
-        with_organism(_partial_counts(lines, code), files)
-        .groupBy("organism", "codon")
+        with_organism(tally_lines(lines, ["file_id"], TripletCoder.of_codons(code)), files)
+        .groupBy("organism", "label")
         .agg(*sum_frames())
         .groupBy("organism")
-        .agg(_by_codon(F.struct(*FRAME_COLUMNS)).alias("seen"))
-        .select("*", F.inline(entries.cast("array<struct<codon: string, amino_acid: string>>")))
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", F.struct(*FRAME_COLUMNS)))).alias("seen"))
+        .select("*", F.explode(names).alias("codon", "amino_acid"))
         .withColumns({name: F.zeroifnull(F.col("seen")[F.col("codon")][name]) for name in FRAME_COLUMNS})
         .drop("seen")
     )
@@ -51,17 +41,23 @@ def codon_usage(lines: DataFrame, files: DataFrame, code: GeneticCode) -> DataFr
     )
 
 
-def triplet_profiles(counts: DataFrame, keys: Sequence[str], n: Column) -> DataFrame:
-    """``*keys, n_codons, shares``: the shares of the 64 `TRIPLETS`, from partial counts by ``codon``."""
-    seen = counts.groupBy(*keys, "codon").agg(F.sum(n).alias("n")).where(F.col("n") > 0)
-    seen = seen.groupBy(*keys).agg(F.sum("n").alias("n_codons"), _by_codon(F.col("n")).alias("seen"))
-    shares = F.transform(F.lit(list(TRIPLETS)), lambda codon: F.zeroifnull(seen.seen[codon]) / seen.n_codons)
-    return seen.select(*keys, "n_codons", shares.alias("shares"))
+def _partial_profiles(lines: DataFrame) -> DataFrame:
+    coder = TripletCoder.of_codons(TRIPLETS)
+    return tally_vectors(line_pieces(lines), ["file_id"], coder, LONG_LINE, counts=FRAMES)
+
+
+def _profiles(partial: DataFrame, key: str) -> DataFrame:
+    return (
+        partial.groupBy(key)
+        .agg(sum_arrays("counts", len(TRIPLETS)).alias("counts"), F.sum(array_total("counts")).alias("n"))
+        .where(F.col("n") > 0)
+        .select(key, F.col("n").cast("long").alias("n_codons"), F.expr("transform(counts, c -> c / n) AS shares"))
+    )
 
 
 def file_profiles(lines: DataFrame) -> DataFrame:
-    """`triplet_profiles` of the files that have a triplet of upper-case A, C, G and T."""
-    return triplet_profiles(_partial_counts(lines, TRIPLETS), ["file_id"], all_frames_total())
+    """``file_id, n_codons, shares``: the shares of the 64 `TRIPLETS` in each file that has any."""
+    return _profiles(_partial_profiles(lines), "file_id")
 
 
 def organism_distances(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,9 +65,8 @@ def organism_distances(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     The pairs are the result itself. They are formed only once each organism is down to 64 numbers.
     """
-    counts = _partial_counts(lines, TRIPLETS).join(files.select("file_id", "organism").dropna(), "file_id")
-    profiles = triplet_profiles(counts, ["organism"], all_frames_total())
-    shares = profiles.select("organism", F.posexplode("shares"))
+    partial = _partial_profiles(lines).join(files.select("file_id", "organism").dropna(), "file_id")
+    shares = _profiles(partial, "organism").select("organism", F.posexplode("shares"))
     return (
         shares.toDF("organism_a", "triplet", "share_a")
         .join(shares.toDF("organism_b", "triplet", "share_b"), "triplet")

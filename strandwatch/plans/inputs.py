@@ -50,7 +50,7 @@ def syslog_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_entries(syslog_records(spark, data_dir), LOG_YEAR)
+    return log_entries(spread(syslog_records(spark, data_dir)), LOG_YEAR)
 
 
 def entry_stream(spark: SparkSession, data_dir: str) -> DataFrame:

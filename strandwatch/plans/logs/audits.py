@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandwatch.jobs.typed_log import TypedLog
 from strandwatch.operators.logs import configs, delivery, offsets, sketches, volumes
+from strandwatch.operators.scaling import spread
 from strandwatch.plans.inputs import LOG_YEAR, entries, syslog_records
 from strandwatch.sources.storage import work_folder
 from strandwatch.sources.tables import read_table
@@ -12,7 +13,7 @@ from strandwatch.sources.tables import read_table
 def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured row, stored with its typed fields or in quarantine with a reason."""
     typed = TypedLog(work_folder(spark, "typed-log"), LOG_YEAR)
-    typed.write(syslog_records(spark, data_dir))
+    typed.write(spread(syslog_records(spark, data_dir)))
     return typed.all_rows(spark)
 
 

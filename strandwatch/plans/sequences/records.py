@@ -56,7 +56,7 @@ def codon_pair_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codon_adaptation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each candidate gene follows its organism's preferred codons."""
-    tables = fasta_lines(spark, data_dir), fasta_files(spark, data_dir), dictionary(spark, data_dir)
+    tables = fasta_lines(spark, data_dir), fasta_files(spark, data_dir), code(spark, data_dir)
     return genes.codon_adaptation_index(*tables)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import DAY
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.sources.keyed_table import CHANGES, folder_name, stored_versions
 from strandwatch.sources.storage import commit_folder, list_names, no_rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import from_seconds, to_seconds
-from strandwatch.functions.numbers import floor_div
+from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import CRITICAL, ERROR, WARNING
 from strandwatch.operators.logs.alerts import label_severity
 from strandwatch.operators.logs.entries import RECORD_KEY

@@ -58,6 +58,11 @@ BROKEN_LINES = {
     "3,16,Mar  1 9:15:02,web-1,app:,x": "time",
     "3,16,Mar  1 09:15:02,,app:,x": "host",
 }
+# Deliberately corrupted alerts.
+BROKEN_ALERTS = [
+    *(None, "", "plain", "{}", "[]", '[{"a":"3"}]', '{"a":3}', '{"a":null}', '{"a":{"b":"3"}}', '{"a":"3'),
+    *('{"a":"3","b":"3"}', '{"a":"3","a":"3"}', "{'a':'3'}", '{"a":"3"} x', '{"a":"3",}', '{"a":"3\t"}'),
+]
 
 
 def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
@@ -134,75 +139,89 @@ def _awkward_fasta(rng: random.Random) -> list[tuple]:
         *(">Twice", ";a comment", " >not a header", "V", "NN", "GUUAUG", "ATG" * 41 + "é", ">last"),
     ]
     rows += numbered(5, untidy) + numbered(6, ["ATGGCC", "TTT"]) + numbered(7, [">only"]) + numbered(10, ["ATG"])
-    rng.shuffle(rows)
-    return rows
+    # Runs of five rows stay in order, and the runs are shuffled.
+    runs = [rows[start : start + 5] for start in range(0, len(rows), 5)]
+    return [row for run in rng.sample(runs, len(runs)) for row in run]
 
 
-def _awkward_syslog(rng: random.Random) -> list[tuple]:
+def _awkward_log_lines(rng: random.Random) -> list[tuple[datetime, str | None]]:
     hosts = ["web-1", "web-1", "web-1", "WEB-1", "db-2", "db-22", "cäche 3"]
     tags = ["app:", "app[12]:", "App:", "", "cron", "[7]:"]
-    texts = ["", "ok", 'say "hi" \\ \t\x01\x1f\x7f  é𝛑', "a,b,,c ", "task a1 took  7ms", "x" * 3000]
+    texts = ["", "ok", 'say "hi" \\ \t\x01\x1f\x7f\u2028 é𝛑', "a,b,,c ", "task a1 took  7ms", "x" * 3000]
     # Steps of time that fall on, just before and just after the limits of the time-based jobs.
     steps = [0] * 8 + [1, 1, 2, 5, 9, 20] * 4 + [59, 60, 119, 120, 121, 299, 300, 301, 599, 600, 601]
-    time, values = START, []
+    time, lines = START, []
     for place in range(900):
         time += timedelta(seconds={300: 21_600, 500: 21_601, 700: 90_000}.get(place, rng.choice(steps)))
         text = rng.choice([*texts, f"call to {rng.choice(hosts)}:74 and db-2 failed", f"lost {rng.choice(hosts)}"])
         host = "gone-9" if place < 5 else rng.choice(hosts)
-        values.append((time, log_line(rng.choice([0, 1, 2, 3, 3, 3, 4, 4, 5, 6, 7]), time, host, rng.choice(tags), text)))
-    values += [values[400]] * 3 + [(time, log_line(n % 3 + 2, time, "web-1", message=f"flood {n}")) for n in range(120)]
-    # Clocks skip this hour, and repeat the next one, in the time zone of the test session.
+        severity = rng.choice([0, 1, 2, 3, 3, 3, 4, 4, 5, 6, 7])
+        lines.append((time, log_line(severity, time, host, rng.choice(tags), text)))
+    lines += [lines[400]] * 3
+    lines += [(time, log_line(n % 3 + 2, time, "web-1", message=f"flood {n}")) for n in range(120)]
+    # In the time zone of the test session, clocks skip the first of these times and repeat the second.
     for moment in (datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2024, 2, 29, 23, 59, 59)):
-        values += [(moment, log_line(2, moment, "db-2"))] * 10
-    values += [(START, "0,00,Jan 01 00:00:00,db-2,,"), (START, "3,9,Dec  31 23:59:59,db-2,app,,")]
-    values += [(START, line) for line in BROKEN_LINES]
+        lines += [(moment, log_line(2, moment, "db-2"))] * 10
+    lines += [(START, "0,00,Jan 01 00:00:00,db-2,,"), (START, "3,9,Dec  31 23:59:59,db-2,app,,")]
+    return lines + [(START, line) for line in BROKEN_LINES]
+
 
+def _awkward_syslog(rng: random.Random) -> list[tuple]:
     partitions = [("input", 0), ("input", 0), ("input", 1), ("INPUT", 0), ("input2", 0), ("edge.input", 3)]
-    offsets, rows = Counter({("input", 1): 2**31 - 40}), []
-    delayed = [(time + timedelta(milliseconds=rng.choice([0, 0, 0, 1, 999, -500, 4_000_000])), v) for time, v in values]
-    for arrival, value in sorted(delayed, key=lambda pair: pair[0]):
+    delays = [timedelta(milliseconds=delay) for delay in (0, 0, 0, 1, 999, -500, 4_000_000)]
+    arrivals = [(time + rng.choice(delays), line) for time, line in _awkward_log_lines(rng)]
+    offsets, rows = Counter({("input", 1): 2**31 - 40}), [("junk", 0, 0, START, None, None)]
+    for arrival, line in sorted(arrivals, key=lambda pair: pair[0]):
         partition = rng.choice(partitions)
         offsets[partition] += rng.choice([1] * 20 + [2, 3, 63, 64, 200])
-        rows += [(*partition, offsets[partition], arrival, rng.choice([None, "key"]), value)] * rng.choice([1] * 9 + [3])
-    rows.append(("junk", 0, 0, START, None, None))
+        record = (*partition, offsets[partition], arrival, rng.choice([None, "key"]), line)
+        rows += [record] * rng.choice([1] * 9 + [3])
     rng.shuffle(rows)
     return rows
 
 
-@cache
-def awkward_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
-    syslog = _awkward_syslog(rng)
-    texts = [row[-1] for row in syslog if row[-1] is not None]
-    old_texts = [log_line(n % 5, START - timedelta(days=9, seconds=n // 2), f"db-{n % 3}", message=f"m{n}") for n in range(40)]
-    alerts = [
-        json.dumps({rng.choice([" err", "crit", "alert:"]): text}, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-        for text in texts[:150] + old_texts
+def _awkward_alerts(rng: random.Random, lines: list[str]) -> list[tuple]:
+    def encoded(line: str) -> str:
+        alert = {rng.choice([" err", "crit", "alert:"]): line}
+        return json.dumps(alert, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+
+    values = [*map(encoded, lines), '{"":""}', *BROKEN_ALERTS]
+    return [("output", offset % 2, offset, START, None, value) for offset, value in enumerate(values)] * 2
+
+
+def _sequence_tables(rng: random.Random) -> dict[str, list[tuple]]:
+    odd_codes = ["\tX\tAAA", "Gap\tX\tNNN, NN,,nnn, NNN\textra", " \t\t ", "Gap 2\tY\tNNN\t\t", "é\té\tGé, ATG, GUU"]
+    registered = [
+        (1, "Alpha", "standard.txt"),
+        (2, "alpha", None),
+        (3, "unknown", "broken.txt"),
+        (-4, None, "Standard.txt"),
+        (5, "Émile", "odd.txt"),
+        (10, "Alpha", "stray_tab.txt"),
+        (99, "Nobody", None),
     ]
-    # Deliberately corrupted alerts.
-    alerts += [None, "", "plain", "{}", "[]", '[{"a":"3"}]', '{"a":3}', '{"a":null}', '{"a":{"b":"3"}}', '{"a":"3'] + [
-        *('{"a":"3","b":"3"}', '{"a":"3","a":"3"}', "{'a':'3'}", '{"a":"3"} x', '{"a":"3",}', '{"a":"3\t"}', '{"":""}')
+    deliveries = [
+        (1, 1, ["ATGATG"]),
+        (1, 2, [">CAT", "GCCGCC", "GCCGCC"]),
+        (1, 2, [">CAT", "GCCGCC", "GCCGCC"]),
+        (2, 1, ["ATG"]),
+        (2, 2, [None]),
+        (3, 1, [None]),
+        (3, 5, ["TTTT"]),
+        (6, 0, ["CCC"]),
+        (50, 1, ["AAA"]),
     ]
-    in_partition = [row[2] for row in syslog if row[:2] == ("input", 0)]
-    odd_codes = ["\tX\tAAA", "Gap\tX\tNNN, NN,,nnn, NNN\textra", " \t\t ", "Gap 2\tY\tNNN\t\t", "é\té\tGé, ATG, GUU"]
+    verdicts = [(1, True), (1, True), (1, False), (2, True), (7, True), (13, False), (15, None)]
+    peptides = [None, "", " qqqqqq ", "QQQQQQ", "W", "KK", "MX", "Q*", "ſſ", "Q" * 55, "WWWWW"]
     return {
         "fasta_lines": _awkward_fasta(rng),
-        "fasta_files": [
-            (file_id, "same.fa", organism, code_file, START)
-            for file_id, organism, code_file in (
-                *((1, "Alpha", "standard.txt"), (2, "alpha", None), (3, "unknown", "broken.txt")),
-                *((-4, None, "Standard.txt"), (5, "Émile", "odd.txt"), (10, "Alpha", "stray_tab.txt"), (99, "Nobody", None)),
-            )
-        ],
+        "fasta_files": [(file_id, "same.fa", organism, code, START) for file_id, organism, code in registered],
         "fasta_revisions": [
-            (file_id, revision, line_no, line, START - timedelta(days=revision))
-            for file_id, revision, line_no, line in (
-                *((1, 1, 1, "ATGATG"), (1, 2, 1, ">CAT"), (1, 2, 2, "GCCGCC"), (1, 2, 2, "GCCGCC"), (1, 2, 3, "GCCGCC")),
-                *((2, 1, 1, "ATG"), (2, 2, 1, None), (3, 1, 1, None), (3, 5, 1, "TTTT"), (6, 0, 1, "CCC"), (50, 1, 1, "AAA")),
-            )
+            (file_id, *row, START - timedelta(days=revision))
+            for file_id, revision, lines in deliveries
+            for row in numbered(revision, lines)
         ],
-        "record_labels": [(3, 1, True, False), (3, 1, True, False), (3, 1, False, False), (3, 2, True, False)]
-        + [(3, 7, True, False), (3, 13, False, False), (3, 15, None, False), (3, 19, False, True), (77, 1, True, True)],
+        "record_labels": [*((3, *verdict, False) for verdict in verdicts), (3, 19, False, True), (77, 1, True, True)],
         "codon_table_lines": [
             *numbered("standard.txt", code_file_lines()),
             *numbered("stray_tab.txt", code_file_lines(stray_tab=True)),
@@ -210,33 +229,48 @@ def awkward_tables() -> dict[str, list[tuple]]:
             *numbered("broken.txt", ["Lysine\tK\tAAA", "Glycine\tG\t\t", "Alanine A GCA"]),
             *numbered("blank.txt", ["", " \t"]),
         ],
-        "peptide_probes": list(enumerate([None, "", " qqqqqq ", "QQQQQQ", "W", "KK", "MX", "Q*", "ſſ", "Q" * 55, "WWWWW"])),
+        "peptide_probes": list(enumerate(peptides)),
+    }
+
+
+def _log_tables(rng: random.Random) -> dict[str, list[tuple]]:
+    syslog = _awkward_syslog(rng)
+    lines = [row[-1] for row in syslog if row[-1] is not None]
+    old_times = [START - timedelta(days=9, seconds=n // 20) for n in range(80)]
+    old_lines = [log_line(n % 5, time, f"db-{n % 3}", message=f"m{n}") for n, time in enumerate(old_times)]
+    files = {"b.log": lines[100:400], "é.log": lines[140:170] * 2, "B.log": [*old_lines, "", "3"]}
+    offsets, later = sorted(row[2] for row in syslog if row[:2] == ("input", 0)), START + timedelta(hours=1)
+    return {
         "syslog_records": syslog,
-        "alert_records": [("output", n % 2, n, START, None, text) for n, text in enumerate(alerts)] * 2
-        + [("OUTPUT", 0, 0, START, None, json.dumps({"crit": texts[200]}))],
-        "log_file_lines": [
-            (*row, START)
-            for path, lines in (("b.log", texts[100:400]), ("é.log", texts[100:130] * 2), ("B.log", old_texts + ["", "3"]))
-            for row in numbered(path, lines)
-        ],
+        "alert_records": [*_awkward_alerts(rng, lines[:150] + old_lines), ("OUTPUT", 0, 0, START, None, '{"a":"3"}')],
+        "log_file_lines": [(*row, START) for path, content in files.items() for row in numbered(path, content)],
         "offset_commits": [
-            ("alerts-main", "input", 0, max(in_partition), START),
-            *[("alerts-main", "input", 0, sorted(in_partition)[200], START + timedelta(hours=1))] * 2,
-            ("alerts-main", "input", 0, 5, START + timedelta(hours=1)),
+            ("alerts-main", "input", 0, offsets[-1], START),
+            ("alerts-main", "input", 0, offsets[200], later),
+            ("alerts-main", "input", 0, offsets[200], later),
+            ("alerts-main", "input", 0, 5, later),
             ("alerts-main", "INPUT", 0, 128, START),
             ("alerts-main", "input2", 0, 0, START),
             ("other", "input", 1, 2**31, START),
-            ("other", "input", 0, max(in_partition) + 1, START),
+            ("other", "input", 0, offsets[-1] + 1, START),
             ("other", "gone", 0, 7, START),
         ],
         "alert_configs": [
-            (number, *settings)
-            for number, settings in enumerate(
-                [
-                    *(("g", "input", "output", 5000, 3), ("g", "edge\\.input|input2", "a=b/c", 1, 7), ("g", "put", "o", 1, 0)),
-                    *(("g", "INPUT.*", "output", 1, 0), ("g", ".*put", "OUTPUT", 1, 3), ("g", "a)|(b", "o", 0, 3)),
-                    *(("g", "input", "o", 0, 9), ("g", "input", "o", 1, -1), (None, "(", "o", 1, 3), ("g", "input", "", 1, 3)),
-                ]
-            )
+            (1, "g", "input", "output", 5000, 3),
+            (2, "g", r"edge\.input|input2", "a=b/c", 1, 7),
+            (3, "g", "put", "o", 1, 0),
+            (4, "g", "INPUT.*", "007", 1, 0),
+            (5, "g", ".*put", "OUTPUT", 1, 3),
+            (6, "g", "a)|(b", "o", 0, 3),
+            (7, "g", "input", "o", 0, 9),
+            (8, "g", "input", "o", 1, -1),
+            (9, None, "(", "o", 1, 3),
+            (10, "g", "input", "", 1, 3),
         ],
     }
+
+
+@cache
+def awkward_tables() -> dict[str, list[tuple]]:
+    rng = random.Random(7)
+    return _sequence_tables(rng) | _log_tables(rng)
