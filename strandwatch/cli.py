@@ -11,11 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from strandwatch.jobs.amino_acid_reports import amino_acid_frames_job, amino_acid_report_job
-from strandwatch.operators.logs.alerts import LABEL_STYLES, replay_alerts
+from strandwatch.jobs.sequence_tables import import_fasta_files
+from strandwatch.operators.logs.alerts import LABEL_STYLES, filter_by_severity, replay_alerts
 from strandwatch.operators.logs.configs import AlertConfig
+from strandwatch.operators.logs.entries import log_entries
 from strandwatch.plans.catalog import ready_made_queries
 from strandwatch.sources.storage import shared_folder
-from strandwatch.sources.topics import Capture, FolderBroker, KafkaBroker, as_capture, open_topics
+from strandwatch.sources.topics import ALL_TOPICS, Capture, FolderBroker, KafkaBroker, as_capture, open_topics
+from strandwatch.streaming import monitors
 from strandwatch.streaming.alerting import malformed_messages, syslog_alert_job
 from strandwatch.streaming.log_files import ingest_log_files
 from strandwatch.streaming.runs import StreamRun
@@ -23,7 +26,15 @@ from strandwatch.streaming.runs import StreamRun
 log = logging.getLogger("strandwatch")
 
 TOPICS_HELP = "Kafka servers (host:port), a topic folder, or a capture table (*.parquet)"
+ONCE_HELP = "work off what has arrived, then end"
 POLL_SECONDS = 1
+MONITORS = {
+    "severity-windows": monitors.keep_severity_windows,
+    "bursts": lambda entries, run: monitors.keep_alert_bursts(filter_by_severity(entries), run),
+    "incidents": lambda entries, run: monitors.keep_incidents(filter_by_severity(entries), run),
+    "host-status": monitors.keep_host_status,
+    "escalations": monitors.keep_escalations,
+}
 
 
 class _Parser(argparse.ArgumentParser):
@@ -74,6 +85,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_log_files(spark, args.folder, _open_sink(args.sink), args.topic, run).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    entries = log_entries(as_capture(open_topics(args.source).subscribe(spark, args.topics)), args.year)
+    run = StreamRun(args.folder, None if args.once else args.interval, args.disorder)
+    live = MONITORS[args.table](entries, run)
+    live.final(spark).show(truncate=80)
+
+
+def _import_fasta(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_fasta_files(spark, args.input, args.data_dir, args.code_files)
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     replay_alerts(as_capture(open_topics(args.source).read(spark, args.topic))).write.parquet(args.output)
 
@@ -88,7 +110,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--state", help="folder on shared storage from which the job resumes")
-    command.add_argument("--once", action="store_true", help="work off what has arrived, then end")
+    command.add_argument("--once", action="store_true", help=ONCE_HELP)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,6 +157,23 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("output", help="new folder for the Parquet table")
     replay.set_defaults(run=_replay)
 
+    monitor = commands.add_parser("monitor", help="keep a live table over the log topics")
+    monitor.add_argument("table", choices=MONITORS)
+    monitor.add_argument("source", help=TOPICS_HELP)
+    monitor.add_argument("folder", help="folder on shared storage for the table and the job's state")
+    monitor.add_argument("year", type=int, help="the year of the log lines, which don't carry one")
+    monitor.add_argument("--topics", default=ALL_TOPICS, help="regular expression for whole topic names")
+    monitor.add_argument("--interval", type=int, default=60_000, help="milliseconds between batches")
+    monitor.add_argument("--disorder", help="forget records after this long, such as '1 day'")
+    monitor.add_argument("--once", action="store_true", help=ONCE_HELP)
+    monitor.set_defaults(run=_monitor)
+
+    importer = commands.add_parser("import-fasta", help="make a data folder from FASTA text, for the queries")
+    importer.add_argument("input", help="FASTA file, folder or glob")
+    importer.add_argument("data_dir")
+    importer.add_argument("--code-files", help="folder of codon tables, among them standard.txt")
+    importer.set_defaults(run=_import_fasta)
+
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")

@@ -5,8 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandwatch.functions.clock import from_micros
 from strandwatch.functions.dna import FRAME_COLUMNS
-from strandwatch.operators.sequences.codon_tables import GeneticCode, bad_code_lines, codon_dictionaries
+from strandwatch.operators.sequences.codon_tables import (
+    GeneticCode,
+    bad_code_lines,
+    codon_dictionaries,
+    standard_code_lines,
+)
 from strandwatch.operators.sequences.file_counts import (
     count_by_file,
     count_with_registered_codes,
@@ -14,6 +20,32 @@ from strandwatch.operators.sequences.file_counts import (
 )
 from strandwatch.sources.keyed_table import KeyedTable
 from strandwatch.sources.storage import cut_lineage, write_table
+from strandwatch.sources.tables import table_path
+from strandwatch.sources.text_files import read_fasta_files, read_numbered_lines
+
+
+def import_fasta_files(spark: SparkSession, path: str, data_dir: str, code_files: str | None = None) -> None:
+    """Make the tables ``fasta_lines``, ``fasta_files`` and ``codon_table_lines`` of a new data folder.
+
+    The files get no organism. Codon tables are known by their file names; without any, ``standard.txt``
+    is made from the standard genetic code.
+    """
+    text = read_fasta_files(spark, path)
+    unknown = F.lit(None).cast("string")
+    files = text.select("file_id", F.col("file_path").alias("file_name")).distinct()
+    arrived_at = from_micros(F.unix_micros(F.current_timestamp()))
+    if code_files is None:
+        code_lines = standard_code_lines(spark)
+    else:
+        name = F.substring_index("file_path", "/", -1).alias("code_file")
+        code_lines = read_numbered_lines(spark, code_files).select(name, "line_no", "line")
+    tables = {
+        "fasta_lines": text.select("file_id", "line_no", "line"),
+        "fasta_files": files.withColumns({"organism": unknown, "code_file": unknown, "arrived_at": arrived_at}),
+        "codon_table_lines": code_lines,
+    }
+    for table, rows in tables.items():
+        write_table(rows, table_path(data_dir, table))
 
 
 def load_codon_dictionaries(code_lines: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ def cluster_files(lines: DataFrame, k: int = 12, seed: int = 1, min_codons: int
     profiles = _stable_profiles(lines, min_codons)
     if n_files := profiles.count():
         with training_set(profiles.select("file_id", "features"), ["file_id"], n_files) as arranged:
-            assigned = KMeans(k=k, seed=seed, maxIter=300, tol=1e-4).fit(arranged).transform(profiles)
+            # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+            assigned = KMeans(k=k, seed=seed, maxIter=300, tol=1e-4, solver="row").fit(arranged).transform(profiles)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     means = assigned.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))

@@ -1,11 +1,26 @@
-"""What gets lost between a host's log file, the input topics and the alert topic."""
+"""What gets lost or bent between a host's log file, the input topics and the alert topic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.general import literal
-from strandwatch.functions.syslog import ERROR, SEVERITY_ALIASES, SEVERITY_NAMES
-from strandwatch.operators.logs.alerts import decode_alerts, filter_by_severity, label_severity, with_severity
+from strandwatch.functions.clock import to_seconds
+from strandwatch.functions.general import literal, sum_if
+from strandwatch.functions.syslog import (
+    ERROR,
+    SEVERITY_ALIASES,
+    SEVERITY_NAMES,
+    is_well_formed,
+    leading_severity,
+    line_error,
+    severity_name,
+)
+from strandwatch.operators.logs.alerts import (
+    LABEL_STYLES,
+    decode_alerts,
+    filter_by_severity,
+    label_severity,
+    with_severity,
+)
 from strandwatch.operators.logs.entries import log_entries, once_per_record
 
 # A syslog priority is 8 times the facility (0 to 23) plus the severity.
@@ -28,6 +43,62 @@ def missed_alerts(records: DataFrame, threshold: int = ERROR) -> DataFrame:
     return once_per_record(filter_by_severity(recognised, threshold), "notation", "severity", line.alias("line"))
 
 
+def malformed_line_profile(records: DataFrame, year: int, threshold: int = ERROR) -> DataFrame:
+    """Per topic and kind of fault, the malformed records and how many of them raise an alert regardless.
+
+    The alert job reads only the first character, so a line such as ``10,...`` passes as severity 1.
+    """
+    line = F.col("msg_value")
+    malformed = records.where(line.isNull() | ~is_well_formed(line, year))
+    alerting = (leading_severity(line) <= threshold).alias("alerting")
+    return (
+        once_per_record(malformed, line_error(line, year).alias("error"), alerting, "msg_key")
+        .groupBy("topic", "error")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if("alerting").alias("n_alerting"),
+            F.count_distinct("msg_key").alias("n_senders"),
+        )
+    )
+
+
+def host_clock_offsets(entries: DataFrame, tolerance: int = 60) -> DataFrame:
+    """Per host and day of arrival, by how many seconds its clock runs ahead of the broker's.
+
+    It is the exact median over the host's entries, which a few late deliveries don't move. Equal
+    differences are counted together first, so a busy host weighs no more than a quiet one.
+    """
+    ahead = (F.col("second") - to_seconds(F.col("msg_time"))).alias("ahead")
+    return (
+        once_per_record(entries, "host", F.col("msg_time").cast("date").alias("arrival_date"), ahead)
+        .groupBy("host", "arrival_date", "ahead")
+        .agg(F.count("*").alias("n"))
+        .groupBy("host", "arrival_date")
+        .agg(F.sum("n").alias("n_entries"), F.percentile("ahead", 0.5, F.col("n")).alias("seconds_ahead"))
+        .withColumn("is_off", F.abs("seconds_ahead") > tolerance)
+    )
+
+
+def audit_alert_topics(capture: DataFrame) -> DataFrame:
+    """Per alert topic and label, what its consumers meet: repeats, and labels that belie their line.
+
+    Values that aren't alerts at all are counted under a null label.
+    """
+    fitting = F.array(*(severity_name(F.col("severity"), names) for names in LABEL_STYLES.values()))
+    is_mislabelled = F.col("decoded") & ~F.coalesce(F.array_contains(fitting, F.col("label")), F.lit(False))
+    return (
+        decode_alerts(once_per_record(capture, "msg_value"), "msg_value")
+        .groupBy("topic", "label", "line")
+        .agg(F.count("*").alias("n"), F.count_if(is_mislabelled).alias("n_mislabelled"))
+        .groupBy("topic", "label")
+        .agg(
+            F.sum("n").alias("n_records"),
+            sum_if(F.col("line").isNotNull(), F.col("n") - 1).alias("n_repeats"),
+            F.sum("n_mislabelled").alias("n_mislabelled"),
+        )
+    )
+
+
 def audit_shipping(file_lines: DataFrame, records: DataFrame, year: int) -> DataFrame:
     """Per host and day, how many of its logged lines reached the topics too rarely or too often.
 

@@ -7,11 +7,12 @@ fields and the symbol is taken for the list of codons.
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import is_blank
-from strandwatch.functions.genetic_code import NAMES, STANDARD_SYMBOLS, TRIPLETS
+from strandwatch.functions.genetic_code import NAMES, STANDARD_CODE_FILE, STANDARD_SYMBOLS, TRIPLETS
 from strandwatch.operators.scaling import collect_settings
 
 MAX_TRIPLET_CODONS = 32_000
@@ -81,10 +82,18 @@ def dictionary_of(lines: DataFrame, code_file: str, *, compat: bool = False) ->
     return codon_dictionaries(own_lines, compat=compat).select("codon", "amino_acid", "symbol")
 
 
+def standard_code_lines(spark: SparkSession) -> DataFrame:
+    """The standard genetic code as the lines of a codon table, for callers that have none of their own."""
+    lines = [
+        f"{name}\t{symbol}\t{', '.join(codon for codon in TRIPLETS if STANDARD_SYMBOLS[codon] == symbol)}"
+        for symbol, name in NAMES.items()
+    ]
+    columns = {"code_file": [STANDARD_CODE_FILE] * len(lines), "line_no": range(1, len(lines) + 1), "line": lines}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def standard_dictionary(spark: SparkSession) -> DataFrame:
-    """The standard genetic code, for callers that have no codon table of their own."""
-    rows = [(codon, NAMES[symbol], symbol) for codon, symbol in STANDARD_SYMBOLS.items()]
-    return spark.createDataFrame(rows, "codon string, amino_acid string, symbol string").hint("broadcast")
+    return dictionary_of(standard_code_lines(spark), STANDARD_CODE_FILE)
 
 
 def triplet_codons(dictionaries: DataFrame) -> list[str]:

@@ -66,6 +66,32 @@ def index_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     )
 
 
+def assembly_statistics(index: DataFrame) -> DataFrame:
+    """Per file of `index_records`, its size and contiguity.
+
+    The ``l50`` longest records hold half of a file's bases, and the shortest of them has ``n50``. Records
+    are counted by length first: n bases allow fewer than sqrt(2 n) + 1 different lengths.
+    """
+    length, n = F.col("n_bases"), F.col("n")
+    in_file = Window.partitionBy("file_id")
+    longer = in_file.orderBy(length.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lacking = floor_div(F.sum(length * n).over(in_file) + 1, 2) - F.zeroifnull(F.sum(length * n).over(longer))
+    needed = F.when(F.col("lacking") > 0, F.least(n, F.ceil(F.col("lacking") / length)))
+    return (
+        index.groupBy("file_id", "n_bases")
+        .agg(F.count("*").alias("n"))
+        .withColumn("lacking", lacking)
+        .groupBy("file_id")
+        .agg(
+            F.sum(n).alias("n_records"),
+            F.sum(length * n).alias("n_bases"),
+            F.max(length).alias("longest"),
+            F.min(F.when(F.col("lacking") > 0, length)).alias("n50"),
+            F.sum(needed).alias("l50"),
+        )
+    )
+
+
 def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """``file_id, line_no, defect`` for everything that would shift reading frames or distort counts."""
     line = F.col("line")

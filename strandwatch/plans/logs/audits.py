@@ -33,6 +33,21 @@ def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.missed_alerts(syslog_records(spark, data_dir))
 
 
+def malformed_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's malformed lines by kind of fault, and how many of them raise an alert regardless."""
+    return delivery.malformed_line_profile(syslog_records(spark, data_dir), LOG_YEAR)
+
+
+def host_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each host's clock is off on each day, which misplaces its entries in every time-based job."""
+    return delivery.host_clock_offsets(entries(spark, data_dir))
+
+
+def alert_topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels in use in each alert topic, with its repeated, mislabelled and undecodable alerts."""
+    return delivery.audit_alert_topics(read_table(spark, data_dir, "alert_records"))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and twice-delivered records of each partition."""
     return offsets.audit_offsets(syslog_records(spark, data_dir))

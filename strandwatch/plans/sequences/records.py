@@ -19,6 +19,11 @@ def fasta_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(records.index_records(fasta_lines(spark, data_dir)), work_folder(spark, "record-index"))
 
 
+def assembly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fragmented each file is (N50 and L50), which limits the genes that can be found whole in it."""
+    return records.assembly_statistics(records.index_records(fasta_lines(spark, data_dir)))
+
+
 def amino_acid_counts_across_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amino-acid counts with reading frames that run through whole records."""
     return count_variants.counts_across_lines(fasta_lines(spark, data_dir), dictionary(spark, data_dir))

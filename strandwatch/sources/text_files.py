@@ -1,10 +1,11 @@
 """Text inputs: FASTA files, codon table files and folders of log files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwatch.operators.sequences.codon_tables import bad_code_lines, list_codons
 from strandwatch.operators.sequences.frames import without_headers
+from strandwatch.sources.storage import cut_lineage
 from strandwatch.sources.tables import file_stream_options
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -16,6 +17,31 @@ def read_sequence_lines(spark: SparkSession, path: str, *, compat: bool = False)
     return lines if compat else without_headers(lines)
 
 
+def read_fasta_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id, file_path, line_no, line`` for text files of any size, as the record operators need them.
+
+    A large file is read in splits. Each split numbers its own lines, and learns where it begins from
+    the line counts of the splits before it. ``file_id`` is a hash of the path.
+    """
+    split = ["file_path", "file_block_start"]
+    # Stored first, because a row's id depends on how this one scan packed splits into tasks.
+    rows = cut_lineage(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.make_valid_utf8("value").alias("line"),
+        )
+    )
+    up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
+    shifts = (
+        rows.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
+        .select(*split, (F.sum("n_lines").over(up_to_split) - F.col("last_id")).alias("shift"))
+    )
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return rows.join(shifts, split).select(F.xxhash64("file_path").alias("file_id"), "file_path", line_no, "line")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, line_no, line`` for small text files, such as codon tables and reports."""
     files = spark.read.text(path, wholetext=True)

@@ -1,10 +1,12 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strandwatch.plans.cross_checks import assemble
 from strandwatch.sources.tables import SCHEMAS, table_path
@@ -81,3 +83,20 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would run, or has run if the frame was collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def text_in(folder: Path) -> str:
+    """The text that Spark wrote to a folder, part after part."""
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
