@@ -1,7 +1,7 @@
 """Learns from curators' verdicts which records encode a protein.
 
-A gene shows in two ways, whatever its organism: one frame stays open for long, and triplets are used
-differently in the three frames. Both are measured on tiles, so a record may be of any length.
+A gene shows in two ways, whatever its organism: it is a long open reading frame (ORF), and triplets
+are used differently in the three frames. Both are measured on tiles, so a record may be of any length.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -11,19 +11,15 @@ from pyspark.sql import functions as F
 from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, is_header
 from strandwatch.functions.general import array_total
 from strandwatch.functions.genetic_code import STOP_CODONS, TRIPLETS
-from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.models.training import Classifier, accuracy
-from strandwatch.operators.sequences.genes import OPPOSITE_STOPS
+from strandwatch.operators.sequences.genes import OPPOSITE_STOPS, find_orfs, triplet_coder
 from strandwatch.operators.sequences.records import RECORD, Tiling
-from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
+from strandwatch.operators.sequences.runs import RUN_OVERLAP
 from strandwatch.operators.sequences.tallies import tally_vectors
 from strandwatch.sources.storage import cut_lineage
 
-
-def _as_dna(token: str) -> str | None:
-    """Masked sequence and RNA read like plain DNA."""
-    triplet = token.upper().replace("U", "T")
-    return triplet if triplet in TRIPLETS else None
+# Nearly every sequence has ORFs shorter than this, so they tell nothing.
+SHORTEST_ORF = 40
 
 
 def _unevenness(triplet: Column) -> Column:
@@ -34,13 +30,10 @@ def _unevenness(triplet: Column) -> Column:
 
 def record_features(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """``*RECORD, features`` for every record; all features of an empty one are 0."""
-    tiles, coder = tiling.tiles(lines, RUN_OVERLAP), TripletCoder("ACGTUacgtu", _as_dna)
-    rules = [
-        RunRule("+", joins=lambda before, after: before not in STOP_CODONS, longest_only=True),
-        RunRule("-", joins=lambda before, after: after not in OPPOSITE_STOPS, longest_only=True),
-    ]
-    longest = [F.max(F.when(F.col("rule") == rule.name, F.col("length"))) for rule in rules]
-    openness = find_runs(tiles, tiling.width, coder, rules).groupBy(*RECORD).agg(F.array(*longest).alias("open"))
+    tiles, coder = tiling.tiles(lines, RUN_OVERLAP), triplet_coder(lenient=True)
+    longest = F.array(*(F.max(F.when(F.col("strand") == strand, F.col("n_codons"))) for strand in "+-"))
+    orfs = find_orfs(tiles, tiling.width, min_codons=SHORTEST_ORF, lenient=True)
+    openness = orfs.groupBy(*RECORD).agg(longest.alias("open"))
 
     in_frames = dict(zip(FRAME_COLUMNS, ([frame] for frame in FRAMES)))
     counted = tally_vectors(tiles, [*RECORD, "tile_start"], coder, tiling.width, counts=FRAMES, **in_frames)
@@ -52,11 +45,11 @@ def record_features(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
         F.sum(n_stops).alias("n_stops"),
         F.try_divide(F.sum(chi_square), F.sum(F.size(F.array_remove("counts", 0)))).alias("unevenness"),
     )
-    # An open stretch is the more telling, the commoner stops are in a sequence of that base composition.
+    # A long ORF is the more telling, the commoner stops are in a sequence of that base composition.
     stop_rate = (F.col("n_stops") + 1) / (2 * F.col("n_triplets") + 20)
     features = [F.log1p("n_triplets"), F.log1p("unevenness")]
-    for stretch in (F.col("open")[0], F.col("open")[1]):
-        features += [F.log1p(stretch), F.log1p(stretch * stop_rate), 3 * stretch / (F.col("n_triplets") + 2)]
+    for n_codons in (F.col("open")[0], F.col("open")[1]):
+        features += [F.log1p(n_codons), F.log1p(n_codons * stop_rate), 3 * n_codons / (F.col("n_triplets") + 2)]
     return (
         lines.where(is_header(F.col("line")))
         .select("file_id", F.col("line_no").alias("header_line_no"))

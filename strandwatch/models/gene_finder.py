@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from strandwatch.functions.dna import FRAMES
 from strandwatch.functions.general import array_total, dot, floor_div, literal, sum_arrays
 from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
-from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.scaling import with_running_extreme
-from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand
+from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand, triplet_coder
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
 from strandwatch.operators.sequences.tallies import tally_vectors
@@ -44,7 +43,7 @@ def _totals(counted: DataFrame, name: str) -> DataFrame:
 
 def _background(tiles: DataFrame, width: int, files: DataFrame) -> DataFrame:
     """``organism, chances``: each triplet's share over all positions of both strands, never quite 0."""
-    counted = tally_vectors(tiles, ["file_id"], TripletCoder.of_codons(TRIPLETS), width, counts=FRAMES)
+    counted = tally_vectors(tiles, ["file_id"], triplet_coder(lenient=True), width, counts=FRAMES)
     n_all = 2 * F.col("n_seen") + len(TRIPLETS)
     chances = F.zip_with("seen", _mirrored("seen"), lambda here, opposite: (here + opposite + 1) / n_all)
     return _totals(with_organism(counted, files), "seen").select("organism", chances.alias("chances"))
@@ -112,9 +111,9 @@ def segment_records(
     """
     tiles = cut_lineage(tiling.tiles(lines, RUN_OVERLAP))
     background = cut_lineage(_background(tiles, tiling.width, files))
-    orfs = with_organism(find_orfs(tiles, tiling.width, min_codons=min_codons), files)
+    orfs = with_organism(find_orfs(tiles, tiling.width, min_codons=min_codons, lenient=True), files)
     as_read = F.when(F.col("strand") == "+", F.col("counts")).otherwise(_mirrored("counts"))
-    orfs = cut_lineage(count_region_codons(tiles, tiling.width, orfs).withColumn("counts", as_read))
+    orfs = cut_lineage(count_region_codons(tiles, tiling.width, orfs, lenient=True).withColumn("counts", as_read))
 
     genes = _unshadowed(_score(orfs, orfs.where(F.col("n_codons") >= SEED_CODONS), background))
     for _ in range(refinements):

@@ -15,12 +15,19 @@ from strandwatch.sources.storage import cut_lineage
 
 # A template keeps this many fixed words, so that unrelated short messages aren't merged.
 MIN_FIXED_WORDS = 2
+LONGEST_PHRASE = 8
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _as_text(words: Column) -> Column:
+    """A template's text. A phrase that stands three times in a row or more, as in a stack trace, is folded."""
+    repeated_phrase = rf"(?<![^ ])((?:[^ ]++ ){{1,{LONGEST_PHRASE - 1}}}?[^ ]++)(?: \1(?![^ ])){{2,}}+"
+    return F.regexp_replace(F.concat_ws(" ", words), repeated_phrase, "($1)+")
+
+
 def _variable_places(templates: DataFrame, min_variants: int) -> DataFrame:
     """``template_id, places``: the fixed words of distinct templates that turn out to be variables."""
     words = F.col("words")
@@ -65,16 +72,11 @@ def assign_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     ``parameters`` are the message's words where the template has ``<*>``. Spacing is ignored.
     """
     messages = entries.withColumn("shape", mask_numbers(F.col("message")))
+    templates = learn_templates(messages, min_variants).withColumn("template", _as_text(F.col("words")))
     filled_in = F.zip_with("words", _words(F.col("message")), lambda slot, word: F.when(slot == VARIABLE, word))
     return (
         once_per_record(entries, "program", "message")
         .withColumn("shape", mask_numbers(F.col("message")))
-        .join(learn_templates(messages, min_variants), "shape")
-        .select(
-            *RECORD_KEY,
-            "program",
-            "template_id",
-            F.concat_ws(" ", "words").alias("template"),
-            F.array_compact(filled_in).alias("parameters"),
-        )
+        .join(templates.withColumn("template_id", F.xxhash64("template")), "shape")
+        .select(*RECORD_KEY, "program", "template_id", "template", F.array_compact(filled_in).alias("parameters"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, ascii_slice, frame_at
 from strandwatch.functions.general import dot, floor_div, literal, sum_arrays
-from strandwatch.functions.genetic_code import START_CODON, STOP_CODONS, TRIPLETS, opposite_codon
+from strandwatch.functions.genetic_code import BASES, START_CODON, STOP_CODONS, TRIPLETS, opposite_codon
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
@@ -19,11 +19,27 @@ GENE = (*RECORD, "start_pos")
 OPPOSITE_STOPS = tuple(map(opposite_codon, STOP_CODONS))
 
 
-def find_orfs(tiles: DataFrame, width: int, strands: str = "+-", min_codons: int = MIN_CODONS) -> DataFrame:
+def triplet_coder(lenient: bool = False, *, ambiguous: bool = False) -> TripletCoder:
+    """Labels the 64 `TRIPLETS`. A ``lenient`` coder reads masked sequence and RNA like plain DNA.
+
+    With ``ambiguous``, a triplet with a single doubtful letter gets a label too, and so doesn't break a run.
+    """
+
+    def label_of(token: str) -> str | None:
+        triplet = token.upper().replace("U", "T")
+        n_bases = sum(letter in BASES for letter in triplet)
+        return triplet if n_bases == 3 else "ambiguous" if ambiguous and n_bases == 2 and len(token) == 3 else None
+
+    return TripletCoder("ACGTUacgtu" if lenient else BASES, label_of)
+
+
+def find_orfs(
+    tiles: DataFrame, width: int, strands: str = "+-", min_codons: int = MIN_CODONS, *, lenient: bool = False
+) -> DataFrame:
     """``*RECORD, strand, start_pos, end_pos, n_codons``: for each stop, the longest ORF that ends in it.
 
     The opposite strand is never built. Its ORFs show on this one as a mirrored stop codon followed,
-    some way on, by a mirrored start codon.
+    some way on, by a mirrored start codon. ``lenient`` lets ORFs pass what `triplet_coder` can forgive.
     """
     rules = {
         "+": RunRule(
@@ -41,7 +57,7 @@ def find_orfs(tiles: DataFrame, width: int, strands: str = "+-", min_codons: int
             min_length=min_codons,
         ),
     }
-    runs = find_runs(tiles, width, TripletCoder.of_codons(TRIPLETS), [rules[strand] for strand in strands])
+    runs = find_runs(tiles, width, triplet_coder(lenient, ambiguous=lenient), [rules[strand] for strand in strands])
     forward = F.col("rule") == "+"
     start = F.when(forward, F.col("first_anchor")).otherwise(F.col("start_pos"))
     end = F.when(forward, F.col("start_pos") + 3 * F.col("length") - 1).otherwise(F.col("last_anchor") + 2)
@@ -104,9 +120,9 @@ def region_pieces(tiles: DataFrame, width: int, regions: DataFrame, extra_codons
     )
 
 
-def count_region_codons(tiles: DataFrame, width: int, regions: DataFrame) -> DataFrame:
+def count_region_codons(tiles: DataFrame, width: int, regions: DataFrame, *, lenient: bool = False) -> DataFrame:
     """Add partial ``counts`` of the 64 `TRIPLETS` among the regions' codons, as the given strand spells them."""
-    coder = TripletCoder.of_codons(TRIPLETS)
+    coder = triplet_coder(lenient)
     return tally_vectors(region_pieces(tiles, width, regions), regions.columns, coder, width, counts=[1])
 
 

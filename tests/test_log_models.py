@@ -112,6 +112,7 @@ def test_words_without_digits_are_learned_as_variables(spark):
     users, areas = ["ann", "bo", "cy", "di"], ["stock", "media", "billing"]
     expected = {f"user {user} may read {area}": "user <*> may read <*>" for user in users for area in areas}
     expected |= {"task a61 done in 3 s": "task <*> done in <*> s", "task  fade done in 9 s ": "task <*> done in <*> s"}
+    expected |= {"fault" + " at f.py:7" * depth: "fault (at <*>)+" for depth in (3, 4, 3000)}
     unmerged = ["link is up", "link is down", "started", "stopped", "paused", "disk full", "disk gone", "disk slow", ""]
     expected |= dict(zip(unmerged, unmerged))
     assigned = log_templates.assign_templates(entries_of(spark, [(START, "web-1", text) for text in expected]))
