@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import from_micros
 from strandwatch.functions.dna import FRAME_COLUMNS
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.operators.sequences.codon_tables import (
     GeneticCode,
     bad_code_lines,
@@ -93,8 +94,8 @@ class FileCountStore:
             .where(F.col("in_force").isNull() | (F.col("revision") > F.col("in_force")))
             .drop("in_force")
         )
-        lines = deliveries.join(revised, revised.columns).select(*revised.columns, "line_no", "line").distinct()
-        counts = count_by_file(lines, self.code, keys=revised.columns)
+        lines = join_skewed(deliveries, revised, revised.columns).select(*revised.columns, "line_no", "line")
+        counts = count_by_file(lines.distinct(), self.code, keys=revised.columns)
         self.table.upsert(counts.unionByName(revised, allowMissingColumns=True), self.table.next_version(spark))
 
     def counts(self, spark: SparkSession) -> DataFrame:

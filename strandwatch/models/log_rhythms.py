@@ -9,6 +9,7 @@ from strandwatch.functions.clock import HOUR, from_seconds, seconds_of, to_secon
 from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import ERROR, mask_numbers
 from strandwatch.operators.logs.entries import once_per_record
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 WEEK_HOURS = 7 * 24
@@ -88,10 +89,11 @@ def _score_mix(counts: DataFrame) -> DataFrame:
         F.col("of_host") - in_hour + PRIOR_ENTRIES_OF_MIX
     )
     oddest = F.max(F.struct(_surprise(n, in_hour * F.col("usual_share")).alias("score"), "kind"))
+    placed = join_skewed(counts, total("of_kind", "kind"), ["kind"])
+    placed = join_skewed(placed, total("of_host", "host"), ["host"])
+    placed = join_skewed(placed, total("in_hour", "host", "hour"), ["host", "hour"])
     return (
-        counts.join(total("of_kind", "kind"), "kind")
-        .join(total("of_host_and_kind", "host", "kind").join(total("of_host", "host"), "host"), ["host", "kind"])
-        .join(total("in_hour", "host", "hour"), ["host", "hour"])
+        placed.withColumn("of_host_and_kind", F.sum(n).over(Window.partitionBy("host", "kind")))
         .withColumn("usual_share", usual_share)
         .groupBy("host", "hour")
         .agg(F.sum("n").alias("n_entries"), F.sum("n_alerts").alias("n_alerts"), oddest.alias("oddest"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.syslog import VARIABLE, mask_numbers
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 # A template keeps this many fixed words, so that unrelated short messages aren't merged.
@@ -45,7 +46,7 @@ def _variable_places(templates: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.bool_or("is_masked").alias("any_masked"))
         .where(F.col("n") >= F.when(F.col("any_masked"), 2).otherwise(min_variants))
     )
-    found = slots.where(~F.col("is_masked")).join(varying, ["rest", "place"], "left_semi")
+    found = join_skewed(slots.where(~F.col("is_masked")), varying, ["rest", "place"], "left_semi")
     return found.groupBy("template_id").agg(F.collect_list("place").alias("places"))
 
 

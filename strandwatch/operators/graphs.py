@@ -1,13 +1,15 @@
-"""Graph algorithms as joins and aggregates. Their steps are stored, so a lost executor repeats only one."""
+"""Graph algorithms as joins and aggregates. Their steps are stored, so a lost executor repeats few."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 STEPS_PER_CUT = 5
+EVERY_NODE = ""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,30 +45,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """``node, score`` after a number of steps over the edges ``source, target, weight``.
+    """``node, score`` after some steps over the edges ``source, target, weight``. Nodes are non-empty names.
 
     A node without edges passes its score to all nodes evenly. What all nodes get alike is kept as one
-    extra entry with a null name. That makes a step a plain join and sum, with no total to wait for.
+    extra entry, `EVERY_NODE`. That makes a step a plain join and sum, with no total to wait for.
     """
-    n_nodes = max(nodes.count(), 1)
+    n_nodes, every_node = max(nodes.count(), 1), F.lit(EVERY_NODE)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    along_edges = edges.join(outflow, "source").select(
+    along_edges = join_skewed(edges, outflow, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     leftover = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    to_all = nodes.toDF("source").join(outflow, "source", "left")
-    shares = along_edges.union(to_all.select("source", F.lit(None), leftover / n_nodes))
-    # The common entry is part of every node's score, so it is passed on along all their shares.
-    from_all = shares.groupBy("target").agg(F.sum("share").alias("share"))
-    transitions = cut_lineage(shares.unionByName(from_all, allowMissingColumns=True))
+    to_all = nodes.toDF("source").join(outflow, "source", "left").select("source", every_node, leftover / n_nodes)
+    # The common entry is part of every node's score, so it is passed on along all their shares too.
+    transitions = cut_lineage(
+        along_edges.union(to_all)
+        .withColumn("node", F.explode(F.array("source", every_node)))
+        .groupBy("node", "target")
+        .agg(F.sum("share").alias("share"))
+    )
 
-    scores = nodes.limit(1).select(F.lit(None).cast(nodes.schema[0].dataType), F.lit(1 / n_nodes))
-    scores = scores.toDF("node", "score")
+    scores = nodes.limit(1).select(every_node.alias("node"), F.lit(1 / n_nodes).alias("score"))
     for step in range(1, steps + 1):
-        passed = transitions.join(scores, F.col("source").eqNullSafe(F.col("node")))
+        passed = join_skewed(transitions, scores, ["node"])
         scores = passed.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS score"))
         if step % STEPS_PER_CUT == 0 or step == steps:
             scores = cut_lineage(scores)
 
-    common = scores.where(F.col("node").isNull()).agg(F.sum("score")).scalar()
+    common = scores.where(F.col("node") == every_node).agg(F.sum("score")).scalar()
     return nodes.toDF("node").join(scores, "node", "left").withColumn("score", F.zeroifnull("score") + common)

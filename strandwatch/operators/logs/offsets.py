@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import ERROR, leading_severity
 from strandwatch.operators.logs.entries import once_per_record
-from strandwatch.operators.scaling import with_running_extreme
+from strandwatch.operators.scaling import join_skewed, with_running_extreme
 
 PARTITION = ("topic", "partition_no")
 WORD = 64
@@ -112,19 +112,17 @@ def consumer_group_lag(commits: DataFrame, records: DataFrame, threshold: int =
             F.min("msg_time").alias("oldest"),
         )
     )
-
-    def waiting(name: str) -> Column:
-        return F.when(F.col("span_start") >= F.col("next_offset"), F.col(name))
-
-    return (
-        positions.join(spans, list(PARTITION), "left")
-        .groupBy("consumer_group", *PARTITION, "next_offset")
+    waiting = (
+        join_skewed(spans, positions, PARTITION)
+        .where(F.col("span_start") >= F.col("next_offset"))
+        .groupBy(*positions.columns)
         .agg(
-            F.zeroifnull(F.sum(waiting("n_records"))).alias("n_waiting"),
-            F.zeroifnull(F.sum(waiting("n_alerts"))).alias("n_waiting_alerts"),
-            F.min(waiting("oldest")).alias("oldest_waiting"),
+            F.sum("n_records").alias("n_waiting"),
+            F.sum("n_alerts").alias("n_waiting_alerts"),
+            F.min("oldest").alias("oldest_waiting"),
         )
     )
+    return positions.join(waiting, positions.columns, "left").fillna(0)
 
 
 def late_entry_profile(

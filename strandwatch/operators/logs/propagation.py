@@ -8,13 +8,15 @@ from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import name_like_words
 from strandwatch.operators.graphs import connected_components, page_rank
 from strandwatch.operators.logs.entries import once_per_record
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 
 def _with_mentions(alerts: DataFrame, hosts: DataFrame) -> DataFrame:
     """One row for each other alerting host, ``mentioned``, that an alert names."""
     words = alerts.withColumn("mentioned", F.explode(name_like_words(F.col("message"))))
-    return words.where(F.col("mentioned") != F.col("host")).join(hosts.toDF("mentioned"), "mentioned", "left_semi")
+    others = words.where(F.col("mentioned") != F.col("host"))
+    return join_skewed(others, hosts.toDF("mentioned"), ["mentioned"], "left_semi")
 
 
 def failure_source_rank(alerts: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

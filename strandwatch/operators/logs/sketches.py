@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from strandwatch.functions.clock import to_micros
 from strandwatch.functions.general import floor_div
 from strandwatch.operators.logs.entries import once_per_record
+from strandwatch.operators.scaling import SKETCH_BITS, merge_group
 
-# A theta sketch of 2^14 entries has a standard error of 0.8%, and is exact for smaller sets.
-SKETCH_BITS = 14
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-# The sketches of all tasks are merged in this many groups first, so that no one task merges them all.
-MERGE_GROUPS = 256
 
 
 def alerting_hosts(alerts: DataFrame, days: int = 7) -> DataFrame:
@@ -56,7 +53,7 @@ def frequent_messages(entries: DataFrame, share: float = 0.001) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     parts = F.split("item", ":", 2)
     return (
-        items.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        items.groupBy(merge_group())
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"))
         # Merging fails where there is no sketch at all, which a constant group rules out.
         .groupBy(F.lit(True))

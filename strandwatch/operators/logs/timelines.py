@@ -12,7 +12,7 @@ from strandwatch.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import CRITICAL, DEBUG, WARNING
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
-from strandwatch.operators.scaling import with_periods, with_running_extreme
+from strandwatch.operators.scaling import join_skewed, with_periods, with_running_extreme
 from strandwatch.sources.storage import cut_lineage
 
 LOOK_BACK = 600
@@ -106,7 +106,7 @@ def alert_context(
     is_critical = F.col("severity") <= CRITICAL
     slot = floor_div("second", look_back)
     wanted = entries.where(is_critical).select("host", F.explode(F.array(slot - 1, slot)).alias("slot"))
-    nearby = entries.withColumn("slot", slot).join(wanted.distinct(), ["host", "slot"], "left_semi")
+    nearby = join_skewed(entries.withColumn("slot", slot), wanted.distinct(), ["host", "slot"], "left_semi")
 
     def earlier_lines(order: WindowSpec) -> Column:
         def recent(back: int) -> Column:

@@ -1,4 +1,4 @@
-"""Building blocks that keep ordered work spread out when one key holds a large share of the rows."""
+"""Building blocks that keep work spread out, also when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.general import floor_div
 
+# A theta sketch of 2^14 entries has a standard error of 0.8%, and is exact for smaller sets.
+SKETCH_BITS = 14
+MERGE_GROUPS = 256
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small or unsplittable input. Larger inputs are not shuffled."""
@@ -35,6 +39,25 @@ def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def merge_group() -> Column:
+    """A key by which the sketches of all tasks are merged in groups first, so that no one task merges them all."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, to a lookup of any size that has few rows per key.
+
+    Spark broadcasts the lookup if it turns out small, and otherwise splits a hot key over many tasks.
+    But it won't split where the step before or after the join shares its partitioning, as an aggregate
+    by the same key does. Passing the key through a generator on both sides rules that out.
+    """
+
+    def unshared(side: DataFrame) -> DataFrame:
+        return side.withColumn(keys[0], F.explode(F.array(keys[0])))
+
+    return unshared(rows.join(unshared(lookup), list(keys), how))
+
+
 def with_running_extreme(
     rows: DataFrame,
     name: str,

@@ -27,7 +27,7 @@ GeneticCode = dict[str, AminoAcid]
 
 
 def _content() -> Column:
-    return F.rtrim("line", F.lit("\t"))
+    return F.regexp_replace("line", r"\t++\z", "")
 
 
 def _fields(compat: bool) -> Column:

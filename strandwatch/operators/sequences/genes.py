@@ -7,6 +7,7 @@ from strandwatch.functions.dna import FRAME_COLUMNS, ascii_slice, frame_at
 from strandwatch.functions.general import dot, floor_div, literal, sum_arrays
 from strandwatch.functions.genetic_code import BASES, START_CODON, STOP_CODONS, TRIPLETS, opposite_codon
 from strandwatch.functions.triplet_coder import TripletCoder
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
@@ -182,10 +183,11 @@ def codon_adaptation_index(
         return F.zeroifnull(F.log(F.try_divide(n, favourite)))
 
     weights = usage.groupBy("organism").agg(sum_arrays("counts", len(TRIPLETS)).alias("totals"))
+    weights = weights.select("organism", F.transform("totals", log_weight).alias("log_weights"))
     n_scored = F.sum(dot("counts", is_scored)).cast("long")
     adaptation = F.exp(F.try_divide(F.sum(dot("counts", "log_weights")), n_scored))
     return (
-        usage.join(weights.select("organism", F.transform("totals", log_weight).alias("log_weights")), "organism")
+        join_skewed(usage, weights, ["organism"])
         .groupBy(*GENE, "organism")
         .agg(n_scored.alias("n_scored"), adaptation.alias("adaptation"))
     )

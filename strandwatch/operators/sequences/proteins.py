@@ -13,6 +13,7 @@ from strandwatch.functions.dna import ascii_slice, to_upper
 from strandwatch.functions.general import floor_div, literal
 from strandwatch.functions.genetic_code import RESIDUES, STOP_NAME
 from strandwatch.functions.triplet_coder import TripletCoder
+from strandwatch.operators.scaling import SKETCH_BITS, merge_group
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.records import RECORD, Tiling
 from strandwatch.operators.sequences.tallies import line_pieces
@@ -20,8 +21,6 @@ from strandwatch.operators.sequences.usage import with_organism
 
 PEPTIDE_LENGTH = 8
 SEED_LENGTH = 4
-# A theta sketch of 2^14 entries has a standard error of 0.8%, and is exact for smaller sets.
-SKETCH_BITS = 14
 
 
 def symbols_of(code: GeneticCode, *, stops: bool = True) -> dict[str, str]:
@@ -182,9 +181,11 @@ def distinct_peptides(
     texts = with_organism(line_pieces(lines, 3 * length - 1), files).select("organism", "bases")
     return (
         peptides(texts, code, length)
+        .groupBy("organism", merge_group())
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg("peptide", SKETCH_BITS).alias("sketch"))
         .groupBy("organism")
         .agg(
-            F.count("*").alias("n_occurrences"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("peptide", SKETCH_BITS)).alias("n_distinct"),
+            F.sum("n").alias("n_occurrences"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("n_distinct"),
         )
     )

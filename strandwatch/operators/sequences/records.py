@@ -24,7 +24,7 @@ from strandwatch.functions.dna import (
     without_white_space,
 )
 from strandwatch.functions.general import floor_div
-from strandwatch.operators.scaling import with_running_extreme
+from strandwatch.operators.scaling import join_skewed, with_running_extreme
 
 RECORD = ("file_id", "header_line_no")
 BLOCK_LINES = 2**14
@@ -129,7 +129,7 @@ def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
         .where(F.col("n_uses") > 1)
     )
     of_names = (
-        named.join(reused, ["file_id", "name"])
+        join_skewed(named, reused, ["file_id", "name"])
         .where(F.col("line_no") > F.col("first_use"))
         .select("file_id", "line_no", F.lit("repeated_name").alias("defect"))
     )

@@ -7,6 +7,7 @@ from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, all_frames_total
 from strandwatch.functions.general import array_total, literal, sum_arrays
 from strandwatch.functions.genetic_code import TRIPLETS
 from strandwatch.functions.triplet_coder import TripletCoder
+from strandwatch.operators.scaling import join_skewed
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.tallies import LONG_LINE, line_pieces, sum_frames, tally_lines, tally_vectors
 
@@ -15,7 +16,7 @@ UNKNOWN_ORGANISM = "unknown"
 
 def with_organism(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add each file's ``organism``; ``unknown`` where the register has none."""
-    registered = rows.join(files.select("file_id", "organism"), "file_id", "left")
+    registered = join_skewed(rows, files.select("file_id", "organism"), ["file_id"], "left")
     return registered.fillna({"organism": UNKNOWN_ORGANISM})
 
 

@@ -19,7 +19,7 @@ from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.operators.logs.offsets import committed_positions, from_positions
 from strandwatch.sources.storage import commit_folder
 from strandwatch.sources.topics import ALL_TOPICS, TopicSink, TopicSource, as_capture, as_messages
-from strandwatch.streaming.runs import StreamRun
+from strandwatch.streaming.runs import StreamRun, is_new_group, with_batch_time
 
 log = logging.getLogger(__name__)
 
@@ -102,13 +102,8 @@ def alert_once(
     """
     config.check(spark)
     lines = message_values(source.subscribe(spark, config.in_pattern, config.consumer_group))
-    sightings = (
-        filter_by_severity(with_severity(lines), config.threshold)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("line")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-    )
-    new_lines = with_severity(sightings.where("is_first"))
+    severe = with_batch_time(filter_by_severity(with_severity(lines), config.threshold))
+    new_lines = severe.groupBy("line", "severity").agg(is_new_group().alias("is_new")).where("is_new")
     return publish_alerts(encode_alerts(label_severity(new_lines)), sink, config.out_topic, run)
 
 

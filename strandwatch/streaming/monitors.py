@@ -19,10 +19,10 @@ from strandwatch.operators.logs.timelines import (
     escalations,
     merge_incidents,
 )
-from strandwatch.operators.scaling import cached
+from strandwatch.operators.scaling import cached, join_skewed
 from strandwatch.sources.history import TimeArchive
 from strandwatch.sources.keyed_table import KeyedTable
-from strandwatch.streaming.runs import LiveTable, StreamRun
+from strandwatch.streaming.runs import LiveTable, StreamRun, is_new_group, with_batch_time
 
 RECORD_KEY_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
@@ -35,21 +35,31 @@ def _keep_current(aggregates: DataFrame, name: str, key: list[str], run: StreamR
 def keep_severity_windows(entries: DataFrame, run: StreamRun, window_seconds: int = 300) -> LiveTable:
     """``window_start, severity, label, n_entries, n_hosts`` in fixed windows of the logged time.
 
-    A stream can't count distinct values. So every entry makes two claims, one for its record and one
-    for its host in that window, and each claim counts the first time that it is made.
+    A stream can't count distinct values. So each entry counts towards its window and towards its host in
+    that window, and a host is added to the stored number in the batch that first sees it there.
     """
-    window = ["window_start", "severity"]
-    windowed = entries.withColumn("window_start", floor_div("second", window_seconds) * window_seconds)
-    new_records = run.once_per_record(windowed, *window).select(*window, F.lit(True).alias("is_record"))
-    new_hosts = windowed.select(*window, "host").distinct().select(*window, F.lit(False).alias("is_record"))
-    counts = (
-        new_records.union(new_hosts)
-        .groupBy(*window)
-        .agg(F.count_if("is_record").alias("n_entries"), F.count_if(~F.col("is_record")).alias("n_hosts"))
-        .withColumn("window_start", from_seconds(F.col("window_start")))
+    window, host = ["window_start", "severity"], F.col("host")
+    schema = "window_start timestamp_ntz, severity int, label string, n_entries bigint, n_hosts bigint"
+    table = KeyedTable(run.path("windows"), schema, window)
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read(batch.sparkSession, before=batch_id).select(*window, "n_hosts")
+        counts = (
+            batch.withColumn("window_start", from_seconds(F.col("slot") * window_seconds))
+            .groupBy(*window)
+            .agg(F.max("n").alias("n_entries"), F.count(F.when(F.col("is_new"), host)).alias("n_new_hosts"))
+            .join(stored, window, "left")
+            .withColumn("n_hosts", F.zeroifnull("n_hosts") + F.col("n_new_hosts"))
+        )
+        table.upsert(label_severity(counts), batch_id)
+
+    changed = (
+        with_batch_time(run.once_per_record(entries, "second", "severity", "host"))
+        .withColumn("host", F.explode(F.array(host, F.lit(None))))
+        .groupBy(floor_div("second", window_seconds).alias("slot"), "severity", host)
+        .agg(F.count("*").alias("n"), is_new_group().alias("is_new"))
     )
-    labelled = label_severity(counts).select(*window, "label", "n_entries", "n_hosts")
-    return _keep_current(labelled, "windows", window, run)
+    return LiveTable(run.for_each_batch(changed, correct), table)
 
 
 def keep_alert_bursts(
@@ -121,7 +131,7 @@ def keep_escalations(entries: DataFrame, run: StreamRun, look_back: int = LOOK_B
                 .agg((F.max("shift") >= 0).alias("is_affected"))
             )
             seen = archive.add_and_recall(batch, before=2 * look_back, after=2 * look_back)
-            near = seen.withColumn("slot", slot).join(scope, ["host", "slot"])
+            near = join_skewed(seen.withColumn("slot", slot), scope, ["host", "slot"])
             table.upsert(escalations(near.where(F.col("is_affected") | is_warning), look_back), batch_id)
 
     relevant = entries.where(is_critical | is_warning).select(*RECORD_KEY, "host", "second", "severity")

@@ -4,14 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strandwatch.functions.clock import to_micros
 from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.sources.keyed_table import KeyedTable
-from strandwatch.sources.storage import work_folder
+from strandwatch.sources.storage import is_one_machine, work_folder
 
 # State grows with the input, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -26,9 +26,13 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the `STATE_SETTINGS` that the session leaves open. A stream copies its settings as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_one_machine(spark):
+        # Each partition opens a store of its own and is never coalesced, so 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -36,6 +40,16 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add the time of each row's micro-batch, which Spark records and reuses when it replays the batch."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """An aggregate over rows `with_batch_time` that is true only in the batch that first sees a group."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """A job's folder on shared storage, and its pace. Starting again with the same folder resumes it.

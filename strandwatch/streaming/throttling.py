@@ -7,7 +7,7 @@ from strandwatch.functions.clock import to_seconds
 from strandwatch.operators.logs.alerts import encode_alerts, label_severity
 from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.operators.logs.throttle import PAUSE_SECONDS, SOURCE, throttle
-from strandwatch.operators.scaling import cached
+from strandwatch.operators.scaling import cached, join_skewed
 from strandwatch.sources.history import TimeArchive
 from strandwatch.sources.keyed_table import KeyedTable
 from strandwatch.sources.topics import TopicSink, as_messages, batch_delivery
@@ -46,7 +46,7 @@ def throttle_alerts(
             )
             restarts = earliest(batch.select(*source, arrival).union(reopened.select(*source, arrival)))
             seen = archive.add_and_recall(batch, before=pause_seconds, after=None)
-            chain = seen.join(restarts, source).where(arrival >= F.col("since"))
+            chain = join_skewed(seen, restarts, source).where(arrival >= F.col("since"))
 
             with cached(throttle(chain, "severity", "line", pause_seconds=pause_seconds)) as sent:
                 fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti")))

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from strandwatch.operators.scaling import collect_settings, spread
+from strandwatch.operators.scaling import collect_settings, join_skewed, spread
 from strandwatch.plans.catalog import ready_made_queries
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, session_settings
 
 
 def plan_of(spark, data_dir: str, name: str) -> str:
@@ -42,6 +42,19 @@ def test_reading_one_topic_is_pushed_down_to_the_files(spark, small_dir):
     assert "EqualTo(topic,output)" in plan_of(spark, small_dir, "replay_alerts")
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_hot_key_is_split_when_the_aggregate_is_too_large_to_broadcast(spark, how):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS filler")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, settings):
+        joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], how).distinct()
+        assert len(joined.collect()) == 90_000 and "skew=true" in physical_plan(joined)
+
+
 def test_inputs_that_fill_the_cores_are_not_spread(spark):
     wide = spark.range(10_000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -20,7 +20,7 @@ from strandwatch.sources.topics import FolderBroker, as_capture
 from strandwatch.streaming import monitors
 from strandwatch.streaming.alerting import fan_out_alerts, malformed_messages, syslog_alert_job
 from strandwatch.streaming.log_files import ingest_log_files, log_files_to_alerts
-from strandwatch.streaming.runs import StreamRun
+from strandwatch.streaming.runs import STATE_SETTINGS, StreamRun
 from strandwatch.streaming.throttling import throttle_alerts
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.made_up_tables import START, as_arrow, as_frame, awkward_tables, log_line
@@ -143,7 +143,9 @@ def test_a_promised_disorder_lets_old_records_be_forgotten(spark, tmp_path, empt
         folder.add(records)
         live = monitors.keep_incidents(inputs.entry_stream(spark, folder.data_dir), run)
         assert_rows(live.final(spark).select("n_alerts"), [(1,), (1,)])
-    assert live.query.recentProgress[0].stateOperators[0].numRowsDroppedByWatermark == 1
+    state = live.query.recentProgress[0].stateOperators[0]
+    assert state.numRowsDroppedByWatermark == 1 and "rocksdbGetCount" in state.customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_typed_log_from_a_stream_keeps_bad_lines_in_quarantine(spark, tmp_path, awkward_dir):
