@@ -9,6 +9,7 @@ from strandwatch.functions.clock import HOUR, from_seconds, seconds_of, to_secon
 from strandwatch.functions.general import floor_div, sum_if
 from strandwatch.functions.syslog import ERROR, mask_numbers
 from strandwatch.operators.logs.entries import once_per_record
+from strandwatch.operators.logs.offsets import count_records
 from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
@@ -38,11 +39,8 @@ def forecast_volume(entries: DataFrame, cut_off: datetime, hours: int = 48, week
     ``weeks``, times the hour's share of a day. Small topics borrow that share from all topics together.
     """
     first, hour = seconds_of(cut_off) // HOUR, F.col("hour")
-    hourly = cut_lineage(
-        once_per_record(entries, floor_div("second", HOUR).alias("hour"))
-        .groupBy("topic", "hour")
-        .agg(F.count("*").alias("n"))
-    )
+    hourly = count_records(entries.withColumn("hour", floor_div("second", HOUR)), "hour")
+    hourly = cut_lineage(hourly.withColumnRenamed("n_records", "n"))
     is_recent = hour.between(first - weeks * WEEK_HOURS, first - 1)
     by_hour_of_day = F.array(*(sum_if(is_recent & (_hour_of_day() == number), "n") for number in range(24)))
     topics = hourly.where(hour < first).groupBy("topic").agg(

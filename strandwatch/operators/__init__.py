@@ -1 +1 @@
-"""DataFrame transformations. None of them reads or writes a path of its own."""
+"""DataFrame transformations. They take no paths; a few store an intermediate step on shared storage."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.syslog import DEBUG
 from strandwatch.functions.topic_patterns import TopicPattern
-from strandwatch.operators.logs.offsets import records_per_topic
+from strandwatch.operators.logs.offsets import count_records
 from strandwatch.operators.scaling import collect_settings
 
 MAX_CONFIGS = 2_000
@@ -89,7 +89,7 @@ def validate_alert_configs(configs: DataFrame, records: DataFrame) -> DataFrame:
     """Per configuration, its ``problem``, or else how many topics and records it would subscribe to."""
     valid, problems = sort_configs(configs)
     traffic = (
-        route_to_configs(records_per_topic(records), valid)
+        route_to_configs(count_records(records), valid)
         .groupBy("config_id")
         .agg(F.count("*").alias("n_topics"), F.sum("n_records").alias("n_records"))
     )

@@ -29,10 +29,10 @@ def _offset_bits(condition: Column | None = None) -> Column:
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
 
 
-def records_per_topic(records: DataFrame) -> DataFrame:
-    """``topic, n_records``, counting a redelivered record once."""
-    words = records.groupBy(*PARTITION, _word_start("msg_offset")).agg(_offset_bits().alias("bits"))
-    return words.groupBy("topic").agg(F.sum(F.bit_count("bits")).alias("n_records"))
+def count_records(rows: DataFrame, *keys: str) -> DataFrame:
+    """``topic, *keys, n_records``, counting a redelivered record once. It suits keys that change slowly."""
+    words = rows.groupBy(*PARTITION, *keys, _word_start("msg_offset")).agg(_offset_bits().alias("bits"))
+    return words.groupBy("topic", *keys).agg(F.sum(F.bit_count("bits")).alias("n_records"))
 
 
 def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -68,17 +68,18 @@ def recovery_times(entries: DataFrame, *, block_seconds: int = DAY) -> DataFrame
     Warnings are ignored. Alerts that wait for the same normal entry form one episode.
     """
     source, severity = ["host", "program"], F.col("severity")
+    alerting, normal = 0b01, 0b10
     seconds = (
         entries.where(severity != WARNING)
         .groupBy(*source, "second")
-        .agg(F.bool_or(severity < WARNING).alias("alerting"), F.bool_or(severity > WARNING).alias("normal"))
+        .agg(F.bit_or(F.when(severity < WARNING, alerting).otherwise(normal)).alias("kinds"))
     )
-    normal_at = F.when(F.col("normal"), F.col("second"))
+    normal_at = F.when(F.col("kinds") != alerting, F.col("second"))
     seconds = with_running_extreme(
         seconds, "recovered", normal_at, keys=source, order="second", block_size=block_seconds, ahead=True
     )
     return (
-        seconds.where("alerting")
+        seconds.where(F.col("kinds") != normal)
         .groupBy(*source, "recovered")
         .agg((F.col("recovered") - F.min("second")).alias("duration"))
         # With equal durations counted together, the exact median holds one entry per possible duration.

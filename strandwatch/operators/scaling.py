@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -71,14 +73,16 @@ def with_running_extreme(
 ) -> DataFrame:
     """Add the greatest ``value`` of a key up to each row, or with ``ahead`` the least from that row on.
 
-    ``order`` must be unique within a key. With ``exclusive`` a row's own value is left out.
+    Keys must not be null, and ``order`` must be unique within each. With ``exclusive`` a row's own value is left out.
     A plain window would sort a whole key in one task. Here rows are sorted within blocks of
     ``block_size`` values of the integer column ``order``, and a key only gathers one row per block.
     """
     extreme: Callable[..., Column] = F.min if ahead else F.max
     of_both, direction = (F.least, F.desc) if ahead else (F.greatest, F.asc)
     block = [*keys, "_block"]
-    blocked = rows.withColumns({"_block": floor_div(order, block_size), name: value})
+    # Saying that keys aren't null keeps the two uses below alike, so that they share any shuffle before them.
+    blocked = rows.where(reduce(and_, (F.col(column).isNotNull() for column in (*keys, order))))
+    blocked = blocked.withColumns({"_block": floor_div(order, block_size), name: value})
 
     other_blocks = (
         Window.partitionBy(*keys).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -14,15 +14,9 @@ from strandwatch.operators.sequences.codon_tables import (
     usable_code_files,
 )
 from strandwatch.operators.sequences.file_counts import name_coder
-from strandwatch.operators.sequences.frames import (
-    count_frames_wide,
-    count_tokens,
-    count_triplets,
-    translate_codons,
-    without_headers,
-)
+from strandwatch.operators.sequences.frames import count_tokens, count_triplets, translate_codons, without_headers
 from strandwatch.operators.sequences.records import Tiling
-from strandwatch.operators.sequences.tallies import LONG_LINE, tally_lines
+from strandwatch.operators.sequences.tallies import LONG_LINE, sum_frames, tally, tally_lines
 
 MAX_CODE_FILES = 10_000
 
@@ -58,10 +52,10 @@ def soft_mask_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def counts_across_lines(lines: DataFrame, dictionary: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def counts_across_lines(lines: DataFrame, code: GeneticCode, tiling: Tiling = Tiling()) -> DataFrame:
     """Wide counts with frames that run through whole records instead of restarting on every line."""
-    counted = count_triplets(tiling.tiles(lines, overlap=2), "bases")
-    return count_frames_wide(translate_codons(counted, dictionary))
+    partial = tally(tiling.tiles(lines, overlap=2), ["file_id"], name_coder(code), tiling.width)
+    return partial.groupBy(F.col("label").alias("amino_acid")).agg(*sum_frames())
 
 
 def compare_genetic_codes(

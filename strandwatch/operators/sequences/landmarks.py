@@ -1,7 +1,6 @@
 """Landmarks along each record's sequence: gaps, amino-acid repeats, stop codons and GC content."""
 
 from collections import defaultdict
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from strandwatch.functions.general import literal, sum_if
 from strandwatch.functions.genetic_code import STOP_CODONS, STOP_NAME
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.records import RECORD, Tiling
+from strandwatch.operators.sequences.records import BLOCK_LINES, RECORD, Tiling, tile_records
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
 from strandwatch.operators.sequences.tallies import tally
 
@@ -66,13 +65,13 @@ def _track_label(token: str) -> str:
 
 
 def stop_codon_track(
-    lines: DataFrame, step: int = 500, steps_per_window: int = 2, tiling: Tiling = Tiling()
+    lines: DataFrame, step: int = 500, steps_per_window: int = 2, block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """Stop codons per frame and the GC share, in windows that slide along each record.
 
     Every base is counted once, in its bin of ``step`` bases; a window is the sum of its bins.
     """
-    bins = replace(tiling, width=step).tiles(lines, overlap=2)
+    bins = tile_records(lines, step, overlap=2, block_lines=block_lines)
     counts = tally(bins, [*RECORD, "tile_start"], TripletCoder("ACGTacgt", _track_label), step)
 
     start, label = F.col("tile_start"), F.col("label")

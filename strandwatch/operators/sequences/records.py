@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import (
@@ -25,6 +25,7 @@ from strandwatch.functions.dna import (
 )
 from strandwatch.functions.general import floor_div
 from strandwatch.operators.scaling import join_skewed, with_running_extreme
+from strandwatch.sources.storage import cut_lineage
 
 RECORD = ("file_id", "header_line_no")
 BLOCK_LINES = 2**14
@@ -32,14 +33,6 @@ BLOCK_LINES = 2**14
 SEQUENCE_LETTERS = "ACGTUNRYKMSWBDHV"
 
 
-def with_record(rows: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``header_line_no`` to rows with ``file_id, line_no, is_header``; null before the first header."""
-    own_line = F.when(F.col("is_header"), F.col("line_no"))
-    return with_running_extreme(
-        rows, "header_line_no", own_line, keys=["file_id"], order="line_no", block_size=block_lines
-    )
-
-
 def index_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per record, with its name, its length and its base composition."""
     line = F.col("line")
@@ -53,16 +46,28 @@ def index_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     measured = lines.select(
         "file_id",
         "line_no",
-        is_header(line).alias("is_header"),
+        floor_div("line_no", block_lines).alias("block"),
         F.when(is_header(line), record_name(line)).alias("record_name"),
         *(F.when(is_header(line), 0).otherwise(measure).alias(name) for name, measure in measures.items()),
     )
-    sums = [F.sum(name).alias(name) for name in measures]
+    totals = [F.max("record_name").alias("record_name"), *(F.sum(name).alias(name) for name in measures)]
+
+    header = F.max(F.when(F.col("record_name").isNotNull(), F.col("line_no")))
+    in_block = Window.partitionBy("file_id", "block")
+    parts = (
+        measured.withColumn("header", header.over(in_block.orderBy("line_no")))
+        .groupBy("file_id", "block", "header")
+        .agg(*totals)
+        # Only a block's first and last part can share a record with another block. The rest stay where they are.
+        .withColumn("own_block", F.when(F.col("header") < F.max("header").over(in_block), F.col("block")))
+    )
+    in_file = Window.partitionBy("file_id", "own_block").orderBy("block", "header")
     return (
-        with_record(measured, block_lines)
+        parts.withColumn("header_line_no", F.max("header").over(in_file))
         .where(F.col("header_line_no").isNotNull())
-        .groupBy(*RECORD)
-        .agg(F.max("record_name").alias("record_name"), *sums)
+        .groupBy("file_id", "own_block", "header_line_no")
+        .agg(*totals)
+        .drop("own_block")
     )
 
 
@@ -92,48 +97,52 @@ def assembly_statistics(index: DataFrame) -> DataFrame:
     )
 
 
-def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """``file_id, line_no, defect`` for everything that would shift reading frames or distort counts."""
-    line = F.col("line")
+def _own_defects(line: Column) -> Column:
+    """The defects that a line shows by itself; null for the usual line of nothing but bases."""
     letters = SEQUENCE_LETTERS + SEQUENCE_LETTERS.lower()
-    own_defects = (
-        F.when(is_header(line), F.array(F.when(record_name(line) == "", "no_name")))
+    of_bases = F.array(
+        F.when(line.rlike(r"[ \t]"), "white_space"), F.when(line.rlike(rf"[^{letters} \t]"), "bad_character")
+    )
+    return (
+        F.when(line.rlike(rf"\A[{letters}]++\z"), None)
+        .when(is_header(line), F.array(F.when(record_name(line) == "", "no_name")))
         .when(is_blank(line), F.array(F.lit("blank")))
-        .otherwise(
-            F.array(
-                F.when(line.rlike(r"[ \t]"), "white_space"),
-                F.when(line.rlike(rf"[^{letters} \t]"), "bad_character"),
-            )
-        )
+        .otherwise(of_bases)
     )
-    of_lines = (
-        lines.where(~line.rlike(rf"\A[{letters}]++\z"))
-        .select("file_id", "line_no", F.explode(own_defects).alias("defect"))
-        .where(F.col("defect").isNotNull())
+
+
+def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``file_id, line_no, defect`` for everything that would shift reading frames or distort counts.
+
+    The text is read once, into an outline of a few bytes per line that all checks then work on.
+    """
+    line, name = F.col("line"), F.col("name")
+    outline = cut_lineage(
+        lines.select(
+            "file_id",
+            "line_no",
+            F.when(is_header(line), record_name(line)).alias("name"),
+            is_blank(line).alias("is_blank"),
+            _own_defects(line).alias("defects"),
+        )
     )
+    of_lines = outline.select("file_id", "line_no", F.explode("defects").alias("defect"))
 
-    filled = lines.where(~is_blank(line)).select("file_id", "line_no", is_header(line).alias("is_header"))
-    misplaced = F.when(F.max("header_line_no").isNull(), "no_header").when(F.count("*") == 1, "empty_record")
+    filled, own_line = outline.where("NOT is_blank"), F.when(name.isNotNull(), F.col("line_no"))
     of_records = (
-        with_record(filled, block_lines)
-        .groupBy("file_id", F.coalesce("header_line_no", "line_no").alias("line_no"))
-        .agg(misplaced.alias("defect"))
-        .where(F.col("defect").isNotNull())
+        with_running_extreme(filled, "header", own_line, keys=["file_id"], order="line_no", block_size=block_lines)
+        .groupBy("file_id", F.coalesce("header", "line_no"))
+        .agg(F.when(F.max("header").isNull(), "no_header").when(F.count("*") == 1, "empty_record"))
     )
 
-    named = lines.where(is_header(line)).select("file_id", "line_no", record_name(line).alias("name"))
-    reused = (
-        named.where(F.col("name") != "")
-        .groupBy("file_id", "name")
-        .agg(F.min("line_no").alias("first_use"), F.count("*").alias("n_uses"))
-        .where(F.col("n_uses") > 1)
-    )
+    named = outline.where(name != "")
+    reused = named.groupBy("file_id", "name").agg(F.min("line_no").alias("first_use"), F.count("*").alias("n_uses"))
     of_names = (
-        join_skewed(named, reused, ["file_id", "name"])
-        .where(F.col("line_no") > F.col("first_use"))
-        .select("file_id", "line_no", F.lit("repeated_name").alias("defect"))
+        join_skewed(named, reused.where("n_uses > 1"), ["file_id", "name"])
+        .where("line_no > first_use")
+        .select("file_id", "line_no", F.lit("repeated_name"))
     )
-    return of_lines.union(of_records).union(of_names)
+    return of_lines.union(of_records).union(of_names).where(F.col("defect").isNotNull())
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,41 +214,46 @@ def locate_bases(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """How sequences are divided among tasks. Results never depend on it.
+def tile_records(lines: DataFrame, width: int, overlap: int, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``*RECORD, tile_start, bases``: each record's sequence, cut every ``width`` bases.
 
-    ``width`` must be a multiple of 3 wherever frames matter, so that every tile starts in frame 1.
+    ``tile_start`` counts the bases before a tile. A tile answers for what starts in its own ``width``
+    bases, and shows ``overlap`` more so that it can see those things to their end.
     """
+    cut = F.posexplode(pieces(F.col("bases"), width)).alias("piece_no", "piece")
+    offset, tile_start = F.col("offset"), F.col("tile_start")
+    first_tile = floor_div(F.greatest(offset - overlap, F.lit(0)), width) * width
+    tile_starts = F.sequence(first_tile, offset + F.length("piece") - 1, F.lit(width).cast("long"))
+    skipped = F.greatest(tile_start - offset, F.lit(0))
+    visible = F.substr("piece", skipped + 1, tile_start + width + overlap - offset - skipped)
+    in_order = F.sort_array(F.collect_list(F.struct(offset, visible.alias("text"))))
+    return (
+        locate_bases(lines, block_lines)
+        .select("*", cut)
+        .withColumn("offset", offset + F.col("piece_no").cast("long") * width)
+        .withColumn("tile_start", F.explode(tile_starts))
+        .groupBy(*RECORD, "tile_start")
+        .agg(F.concat_ws("", in_order["text"]).alias("bases"))
+    )
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How sequences are divided among tasks. Exact results never depend on it."""
 
     width: int = 18_000
     block_lines: int = BLOCK_LINES
 
+    def __post_init__(self) -> None:
+        if self.width <= 0 or self.width % 3:
+            raise ValueError(f"every tile must start in frame 1, which a width of {self.width} doesn't allow")
+
     def in_multiples_of(self, unit: int) -> "Tiling":
         """The same tiling with its width raised to a multiple of a unit, so that no unit is cut in two."""
         return Tiling(self.width + -self.width % unit, self.block_lines)
 
     def tiles(self, lines: DataFrame, overlap: int) -> DataFrame:
-        """``*RECORD, tile_start, bases``: each record's sequence, cut every ``width`` bases.
-
-        ``tile_start`` counts the bases before a tile. A tile answers for what starts in its own
-        ``width`` bases, and shows ``overlap`` more so that it can see those things to their end.
-        """
-        located = locate_bases(lines, self.block_lines)
-        cut = located.select("*", F.posexplode(pieces(F.col("bases"), self.width)).alias("piece_no", "piece"))
-        cut = cut.withColumn("offset", F.col("offset") + F.col("piece_no").cast("long") * self.width)
-
-        offset, tile_start = F.col("offset"), F.col("tile_start")
-        first_tile = floor_div(F.greatest(offset - overlap, F.lit(0)), self.width) * self.width
-        tile_starts = F.sequence(first_tile, offset + F.length("piece") - 1, F.lit(self.width).cast("long"))
-        skipped = F.greatest(tile_start - offset, F.lit(0))
-        visible = F.substr("piece", skipped + 1, tile_start + self.width + overlap - offset - skipped)
-        in_order = F.sort_array(F.collect_list(F.struct(offset, visible.alias("text"))))
-        return (
-            cut.withColumn("tile_start", F.explode(tile_starts))
-            .groupBy(*RECORD, "tile_start")
-            .agg(F.concat_ws("", in_order["text"]).alias("bases"))
-        )
+        return tile_records(lines, self.width, overlap, self.block_lines)
 
 
 def record_lengths(tiles: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def assembly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amino_acid_counts_across_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amino-acid counts with reading frames that run through whole records."""
-    return count_variants.counts_across_lines(fasta_lines(spark, data_dir), dictionary(spark, data_dir))
+    return count_variants.counts_across_lines(fasta_lines(spark, data_dir), code(spark, data_dir))
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ class Tables:
 FINELY_DIVIDED = {
     "fasta_record_index": lambda t: records.index_records(t.lines, block_lines=3),
     "fasta_validation": lambda t: records.validate_fasta(t.lines, block_lines=3),
-    "amino_acid_counts_across_lines": lambda t: count_variants.counts_across_lines(t.lines, t.dictionary, TINY),
+    "amino_acid_counts_across_lines": lambda t: count_variants.counts_across_lines(t.lines, STANDARD_CODE, TINY),
     "sequence_gaps": lambda t: landmarks.sequence_gaps(t.lines, tiling=TINY),
     "amino_acid_repeats": lambda t: landmarks.amino_acid_repeats(t.lines, STANDARD_CODE, tiling=TINY),
-    "stop_codon_track": lambda t: landmarks.stop_codon_track(t.lines, tiling=TINY),
+    "stop_codon_track": lambda t: landmarks.stop_codon_track(t.lines, block_lines=3),
     "open_reading_frames": lambda t: genes.open_reading_frames(t.lines, tiling=TINY),
     "best_reading_frame": lambda t: genes.best_reading_frame(t.lines, TINY),
     "codon_pair_bias": lambda t: genes.codon_pair_bias(t.lines, t.dictionary, tiling=TINY),
@@ -65,4 +65,4 @@ def test_tiles_are_the_slices_of_each_sequence(tables, awkward_dir, width, block
         for file_id, header, bases in sql_rows(sequences, awkward_dir)
         for start in range(0, len(bases), width)
     ]
-    assert_rows(Tiling(width, block_lines).tiles(tables.lines, overlap), expected)
+    assert_rows(records.tile_records(tables.lines, width, overlap, block_lines), expected)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.operators.scaling import collect_settings, join_skewed, spread
 from strandwatch.plans.catalog import ready_made_queries
 from tests.comparing import physical_plan, session_settings
@@ -32,6 +33,18 @@ def test_record_queries_scan_the_lines_once(spark, medium_dir, name):
     assert scanned_columns(plan_of(spark, medium_dir, name)) == [["file_id", "line_no", "line"]]
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("late_entry_profile", [*RECORD_KEY, "msg_value"]),
+        ("topic_offset_audit", [*RECORD_KEY, "msg_value"]),
+        ("alert_recovery_times", ["msg_value"]),
+    ],
+)
+def test_ordered_log_queries_scan_once_and_only_the_columns_they_need(spark, small_dir, name, columns):
+    assert scanned_columns(plan_of(spark, small_dir, name)) == [columns]
+
+
 def test_alerts_need_no_shuffle_and_no_python(spark, small_dir):
     plan = plan_of(spark, small_dir, "encode_alerts")
     assert scanned_columns(plan) == [["msg_value"]]
