@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strandwatch.functions.dna import FRAMES
 from strandwatch.functions.general import array_total, dot, floor_div, literal, sum_arrays
 from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
-from strandwatch.operators.scaling import with_running_extreme
+from strandwatch.operators.scaling import join_skewed, with_running_extreme
 from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand, triplet_coder
 from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
@@ -56,8 +56,8 @@ def _score(orfs: DataFrame, genes: DataFrame, background: DataFrame) -> DataFram
         return F.log((n / chance + PRIOR_CODONS) / (F.col("n_in_genes") + PRIOR_CODONS))
 
     models = _totals(genes, "in_genes").join(background, "organism")
-    models = cut_lineage(models.select("organism", F.zip_with("in_genes", "chances", log_odds).alias("weights")))
-    scored = orfs.join(models, "organism").groupBy(*ORF).agg(F.sum(dot("counts", "weights")).alias("score"))
+    models = models.select("organism", F.zip_with("in_genes", "chances", log_odds).alias("weights"))
+    scored = join_skewed(orfs, models, ["organism"]).groupBy(*ORF).agg(F.sum(dot("counts", "weights")).alias("score"))
     return cut_lineage(scored.where(F.col("score") >= MIN_SCORE))
 
 
@@ -82,7 +82,7 @@ def _unshadowed(scored: DataFrame) -> DataFrame:
 def _lay_out(genes: DataFrame, lengths: DataFrame, block_size: int) -> DataFrame:
     """Cover each record with its genes and the stretches between. A gene yields whole codons to an earlier one."""
     start, end, reached = F.col("start_pos"), F.col("end_pos"), F.zeroifnull("reached")
-    framed = genes.join(lengths, list(RECORD)).withColumn("frame", frame_on_own_strand())
+    framed = join_skewed(genes, lengths, RECORD).withColumn("frame", frame_on_own_strand())
     beyond_end = lengths.withColumn("start_pos", F.col("n_bases") + 1)
     marks = with_running_extreme(
         cut_lineage(framed.unionByName(beyond_end, allowMissingColumns=True)),

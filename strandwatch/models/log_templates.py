@@ -72,12 +72,10 @@ def assign_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
 
     ``parameters`` are the message's words where the template has ``<*>``. Spacing is ignored.
     """
-    messages = entries.withColumn("shape", mask_numbers(F.col("message")))
+    messages = once_per_record(entries, "program", "message").withColumn("shape", mask_numbers(F.col("message")))
+    messages = cut_lineage(messages)
     templates = learn_templates(messages, min_variants).withColumn("template", _as_text(F.col("words")))
     filled_in = F.zip_with("words", _words(F.col("message")), lambda slot, word: F.when(slot == VARIABLE, word))
-    return (
-        once_per_record(entries, "program", "message")
-        .withColumn("shape", mask_numbers(F.col("message")))
-        .join(templates.withColumn("template_id", F.xxhash64("template")), "shape")
-        .select(*RECORD_KEY, "program", "template_id", "template", F.array_compact(filled_in).alias("parameters"))
-    )
+    assigned = join_skewed(messages, templates.withColumn("template_id", F.xxhash64("template")), ["shape"])
+    parameters = F.array_compact(filled_in).alias("parameters")
+    return assigned.select(*RECORD_KEY, "program", "template_id", "template", parameters)

@@ -14,7 +14,7 @@ from strandwatch.functions.clock import seconds_of
 from strandwatch.functions.syslog import INFO, WARNING, mask_numbers
 from strandwatch.models.training import Classifier
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
-from strandwatch.operators.scaling import with_periods
+from strandwatch.operators.scaling import join_skewed, with_periods
 from strandwatch.sources.storage import cut_lineage
 
 HASHED_WORDS = 2**13
@@ -69,7 +69,7 @@ def predict_alerts(entries: DataFrame, cut_off: datetime, horizon: int = 600) ->
         .withColumns({"context": F.concat_ws(" ", lately("warnings"), lately("alerts")), "followed": followed})
         .where("in_period AND warnings > 0")
     )
-    warnings = serious.where(severity == WARNING).join(moments, ["host", "second"])
+    warnings = join_skewed(serious.where(severity == WARNING), moments, ["host", "second"])
     warnings = cut_lineage(warnings.select(*RECORD_KEY, "second", "followed", _wording(F.col("context"))))
 
     classifier = _learn(warnings.where(second + horizon < seconds_of(cut_off)), "followed", penalty=0.02)

@@ -24,6 +24,8 @@ PROBLEMS = {
 
 @dataclass(frozen=True)
 class AlertConfig:
+    """The settings of one alert job. A job is paced by its `StreamRun`, which is given ``interval_ms``."""
+
     consumer_group: str
     in_pattern: str
     out_topic: str

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strandwatch.functions.clock import MICROS_PER_SECOND, to_micros
 from strandwatch.functions.general import floor_div
 from strandwatch.operators.logs.entries import RECORD_KEY, once_per_record
+from strandwatch.operators.scaling import join_skewed
 
 SOURCE = ("host", "program")
 PAUSE_SECONDS = 600
@@ -91,9 +92,9 @@ def throttle(
 
     # At most two pauses reach into a slot of their own length, so this join has no fan-out to speak of.
     sent = F.min(F.struct("msg_time", *RECORD_KEY, *columns)).alias("sent")
+    slotted = once_per_record(timed, *SOURCE, "msg_time", "at", floor_div("at", pause).alias("slot"), *columns)
     return (
-        once_per_record(timed, *SOURCE, "msg_time", "at", floor_div("at", pause).alias("slot"), *columns)
-        .join(pauses, [*SOURCE, "slot"])
+        join_skewed(slotted, pauses, [*SOURCE, "slot"])
         .where((F.col("at") - F.col("sent_at")).between(0, pause - 1))
         .groupBy(*SOURCE, "sent_at")
         .agg(sent, (F.count("*") - 1).alias("n_held"))

@@ -151,8 +151,7 @@ def escalations(entries: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
         .where("in_period AND critical AND n_warnings > 0")
     )
     return (
-        relevant.where(is_critical)
-        .join(warned, ["host", "second"])
+        join_skewed(relevant.where(is_critical), warned, ["host", "second"])
         .withColumn("ts", from_seconds(F.col("second")))
         .select(*RECORD_KEY, "host", "ts", "severity", "n_warnings", "lead_seconds")
     )

@@ -52,12 +52,15 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark broadcasts the lookup if it turns out small, and otherwise splits a hot key over many tasks.
     But it won't split where the step before or after the join shares its partitioning, as an aggregate
     by the same key does. Passing the key through a generator on both sides rules that out.
-    """
-
-    def unshared(side: DataFrame) -> DataFrame:
-        return side.withColumn(keys[0], F.explode(F.array(keys[0])))
 
-    return unshared(rows.join(unshared(lookup), list(keys), how))
+    An inner join runs as a left join whose misses the generator drops. Otherwise Spark might broadcast
+    the rows instead, because a flood of equal rows takes next to no room on disk.
+    """
+    key = keys[0]
+    lookup, kept = lookup.withColumn(key, F.explode(F.array(key))), F.array(key)
+    if how == "inner":
+        lookup, kept, how = lookup.withColumn("_found", F.lit(True)), F.when(F.col("_found"), kept), "left"
+    return rows.join(lookup, list(keys), how).withColumn(key, F.explode(kept)).drop("_found")
 
 
 def with_running_extreme(

@@ -32,15 +32,13 @@ def _windows(lines: DataFrame, column: str, size: int, stride: int, prefixes: bo
     """
     piece, start = F.col("piece"), F.col("start")
     cut = lines.select("*", F.posexplode(pieces(F.col(column), PIECE_WIDTH, 2)).alias("piece_no", "piece"))
-    cut = cut.withColumns({"size": F.length(piece), "bytes": piece.cast("binary")})
-    is_ascii = F.col("size") == F.octet_length(piece)
-    first = F.lit(1)
-    window = F.when(is_ascii, ascii_slice(F.col("bytes"), start, size)).otherwise(F.substring(piece, start, size))
+    cut = cut.withColumn("piece_size", F.length(piece))
+    first, last = F.lit(1), F.greatest(F.least("piece_size", F.lit(PIECE_WIDTH)), F.lit(1))
+    is_ascii = F.col("piece_size") == F.octet_length(piece)
+    window = F.when(is_ascii, ascii_slice(piece, start, size)).otherwise(F.substring(piece, start, size))
     if prefixes:
         first = F.when(F.col("piece_no") == 0, -2).otherwise(first)
         window = F.when(start < 1, F.left(piece, start + size - 1)).otherwise(window)
-    # Naming the bytes here makes Spark convert a piece once, rather than once for each of its windows.
-    last = F.greatest(F.least("size", F.octet_length("bytes"), F.lit(PIECE_WIDTH)), F.lit(1))
     return cut.withColumn("start", F.explode(F.sequence(first, last, F.lit(stride)))).select(
         *(name for name in lines.columns if name != column),
         (F.col("piece_no") * PIECE_WIDTH + start).alias("position"),
@@ -116,14 +114,14 @@ def _weight(tokens: DataFrame) -> Column:
     return F.col("n") if "n" in tokens.columns else F.lit(1)
 
 
-def frame_sums(weight: Column | str = "n") -> list[Column]:
+def pivot_frames(weight: Column | str = "n") -> list[Column]:
     """The aggregates ``rf1, rf2, rf3`` over rows that have a ``frame``."""
     return [sum_if(F.col("frame") == frame, weight).alias(name) for frame, name in zip(FRAMES, FRAME_COLUMNS)]
 
 
 def count_frames_wide(translated: DataFrame) -> DataFrame:
     """``amino_acid, rf1, rf2, rf3``, with 0 for a frame in which an amino acid was not seen."""
-    return translated.groupBy("amino_acid").agg(*frame_sums(_weight(translated)))
+    return translated.groupBy("amino_acid").agg(*pivot_frames(_weight(translated)))
 
 
 def count_per_frame(matched: DataFrame) -> DataFrame:

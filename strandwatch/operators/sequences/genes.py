@@ -81,11 +81,8 @@ def frame_on_own_strand() -> Column:
 def open_reading_frames(lines: DataFrame, min_codons: int = MIN_CODONS, tiling: Tiling = Tiling()) -> DataFrame:
     """The ORFs of both strands. Positions are those of the given strand, frames those of the ORF's own."""
     tiles = tiling.tiles(lines, RUN_OVERLAP)
-    return (
-        find_orfs(tiles, tiling.width, min_codons=min_codons)
-        .join(record_lengths(tiles), list(RECORD))
-        .select(*RECORD, "strand", "start_pos", "end_pos", frame_on_own_strand().alias("frame"), "n_codons")
-    )
+    orfs = join_skewed(find_orfs(tiles, tiling.width, min_codons=min_codons), record_lengths(tiles), RECORD)
+    return orfs.select(*RECORD, "strand", "start_pos", "end_pos", frame_on_own_strand().alias("frame"), "n_codons")
 
 
 def best_reading_frame(lines: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -167,7 +164,7 @@ def codon_adaptation_index(
     """
     tiles = tiling.tiles(lines, RUN_OVERLAP)
     orfs = find_orfs(tiles, tiling.width, "+", min_codons).select(*GENE, "end_pos")
-    orfs = orfs.join(files.select("file_id", "organism").dropna(), "file_id")
+    orfs = join_skewed(orfs, files.select("file_id", "organism").dropna(), ["file_id"])
     usage = cut_lineage(count_region_codons(tiles, tiling.width, orfs))
 
     def rivals(triplet: str) -> list[int]:

@@ -38,8 +38,8 @@ def read_fasta_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
         .select(*split, (F.sum("n_lines").over(up_to_split) - F.col("last_id")).alias("shift"))
     )
-    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return rows.join(shifts, split).select(F.xxhash64("file_path").alias("file_id"), "file_path", line_no, "line")
+    file_id, line_no = F.xxhash64("file_path").alias("file_id"), (F.col("row_id") + F.col("shift")).alias("line_no")
+    return rows.join(shifts, split, "left").select(file_id, "file_path", line_no, "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """An alert stream that notifies at most once per pause for each host and program."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def throttle_alerts(
         return rows.groupBy(*source).agg(F.min(arrival).alias("since"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with ExitStack() as in_use:
+            in_use.enter_context(cached(batch))
             published = notices.read(batch.sparkSession, before=batch_id)
             reopened = (
                 standing_notices(published)
@@ -46,13 +49,13 @@ def throttle_alerts(
             )
             restarts = earliest(batch.select(*source, arrival).union(reopened.select(*source, arrival)))
             seen = archive.add_and_recall(batch, before=pause_seconds, after=None)
-            chain = join_skewed(seen, restarts, source).where(arrival >= F.col("since"))
+            chain = in_use.enter_context(cached(join_skewed(seen, restarts, source).where(arrival >= F.col("since"))))
+            sent = in_use.enter_context(cached(throttle(chain, "severity", "line", pause_seconds=pause_seconds)))
 
-            with cached(throttle(chain, "severity", "line", pause_seconds=pause_seconds)) as sent:
-                fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti")))
-                sink.publish(as_messages(fresh, F.lit(topic), F.col("alert")), batch_delivery(batch, batch_id))
-                displaced = reopened.join(sent, record, "left_anti")
-                notices.upsert(sent.unionByName(displaced, allowMissingColumns=True), batch_id)
+            fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti")))
+            sink.publish(as_messages(fresh, F.lit(topic), F.col("alert")), batch_delivery(batch, batch_id))
+            displaced = reopened.join(sent, record, "left_anti")
+            notices.upsert(sent.unionByName(displaced, allowMissingColumns=True), batch_id)
 
     arrived = alerts.select(*record, arrival, *source, "severity", "line", to_seconds(arrival).alias("second"))
     return LiveTable(run.for_each_batch(arrived, advance), notices)

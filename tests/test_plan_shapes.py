@@ -6,6 +6,8 @@ import pytest
 
 from strandwatch.operators.logs.entries import RECORD_KEY
 from strandwatch.operators.scaling import collect_settings, join_skewed, spread
+from strandwatch.operators.sequences import frames
+from strandwatch.plans import inputs
 from strandwatch.plans.catalog import ready_made_queries
 from tests.comparing import physical_plan, session_settings
 
@@ -68,6 +70,19 @@ def test_a_hot_key_is_split_when_the_aggregate_is_too_large_to_broadcast(spark,
         assert len(joined.collect()) == 90_000 and "skew=true" in physical_plan(joined)
 
 
+def test_only_the_lookup_of_a_skewed_join_can_be_broadcast(spark):
+    joined = join_skewed(spark.range(-2, 3), spark.range(3_000_000), ["id"])
+    assert "Broadcast" not in physical_plan(joined)
+    assert sorted(row.id for row in joined.collect()) == [0, 1, 2]
+
+
+def test_single_tokens_meet_the_dictionary_without_being_shuffled(spark, small_dir):
+    tokens = frames.split_reading_frames(inputs.fasta_lines(spark, small_dir))
+    for lookup in (frames.translate_codons, frames.match_codons):
+        plan = physical_plan(lookup(tokens, inputs.dictionary(spark, small_dir)))
+        assert "BuildRight" in plan and "hashpartitioning" not in plan
+
+
 def test_inputs_that_fill_the_cores_are_not_spread(spark):
     wide = spark.range(10_000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -75,7 +75,7 @@ def test_an_unwrapped_chromosome_is_counted_whole_by_both_counters(spark):
     expected = [(codon, *(counts[codon, skip] for skip in range(3))) for codon in STANDARD_CODE]
     lines = lines_of(spark, [text])
     built_in = frames.count_tokens(lines).where(F.col("codon").isin(*STANDARD_CODE))
-    assert_rows(built_in.groupBy("codon").agg(*frames.frame_sums()), expected)
+    assert_rows(built_in.groupBy("codon").agg(*frames.pivot_frames()), expected)
     tallied = tally_lines(lines, ["file_id"], TripletCoder.of_codons(STANDARD_CODE))
     assert_rows(tallied.groupBy("label").agg(*sum_frames()), expected)
 
