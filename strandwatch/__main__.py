@@ -1,5 +1,5 @@
 import sys
 
-from strandwatch.cli import main
+from strandwatch.cli.main import main
 
 sys.exit(main())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwatch.functions.clock import HOUR, from_seconds, seconds_of, to_seconds
-from strandwatch.functions.general import floor_div, sum_if
+from strandwatch.functions.general import floor_div
 from strandwatch.functions.syslog import ERROR, mask_numbers
 from strandwatch.operators.logs.entries import once_per_record
 from strandwatch.operators.logs.offsets import count_records
@@ -14,6 +14,7 @@ from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 WEEK_HOURS = 7 * 24
+FLOOD_FACTOR = 3
 # How much evidence the pattern of all topics or hosts counts for against the own history of one.
 PRIOR_ENTRIES_OF_SHAPE = 3000
 PRIOR_ENTRIES_OF_MIX = 50
@@ -37,34 +38,37 @@ def forecast_volume(entries: DataFrame, cut_off: datetime, hours: int = 48, week
 
     A forecast is the topic's mean volume on that kind of day (working day or weekend) over the last
     ``weeks``, times the hour's share of a day. Small topics borrow that share from all topics together.
+    A flood counts only as a few times its hour's median, because it won't come back on schedule.
     """
-    first, hour = seconds_of(cut_off) // HOUR, F.col("hour")
-    hourly = count_records(entries.withColumn("hour", floor_div("second", HOUR)), "hour")
-    hourly = cut_lineage(hourly.withColumnRenamed("n_records", "n"))
-    is_recent = hour.between(first - weeks * WEEK_HOURS, first - 1)
-    by_hour_of_day = F.array(*(sum_if(is_recent & (_hour_of_day() == number), "n") for number in range(24)))
-    topics = hourly.where(hour < first).groupBy("topic").agg(
-        sum_if(is_recent & ~_is_weekend(), "n").alias("on_working_days"),
-        sum_if(is_recent & _is_weekend(), "n").alias("on_weekends"),
-        by_hour_of_day.alias("shape"),
+    first, hour, n = seconds_of(cut_off) // HOUR, F.col("hour"), F.zeroifnull("n_records")
+    hourly = cut_lineage(count_records(entries.withColumn("hour", floor_div("second", HOUR)), "hour"))
+    all_hours = F.sequence(F.lit(first - weeks * WEEK_HOURS).cast("long"), F.lit(first + hours - 1))
+    in_topic, same_hour, same_kind_of_day = (
+        Window.partitionBy("topic", *keys) for keys in ([], ["hour_of_day"], ["is_weekend"])
+    )
+    ceiling = FLOOD_FACTOR * (F.median(F.when(hour < first, n)).over(same_hour) + 1)
+    grid = (
+        hourly.where(hour < first)
+        .select("topic")
+        .distinct()
+        .withColumn("hour", F.explode(all_hours))
+        .join(hourly, ["topic", "hour"], "left")
+        .withColumns({"hour_of_day": _hour_of_day(), "is_weekend": _is_weekend()})
+        .withColumn("past", F.when(hour < first, F.least(n, ceiling)))
+        .withColumn("topic_total", F.sum("past").over(in_topic))
     )
 
-    pooled = hourly.agg(F.struct(by_hour_of_day.alias("shape"), sum_if(is_recent, "n").alias("total"))).scalar()
-    pooled_share = F.zeroifnull(F.try_divide(F.col("pooled.shape")[_hour_of_day()], "pooled.total"))
-    share = (F.col("shape")[_hour_of_day()] + PRIOR_ENTRIES_OF_SHAPE * pooled_share) / (
-        F.col("on_working_days") + F.col("on_weekends") + PRIOR_ENTRIES_OF_SHAPE
+    # One row for each hour of the day.
+    pooled = grid.where(hour < first).groupBy("hour_of_day")
+    pooled = pooled.agg(F.zeroifnull(F.try_divide(7 * weeks * F.sum("past"), F.sum("topic_total"))).alias("pooled"))
+    share = (F.sum("past").over(same_hour) + PRIOR_ENTRIES_OF_SHAPE * F.col("pooled")) / (
+        F.col("topic_total") + PRIOR_ENTRIES_OF_SHAPE
     )
-    per_day = F.when(_is_weekend(), F.col("on_weekends") / 2).otherwise(F.col("on_working_days") / 5) / weeks
     return (
-        topics.withColumn("pooled", pooled)
-        .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(first + hours - 1))))
-        .join(hourly, ["topic", "hour"], "left")
-        .select(
-            "topic",
-            _hour_start().alias("hour_start"),
-            F.zeroifnull("n").alias("n_entries"),
-            (per_day * share).alias("forecast"),
-        )
+        grid.join(F.broadcast(pooled), "hour_of_day")
+        .withColumn("forecast", 24 * F.avg("past").over(same_kind_of_day) * share)
+        .where(hour >= first)
+        .select("topic", _hour_start().alias("hour_start"), n.alias("n_entries"), "forecast")
     )
 
 
@@ -132,6 +136,7 @@ def score_host_hours(entries: DataFrame) -> DataFrame:
         return aggregate.over(Window.partitionBy(*keys)) - own
 
     n = F.col("n_entries")
+    # There are 48 phases: the hours of a working day and those of a weekend day.
     fleet = hours.groupBy("phase").agg(((F.sum(n) + 1) / F.count("*")).alias("fleet_rate"))
     fleet = fleet.select("phase", (F.col("fleet_rate") / hours.agg(F.avg(n)).scalar()).alias("fleet_factor"))
     host_rate = (others(F.sum(n), n, "host") + 1) / F.count("*").over(Window.partitionBy("host"))
@@ -139,7 +144,7 @@ def score_host_hours(entries: DataFrame) -> DataFrame:
         others(F.count("*"), 1, "host", "phase") + PRIOR_HOURS_OF_RHYTHM
     )
     return (
-        hours.join(fleet, "phase")
+        hours.join(F.broadcast(fleet), "phase")
         .withColumn("expected_entries", expected)
         .select(
             "host",

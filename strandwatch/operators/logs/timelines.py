@@ -181,7 +181,7 @@ def merge_incidents(spans: DataFrame, gap: int = INCIDENT_GAP) -> DataFrame:
         .agg(
             F.max("last_ts").alias("last_ts"),
             F.sum("n_alerts").alias("n_alerts"),
-            F.array_distinct(F.flatten(F.collect_set("programs"))).alias("programs"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("programs")))).alias("programs"),
             F.min("worst_severity").alias("worst_severity"),
         )
     )

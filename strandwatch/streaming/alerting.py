@@ -71,7 +71,13 @@ def malformed_messages(query: StreamingQuery) -> dict[int, int]:
 
 
 def resume_consumer_group(
-    source: TopicSource, sink: TopicSink, commits: DataFrame, config: AlertConfig, run: StreamRun
+    source: TopicSource,
+    sink: TopicSink,
+    commits: DataFrame,
+    config: AlertConfig,
+    run: StreamRun,
+    *,
+    labels: str = "compat",
 ) -> StreamingQuery:
     """Take over from a stopped consumer group and publish only the alerts that it still owes, once each.
 
@@ -87,13 +93,19 @@ def resume_consumer_group(
 
     records = as_capture(source.subscribe(spark, config.in_pattern, config.consumer_group))
     lines = from_positions(records, positions).withColumnRenamed("msg_value", "line")
-    owed = run.once_per_record(raise_alerts(lines, config.threshold, "compat"), "alert")
+    owed = run.once_per_record(raise_alerts(lines, config.threshold, labels), "alert")
     origin = {f"source_{name}": F.col(name) for name in RECORD_KEY}
     return publish_alerts(owed, sink, config.out_topic, run, **origin)
 
 
 def alert_once(
-    spark: SparkSession, source: TopicSource, sink: TopicSink, config: AlertConfig, run: StreamRun
+    spark: SparkSession,
+    source: TopicSource,
+    sink: TopicSink,
+    config: AlertConfig,
+    run: StreamRun,
+    *,
+    labels: str = "corrected",
 ) -> StreamingQuery:
     """Publish an alert when a line is first seen and never again, however late its copies come.
 
@@ -104,7 +116,7 @@ def alert_once(
     lines = message_values(source.subscribe(spark, config.in_pattern, config.consumer_group))
     severe = with_batch_time(filter_by_severity(with_severity(lines), config.threshold))
     new_lines = severe.groupBy("line", "severity").agg(is_new_group().alias("is_new")).where("is_new")
-    return publish_alerts(encode_alerts(label_severity(new_lines)), sink, config.out_topic, run)
+    return publish_alerts(encode_alerts(label_severity(new_lines, labels)), sink, config.out_topic, run)
 
 
 def fan_out_alerts(source: TopicSource, sink: TopicSink, configs: DataFrame, run: StreamRun) -> StreamingQuery:

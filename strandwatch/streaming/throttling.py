@@ -22,7 +22,13 @@ NOTICE_SCHEMA = (
 
 
 def throttle_alerts(
-    alerts: DataFrame, sink: TopicSink, topic: str, run: StreamRun, pause_seconds: int = PAUSE_SECONDS
+    alerts: DataFrame,
+    sink: TopicSink,
+    topic: str,
+    run: StreamRun,
+    *,
+    pause_seconds: int = PAUSE_SECONDS,
+    labels: str = "corrected",
 ) -> LiveTable:
     """Publish the alerts that `throttle` lets through, and keep a table of them with what they held back.
 
@@ -52,7 +58,7 @@ def throttle_alerts(
             chain = in_use.enter_context(cached(join_skewed(seen, restarts, source).where(arrival >= F.col("since"))))
             sent = in_use.enter_context(cached(throttle(chain, "severity", "line", pause_seconds=pause_seconds)))
 
-            fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti")))
+            fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti"), labels))
             sink.publish(as_messages(fresh, F.lit(topic), F.col("alert")), batch_delivery(batch, batch_id))
             displaced = reopened.join(sent, record, "left_anti")
             notices.upsert(sent.unionByName(displaced, allowMissingColumns=True), batch_id)

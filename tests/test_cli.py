@@ -4,9 +4,10 @@ import uuid
 
 import pytest
 
-from strandwatch.cli import main
+from strandwatch.cli.main import main
+from strandwatch.plans.cross_checks import cross_check_sql
 from strandwatch.sources.tables import table_path
-from tests.comparing import assert_rows, text_in
+from tests.comparing import assert_rows, sql_rows, text_in
 from tests.made_up_tables import code_file_lines
 
 
@@ -60,10 +61,40 @@ def test_imported_fasta_can_be_queried(spark, tmp_path):
 
 def test_a_monitor_runs_over_a_capture(spark, tmp_path, awkward_dir, capsys):
     capture = table_path(awkward_dir, "syslog_records")
-    assert main(["monitor", "host-status", capture, str(tmp_path), "2024", "--once"]) == 0
+    assert main(["monitor", "host-status", capture, "2024", "--once", "--state", str(tmp_path)]) == 0
     assert "gone-9" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "like", ["stream_alert_once", "syslog_alert_resume", "stream_alert_throttle", "stream_alert_fanout"]
+)
+def test_alert_variants_publish_one_alert_per_row_of_their_query(spark, tmp_path, awkward_dir, like):
+    tables = ("syslog_records", "offset_commits", "alert_configs")
+    capture, commits, configs = (table_path(awkward_dir, table) for table in tables)
+
+    def alert(pattern: str, *variant: str) -> list[str]:
+        return ["alert", capture, spark.sparkContext.master, pattern, "output", "alerts-main", "1", "3", *variant]
+
+    command = {
+        "stream_alert_once": alert("input", "--distinct"),
+        "syslog_alert_resume": alert("input", "--take-over", commits),
+        "stream_alert_throttle": alert(".*input.*", "--throttle", "2024"),
+        "stream_alert_fanout": ["fan-out", capture, configs],
+    }[like]
+    assert main([*command, "--once", "--state", str(tmp_path / "state"), "--sink", str(tmp_path / "topics")]) == 0
+    assert spark.read.parquet(str(tmp_path / "topics")).count() == len(sql_rows(cross_check_sql(like), awkward_dir))
+
+
+def test_totals_take_up_only_new_files(spark, tmp_path, capsys):
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "code.txt").write_text("\n".join(code_file_lines()))
+    landed, code_file, state = (str(tmp_path / name) for name in ("landed", "code.txt", "state"))
+    for n_files in (1, 2):
+        (tmp_path / "landed" / f"{n_files}.fa").write_text(">CAT\r\nATG\r\n")
+        assert main(["totals", landed, code_file, "--once", "--state", state]) == 0
+        assert f"|Methionine|{n_files}  |0  |0  |" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert all(len(line.split()) > 4 for line in capsys.readouterr().out.splitlines())

@@ -84,6 +84,12 @@ def test_forecast_is_set_beside_the_exact_counts(spark, awkward_dir):
     assert_rows(forecast.where("n_entries > 0 AND forecast >= 0").drop("forecast"), sql_rows(exact, awkward_dir))
 
 
+def test_a_past_flood_hardly_moves_the_forecast(spark):
+    steady = [(TRAINING_CUT_OFF - timedelta(minutes=6 * n), "web-1", "ok") for n in range(1, 1681)]
+    forecast = log_rhythms.forecast_volume(entries_of(spark, steady + steady[900:901] * 2000), TRAINING_CUT_OFF)
+    assert [9 < row.forecast < 14 for row in forecast.collect()] == [True] * 48
+
+
 def test_a_flood_a_silence_and_a_strange_mix_score_highest(spark):
     rng, logged = random.Random(6), []
     flood, silence, strange = ("web-1", 51), ("web-2", 86), ("db-3", 108)
