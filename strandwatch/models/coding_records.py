@@ -13,9 +13,10 @@ from strandwatch.functions.general import array_total
 from strandwatch.functions.genetic_code import STOP_CODONS, TRIPLETS
 from strandwatch.models.training import Classifier, accuracy
 from strandwatch.operators.sequences.genes import OPPOSITE_STOPS, find_orfs, triplet_coder
-from strandwatch.operators.sequences.records import RECORD, Tiling
+from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
 from strandwatch.operators.sequences.tallies import tally_vectors
+from strandwatch.operators.sequences.tiles import Tiling
 from strandwatch.sources.storage import cut_lineage
 
 # Nearly every sequence has ORFs shorter than this, so they tell nothing.

@@ -14,9 +14,10 @@ from strandwatch.functions.general import array_total, dot, floor_div, literal,
 from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
 from strandwatch.operators.scaling import join_skewed, with_running_extreme
 from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand, triplet_coder
-from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
+from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
 from strandwatch.operators.sequences.tallies import tally_vectors
+from strandwatch.operators.sequences.tiles import Tiling, record_lengths
 from strandwatch.operators.sequences.usage import with_organism
 from strandwatch.sources.storage import cut_lineage
 

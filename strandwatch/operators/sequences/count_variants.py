@@ -15,8 +15,8 @@ from strandwatch.operators.sequences.codon_tables import (
 )
 from strandwatch.operators.sequences.file_counts import name_coder
 from strandwatch.operators.sequences.frames import count_tokens, count_triplets, translate_codons, without_headers
-from strandwatch.operators.sequences.records import Tiling
 from strandwatch.operators.sequences.tallies import LONG_LINE, sum_frames, tally, tally_lines
+from strandwatch.operators.sequences.tiles import Tiling
 
 MAX_CODE_FILES = 10_000
 

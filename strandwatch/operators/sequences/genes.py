@@ -9,9 +9,10 @@ from strandwatch.functions.genetic_code import BASES, START_CODON, STOP_CODONS,
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.scaling import join_skewed
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.records import RECORD, Tiling, record_lengths
+from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
 from strandwatch.operators.sequences.tallies import sum_frames, tally, tally_vectors
+from strandwatch.operators.sequences.tiles import Tiling, record_lengths
 from strandwatch.sources.storage import cut_lineage
 
 MIN_CODONS = 100
@@ -130,7 +131,7 @@ def codon_pair_bias(
     """How often forward ORFs use each pair of neighbouring codons, against what its amino acids predict."""
     tiles = tiling.tiles(lines, RUN_OVERLAP)
     genes = region_pieces(tiles, tiling.width, find_orfs(tiles, tiling.width, "+", min_codons), extra_codons=1)
-    # Every codon but the stop opens exactly one pair, so the pair counts hold the codon counts as well.
+    # Every codon but the stop opens exactly one pair, so the counts of the 4096 pairs hold those of the codons.
     pairs = cut_lineage(
         genes.where(F.octet_length("bases") >= 6)
         .select(F.col("bases").cast("binary"))
@@ -138,7 +139,7 @@ def codon_pair_bias(
         .groupBy(ascii_slice(F.col("bases"), F.col("position"), 6).alias("pair"))
         .agg(F.count("*").alias("n"))
         .select(F.substring("pair", 1, 3).alias("codon_a"), F.substring("pair", 4, 3).alias("codon_b"), "n")
-    )
+    ).coalesce(1)
     shares = (
         pairs.groupBy(F.col("codon_a").alias("codon"))
         .agg(F.sum("n").alias("n"))

@@ -10,9 +10,10 @@ from strandwatch.functions.general import literal, sum_if
 from strandwatch.functions.genetic_code import STOP_CODONS, STOP_NAME
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.records import BLOCK_LINES, RECORD, Tiling, tile_records
+from strandwatch.operators.sequences.records import BLOCK_LINES, RECORD
 from strandwatch.operators.sequences.runs import RUN_OVERLAP, RunRule, find_runs
 from strandwatch.operators.sequences.tallies import tally
+from strandwatch.operators.sequences.tiles import Tiling, tile_records
 
 
 def sequence_gaps(lines: DataFrame, min_bases: int = 10, tiling: Tiling = Tiling()) -> DataFrame:

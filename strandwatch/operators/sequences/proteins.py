@@ -15,8 +15,9 @@ from strandwatch.functions.genetic_code import RESIDUES, STOP_NAME
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.scaling import SKETCH_BITS, merge_group
 from strandwatch.operators.sequences.codon_tables import GeneticCode
-from strandwatch.operators.sequences.records import RECORD, Tiling
+from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.tallies import line_pieces
+from strandwatch.operators.sequences.tiles import Tiling
 from strandwatch.operators.sequences.usage import with_organism
 
 PEPTIDE_LENGTH = 8

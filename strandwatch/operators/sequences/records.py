@@ -1,16 +1,9 @@
 """FASTA records: a header and the lines after it, named by ``file_id, header_line_no``.
 
-One file may hold a third of all lines and one record a whole chromosome, so nothing here sorts a file
-or joins a record's text in one task. Lines are ordered within blocks, and a file's task sees only one
-summary row per block. Sequences are handed on as tiles of bounded length.
+One file may hold a third of all lines, so nothing here sorts a file in one task. Lines are ordered
+within blocks, and a file's task sees only a row or two per block.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +12,6 @@ from strandwatch.functions.dna import (
     count_lower_case,
     is_blank,
     is_header,
-    pieces,
     record_name,
     without_white_space,
 )
@@ -143,119 +135,3 @@ def validate_fasta(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
         .select("file_id", "line_no", F.lit("repeated_name"))
     )
     return of_lines.union(of_records).union(of_names).where(F.col("defect").isNotNull())
-
-
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A map-side combiner: append a line's bases to the row before it, if that holds the line before it.
-
-    Any order of rows is fine. They usually come in file order, and then few are left to sort.
-    """
-    for batch in filter(len, batches):
-        file_id, block, line_no = (np.diff(batch[name]) for name in ("file_id", "block", "line_no"))
-        follows = (file_id == 0) & (block == 0) & (line_no == 1) & np.asarray(batch["header"].is_null())[1:]
-        bounds = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
-        texts = pa.ListArray.from_arrays(bounds, batch["bases"])
-        joined = pc.binary_join(texts, pa.scalar("", batch["bases"].type))
-        yield batch.drop_columns("bases").take(bounds[:-1]).append_column("bases", joined)
-
-
-def locate_bases(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """``*RECORD, offset, bases``: the sequences in parts of whole lines, ``offset`` bases from their start."""
-    line = F.col("line")
-    marked = lines.select(
-        "file_id",
-        "line_no",
-        floor_div("line_no", block_lines).alias("block"),
-        F.when(is_header(line), F.col("line_no")).alias("header"),
-        F.when(is_header(line), "").otherwise(without_white_space(line)).alias("bases"),
-    )
-    # Shuffling here lets the blocks and their summaries share one scan of the lines.
-    marked = marked.mapInArrow(_join_neighbours, marked.schema).repartition("file_id", "block")
-
-    # Within a block: the latest header, and the bases since that header or else since the block began.
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    passed_at_header = F.max(F.when(F.col("header").isNotNull(), F.col("passed") - F.col("size"))).over(in_block)
-    local = (
-        marked.withColumn("size", F.length("bases"))
-        .withColumn("passed", F.sum("size").over(in_block))
-        .withColumns(
-            {"header": F.max("header").over(in_block), "end": F.col("passed") - F.zeroifnull(passed_at_header)}
-        )
-    )
-
-    # Between blocks: which record is open where a block begins, and how long it is by then.
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    in_record = Window.partitionBy("file_id", "header").orderBy("block")
-    carried = (
-        local.groupBy("file_id", "block")
-        .agg(F.max("header").alias("header"), F.max_by("end", "line_no").alias("end"))
-        .withColumn("header", F.max("header").over(in_file))
-        .withColumn("end", F.sum("end").over(in_record))
-        .select(
-            "file_id",
-            "block",
-            F.lag("header").over(in_file).alias("open_header"),
-            F.lag("end").over(in_file).alias("open_length"),
-        )
-        .where(F.col("open_header").isNotNull())
-    )
-
-    before_block = F.when(F.col("header").isNull(), F.col("open_length")).otherwise(0)
-    return (
-        local.where(F.col("size") > 0)
-        .join(carried, ["file_id", "block"], "left")
-        .select(
-            "file_id",
-            F.coalesce("header", "open_header").alias("header_line_no"),
-            (before_block + F.col("end") - F.col("size")).alias("offset"),
-            "bases",
-        )
-        .where(F.col("file_id").isNotNull() & F.col("header_line_no").isNotNull())
-    )
-
-
-def tile_records(lines: DataFrame, width: int, overlap: int, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """``*RECORD, tile_start, bases``: each record's sequence, cut every ``width`` bases.
-
-    ``tile_start`` counts the bases before a tile. A tile answers for what starts in its own ``width``
-    bases, and shows ``overlap`` more so that it can see those things to their end.
-    """
-    cut = F.posexplode(pieces(F.col("bases"), width)).alias("piece_no", "piece")
-    offset, tile_start = F.col("offset"), F.col("tile_start")
-    first_tile = floor_div(F.greatest(offset - overlap, F.lit(0)), width) * width
-    tile_starts = F.sequence(first_tile, offset + F.length("piece") - 1, F.lit(width).cast("long"))
-    skipped = F.greatest(tile_start - offset, F.lit(0))
-    visible = F.substr("piece", skipped + 1, tile_start + width + overlap - offset - skipped)
-    in_order = F.sort_array(F.collect_list(F.struct(offset, visible.alias("text"))))
-    return (
-        locate_bases(lines, block_lines)
-        .select("*", cut)
-        .withColumn("offset", offset + F.col("piece_no").cast("long") * width)
-        .withColumn("tile_start", F.explode(tile_starts))
-        .groupBy(*RECORD, "tile_start")
-        .agg(F.concat_ws("", in_order["text"]).alias("bases"))
-    )
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """How sequences are divided among tasks. Exact results never depend on it."""
-
-    width: int = 18_000
-    block_lines: int = BLOCK_LINES
-
-    def __post_init__(self) -> None:
-        if self.width <= 0 or self.width % 3:
-            raise ValueError(f"every tile must start in frame 1, which a width of {self.width} doesn't allow")
-
-    def in_multiples_of(self, unit: int) -> "Tiling":
-        """The same tiling with its width raised to a multiple of a unit, so that no unit is cut in two."""
-        return Tiling(self.width + -self.width % unit, self.block_lines)
-
-    def tiles(self, lines: DataFrame, overlap: int) -> DataFrame:
-        return tile_records(lines, self.width, overlap, self.block_lines)
-
-
-def record_lengths(tiles: DataFrame) -> DataFrame:
-    """``*RECORD, n_bases`` for the records that have tiles."""
-    return tiles.groupBy(*RECORD).agg(F.max(F.col("tile_start") + F.length("bases")).alias("n_bases"))

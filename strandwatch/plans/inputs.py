@@ -33,7 +33,8 @@ def fasta_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "codon_table_lines")
+    """The few hundred lines of the codon tables, in one partition so that resolving them needs no shuffle."""
+    return read_table(spark, data_dir, "codon_table_lines").coalesce(1)
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from strandwatch.operators.logs import offsets, timelines
 from strandwatch.operators.logs.alerts import filter_by_severity
 from strandwatch.operators.logs.throttle import throttle
 from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records
-from strandwatch.operators.sequences.records import Tiling
+from strandwatch.operators.sequences.tiles import Tiling, tile_records
 from strandwatch.plans import inputs
 from strandwatch.plans.cross_checks import cross_check_sql
 from strandwatch.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows, session_settings, sql_rows
 from tests.made_up_tables import STANDARD_CODE
 
-TINY = Tiling(width=9, block_lines=3)
+TINY = Tiling(width=9, block_lines=3, heavy_line=60)
 
 
 class Tables:
@@ -57,12 +57,15 @@ def test_finely_divided_work_without_broadcasts_gives_the_same_result(spark, tab
         assert_matches_sql(FINELY_DIVIDED[name](tables), cross_check_sql(name), awkward_dir)
 
 
-@pytest.mark.parametrize(("width", "block_lines", "overlap"), [(3, 1, 11), (50, 4, 0), (999, 2**20, 5)])
-def test_tiles_are_the_slices_of_each_sequence(tables, awkward_dir, width, block_lines, overlap):
+@pytest.mark.parametrize(
+    ("width", "overlap", "block_lines", "heavy_line"),
+    [(3, 11, 1, 10**6), (50, 0, 4, 0), (999, 5, 2**20, 10**6), (70, 2, 11, 20), (70, 2, 2**20, 60)],
+)
+def test_tiles_are_the_slices_of_each_sequence(tables, awkward_dir, width, overlap, block_lines, heavy_line):
     sequences = "-- with: record_sequences\nSELECT file_id, header_line_no, bases FROM record_sequences"
     expected = [
         (file_id, header, start, bases[start : start + width + overlap])
         for file_id, header, bases in sql_rows(sequences, awkward_dir)
         for start in range(0, len(bases), width)
     ]
-    assert_rows(records.tile_records(tables.lines, width, overlap, block_lines), expected)
+    assert_rows(tile_records(tables.lines, width, overlap, block_lines, heavy_line), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
 from strandwatch.models import coding_records, codon_profiles, gene_finder
-from strandwatch.operators.sequences.records import Tiling
+from strandwatch.operators.sequences.tiles import Tiling
 from strandwatch.plans import inputs
 from strandwatch.plans.sequences import learning
 from strandwatch.sources.tables import read_table
