@@ -27,15 +27,16 @@ SEQUENCE_LETTERS = "ACGTUNRYKMSWBDHV"
 
 def index_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per record, with its name, its length and its base composition."""
-    line = F.col("line")
+    # All but upper-case G and C are counted in what is left without A, C, G and T, which is usually nothing.
+    line, rest = F.col("line"), F.col("rest")
     measures = {
         "n_lines": F.lit(1),
-        "n_bases": F.length(without_white_space(line)),
-        "n_gc": count_letters(line, "GCgc"),
-        "n_unknown": count_letters(line, "Nn"),
-        "n_masked": count_lower_case(line),
+        "n_bases": F.length(line) - count_letters(rest, " \t"),
+        "n_gc": count_letters(line, "GC") + count_letters(rest, "gc"),
+        "n_unknown": count_letters(rest, "Nn"),
+        "n_masked": count_lower_case(rest),
     }
-    measured = lines.select(
+    measured = lines.withColumn("rest", F.regexp_replace(line, "[ACGT]++", "")).select(
         "file_id",
         "line_no",
         floor_div("line_no", block_lines).alias("block"),

@@ -52,15 +52,16 @@ class _RunFinder:
         self.rule = rule
         self.joins = np.zeros((len(coder.labels),) * 2, bool)
         self.joins[1:, 1:] = [[rule.joins(a, b) for b in coder.labels[1:]] for a in coder.labels[1:]]
-        self.flags = coder.table(rule.flags, 0, np.uint64).view(np.int64)
-        self.is_anchor = coder.table(lambda label: label == rule.anchor, False, bool)
+        self.flags = coder.table(rule.flags, 0, np.uint64)
+        self.flags = self.flags.astype(np.min_scalar_type(self.flags.max()))
+        self.anchor = coder.labels.index(rule.anchor) if rule.anchor else -1
 
     def pieces(self, coded: CodedTexts, counted: np.ndarray, skip: int) -> pa.RecordBatch:
         """The runs of one frame of some tiles, over the positions that are ``counted``."""
         step = self.rule.step
-        codes, inside = coded.codes[skip::step].astype(np.intp), np.ascontiguousarray(counted[skip::step])
+        codes, inside = coded.codes[skip::step].copy(), counted[skip::step].copy()
         # The last position is padding, so it neither opens nor closes a run.
-        goes_on = self.joins.take(codes[:-1] * len(self.joins) + codes[1:])
+        goes_on = self.joins.take(codes[:-1].astype(np.int32) * len(self.joins) + codes[1:])
         chained = goes_on & inside[:-1] & inside[1:]
         first = np.flatnonzero(inside & ~np.concatenate([[False], chained]))
         last = np.flatnonzero(inside[:-1] & ~chained)
@@ -76,7 +77,7 @@ class _RunFinder:
             outside = (slots < first) | (slots > last)
             return pa.array(tile_start + (slots - tile_slots[tile]) * step + skip + 1, mask=outside)
 
-        anchors = np.concatenate([[-1], np.flatnonzero(self.is_anchor.take(codes)), [len(codes)]])
+        anchors = np.concatenate([[-1], np.flatnonzero(codes == self.anchor), [len(codes)]])
         bounds = np.column_stack([first, last + 1]).ravel()
         columns = {name: coded.rows[name].take(tile) for name in (*RECORD, "tile_start")} | {
             "rule": pa.repeat(self.rule.name, len(first)),
@@ -84,7 +85,7 @@ class _RunFinder:
             "start_pos": position(first),
             "length": last - first + 1,
             "code": codes[first].astype(np.int32),
-            "flags": np.bitwise_or.reduceat(self.flags.take(codes), bounds)[::2],
+            "flags": np.bitwise_or.reduceat(self.flags.take(codes), bounds)[::2].astype(np.int64),
             "first_anchor": position(anchors[np.searchsorted(anchors, first)]),
             "last_anchor": position(anchors[np.searchsorted(anchors, last, side="right") - 1]),
             "at_edge": at_edge,

@@ -58,7 +58,7 @@ def _bundle(lines: DataFrame, block_lines: int, heavy_line: int) -> DataFrame:
         marked.mapInArrow(_join_neighbours, marked.schema)
         .withColumn("start", F.explode(starts))
         .withColumns({"size": F.when(is_stand_in, F.length("bases")), "bases": F.when(~is_stand_in, F.col("bases"))})
-        # Shuffling here lets the blocks and their summaries share one scan of the lines.
+        # Shuffling here lets the blocks and their summaries share one scan, as long as both use all columns.
         .repartition(*_BUNDLE)
         .withColumn("size", F.coalesce("size", F.length("bases")))
     )
@@ -86,7 +86,7 @@ def locate_bases(lines: DataFrame, block_lines: int = BLOCK_LINES, heavy_line: i
     """``*RECORD, offset, bases``: the sequences in parts of whole lines, ``offset`` bases from their start."""
     so_far = Window.partitionBy(*_BUNDLE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     header, size, passed = F.col("header"), F.col("size"), F.col("passed")
-    last_stand_in = F.max(F.when(F.col("is_heavy"), F.col("line_no")).otherwise(BLOCK_START)).over(so_far)
+    last_stand_in = F.max(F.when(F.col("bases").isNull(), F.col("line_no")).otherwise(BLOCK_START)).over(so_far)
     counted = _bundle(lines, block_lines, heavy_line).withColumn("passed", F.sum(size).over(so_far))
     counted = counted.withColumns(
         {

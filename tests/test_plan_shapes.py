@@ -31,8 +31,9 @@ def test_reports_scan_only_the_text_once_without_python(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["open_reading_frames", "best_reading_frame", "sequence_gaps", "stop_codon_track"])
-def test_record_queries_scan_the_lines_once(spark, medium_dir, name):
-    assert scanned_columns(plan_of(spark, medium_dir, name)) == [["file_id", "line_no", "line"]]
+def test_record_queries_scan_the_lines_once(spark, awkward_dir, name):
+    # These files span several blocks. Otherwise Spark would drop the summaries from the plan it reports.
+    assert scanned_columns(plan_of(spark, awkward_dir, name)) == [["file_id", "line_no", "line"]]
 
 
 @pytest.mark.parametrize(
