@@ -7,7 +7,6 @@ update leaves the previous state and a replayed one changes nothing.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +50,8 @@ class KeyedTable:
         if not versions:
             return rows
 
-        changes = reduce(DataFrame.union, (self._read_changes(spark, version) for version in versions))
+        reader = spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
+        changes = reader.parquet(*(f"{self.path}/{folder_name(CHANGES, version)}" for version in versions))
         is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.key))
         changed = changes.withColumn("_keep", is_newest & ~F.col("_deleted")).where("_keep")
         unchanged = rows.join(changes, list(self.key), "left_anti")
@@ -72,6 +72,7 @@ class KeyedTable:
         if delete is not None:
             marks = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version).cast("long"))
         commit_folder(changes, self.path, folder_name(CHANGES, version))
         if version - snapshots[-1] >= self.snapshot_every:
             self.replace(self.read(spark, before=version + 1), version)
@@ -86,10 +87,5 @@ class KeyedTable:
             for version in stored_versions(names, kind, oldest_needed)
         ]
 
-    def _read_changes(self, spark: SparkSession, version: int) -> DataFrame:
-        reader = spark.read.schema(f"{self.schema}, _deleted boolean")
-        changes = reader.parquet(f"{self.path}/{folder_name(CHANGES, version)}")
-        return changes.withColumn("_version", F.lit(version))
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(no_rows(rows.sparkSession, self.schema).schema)

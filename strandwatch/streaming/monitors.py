@@ -108,7 +108,8 @@ def keep_incidents(alerts: DataFrame, run: StreamRun, gap: int = INCIDENT_GAP) -
                 .where((last >= F.col("since")) & (first <= F.col("until")))
                 .select(*spans.columns)
             )
-            table.upsert(merge_incidents(spans.union(near), gap), batch_id, delete=near)
+            with cached(near):
+                table.upsert(merge_incidents(spans.union(near), gap), batch_id, delete=near)
 
     new_alerts = run.once_per_record(alerts, "host", "program", "second", "severity")
     return LiveTable(run.for_each_batch(new_alerts, merge), table)
