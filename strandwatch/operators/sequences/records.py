@@ -7,14 +7,7 @@ within blocks, and a file's task sees only a row or two per block.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import (
-    count_letters,
-    count_lower_case,
-    is_blank,
-    is_header,
-    record_name,
-    without_white_space,
-)
+from strandwatch.functions.dna import count_letters, count_lower_case, is_blank, is_header, record_name
 from strandwatch.functions.general import floor_div
 from strandwatch.operators.scaling import join_skewed, with_running_extreme
 from strandwatch.sources.storage import cut_lineage
