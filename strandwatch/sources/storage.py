@@ -6,7 +6,8 @@ Like Spark's own stream checkpoints, `commit_folder` relies on the store renamin
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/strandwatch/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder on shared storage, and remove it again at the end of the block."""
+    folder = work_folder(spark, "scratch")
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
