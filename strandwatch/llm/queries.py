@@ -1,16 +1,22 @@
 """The corpus operators applied to the whole tables of a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwatch.llm.compression_bands import MEASURES, judge_by_compression
+from strandwatch.llm.embedding_dedup import near_duplicate_vectors
 from strandwatch.llm.line_dedup import remove_similar_lines
+from strandwatch.llm.main_text import extract_main_text, learn_token_weights
 from strandwatch.llm.near_dedup import MinHashScheme, near_duplicate_groups
 from strandwatch.llm.packing import pack_documents, piece_manifest
+from strandwatch.llm.quality_classifier import fit_quality_model, score_quality
+from strandwatch.llm.secret_scan import BASE_KINDS, scan_secrets, span_list
 from strandwatch.llm.source_mixing import Mix, cyclic_weights, mix_sources, words_taken
 from strandwatch.llm.tables import read_corpus_table
 from strandwatch.operators.scaling import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
+GOOD_SCORE = 0.7
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +51,42 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of at most 1,024."""
     return piece_manifest(pack_documents(_documents(spark, data_dir)))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def secrets_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of each document's secrets, taking it as a repository that its source owns."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+    return scan_secrets(_documents(spark, data_dir), owner="source", repository="doc_id").select(
+        "doc_id",
+        *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
+        span_list(F.col("findings")).alias("spans"),
+        span_list(having("verdict", "owner_specific")).alias("owner_specific_spans"),
+        span_list(having("verdict", "example")).alias("example_spans"),
+    )
+
+
+def attention_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of the held-out quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = fit_quality_model(documents, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, F.size("attention").alias("n_passages")
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, with token weights learned from the pages that mark their article."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(pages, learn_token_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
