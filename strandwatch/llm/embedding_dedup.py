@@ -35,6 +35,9 @@ class GraphSettings:
     beam: int = 8
     sample: int = 8192
 
+    def widened(self) -> "GraphSettings":
+        return replace(self, overlap=self.overlap + 1, degree=2 * self.degree, beam=2 * self.beam)
+
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch, precision: type = np.float32) -> np.ndarray:
     vectors = np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(len(rows), -1)
@@ -185,6 +188,18 @@ def _audited_recall(nodes: DataFrame, found: DataFrame, threshold: float, n_quer
     return audited.selectExpr("coalesce(least(sum(n_links) / sum(n_true), avg(n_links / n_true)), 1)").first()[0]
 
 
+def _groups(rows: DataFrame, nodes: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+    """``vec_id, n_links, component_id``. Besides the links found, a row has one to each other copy of its vector."""
+    rooted = nodes.select("node", "copies", "least_id").join(roots, "node", "left").join(found, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return join_skewed(rows.select("vec_id", "node"), join_skewed(rooted, names, ["root"]), ["node"], "left").select(
+        "vec_id",
+        F.zeroifnull(F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float,
@@ -225,13 +240,7 @@ def near_duplicate_vectors(
             if (recall := _audited_recall(nodes, found, threshold, audit_queries)) >= min_recall:
                 break
             logging.getLogger(__name__).warning("recall is only %.3f with %s", recall, settings)
-            settings = replace(settings, overlap=settings.overlap + 1, degree=2 * settings.degree, beam=2 * settings.beam)
-
-        rooted = nodes.select("node", "least_id").join(union_find(links.select("node", "root"), keep), "node", "left")
-        rooted = rooted.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-        groups = join_skewed(rows.select("vec_id", "node"), join_skewed(rooted, names, ["root"]), ["node"], "left")
-        component_id = F.coalesce("component_id", "vec_id").alias("component_id")
-        groups = store(groups.select("vec_id", F.zeroifnull("n_links").alias("n_links"), component_id))
+            settings = settings.widened()
+        groups = store(_groups(rows, nodes, found, union_find(links.select("node", "root"), keep)))
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return groups.withColumns({"kept": kept, "audited_recall": F.lit(float(recall))})
