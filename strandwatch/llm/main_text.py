@@ -8,12 +8,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.llm.html_tokens import ARTICLE, LINK_WORDS, MAIN, PLAIN, SPACE, WORDS, Token, blocks, tokenize
+from strandwatch.llm.html_tokens import (
+    ARTICLE,
+    FURNITURE,
+    LINK_WORDS,
+    MAIN,
+    PLAIN,
+    SPACE,
+    WORDS,
+    Token,
+    blocks,
+    tokenize,
+)
 from strandwatch.llm.text_batches import as_bytes, per_text
 
 CONTENT, BESIDE_CONTENT, ANY_TAG = "content", "beside content", "#tag"
 # No token is taken as certain to be inside or outside, however many pages agree.
-DOUBT = 0.02
+DOUBT = 0.002
 UNSEEN = math.log(2)
 
 Weights = dict[tuple[str, str], float]
@@ -95,15 +106,19 @@ def best_region(scores: Iterable[float]) -> slice:
     return region
 
 
-def _main_text(page: str, weights: Weights) -> str:
-    def like_its_place(place: str, name: str) -> float:
-        if name == LINK_WORDS and place != CONTENT:
-            return -math.log(1 - DOUBT)
-        return weights.get((place, WORDS), UNSEEN) if name in (WORDS, LINK_WORDS) else weights.get((place, ANY_TAG), -UNSEEN)
+def _unseen_weight(weights: Weights, place: str, name: str) -> float:
+    """A kind of token that no labelled page had is weighed like the others in its place."""
+    if name not in (WORDS, LINK_WORDS):
+        return weights.get((place, ANY_TAG), -UNSEEN)
+    if place in (BESIDE_CONTENT, FURNITURE) or name == LINK_WORDS and place != CONTENT:
+        return -math.log(1 - DOUBT)
+    return weights.get((place, WORDS), UNSEEN)
+
 
+def _main_text(page: str, weights: Weights) -> str:
     tokens = tokenize(page)
-    features = _features(tokens, _marked_zone(tokens))
-    scores = (n * (weights.get(feature) or like_its_place(*feature)) for feature, n in zip(features, _amounts(tokens)))
+    kinds = zip(_features(tokens, _marked_zone(tokens)), _amounts(tokens))
+    scores = (n * (weights.get(kind) or _unseen_weight(weights, *kind)) for kind, n in kinds)
     return "\n".join(text for _, _, text in blocks(tokens[best_region(scores)]))
 
 
