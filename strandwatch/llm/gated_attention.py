@@ -94,7 +94,8 @@ def train(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: i
         slopes = gradient(network, instances[rows], sizes[bags], labels[bags])
         rate = LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, slope, mean, square in zip(network, slopes, means, squares):
-            slope = slope + WEIGHT_DECAY * values
+            # Attention isn't decayed: it must grow sharp enough to pick one instance out of a large bag.
+            slope = slope if values is network.attention else slope + WEIGHT_DECAY * values
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
