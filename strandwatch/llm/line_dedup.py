@@ -102,7 +102,7 @@ def _links_among_followers(anchored: DataFrame, width: int, threshold: float, ke
 
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
     """``node, root`` for the lines that are connected to a lesser one by verified links."""
-    members = neighbourhoods(keep(_buckets(lines, width, bands)))
+    members = keep(neighbourhoods(keep(_buckets(lines, width, bands))))
     texts = lines.groupBy("node").agg(F.first("line").alias("line"))
     candidates = keep(texts.join(members, "node"))
     links = keep(_links_to_leaders(candidates, width, threshold))
