@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.llm.banding import TILE, leader_rank, neighbourhoods, unsettled_tiles, with_anchors
-from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, store
+from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, setting, store
 from strandwatch.llm.union_find import union_find
 from strandwatch.operators.scaling import join_skewed
 
@@ -12,6 +12,8 @@ ROWS_PER_BAND = 4
 # A hashed shingle reads, from the top: two bits for its row in the band, its turn, and its random value.
 ROW_SHIFT, TURN_SHIFT = 62, 48
 DRAWS_PER_MINIMUM = 3
+# By default, an aggregate's fast map holds 2^16 groups, and a task has ten for each of its lines.
+ROOM_FOR_BANDS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 BLOCK_CHARS, LEAST_WEIGHT = 2**16, 512
 
 
@@ -102,7 +104,9 @@ def _links_among_followers(anchored: DataFrame, width: int, threshold: float, ke
 
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
     """``node, root`` for the lines that are connected to a lesser one by verified links."""
-    members = keep(neighbourhoods(keep(_buckets(lines, width, bands))))
+    with setting(lines.sparkSession, *ROOM_FOR_BANDS):
+        buckets = keep(_buckets(lines, width, bands))
+    members = keep(neighbourhoods(buckets))
     texts = lines.groupBy("node").agg(F.first("line").alias("line"))
     candidates = keep(texts.join(members, "node"))
     links = keep(_links_to_leaders(candidates, width, threshold))

@@ -14,15 +14,24 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Keep = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session a value until the end of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _write_step(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table, and have Spark free the shuffle files behind it at once, as nothing will read them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         return write_table(rows, folder)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def store(rows: DataFrame) -> DataFrame:
