@@ -8,6 +8,8 @@ from strandwatch.llm.compression_bands import judge_by_compression, keep_prose
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
 
+BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+
 
 def plain_counts(text: str | None) -> tuple:
     words = words_of(text)
@@ -22,9 +24,10 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_match_brute_force(spark):
     on_the_limit = "a b c d e " + prose(40, 1, 99) + " a b c d e"
-    texts = [*ODD_TEXTS, on_the_limit, on_the_limit, "a b c", "d e", "#a <b>\n \n#a <b>\n \n#a <b> \n", prose(250_000, 2)]
+    symbols_twice = "#a <b>\n \n#a <b>\n \n#a <b> \n"
+    texts = [*ODD_TEXTS, on_the_limit, on_the_limit, "a b c", "d e", symbols_twice, prose(250_000, 2)]
     judged = judge_by_compression(frame(spark, list(enumerate(texts))).coalesce(1))
-    counts = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    counts = judged.select("doc_id", *BASE_COLUMNS)
     assert_rows(counts, [(doc_id, *plain_counts(text)) for doc_id, text in enumerate(texts)])
     assert plain_counts(on_the_limit)[-2:] == (10, False)
     assert "Exchange" not in physical_plan(counts) and physical_plan(counts).count("ArrowEvalPython") == 1

@@ -36,8 +36,8 @@ def test_search_from_the_medoids_finds_partners_of_foreign_queries():
 def test_recall_against_brute_force_with_a_tight_group_beyond_a_shard(spark):
     random = np.random.default_rng(2)
     scattered = unit(random.normal(size=(700, 64)))
-    parts = [scattered, near(scattered[:300], 0.94, random), near(scattered[[699] * 500], 0.97, random), scattered[[5] * 20]]
-    vectors = np.vstack(parts).astype(np.float32)
+    partners, tight_group = near(scattered[:300], 0.94, random), near(scattered[[699] * 500], 0.97, random)
+    vectors = np.vstack([scattered, partners, tight_group, scattered[[5] * 20]]).astype(np.float32)
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.93
     np.fill_diagonal(linked, False)
     groups = least_of_group(range(len(vectors)), np.argwhere(linked).tolist())
@@ -53,7 +53,8 @@ def test_recall_against_brute_force_with_a_tight_group_beyond_a_shard(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    alone = [*((vector, 1) for vector in unusable * 2), *[([1.0, 0.0], None)] * 2, ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2]
+    alone += [([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
     rows = [(n, *row) for n, row in enumerate(alone, 10)]
     alike = [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (1, [3e38, 1e37], 1), (None, [1e-40, 0.0], 1)]
     result = near_duplicate_vectors(frame(spark, rows + alike, SCHEMA).withColumn("node", F.lit(0)), 0.93)

@@ -47,12 +47,14 @@ def test_damage_is_located_by_descending_only_its_branches(spark):
     ]
     assert_rows([(row.archive, row.replica, row.status, row.offset) for row in audit], expected)
     leaf = sha256("leaf", f"0:6:{sha256('fine 0')}", f"100:6:{sha256('fine 1')}")
-    assert {row.root for row in audit if row.archive == "fine"} == {sha256("inner", f"0:{sha256('inner', f'0:{leaf}')}")}
+    parent = sha256("inner", f"0:{leaf}")
+    assert {row.root for row in audit if row.archive == "fine"} == {sha256("inner", f"0:{parent}")}
 
 
 def test_files_are_read_in_splits_and_the_first_of_two_replicas_decides(spark, tmp_path):
     pages = frame(spark, [(0, None), *((n, f"<p>é {'x' * 7 * n}</p>") for n in range(1, 40))]).orderBy("doc_id")
-    rendered = resource_record(F.format_string("urn:%d", "doc_id"), F.lit("https://example.org/"), F.lit("2024"), F.col("text"))
+    record_id, uri = F.format_string("urn:%d", "doc_id"), F.lit("https://example.org/")
+    rendered = resource_record(record_id, uri, F.lit("2024"), F.col("text"))
     records = [bytes(row[0]) for row in pages.select(rendered).collect()]
     assert records[1].startswith(b"WARC/1.1\r\n") and b"Content-Length: 17\r\n\r\n<p>" in records[1]
     offsets, content = list(accumulate(map(len, records), initial=0)), b"".join(records)

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -39,12 +40,17 @@ def test_matches_brute_force_natively_with_a_hot_group_in_many_tiles(spark, monk
     ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "once\nby nobody")]
     plans, write_table = [], steps.write_table
+
+    def note_and_write(step, folder):
+        plans.append(physical_plan(step))
+        return write_table(step, folder)
+
     monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 4096)
-    monkeypatch.setattr(steps, "write_table", lambda step, to: plans.append(physical_plan(step)) or write_table(step, to))
+    monkeypatch.setattr(steps, "write_table", note_and_write)
 
     clashing = {name: F.lit(name) for name in ("line", "node", "surplus", "row", "document", "n_lines")}
     cleaned = remove_similar_lines(frame(spark, rows).withColumns(clashing))
     expected = plainly_cleaned(rows)
     assert_rows(cleaned.where("row = 'row'").select("doc_id", "text", "n_lines", "n_removed"), expected)
     assert 25 < sum(row[3] for row in expected[:60]) < 55 and [row[3] for row in expected[60:69]] == [0] + [1] * 8
-    assert not any(node in plan for plan in [*plans, physical_plan(cleaned)] for node in ("Python", "Arrow", "Cartesian"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, physical_plan(cleaned)]))

@@ -31,7 +31,8 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 
 def test_words_score_positive_and_tags_negative(weights):
     assert all((weight > 0) == (name in (WORDS, LINK_WORDS)) for (_, name), weight in weights.items())
-    assert weights["content", "p"] > weights["furniture", "li"] and weights["content", WORDS] > weights["furniture", WORDS]
+    assert weights["content", "p"] > weights["furniture", "li"]
+    assert weights["content", WORDS] > weights["furniture", WORDS]
 
 
 def test_every_page_gives_its_article(spark, medium_dir):
@@ -40,7 +41,8 @@ def test_every_page_gives_its_article(spark, medium_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
     pages = read_corpus_table(spark, medium_dir, "pages").collect()
-    assert_rows(page_main_text(spark, medium_dir), [(n, url, article(page), len(article(page))) for n, url, page in pages])
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert_rows(page_main_text(spark, medium_dir), expected)
 
 
 def test_layouts_that_training_never_saw(spark, weights):

@@ -25,7 +25,8 @@ def test_matches_brute_force_with_a_hot_group_in_many_tiles(spark, monkeypatch):
         *drifting,
         *(" ".join(words) for words in (counting, counting[:89], counting[16:])),
         *ODD_TEXTS * 2,
-        *("Few  Words\n", "few words", "few words more", "École", "école", prose(30_000, 3), edited(prose(30_000, 3), 9, 1)),
+        *("Few  Words\n", "few words", "few words more", "École", "école"),
+        *(prose(30_000, 3), edited(prose(30_000, 3), 9, 1)),
     ]
     sets = dict(enumerate(map(shingles, texts)))
     groups = least_of_group(sets, (pair for pair in combinations(sets, 2) if jaccard_reaches(*map(sets.get, pair), 85)))

@@ -18,7 +18,7 @@ def test_paths_stars_and_random_links_take_few_passes(spark):
     ]
     expected = least_of_group({node for link in links for node in link}, links)
     with scratch_tables(spark) as keep:
-        passes = []
-        roots = union_find(frame(spark, [*links, (None, 3)], "a bigint, b bigint"), lambda rows: passes.append(1) or keep(rows))
+        table, passes = frame(spark, [*links, (None, 3)], "a bigint, b bigint"), []
+        roots = union_find(table, lambda rows: passes.append(1) or keep(rows))
         assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
     assert len(passes) < 16
