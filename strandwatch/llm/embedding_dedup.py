@@ -47,6 +47,7 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch, precision: type = np.float32)
 
 def _divide(cells: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Cluster a sample of each cell, and send all its vectors on to their nearest few clusters."""
+    carried = ["cell", "size", "node", "embedding"]
 
     def fit(sample: pa.Table) -> pa.Table:
         wanted = math.ceil(2 * settings.overlap * sample["size"][0].as_py() / settings.shard_size)
@@ -54,8 +55,6 @@ def _divide(cells: DataFrame, threshold: float, settings: GraphSettings) -> Data
         return sample.select(["cell", "n_parts"])[:1].append_column("centres", [[centres.tobytes()]])
 
     def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(rows):
-            return rows.select(["cell", "size", "node", "embedding"]).append_column("child", pa.array([], pa.int64()))
         vectors = _unit_vectors(rows)
         centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, vectors.shape[1])
         distances = np.sqrt(np.maximum(2 - 2 * vectors @ centres.T, 0))
@@ -63,15 +62,15 @@ def _divide(cells: DataFrame, threshold: float, settings: GraphSettings) -> Data
         distances = np.take_along_axis(distances, nearest, 1)
         # By the triangle inequality, no partner has a centre beyond this as its nearest.
         row, choice = np.nonzero(distances <= distances[:, :1] + 2 * math.sqrt(2 - 2 * threshold))
-        return rows.select(["cell", "size", "node", "embedding"]).take(row).append_column("child", [nearest[row, choice]])
+        return rows.select(carried).take(row).append_column("child", [nearest[row, choice]])
 
     cells = cells.withColumn("n_parts", ceil_div(F.col("size"), settings.sample))
     cells = cells.withColumn("part", F.pmod(F.xxhash64("cell", "node"), F.col("n_parts")))
     fitted = cells.where("part = 0").groupBy("cell").applyInArrow(fit, "cell bigint, n_parts bigint, centres binary")
     fitted = fitted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    schema = cells.select("cell", "size", "node", "embedding").schema.add("child", "long")
+    schema = cells.select(carried).schema.add("child", "long")
     children = cells.groupBy("cell", "part").cogroup(fitted.groupBy("cell", "part")).applyInArrow(assign, schema)
-    return children.select(F.xxhash64("cell", "child").alias("cell"), F.col("size").alias("parent"), "node", "embedding")
+    return children.selectExpr("xxhash64(cell, child) AS cell", "size AS parent", "node", "embedding")
 
 
 def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings, keep: Keep) -> DataFrame:

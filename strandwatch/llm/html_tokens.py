@@ -23,7 +23,8 @@ ENDED_BY_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
+    "subscribe widget".split()
 )
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -49,7 +50,8 @@ def _zone_within(outer: str, parent: str, name: str, attribute_text: str) -> str
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     worded = (set(re.split(r"[^a-z]+", label)) for label in labels if name not in ("html", "body"))
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if name in FURNISHING or hidden or any(words & FURNITURE_WORDS and not words & DESCRIBING_WORDS for words in worded):
+    labelled = any(words & FURNITURE_WORDS and not words & DESCRIBING_WORDS for words in worded)
+    if name in FURNISHING or hidden or labelled:
         return INSET if outer == ARTICLE else FURNITURE
     return ARTICLE if name == "article" or attributes.get("itemprop") == "articlebody" else outer
 
