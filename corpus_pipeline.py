@@ -4,6 +4,8 @@ Every stage takes a session, the documents that are left and the data folder. Al
 documents again. What a stage does with nulls and repeated rows is said by the operator that it calls.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = keep(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, args.data_dir).write.parquet(args.output)
