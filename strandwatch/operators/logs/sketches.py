@@ -46,19 +46,21 @@ def frequent_messages(entries: DataFrame, share: float = 0.001) -> DataFrame:
 
     A Misra-Gries sketch replaces the shuffle by message. It overestimates by less than a quarter of
     ``share`` times the entries, so a few messages somewhat below the share may be reported too.
+    Only hashes are shuffled and sketched; a second scan fetches the texts of the winners.
     """
     tracked, listed = F.lit(math.ceil(12 / share)), F.lit(math.ceil(2 / share))
-    # A program never holds a colon.
-    items = once_per_record(entries, F.concat_ws(":", "program", "message").alias("item"))
+    item = F.xxhash64("program", "message").alias("item")
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    parts = F.split("item", ":", 2)
-    return (
-        items.groupBy(merge_group())
+    winners = (
+        once_per_record(entries, item)
+        .groupBy(merge_group())
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"))
         # Merging fails where there is no sketch at all, which a constant group rules out.
         .groupBy(F.lit(True))
         .agg(F.sum("n").alias("n_entries"), F.call_function("approx_top_k_estimate", merged, listed).alias("top"))
         .select(F.inline("top"), "n_entries")
         .where(F.col("count") >= F.floor(share * F.col("n_entries")))
-        .select(parts[0].alias("program"), parts[1].alias("message"), F.col("count").alias("estimate"), "n_entries")
     )
+    # The sketch lists at most 2 / share winners.
+    named = entries.select("program", "message", item).join(F.broadcast(winners), "item")
+    return named.select("program", "message", F.col("count").alias("estimate"), "n_entries").distinct()

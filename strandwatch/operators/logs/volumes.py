@@ -1,4 +1,7 @@
-"""How much is logged, and by whom. All of it is aggregated within tasks before anything is shuffled."""
+"""How much is logged, and by whom.
+
+To count a redelivered record once, most of these operators first shuffle one narrow row per record.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

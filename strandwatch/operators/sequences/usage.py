@@ -10,8 +10,10 @@ from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.scaling import join_skewed
 from strandwatch.operators.sequences.codon_tables import GeneticCode
 from strandwatch.operators.sequences.tallies import LONG_LINE, line_pieces, sum_frames, tally_lines, tally_vectors
+from strandwatch.sources.storage import cut_lineage
 
 UNKNOWN_ORGANISM = "unknown"
+ORGANISMS_PER_BLOCK = 512
 
 
 def with_organism(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -61,17 +63,22 @@ def file_profiles(lines: DataFrame) -> DataFrame:
     return _profiles(_partial_profiles(lines), "file_id")
 
 
-def organism_distances(lines: DataFrame, files: DataFrame) -> DataFrame:
+def organism_distances(lines: DataFrame, files: DataFrame, block_size: int = ORGANISMS_PER_BLOCK) -> DataFrame:
     """The total variation distance between the triplet profiles of every two registered organisms.
 
-    The pairs are the result itself. They are formed only once each organism is down to 64 numbers.
+    The pairs are the result itself. They are formed only once each organism is down to one row of 64
+    numbers, block against block, so that there are more keys to join on as there are more organisms.
     """
     partial = _partial_profiles(lines).join(files.select("file_id", "organism").dropna(), "file_id")
-    shares = _profiles(partial, "organism").select("organism", F.posexplode("shares"))
+    profiles = cut_lineage(_profiles(partial, "organism").drop("n_codons"))
+    n_blocks = profiles.count() // block_size + 1
+    blocks = F.pmod(F.hash("organism"), n_blocks), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    tiled, tile = profiles.select("organism", "shares", *blocks), ["block_a", "block_b"]
+    distance = array_total(F.zip_with("shares_a", "shares_b", lambda a, b: F.abs(a - b))) / 2
     return (
-        shares.toDF("organism_a", "triplet", "share_a")
-        .join(shares.toDF("organism_b", "triplet", "share_b"), "triplet")
+        tiled.toDF("organism_a", "shares_a", *tile)
+        .repartition(n_blocks, *tile)
+        .join(tiled.toDF("organism_b", "shares_b", *reversed(tile)).hint("shuffle_hash"), tile)
         .where(F.col("organism_a") < F.col("organism_b"))
-        .groupBy("organism_a", "organism_b")
-        .agg((F.sum(F.abs(F.col("share_a") - F.col("share_b"))) / 2).alias("distance"))
+        .select("organism_a", "organism_b", distance.alias("distance"))
     )

@@ -5,7 +5,7 @@ import pytest
 from strandwatch.operators.logs import offsets, timelines
 from strandwatch.operators.logs.alerts import filter_by_severity
 from strandwatch.operators.logs.throttle import throttle
-from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records
+from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records, usage
 from strandwatch.operators.sequences.tiles import Tiling, tile_records
 from strandwatch.plans import inputs
 from strandwatch.plans.cross_checks import cross_check_sql
@@ -37,6 +37,7 @@ FINELY_DIVIDED = {
     "translate_records": lambda t: proteins.translate_records(t.lines, STANDARD_CODE, tiling=TINY),
     "peptide_search": lambda t: proteins.search_peptides(t.lines, STANDARD_CODE, t.probes, TINY),
     "peptide_spectrum": lambda t: proteins.peptide_spectrum(t.lines, STANDARD_CODE, tiling=TINY),
+    "organism_codon_distances": lambda t: usage.organism_distances(t.lines, t.files, block_size=1),
     "topic_offset_audit": lambda t: offsets.audit_offsets(t.records, block_size=128),
     "late_entry_profile": lambda t: offsets.late_entry_profile(t.entries, block_size=7),
     "alert_recovery_times": lambda t: timelines.recovery_times(t.entries, block_seconds=30),
