@@ -6,13 +6,16 @@ better those preferences explain them than the organism's triplets at large. The
 training set, and the last winners are laid along their records.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAMES
 from strandwatch.functions.general import array_total, dot, floor_div, literal, sum_arrays
-from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
+from strandwatch.functions.genetic_code import STANDARD_CODE_FILE, START_CODON, STOP_CODONS, TRIPLETS, opposite_codon
 from strandwatch.operators.scaling import join_skewed, with_running_extreme
+from strandwatch.operators.sequences.codon_tables import codon_dictionaries
 from strandwatch.operators.sequences.genes import count_region_codons, find_orfs, frame_on_own_strand, triplet_coder
 from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.runs import RUN_OVERLAP
@@ -96,23 +99,52 @@ def _lay_out(genes: DataFrame, lengths: DataFrame, block_size: int) -> DataFrame
     )
     own_start = F.greatest(start, reached + 1 + F.pmod(start - reached - 1, 3))
     nothing = F.lit(None)
-    between = (reached + 1, own_start - 1, F.lit(False), nothing, nothing, nothing)
+    # A gene without a whole codon left is dropped, and what it still reaches is not coding.
+    between = (reached + 1, F.least(own_start - 1, end), F.lit(False), nothing, nothing, nothing)
     gene = (own_start, end, F.lit(True), "strand", "frame", "score")
     segments = F.stack(F.lit(2), *between, *gene).alias("start_pos", "end_pos", "is_coding", "strand", "frame", "score")
     return marks.select(*RECORD, segments).where(start <= end)
 
 
+def _find_orfs_by_code(
+    tiles: DataFrame, width: int, files: DataFrame, code_lines: DataFrame, min_codons: int
+) -> DataFrame:
+    """The ORFs of each file under the stops of its codon table. Files that share their stops are searched together."""
+    standard, codon = ",".join(STOP_CODONS), F.replace(F.upper("codon"), F.lit("U"), F.lit("T"))
+    is_stop = (F.col("symbol") == "*") & codon.isin(*TRIPLETS) & (codon != START_CODON)
+    stops = F.array_join(F.sort_array(F.collect_set(codon)), ",").alias("stops")
+    tables = codon_dictionaries(code_lines).where(is_stop).groupBy("code_file").agg(stops)
+    registered = tiles.select("file_id").distinct().join(files.select("file_id", "code_file"), "file_id", "left")
+    unusual = registered.fillna(STANDARD_CODE_FILE).join(tables.where(F.col("stops") != standard), "code_file")
+    unusual = cut_lineage(unusual.select("file_id", "stops"))
+
+    groups = {standard: tiles.join(unusual, "file_id", "left_anti")}
+    for (listed,) in unusual.select("stops").distinct().collect():
+        groups[listed] = tiles.join(unusual.where(F.col("stops") == listed), "file_id", "left_semi")
+    found = (
+        find_orfs(own_tiles, width, min_codons=min_codons, lenient=True, stops=listed.split(","))
+        for listed, own_tiles in groups.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
 def segment_records(
-    lines: DataFrame, files: DataFrame, min_codons: int = 50, refinements: int = 1, tiling: Tiling = Tiling()
+    lines: DataFrame,
+    files: DataFrame,
+    code_lines: DataFrame,
+    min_codons: int = 50,
+    refinements: int = 1,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """``*RECORD, start_pos, end_pos, is_coding, strand, frame, score``; the last three only where coding.
 
     The segments cover every base of every record exactly once. ``score`` is a gene's natural log-odds.
-    Files without a registered organism share one model.
+    Files without a registered organism share one model. Genes end at the stops of their file's codon
+    table, or at the standard ones if that table is unknown, unusable or without any.
     """
     tiles = cut_lineage(tiling.tiles(lines, RUN_OVERLAP))
     background = cut_lineage(_background(tiles, tiling.width, files))
-    orfs = with_organism(find_orfs(tiles, tiling.width, min_codons=min_codons, lenient=True), files)
+    orfs = with_organism(_find_orfs_by_code(tiles, tiling.width, files, code_lines, min_codons), files)
     as_read = F.when(F.col("strand") == "+", F.col("counts")).otherwise(_mirrored("counts"))
     orfs = cut_lineage(count_region_codons(tiles, tiling.width, orfs, lenient=True).withColumn("counts", as_read))
 

@@ -13,7 +13,10 @@ from strandwatch.operators.logs.offsets import count_records
 from strandwatch.operators.scaling import join_skewed
 from strandwatch.sources.storage import cut_lineage
 
-WEEK_HOURS = 7 * 24
+# A day with less than this share of the usual volume was only partly captured.
+THIN_DAY = 0.2
+# A longer silence of all hosts is a break in the capture, not an anomaly of each host.
+CAPTURE_BREAK_HOURS = 24
 FLOOD_FACTOR = 3
 # How much evidence the pattern of all topics or hosts counts for against the own history of one.
 PRIOR_ENTRIES_OF_SHAPE = 3000
@@ -33,40 +36,59 @@ def _hour_of_day() -> Column:
     return F.pmod("hour", 24).cast("int")
 
 
-def forecast_volume(entries: DataFrame, cut_off: datetime, hours: int = 48, weeks: int = 1) -> DataFrame:
-    """``topic, hour_start, n_entries, forecast`` for the hours from a cut-off, learned from before it.
+def _past_days(hourly: DataFrame, first: int) -> DataFrame:
+    """``day, coverage`` for the last week and every earlier day with an entry; day -1 ends at the hour ``first``.
 
-    A forecast is the topic's mean volume on that kind of day (working day or weekend) over the last
-    ``weeks``, times the hour's share of a day. Small topics borrow that share from all topics together.
+    A wrong clock makes a thin day long ago, which must not pass for a whole quiet one.
+    """
+    days = hourly.where(F.col("hour") < first).groupBy(floor_div(F.col("hour") - first, 24).alias("day"))
+    days = days.agg(F.sum("n_records").cast("double").alias("n"))
+    usual = days.agg(F.sum(F.col("n") ** 2) / F.sum("n")).scalar()
+    earlier = days.where(F.col("day") < -7).select("day", F.least(F.col("n") / (THIN_DAY * usual), F.lit(1.0)))
+    return hourly.sparkSession.range(-7, 0).select("id", F.lit(1.0)).union(earlier).toDF("day", "coverage")
+
+
+def forecast_volume(entries: DataFrame, cut_off: datetime, hours: int = 48, half_life_days: float = 14) -> DataFrame:
+    """``topic, hour_start, n_entries, forecast`` for the hours from a cut-off, learned from all before it.
+
+    A forecast is the topic's mean volume on that kind of day (working day or weekend), in which recent
+    days weigh more, times the hour's share of a day. Small topics borrow that share from all topics together.
     A flood counts only as a few times its hour's median, because it won't come back on schedule.
     """
     first, hour, n = seconds_of(cut_off) // HOUR, F.col("hour"), F.zeroifnull("n_records")
     hourly = cut_lineage(count_records(entries.withColumn("hour", floor_div("second", HOUR)), "hour"))
-    all_hours = F.sequence(F.lit(first - weeks * WEEK_HOURS).cast("long"), F.lit(first + hours - 1))
+    midnight = first + 24 * F.col("day")
+    past = _past_days(hourly, first).select(F.explode(F.sequence(midnight, midnight + 23)).alias("hour"), "coverage")
+    ahead = entries.sparkSession.range(first, first + hours).select("id", F.lit(None))
+    # Log lines lie within one year, so the calendar bounds this list.
+    all_hours = past.union(ahead).agg(F.collect_list(F.struct("hour", "coverage"))).scalar()
     in_topic, same_hour, same_kind_of_day = (
         Window.partitionBy("topic", *keys) for keys in ([], ["hour_of_day"], ["is_weekend"])
     )
-    ceiling = FLOOD_FACTOR * (F.median(F.when(hour < first, n)).over(same_hour) + 1)
-    grid = (
+    ceiling = FLOOD_FACTOR * (F.median(F.when(F.col("coverage") == 1, n)).over(same_hour) + 1)
+    recency = F.when(hour < first, 2 ** (floor_div(hour - first, 24) / half_life_days))
+    grid = cut_lineage(
         hourly.where(hour < first)
         .select("topic")
         .distinct()
-        .withColumn("hour", F.explode(all_hours))
+        .withColumn("hours", all_hours)
+        .select("topic", F.inline("hours"))
         .join(hourly, ["topic", "hour"], "left")
         .withColumns({"hour_of_day": _hour_of_day(), "is_weekend": _is_weekend()})
-        .withColumn("past", F.when(hour < first, F.least(n, ceiling)))
+        .withColumns({"past": recency * F.least(n, ceiling), "weight": recency * F.col("coverage")})
         .withColumn("topic_total", F.sum("past").over(in_topic))
     )
 
     # One row for each hour of the day.
-    pooled = grid.where(hour < first).groupBy("hour_of_day")
-    pooled = pooled.agg(F.zeroifnull(F.try_divide(7 * weeks * F.sum("past"), F.sum("topic_total"))).alias("pooled"))
+    pooled = grid.groupBy("hour_of_day").agg(F.sum("past").alias("past"))
+    pooled = pooled.select("hour_of_day", (F.col("past") / grid.agg(F.sum("past")).scalar()).alias("pooled"))
     share = (F.sum("past").over(same_hour) + PRIOR_ENTRIES_OF_SHAPE * F.col("pooled")) / (
         F.col("topic_total") + PRIOR_ENTRIES_OF_SHAPE
     )
+    level = F.sum("past").over(same_kind_of_day) / F.sum("weight").over(same_kind_of_day)
     return (
         grid.join(F.broadcast(pooled), "hour_of_day")
-        .withColumn("forecast", 24 * F.avg("past").over(same_kind_of_day) * share)
+        .withColumn("forecast", 24 * level * share)
         .where(hour >= first)
         .select("topic", _hour_start().alias("hour_start"), n.alias("n_entries"), "forecast")
     )
@@ -102,6 +124,14 @@ def _score_mix(counts: DataFrame) -> DataFrame:
     )
 
 
+def _captured_hours(counts: DataFrame) -> Column:
+    """The hours in which the fleet was being captured. A lone arrival far from all others adds none."""
+    arrival = F.col("arrival")
+    arrivals = counts.select(arrival).distinct().withColumn("previous", F.lag(arrival).over(Window.orderBy(arrival)))
+    stretches = arrivals.where(arrival - F.col("previous") <= CAPTURE_BREAK_HOURS)
+    return stretches.select(F.explode(F.sequence("previous", arrival))).agg(F.collect_set("col")).scalar()
+
+
 def score_host_hours(entries: DataFrame) -> DataFrame:
     """How far each hour of each host, silent ones too, departs from what is usual for that host.
 
@@ -126,8 +156,8 @@ def score_host_hours(entries: DataFrame) -> DataFrame:
     watched = (
         counts.groupBy("host")
         .agg(F.min("arrival").alias("since"))
-        .withColumn("until", counts.agg(F.max("arrival")).scalar())
-        .select("host", F.explode(F.sequence("since", "until")).alias("hour"))
+        .withColumn("hours", _captured_hours(counts))
+        .select("host", F.explode(F.filter("hours", lambda hour: hour >= F.col("since"))).alias("hour"))
     )
     hours = watched.join(_score_mix(counts), ["host", "hour"], "full").fillna(0)
     hours = cut_lineage(hours.withColumn("phase", F.when(_is_weekend(), 24).otherwise(0) + _hour_of_day()))

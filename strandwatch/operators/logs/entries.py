@@ -50,6 +50,14 @@ def log_entries(rows: DataFrame, year: int, column: str = "msg_value") -> DataFr
     return rows.where(syslog.is_well_formed(line, year)).withColumns(_entry_columns(line, year))
 
 
+def log_messages(rows: DataFrame, year: int, column: str = "msg_value") -> DataFrame:
+    """Add ``program, message`` to the lines that aren't empty. A malformed one is all message, with no program."""
+    line = F.col(column)
+    is_good, columns = syslog.is_well_formed(line, year), _entry_columns(line, year)
+    program, message = F.when(is_good, columns["program"]), F.when(is_good, columns["message"]).otherwise(line)
+    return rows.where(line != "").withColumns({"program": program, "message": message})
+
+
 def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """The record key and the given columns, one row per record. Only these columns are shuffled."""
     return rows.select(*RECORD_KEY, *columns).distinct()

@@ -1,5 +1,7 @@
 """Candidate genes: open reading frames (ORFs), and the codons that they are written in."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,25 +38,32 @@ def triplet_coder(lenient: bool = False, *, ambiguous: bool = False) -> TripletC
 
 
 def find_orfs(
-    tiles: DataFrame, width: int, strands: str = "+-", min_codons: int = MIN_CODONS, *, lenient: bool = False
+    tiles: DataFrame,
+    width: int,
+    strands: str = "+-",
+    min_codons: int = MIN_CODONS,
+    *,
+    lenient: bool = False,
+    stops: Collection[str] = STOP_CODONS,
 ) -> DataFrame:
     """``*RECORD, strand, start_pos, end_pos, n_codons``: for each stop, the longest ORF that ends in it.
 
     The opposite strand is never built. Its ORFs show on this one as a mirrored stop codon followed,
     some way on, by a mirrored start codon. ``lenient`` lets ORFs pass what `triplet_coder` can forgive.
     """
+    opposite_stops = set(map(opposite_codon, stops))
     rules = {
         "+": RunRule(
             "+",
-            joins=lambda before, after: before not in STOP_CODONS,
-            flags=lambda codon: int(codon in STOP_CODONS),
+            joins=lambda before, after: before not in stops,
+            flags=lambda codon: int(codon in stops),
             anchor=START_CODON,
             min_length=min_codons,
         ),
         "-": RunRule(
             "-",
-            joins=lambda before, after: after not in OPPOSITE_STOPS,
-            flags=lambda codon: int(codon in OPPOSITE_STOPS),
+            joins=lambda before, after: after not in opposite_stops,
+            flags=lambda codon: int(codon in opposite_stops),
             anchor=opposite_codon(START_CODON),
             min_length=min_codons,
         ),

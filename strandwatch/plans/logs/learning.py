@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwatch.models import log_rhythms, log_templates, log_wording
-from strandwatch.plans.inputs import TRAINING_CUT_OFF, entries
+from strandwatch.operators.logs.entries import log_messages
+from strandwatch.operators.scaling import spread
+from strandwatch.plans.inputs import LOG_YEAR, TRAINING_CUT_OFF, entries, syslog_records
 
 
 def severity_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +29,5 @@ def host_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry with its learned message template and the values that fill it."""
-    return log_templates.assign_templates(entries(spark, data_dir))
+    """Every log line, malformed ones too, with its learned message template and the values that fill it."""
+    return log_templates.assign_templates(log_messages(spread(syslog_records(spark, data_dir)), LOG_YEAR))

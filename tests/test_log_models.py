@@ -90,6 +90,18 @@ def test_a_past_flood_hardly_moves_the_forecast(spark):
     assert [9 < row.forecast < 14 for row in forecast.collect()] == [True] * 48
 
 
+def test_history_older_than_a_week_counts(spark):
+    old = [(TRAINING_CUT_OFF - timedelta(days=7, minutes=6 * n), "web-1", "ok") for n in range(1, 1681)]
+    forecast = log_rhythms.forecast_volume(entries_of(spark, old), TRAINING_CUT_OFF)
+    assert [3 < row.forecast < 5 for row in forecast.collect()] == [True] * 48
+
+
+def test_one_record_from_the_far_future_adds_one_hour(spark):
+    logged = [(START + timedelta(hours=hour), host, "ok") for hour in (0, 1, 4) for host in ("web-1", "web-2")]
+    stray = (START + timedelta(days=250), "web-1", "ok")
+    assert log_rhythms.score_host_hours(entries_of(spark, [*logged, stray])).count() == 2 * 5 + 1
+
+
 def test_a_flood_a_silence_and_a_strange_mix_score_highest(spark):
     rng, logged = random.Random(6), []
     flood, silence, strange = ("web-1", 51), ("web-2", 86), ("db-3", 108)
@@ -132,5 +144,8 @@ def test_templates_and_parameters_give_every_message_back(spark, awkward_dir):
 
     assigned = learning.log_template_mining(spark, awkward_dir).collect()
     messages = """-- with: entries
-        SELECT topic, partition_no, msg_offset, trim(regexp_replace(message, ' +', ' ', 'g'), ' ') FROM entries"""
-    assert_rows([(*row[:3], filled_in(row)) for row in assigned], sql_rows(messages, awkward_dir))
+        SELECT DISTINCT topic, partition_no, msg_offset, program,
+            trim(regexp_replace(coalesce(message, r.msg_value), ' +', ' ', 'g'), ' ')
+        FROM syslog_records r LEFT JOIN entries USING (topic, partition_no, msg_offset) WHERE r.msg_value != ''
+    """
+    assert_rows([(*row[:4], filled_in(row)) for row in assigned], sql_rows(messages, awkward_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.genetic_code import TRIPLETS, opposite_codon
 from strandwatch.models import coding_records, codon_profiles, gene_finder
+from strandwatch.operators.sequences.codon_tables import standard_code_lines
 from strandwatch.operators.sequences.tiles import Tiling
 from strandwatch.plans import inputs
 from strandwatch.plans.sequences import learning
@@ -127,7 +128,7 @@ def test_planted_genes_are_found_with_their_strand_and_frame(spark):
 
     files = as_frame(spark, "fasta_files", [(n, "genome.fa", f"Organism {n}", None, START) for n in (1, 2)])
     lines = as_frame(spark, "fasta_lines", rows)
-    segments = gene_finder.segment_records(lines, files, tiling=Tiling(999, 50)).collect()
+    segments = gene_finder.segment_records(lines, files, standard_code_lines(spark), tiling=Tiling(999, 50)).collect()
     assert_covers(segments, lengths)
     found = {
         (gene.file_id, gene.strand, gene.end_pos if gene.strand == "+" else gene.start_pos, gene.frame)
@@ -135,3 +136,21 @@ def test_planted_genes_are_found_with_their_strand_and_frame(spark):
         if gene.is_coding
     }
     assert len(found & planted) >= 0.95 * max(len(planted), len(found))
+
+
+def test_genes_within_or_just_beyond_another_leave_no_overlap(spark):
+    spans = [(101, 1000), (201, 380), (822, 1001)]
+    schema = "file_id long, header_line_no long, strand string, start_pos long, end_pos long, score double"
+    genes = spark.createDataFrame([(1, 1, "+", *span, 9.0) for span in spans], schema)
+    lengths = spark.createDataFrame([(1, 1, 1200)], "file_id long, header_line_no long, n_bases long")
+    assert_covers(gene_finder._lay_out(genes, lengths, block_size=500).collect(), [(1, 1, 1200)])
+
+
+def test_a_table_that_reassigns_a_stop_keeps_its_gene_whole(spark):
+    gene = "ATG" + "GCTGAAAAA" * 50 + "TGA" + "GCTGAAAAA" * 50 + "TAA"
+    sequence = random_bases(random.Random(1), 2997) + "TAA" + gene
+    lines = as_frame(spark, "fasta_lines", [row for n in (1, 2) for row in numbered(n, [">a", *wrapped(sequence)])])
+    files = as_frame(spark, "fasta_files", [(1, "a.fa", "A", "own.txt", START), (2, "b.fa", "B", "unknown.txt", START)])
+    table = as_frame(spark, "codon_table_lines", numbered("own.txt", ["Stop\t*\tUAA, UAG", "Tryptophan\tW\tUGA"]))
+    found = gene_finder.segment_records(lines, files, table).where("is_coding AND start_pos = 3001")
+    assert_rows(found.select("file_id", "end_pos"), [(1, 3000 + len(gene)), (2, 3456)])
