@@ -13,7 +13,7 @@ from strandwatch.operators.logs.entries import log_entries
 from strandwatch.sources.topics import ALL_TOPICS, Capture, TopicSink, as_capture, open_topics
 from strandwatch.streaming import alerting, monitors
 from strandwatch.streaming.log_files import ingest_log_files
-from strandwatch.streaming.throttling import throttle_alerts
+from strandwatch.streaming.throttling import AlertThrottle
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,11 @@ def _start_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
         commits = spark.read.parquet(args.take_over)
         return alerting.resume_consumer_group(source, sink, commits, config, run, labels=args.labels)
     if args.throttle:
-        alerts = filter_by_severity(_entries(spark, args.source, args.in_pattern, args.throttle), args.threshold)
-        return throttle_alerts(alerts, sink, args.out_topic, run, labels=args.labels).query
+        job = AlertThrottle(sink, args.out_topic, run, args.threshold, labels=args.labels)
+        query = job.start(_entries(spark, args.source, args.in_pattern, args.throttle))
+        if args.once:
+            job.finish(spark, query)
+        return query
     return alerting.syslog_alert_job(
         spark, source, sink, config, run, labels=args.labels, fail_on_malformed=args.fail_on_malformed
     )
@@ -138,5 +141,4 @@ def add_to(commands) -> None:
     command.add_argument("source", help=SOURCE_HELP)
     command.add_argument("year", type=int, help="the year of the log lines, which don't carry one")
     command.add_argument("--topics", default=ALL_TOPICS, help=PATTERN_HELP)
-    command.add_argument("--disorder", help="forget records after this long, such as '1 day'")
     add_stream_options(command, interval_ms=60_000)

@@ -6,14 +6,14 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from strandwatch.sources.storage import shared_folder
+from strandwatch.sources.storage import CHECKPOINT_SETTING, lasting_folder
 from strandwatch.streaming.runs import StreamRun
 
 
 def add_command(commands, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
     """Add a command that is named and described like the function that runs it."""
     command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-    command.set_defaults(run=run, disorder=None)
+    command.set_defaults(run=run)
     return command
 
 
@@ -25,6 +25,8 @@ def add_stream_options(command: ArgumentParser, interval_ms: int | None = 5000)
 
 
 def stream_run(spark: SparkSession, args: Namespace, name: str) -> StreamRun:
-    """Without ``--state`` a job resumes by its name, as a consumer group does."""
-    folder = args.state or f"{shared_folder(spark)}/strandwatch/{args.command}-{quote(name, safe='')}"
-    return StreamRun(folder, None if args.once else args.interval, args.disorder)
+    """Without ``--state`` a job resumes by its name, as a consumer group does. It never starts if it couldn't."""
+    if not args.state and not lasting_folder(spark):
+        raise ValueError(f"give --state or set {CHECKPOINT_SETTING}, or a restart would repeat everything")
+    folder = args.state or f"{lasting_folder(spark)}/strandwatch/{args.command}-{quote(name, safe='')}"
+    return StreamRun(folder, None if args.once else args.interval)

@@ -3,6 +3,7 @@
 from itertools import product
 
 BASES = "ACGT"
+NUCLEOTIDES = "ACGTU"
 TRIPLETS = tuple("".join(letters) for letters in product(BASES, repeat=3))
 
 START_CODON = "ATG"

@@ -2,6 +2,13 @@
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def try_match(pattern: Column, topic: Column) -> Column:
+    """Whether a pattern from the data matches a topic, or null if it is no valid pattern."""
+    regex = F.concat(F.lit("(?i)"), pattern)
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), regex, topic) == "true"
 
 
 class TopicPattern:

@@ -4,7 +4,7 @@ Spark has no function that looks up triplets without making a row of each. Opera
 in such rows use this inside their tasks, and leave partitioning, stitching and counting to Spark.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise, product, takewhile
 
@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from strandwatch.functions.genetic_code import NUCLEOTIDES
+
 # Stands for every character that a coder has no letter for. No valid text holds a lone surrogate.
 OTHER_LETTER = "\ud800"
 # Texts are coded about this many characters at a time, which bounds a task's memory.
@@ -41,17 +43,25 @@ def _alternate(on: np.ndarray, off: np.ndarray) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(on)), np.column_stack([on, off]).ravel())
 
 
+def _triplet_keys(points: np.ndarray) -> np.ndarray:
+    """Each three neighbouring code points as one number, which sorts as their text does."""
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+
+
 class TripletCoder:
     """Gives each position the code of ``label_of(token)``: an index into ``labels``, or 0 for None.
 
-    The token is the triplet that starts there, or what is left of the text near its end.
+    The token is the triplet that starts there, or what is left of the text near its end. Triplets of the
+    ``letters`` are looked up in a dense table. ``codons`` with other letters are searched in a sorted list,
+    so a codon table with a large alphabet costs no more than its length.
     """
 
-    def __init__(self, letters: Iterable[str], label_of: Callable[[str], str | None]):
+    def __init__(self, letters: Iterable[str], label_of: Callable[[str], str | None], codons: Iterable[str] = ()):
         points = sorted(set(map(ord, letters)))
         alphabet = ["", OTHER_LETTER, *map(chr, points)]
+        odd_codons = sorted(codon for codon in codons if not set(codon) <= set(alphabet))
         tokens = ("".join(takewhile(bool, triplet)) for triplet in product(alphabet, repeat=3))
-        found = [label_of(token) if token else None for token in tokens]
+        found = [label_of(token) if token else None for token in (*tokens, *odd_codons)]
         self.labels = [None, *sorted(set(found) - {None})]
 
         numbers = {label: number for number, label in enumerate(self.labels)}
@@ -59,12 +69,17 @@ class TripletCoder:
         self._radix = len(alphabet)
         self._letters = np.ones(max(points, default=0) + 2, np.min_scalar_type(len(found)))
         self._letters[points] = range(2, self._radix)
+        self._odd_keys = _triplet_keys(np.array([*map(ord, "".join(odd_codons))], np.int64))[::3]
+
+    @classmethod
+    def of_labels(cls, labels: Mapping[str, str]) -> "TripletCoder":
+        """Gives each of some triplets its own label, and all other tokens none."""
+        return cls(set("".join(labels)) & set(NUCLEOTIDES), labels.get, labels)
 
     @classmethod
     def of_codons(cls, codons: Iterable[str]) -> "TripletCoder":
         """Labels each of the given triplets with itself."""
-        known = set(codons)
-        return cls("".join(known), lambda token: token if token in known else None)
+        return cls.of_labels({codon: codon for codon in codons})
 
     def table(self, value_of: Callable[[str], object], default: object, dtype: type) -> np.ndarray:
         """An array that maps codes to a property of their labels."""
@@ -85,4 +100,11 @@ class TripletCoder:
         letters = np.zeros(spans.sum() + 2, self._letters.dtype)
         letters[:-2][_alternate(lengths, spans - lengths)] = self._letters.take(points, mode="clip")
         codes = self._codes.take((letters[:-2] * self._radix + letters[1:-1]) * self._radix + letters[2:])
+        if len(self._odd_keys):
+            spaced = np.full(len(letters), -1, np.int64)
+            spaced[letters > 0] = points
+            keys = _triplet_keys(spaced)
+            places = np.searchsorted(self._odd_keys, keys)
+            is_odd = self._odd_keys.take(places, mode="clip") == keys
+            codes[is_odd] = self._codes[self._radix**3 + places[is_odd]]
         return CodedTexts(rows, codes, np.cumsum(spans) - spans, lengths, spans)

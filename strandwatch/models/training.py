@@ -6,14 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.operators.scaling import cached, collect_settings
+from strandwatch.operators.scaling import cached, join_skewed
 from strandwatch.sources.storage import cut_lineage
 
 ROWS_PER_TASK = 20_000
-MAX_CLASSES = 50_000
 
 
 @contextmanager
@@ -25,36 +24,42 @@ def training_set(rows: DataFrame, key: Sequence[str], n_rows: int) -> Iterator[D
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression over ``features``. With fewer than two classes to tell apart it is a constant."""
+    """Logistic regression over ``features``. With fewer than two classes to tell apart it is a constant.
 
-    classes: list
-    class_type: str
+    ``classes`` is a stored table of each ``value`` with the number that the model knows it by, its ``label``.
+    """
+
+    classes: DataFrame
     model: LogisticRegressionModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame, target: str, key: Sequence[str], **settings) -> "Classifier":
         """Learn a target column from examples that ``key`` identifies; ``settings`` go to MLlib."""
         examples = cut_lineage(examples)
-        sizes = dict(collect_settings(examples.groupBy(target).count(), MAX_CLASSES, "classes"))
-        classes, model = sorted(sizes), None
-        if len(classes) > 1:
-            labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col(target)) - 1)
-            with training_set(labelled, key, sum(sizes.values())) as arranged:
+        sizes = examples.groupBy(F.col(target).alias("value")).count()
+        classes = cut_lineage(sizes.withColumn("label", F.row_number().over(Window.orderBy("value")) - 1))
+        n_classes, n_examples = classes.agg(F.count("*"), F.sum("count")).first()
+        classes, model = classes.drop("count"), None
+        if n_classes > 1:
+            labelled = join_skewed(examples, classes.toDF(target, "label"), [target])
+            with training_set(labelled, key, n_examples) as arranged:
                 model = LogisticRegression(**settings).fit(arranged)
-        return cls(classes, dict(examples.dtypes)[target], model)
+        return cls(classes, model)
+
+    def _only_class(self) -> Column:
+        return self.classes.select("value").scalar()
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the likeliest class; null if there was nothing to learn from."""
-        classes = F.lit(self.classes).cast(f"array<{self.class_type}>")
         if self.model is None:
-            return rows.withColumn(name, F.get(classes, 0))
-        predicted = F.get(classes, F.col("prediction").cast("int"))
-        return self.model.transform(rows).select(*rows.columns, predicted.alias(name))
+            return rows.withColumn(name, self._only_class())
+        numbered = self.model.transform(rows).select(*rows.columns, F.col("prediction").cast("int"))
+        return join_skewed(numbered, self.classes.toDF(name, "prediction"), ["prediction"]).select(*rows.columns, name)
 
     def with_chance(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance that a boolean target is true; even odds if there was nothing to learn from."""
         if self.model is None:
-            return rows.withColumn(name, F.lit(float(self.classes[0]) if self.classes else 0.5))
+            return rows.withColumn(name, F.coalesce(self._only_class().cast("double"), F.lit(0.5)))
         return self.model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 

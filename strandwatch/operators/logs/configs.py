@@ -1,17 +1,17 @@
 """Settings of the alert job: checking them, and routing records to those that subscribe."""
 
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwatch.functions.syslog import DEBUG
-from strandwatch.functions.topic_patterns import TopicPattern
+from strandwatch.functions.topic_patterns import TopicPattern, try_match
 from strandwatch.operators.logs.offsets import count_records
-from strandwatch.operators.scaling import collect_settings
+from strandwatch.operators.scaling import join_skewed
+from strandwatch.sources.storage import cut_lineage
 
-MAX_CONFIGS = 2_000
+PATTERNS_PER_BLOCK = 256
 
 PROBLEMS = {
     "missing": "a setting is missing or empty",
@@ -51,51 +51,53 @@ class AlertConfig:
             raise ValueError(PROBLEMS[problem])
 
 
-def sort_configs(configs: DataFrame) -> tuple[dict[int, AlertConfig], dict[int, str]]:
-    """Split a table of settings, by ``config_id``, into the valid ones and the others' problems."""
-    valid, problems = {}, {}
-    for row in collect_settings(configs, MAX_CONFIGS, "alert configurations"):
-        config = AlertConfig(*(row[setting.name] for setting in fields(AlertConfig)))
-        if problem := config.problem(configs.sparkSession):
-            problems[row.config_id] = problem
-        else:
-            valid[row.config_id] = config
-    return valid, problems
+def with_problem(configs: DataFrame) -> DataFrame:
+    """Add to a table of settings what `AlertConfig.problem` says of each. Patterns are compiled in the tasks."""
+    settings = F.array(*(F.col(setting.name).cast("string") for setting in fields(AlertConfig)))
+    problem = (
+        F.when(F.exists(settings, lambda value: value.isNull() | (value == "")), "missing")
+        .when(F.col("loops").isNull(), "pattern")
+        .when(F.col("interval_ms") <= 0, "interval")
+        .when(~F.col("threshold").between(0, DEBUG), "threshold")
+        .when(F.col("loops"), "loop")
+    )
+    tried = configs.withColumn("loops", try_match(F.col("in_pattern"), F.col("out_topic")))
+    return tried.withColumn("problem", problem).drop("loops")
 
 
-def route_to_configs(rows: DataFrame, configs: dict[int, AlertConfig]) -> DataFrame:
-    """Repeat each row for every configuration that subscribes to its topic.
+class ConfigTable:
+    """Any number of settings, checked once and stored."""
 
-    Adds ``config_id, out_topic, threshold``. The patterns become constants of the plan, so each is
-    compiled once per task and no join is needed.
-    """
-    routes = [
-        F.when(
-            TopicPattern(rows.sparkSession, config.in_pattern).matches(F.col("topic")),
-            F.struct(F.lit(config_id).cast("long"), F.lit(config.out_topic), F.lit(config.threshold)),
-        )
-        for config_id, config in configs.items()
-    ]
-    typed = F.array(*routes).cast("array<struct<config_id: bigint, out_topic: string, threshold: int>>")
-    return rows.select("*", F.inline(typed)).where(F.col("config_id").isNotNull())
+    def __init__(self, configs: DataFrame):
+        self.checked = cut_lineage(with_problem(configs))
+        self.valid = self.checked.where(F.col("problem").isNull())
+        about = self.valid.agg(F.count_distinct("in_pattern"), F.zeroifnull(F.max("threshold"))).first()
+        self._n_blocks, self.loosest_threshold = about[0] // PATTERNS_PER_BLOCK + 1, about[1]
 
+    def subscriptions(self, topics: DataFrame) -> DataFrame:
+        """Repeat rows of distinct ``topic`` with ``config_id, out_topic, threshold`` of each valid subscriber.
 
-def _problem_column(problems: dict[int, str]) -> Column:
-    def having(problem: str) -> Sequence[int]:
-        return [config_id for config_id, found in problems.items() if found == problem]
+        A regular expression can't be joined on, so each topic visits each block of distinct patterns.
+        """
+        block = F.pmod(F.hash("in_pattern"), self._n_blocks).alias("block")
+        patterns = self.valid.select("in_pattern", block).distinct()
+        visits = topics.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._n_blocks - 1))))
+        matches = visits.join(patterns, "block").where(try_match(F.col("in_pattern"), F.col("topic")))
+        return matches.join(self.valid, "in_pattern").select(*topics.columns, "config_id", "out_topic", "threshold")
 
-    return F.coalesce(*(F.when(F.col("config_id").isin(having(problem)), problem) for problem in PROBLEMS))
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every valid configuration that subscribes to its topic."""
+        return join_skewed(rows, self.subscriptions(rows.select("topic").distinct()), ["topic"])
 
 
 def validate_alert_configs(configs: DataFrame, records: DataFrame) -> DataFrame:
     """Per configuration, its ``problem``, or else how many topics and records it would subscribe to."""
-    valid, problems = sort_configs(configs)
+    table = ConfigTable(configs)
     traffic = (
-        route_to_configs(count_records(records), valid)
+        table.subscriptions(count_records(records))
         .groupBy("config_id")
         .agg(F.count("*").alias("n_topics"), F.sum("n_records").alias("n_records"))
     )
     is_valid = F.col("problem").isNull()
     counts = {name: F.when(is_valid, F.zeroifnull(name)) for name in ("n_topics", "n_records")}
-    verdicts = configs.select("config_id", _problem_column(problems).alias("problem"))
-    return verdicts.join(traffic, "config_id", "left").withColumns(counts)
+    return table.checked.select("config_id", "problem").join(traffic, "config_id", "left").withColumns(counts)

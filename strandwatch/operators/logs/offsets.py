@@ -88,10 +88,17 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("consumer_group", *PARTITION).agg(latest["next_offset"].alias("next_offset"))
 
 
+def starting_positions(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """One group's ``next_offset`` per partition: its position, or without one the end of the records so far."""
+    ends = records.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end"))
+    both = positions.join(ends, list(PARTITION), "full")
+    return both.select(*PARTITION, F.coalesce("next_offset", "end").alias("next_offset"))
+
+
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or after one group's positions. A partition without a position yields none."""
-    placed = records.join(positions.select(*PARTITION, "next_offset"), list(PARTITION))
-    return placed.where(F.col("msg_offset") >= F.col("next_offset")).drop("next_offset")
+    """The records at or after the `starting_positions`. A partition that is newer than those is read whole."""
+    placed = records.join(positions, list(PARTITION), "left")
+    return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
 
 
 def consumer_group_lag(commits: DataFrame, records: DataFrame, threshold: int = ERROR) -> DataFrame:

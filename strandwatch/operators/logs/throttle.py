@@ -3,13 +3,19 @@
 Which alert is sent depends on the one sent before, so the rule is a chain. It is still computed in
 parallel, like a scan of a state machine. Time is cut into blocks. Each block works out, for every way
 in which it could be entered, when its last pause ends. One short pass per source links the blocks,
-and then each block knows its own entry and lists what it sends.
+and then each block knows its own entry and lists what it sends. All three passes stream sorted rows, so
+no row grows with a source's rate of alerts.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from strandwatch.functions.clock import MICROS_PER_SECOND, to_micros
 from strandwatch.functions.general import floor_div
@@ -19,41 +25,70 @@ from strandwatch.operators.scaling import join_skewed
 SOURCE = ("host", "program")
 PAUSE_SECONDS = 600
 PAUSES_PER_BLOCK = 32
+# Two moments before all others: that of the step by which a block is entered, and the end of no pause at all.
+ENTRY, NEVER_BUSY = -(2**62), -(2**61)
+ROWS_PER_BATCH = 10_000
 
-_STEPS = "array<struct<at: bigint, free_at: bigint>>"
+# A step says: whoever is free by ``at`` may take it, and is then free again from ``free_at``.
+Steps = tuple[np.ndarray, np.ndarray]
+Walk = Callable[[Iterator[Steps]], Steps]
 
 
-def _ways_through(times: Column, pause: int, pauses_per_block: int) -> Column:
-    """For a block's sorted times, the steps: entered by ``at`` at the latest, it is free from ``free_at``."""
-    block_length = pause * pauses_per_block
+def _walk_sorted(steps: DataFrame, keys: Sequence[str], walk: Walk) -> DataFrame:
+    """Feed each key's rows ``at, free_at`` to a walk, in order and a batch at a time, and return its steps."""
 
-    @F.arrow_udf(_STEPS)
-    def ways_through(blocks: pa.Array) -> pa.Array:
-        at = blocks.flatten().to_numpy()
-        block = np.repeat(np.arange(len(blocks)), blocks.value_lengths())
-        # The blocks of a batch are laid out on one time line, so that they are all searched at once.
-        laid_out = at % block_length + block * block_length
-        following = np.searchsorted(laid_out, laid_out + pause)
-        last_sent = np.where(np.append(block, -1)[following] == block, following, np.arange(len(at)))
-        for _ in range(pauses_per_block.bit_length()):
-            last_sent = last_sent[last_sent]
-        # A pause from an earlier block ends before the one that the block's first alert would begin.
-        entries = np.flatnonzero(np.arange(len(at)) <= following[np.searchsorted(block, block)])
-        entries = entries[np.diff(last_sent[entries], append=-1) != 0]
-        steps = pa.StructArray.from_arrays([at[entries], at[last_sent[entries]] + pause], ["at", "free_at"])
-        return pa.ListArray.from_arrays(np.searchsorted(block[entries], np.arange(len(blocks) + 1)), steps)
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Steps]]:
+        for batch in filter(len, batches):
+            *names, at, free_at = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            cuts = np.flatnonzero(np.any([name[1:] != name[:-1] for name in names], axis=0)) + 1
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                yield tuple(name[start] for name in names), (at[start:end], free_at[start:end])
 
-    return ways_through(times)
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walked = ((key, walk(map(itemgetter(1), parts))) for key, parts in groupby(runs(batches), itemgetter(0)))
+        rows = ((*key, *step) for key, found in walked for step in zip(*found))
+        for some in batched(rows, ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
 
+    steps = steps.select(*keys, "at", "free_at")
+    schema = to_arrow_schema(steps.schema)
+    return steps.repartition(*keys).sortWithinPartitions(*keys, "at").mapInArrow(walk_all, steps.schema)
 
-def _follow(steps: Column, free_at: Column) -> Column:
-    """Walk sorted steps and take each that the one taken before has freed. A first entry holds the start."""
 
-    def take(taken: Column, step: Column) -> Column:
-        is_free = step["at"] >= F.element_at(taken, -1)["free_at"]
-        return F.when(is_free, F.array_append(taken, step)).otherwise(taken)
+def _ways_through(parts: Iterator[Steps]) -> Steps:
+    """A block's alerts summed up as steps: entered by ``at`` at the latest, it is left free from ``free_at``.
 
-    return F.aggregate(steps, F.array(F.struct(F.lit(None), free_at)).cast(_STEPS), take)
+    All entries are followed side by side, and those that reach the same alert become one.
+    """
+    entries, free, horizon = np.empty(0, np.int64), np.empty(0, np.int64), None
+    for at, free_at in parts:
+        # A pause from an earlier block ends before the one that the block's first alert would begin.
+        horizon = free_at[0] if horizon is None else horizon
+        if not len(entries) or entries[-1] < horizon:
+            opening = at[: np.searchsorted(at, horizon) + 1]
+            entries, free = np.append(entries, opening), np.append(free, opening)
+        while (moving := free <= at[-1]).any():
+            free[moving] = free_at[np.searchsorted(at, free[moving])]
+        distinct = np.append(free[1:] != free[:-1], True)
+        entries, free = entries[distinct], free[distinct]
+    return entries, free
+
+
+def _follow(parts: Iterator[Steps], start: int = NEVER_BUSY) -> Steps:
+    """Take each step that the one taken before has freed: its ``at``, and since when the way was free."""
+    taken, free = [], [start]
+    for at, free_at in parts:
+        while (place := np.searchsorted(at, free[-1])) < len(at):
+            taken.append(at[place])
+            free.append(free_at[place])
+    return np.array(taken), np.array(free[:-1])
+
+
+def _follow_if_entered(parts: Iterator[Steps]) -> Steps:
+    """The steps after the one by which a block is entered. Without that one, a pause outlasts all its alerts."""
+    taken, free = _follow(parts, ENTRY)
+    own = slice(1, None if taken[0] == ENTRY else 1)
+    return taken[own], free[own]
 
 
 def throttle(
@@ -66,28 +101,16 @@ def throttle(
     pause = pause_seconds * MICROS_PER_SECOND
     block_length = pause * pauses_per_block
     timed = alerts.withColumn("at", to_micros(F.col("msg_time")))
-    # A block holds distinct times only, so the clock's resolution bounds it however many alerts there are.
-    blocks = timed.groupBy(*SOURCE, floor_div("at", block_length).alias("block"))
-    blocks = blocks.agg(F.sort_array(F.collect_set("at")).alias("times"))
-
-    route, place = F.col("route"), F.col("place")
-    entered = (
-        blocks.select(*SOURCE, _ways_through(F.col("times"), pause, pauses_per_block).alias("steps"))
-        .groupBy(*SOURCE)
-        .agg(_follow(F.sort_array(F.flatten(F.collect_list("steps"))), F.lit(-(2**62))).alias("route"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(route) - 1)))
-        .select(
-            *SOURCE,
-            floor_div(route[place]["at"], block_length).alias("block"),
-            route[place - 1]["free_at"].alias("free_at"),
-        )
-    )
-    own_steps = F.transform("times", lambda at: F.struct(at, at + pause)).cast(_STEPS)
-    sent_slot = floor_div("sent_at", pause)
-    pauses = (
-        blocks.join(entered, [*SOURCE, "block"])
-        .select(*SOURCE, F.explode(F.array_compact(_follow(own_steps, F.col("free_at"))["at"])).alias("sent_at"))
-        .withColumn("slot", F.explode(F.array(sent_slot, sent_slot + 1)))
+    times = timed.select(*SOURCE, "at").distinct()
+    steps = times.withColumns({"block": floor_div("at", block_length), "free_at": F.col("at") + pause})
+    block = [*SOURCE, "block"]
+
+    route = _walk_sorted(_walk_sorted(steps, block, _ways_through), SOURCE, _follow)
+    # The pause with which a block is entered goes before its own steps.
+    entered = route.withColumns({"block": floor_div("at", block_length), "at": F.lit(ENTRY)})
+    sent_slot = floor_div("at", pause)
+    pauses = _walk_sorted(steps.unionByName(entered), block, _follow_if_entered).select(
+        *SOURCE, F.col("at").alias("sent_at"), F.explode(F.array(sent_slot, sent_slot + 1)).alias("slot")
     )
 
     # At most two pauses reach into a slot of their own length, so this join has no fan-out to speak of.

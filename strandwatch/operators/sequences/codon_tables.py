@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import is_blank
 from strandwatch.functions.genetic_code import NAMES, STANDARD_CODE_FILE, STANDARD_SYMBOLS, TRIPLETS
-from strandwatch.operators.scaling import collect_settings
-
-MAX_TRIPLET_CODONS = 32_000
 
 
 class AminoAcid(NamedTuple):
@@ -96,15 +93,9 @@ def standard_dictionary(spark: SparkSession) -> DataFrame:
     return dictionary_of(standard_code_lines(spark), STANDARD_CODE_FILE)
 
 
-def triplet_codons(dictionaries: DataFrame) -> list[str]:
-    """The distinct codons of three characters, the only ones that a whole triplet can match."""
-    codons = dictionaries.where(F.length("codon") == 3).select("codon").distinct()
-    return sorted(row.codon for row in collect_settings(codons, MAX_TRIPLET_CODONS, "codons"))
-
-
 def genetic_code(dictionary: DataFrame) -> GeneticCode:
     """The three-character codons of one dictionary, as a lookup that tasks can carry."""
-    rows = collect_settings(dictionary.where(F.length("codon") == 3), MAX_TRIPLET_CODONS, "codons")
+    rows = dictionary.where(F.length("codon") == 3).collect()
     return dict(sorted((row.codon, AminoAcid(row.amino_acid, row.symbol)) for row in rows))
 
 

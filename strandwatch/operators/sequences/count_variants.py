@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, count_lower_case, frame_at, is_header, mirrored, to_upper
 from strandwatch.functions.general import literal, sum_if
 from strandwatch.functions.genetic_code import STANDARD_CODE_FILE
-from strandwatch.operators.scaling import collect_settings
 from strandwatch.operators.sequences.codon_tables import (
     GeneticCode,
     codon_dictionaries,
@@ -17,8 +16,7 @@ from strandwatch.operators.sequences.file_counts import name_coder
 from strandwatch.operators.sequences.frames import count_tokens, count_triplets, translate_codons, without_headers
 from strandwatch.operators.sequences.tallies import LONG_LINE, sum_frames, tally, tally_lines
 from strandwatch.operators.sequences.tiles import Tiling
-
-MAX_CODE_FILES = 10_000
+from strandwatch.sources.storage import cut_lineage
 
 
 def six_frame_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -62,30 +60,23 @@ def compare_genetic_codes(
     lines: DataFrame, code_lines: DataFrame, baseline: str = STANDARD_CODE_FILE
 ) -> DataFrame:
     """Per usable codon table and amino acid, its count and what it gains and loses against a baseline."""
-    usable = collect_settings(usable_code_files(code_lines), MAX_CODE_FILES, "codon tables")
-    code_files = literal([row.code_file for row in usable], "array<string>")
+    counts = cut_lineage(count_triplets(without_headers(lines)).groupBy("codon").agg(F.sum("n").alias("n")))
     standard = dictionary_of(code_lines, baseline).select("codon", F.col("amino_acid").alias("standard_name"))
-    readings = (
-        count_triplets(without_headers(lines))
-        .groupBy("codon")
-        .agg(F.sum("n").alias("n"))
-        .join(standard, "codon", "left")
-        .withColumn("code_file", F.explode(code_files))
-        .join(codon_dictionaries(code_lines), ["code_file", "codon"], "left")
+    own = (
+        codon_dictionaries(code_lines)
+        .join(counts.join(standard, "codon", "left"), "codon")
+        .groupBy("code_file", "amino_acid")
+        .agg(F.sum("n").alias("n"), sum_if(F.col("amino_acid") == F.col("standard_name"), "n").alias("n_same"))
     )
-    differs = ~F.col("amino_acid").eqNullSafe(F.col("standard_name"))
-    names = F.stack(F.lit(2), F.lit(True), "amino_acid", F.lit(False), "standard_name")
-    own, changed = F.col("own"), F.col("changed")
+    # Every table is reported against each of the baseline's names, whether or not it has that name.
+    totals = counts.join(standard, "codon").groupBy("standard_name").agg(F.sum("n").alias("n"))
+    totals = totals.agg(F.collect_list(F.struct("standard_name", "n"))).scalar()
+    baselines = usable_code_files(code_lines).withColumn("totals", totals)
     return (
-        readings.select("code_file", "n", differs.alias("changed"), names.alias("own", "amino_acid"))
-        .where(F.col("amino_acid").isNotNull())
-        .groupBy("code_file", "amino_acid")
-        .agg(
-            sum_if(own, "n").alias("n"),
-            sum_if(~own, "n").alias("standard_n"),
-            sum_if(own & changed, "n").alias("n_gained"),
-            sum_if(~own & changed, "n").alias("n_lost"),
-        )
+        baselines.select("code_file", F.inline("totals").alias("amino_acid", "standard_n"))
+        .join(own, ["code_file", "amino_acid"], "full")
+        .fillna(0)
+        .selectExpr("code_file", "amino_acid", "n", "standard_n", "n - n_same n_gained", "standard_n - n_same n_lost")
     )
 
 

@@ -1,28 +1,26 @@
 """Counts for each FASTA file. Headers are skipped and frames restart on every line."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwatch.functions.dna import FRAME_COLUMNS, all_frames_total
+from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, all_frames_total
 from strandwatch.functions.general import sum_if
-from strandwatch.functions.genetic_code import STANDARD_CODE_FILE
+from strandwatch.functions.genetic_code import NUCLEOTIDES, STANDARD_CODE_FILE
 from strandwatch.functions.triplet_coder import TripletCoder
-from strandwatch.operators.sequences.codon_tables import (
-    GeneticCode,
-    codon_dictionaries,
-    triplet_codons,
-    usable_code_files,
-)
+from strandwatch.operators.sequences.codon_tables import GeneticCode, codon_dictionaries, usable_code_files
+from strandwatch.operators.sequences.frames import count_triplets, without_headers
 from strandwatch.operators.sequences.tallies import sum_frames, tally_lines
 
+ODD_LETTER = f"[^{NUCLEOTIDES}]"
 TOKEN_CLASSES = ("matched", "short", "unknown", "masked", "other")
 
 
 def name_coder(code: GeneticCode) -> TripletCoder:
     """Labels each codon with the name of its amino acid."""
-    return TripletCoder("".join(code), lambda token: code[token].name if token in code else None)
+    return TripletCoder.of_labels({codon: amino_acid.name for codon, amino_acid in code.items()})
 
 
 def count_by_file(lines: DataFrame, code: GeneticCode, keys: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -36,15 +34,25 @@ def _with_code_file(rows: DataFrame, files: DataFrame, default: str) -> DataFram
     return registered.fillna({"code_file": default})
 
 
+def _tally_odd_triplets(lines: DataFrame) -> DataFrame:
+    """Partial counts ``file_id, codon, rf1, rf2, rf3`` of the triplets with a letter that is no nucleotide."""
+    counted = count_triplets(without_headers(lines).where(F.col("line").rlike(ODD_LETTER)), by=["file_id"])
+    frames = (F.when(F.col("frame") == frame, F.col("n")).otherwise(0) for frame in FRAMES)
+    return counted.where(F.col("codon").rlike(ODD_LETTER)).select("file_id", "codon", *frames)
+
+
 def count_with_registered_codes(
     lines: DataFrame, files: DataFrame, code_lines: DataFrame, default: str = STANDARD_CODE_FILE
 ) -> DataFrame:
     """``file_id, amino_acid, code_file, rf1, rf2, rf3``, each file with the codon table it asked for.
 
     Codons are counted first and named afterwards, so the register is joined to counts, not to lines.
+    If any table has a codon with an odd letter, the lines with such letters are counted a second way too.
     """
     dictionaries = codon_dictionaries(code_lines)
-    partial = tally_lines(lines, ["file_id"], TripletCoder.of_codons(triplet_codons(dictionaries)))
+    partial = tally_lines(lines, ["file_id"], TripletCoder.of_codons(map("".join, product(NUCLEOTIDES, repeat=3))))
+    if not dictionaries.where((F.length("codon") == 3) & F.col("codon").rlike(ODD_LETTER)).isEmpty():
+        partial = partial.union(_tally_odd_triplets(lines))
     return (
         _with_code_file(partial.withColumnRenamed("label", "codon"), files, default)
         .join(dictionaries, ["code_file", "codon"])
@@ -78,7 +86,7 @@ def audit_tokens(lines: DataFrame, code: GeneticCode) -> DataFrame:
             return "unknown"
         return "masked" if set(token) <= set("ACGTacgt") and not token.isupper() else "other"
 
-    partial = tally_lines(lines, ["file_id"], TripletCoder("ACGTNacgtn" + "".join(code), class_of))
+    partial = tally_lines(lines, ["file_id"], TripletCoder("ACGTNacgtn", class_of, code))
     classes = [sum_if(F.col("label") == name, "n").alias(f"n_{name}") for name in TOKEN_CLASSES]
     return (
         partial.select("file_id", "label", F.posexplode(F.array(*FRAME_COLUMNS)).alias("skip", "n"))

@@ -47,7 +47,7 @@ def _pack(digits: np.ndarray, length: int, radix: int) -> np.ndarray:
 
 def translate_frames(texts: DataFrame, symbols: dict[str, str], miss: str) -> DataFrame:
     """Replace ``bases`` with ``frame, protein``: one byte for each whole triplet, if there are any."""
-    coder = TripletCoder("".join(symbols), symbols.get)
+    coder = TripletCoder.of_labels(symbols)
     letters = coder.table(ord, ord(miss), np.uint8)
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
     A peptide is given as the number that has its residues for digits, which is exact and quick to group by.
     """
     symbols = symbols_of(code, stops=False)
-    coder = TripletCoder("".join(symbols), symbols.get)
+    coder = TripletCoder.of_labels(symbols)
     if len(coder.labels) ** length >= 2**63:
         raise ValueError(f"peptides of {length} residues don't fit into 64 bits")
 

@@ -10,6 +10,7 @@ from strandwatch.operators.logs.configs import AlertConfig
 from strandwatch.operators.logs.entries import log_entries
 from strandwatch.operators.scaling import spread
 from strandwatch.operators.sequences.codon_tables import GeneticCode, dictionary_of, genetic_code
+from strandwatch.operators.sequences.frames import without_headers
 from strandwatch.sources.tables import read_table, stream_table, table_path
 from strandwatch.sources.topics import Capture
 
@@ -23,9 +24,10 @@ def fasta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fasta_lines")
 
 
-def sequence_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_text(spark: SparkSession, data_dir: str, *, headers: bool = False) -> DataFrame:
     """Only the ``line`` of the FASTA lines, spread over the cores, for counts over all files together."""
-    return spread(fasta_lines(spark, data_dir).select("line"))
+    lines = fasta_lines(spark, data_dir).select("line")
+    return spread(lines if headers else without_headers(lines))
 
 
 def fasta_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,7 @@ def fasta_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few hundred lines of the codon tables, in one partition so that resolving them needs no shuffle."""
-    return read_table(spark, data_dir, "codon_table_lines").coalesce(1)
+    return read_table(spark, data_dir, "codon_table_lines")
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

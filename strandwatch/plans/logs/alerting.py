@@ -12,7 +12,7 @@ from strandwatch.sources.tables import CAPTURE_SCHEMA, read_table
 from strandwatch.sources.topics import ALL_TOPICS, FolderBroker, as_capture, as_records, header
 from strandwatch.streaming import alerting
 from strandwatch.streaming.runs import StreamRun
-from strandwatch.streaming.throttling import standing_notices, throttle_alerts
+from strandwatch.streaming.throttling import AlertThrottle
 
 
 def _fresh_run(spark: SparkSession, purpose: str) -> tuple[FolderBroker, StreamRun]:
@@ -106,8 +106,9 @@ def stream_alert_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts sent when a host's program may notify once in ten minutes, and how many each held back."""
     broker, run = _fresh_run(spark, "throttle")
-    severe = alerts.filter_by_severity(inputs.entry_stream(spark, data_dir))
-    return standing_notices(throttle_alerts(severe, broker, MAIN_ALERTS.out_topic, run).final(spark))
+    job = AlertThrottle(broker, MAIN_ALERTS.out_topic, run)
+    job.finish(spark, job.start(inputs.entry_stream(spark, data_dir)))
+    return job.sent_alerts(spark)
 
 
 def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def frame_bias_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far both jobs' established counts are from corrected ones when the table has a stray tab."""
-    lines = sequence_text(spark, data_dir)
+    lines = sequence_text(spark, data_dir, headers=True)
     return count_variants.compat_drift(lines, code_lines(spark, data_dir), STRAY_TAB_CODE_FILE)
 
 

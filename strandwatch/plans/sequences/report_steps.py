@@ -11,7 +11,7 @@ from strandwatch.sources.storage import work_folder
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.count_tokens(frames.without_headers(inputs.sequence_text(spark, data_dir)))
+    return frames.count_tokens(inputs.sequence_text(spark, data_dir))
 
 
 def _total(tokens: DataFrame, *keys: str) -> DataFrame:
@@ -44,8 +44,7 @@ def match_codons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_frames_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each amino acid is encoded in each of the three reading frames."""
-    lines = frames.without_headers(inputs.sequence_text(spark, data_dir))
-    return frames.wide_counts(lines, inputs.dictionary(spark, data_dir))
+    return frames.wide_counts(inputs.sequence_text(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def count_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Stored histories that only grow: one kept by version, one kept by time."""
+"""A stored history that only grows."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strandwatch.functions.clock import DAY
-from strandwatch.functions.general import floor_div
 from strandwatch.sources.keyed_table import CHANGES, folder_name, stored_versions
 from strandwatch.sources.storage import commit_folder, list_names, no_rows
 
@@ -28,39 +25,3 @@ class Ledger:
     def read(self, spark: SparkSession, versions: Iterable[int]) -> DataFrame:
         folders = [f"{self.path}/{folder_name(CHANGES, version)}" for version in versions]
         return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
-
-
-@dataclass(frozen=True)
-class TimeArchive:
-    """The records that a stream has seen, in folders by their ``second``, to revisit for late arrivals.
-
-    A replayed batch is stored again, just like a redelivered record, so readers count each record once.
-    """
-
-    path: str
-    folder_seconds: int = DAY
-
-    def add_and_recall(self, batch: DataFrame, before: int, after: int | None) -> DataFrame:
-        """Store a batch. Return at least all stored rows from ``before`` seconds before any of its rows
-        to ``after`` seconds after it, or to the end of time if ``after`` is None. Other folders stay shut.
-        """
-        spark, second = batch.sparkSession, F.col("second")
-        filed = batch.withColumn("folder", floor_div(second, self.folder_seconds))
-        filed.write.mode("append").partitionBy("folder").parquet(self.path)
-
-        # One row for each folder, so the calendar bounds what is fetched.
-        spans = filed.groupBy("folder").agg(F.min(second), F.max(second)).collect()
-        spans = [(first - before, float("inf") if after is None else last + after) for _, first, last in spans]
-        starts = {
-            name: int(name.removeprefix("folder=")) * self.folder_seconds
-            for name in list_names(spark, self.path)
-            if name.startswith("folder=")
-        }
-        folders = [
-            f"{self.path}/{name}"
-            for name, start in starts.items()
-            if any(start <= last and first < start + self.folder_seconds for first, last in spans)
-        ]
-        if not folders:
-            return batch
-        return spark.read.schema(batch.schema).parquet(*folders).where(second >= min(spans)[0])

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwatch.sources.storage import commit_folder, list_names, no_rows
+from strandwatch.sources.storage import commit_folder, exists, list_names, no_rows
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
+CHANGE_COLUMNS = "_deleted boolean, _version bigint"
 
 
 def folder_name(kind: str, version: int) -> str:
@@ -26,6 +27,31 @@ def stored_versions(names: Sequence[str], kind: str, before: int | None = None)
     return sorted(version for version in versions if before is None or version < before)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.to(no_rows(rows.sparkSession, schema).schema)
+
+
+def as_changes(rows: DataFrame, version: int, delete: DataFrame | None) -> DataFrame:
+    """Rows, and marks for the keys to ``delete``, in the `CHANGE_COLUMNS`."""
+    changes = rows.withColumn("_deleted", F.lit(False))
+    if delete is not None:
+        changes = changes.unionByName(delete.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+    return changes.withColumn("_version", F.lit(version).cast("long"))
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*key))
+    changed = changes.withColumn("_keep", is_newest & ~F.col("_deleted")).where("_keep")
+    return rows.join(changes, list(key), "left_anti").select(*rows.columns).union(changed.select(*rows.columns))
+
+
+def current_folders(names: Sequence[str], before: int | None) -> list[str]:
+    """Among a table's folder names, the last snapshot before a version and the changes since."""
+    snapshots = stored_versions(names, SNAPSHOT, before)[-1:]
+    since = [version for version in stored_versions(names, CHANGES, before) if snapshots and version > snapshots[0]]
+    return [folder_name(SNAPSHOT, last) for last in snapshots] + [folder_name(CHANGES, version) for version in since]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One writer at a time may update the table. A key may have a few rows, which are replaced together."""
@@ -39,43 +65,40 @@ class KeyedTable:
         names = list_names(spark, self.path)
         return max([-1, *stored_versions(names, CHANGES), *stored_versions(names, SNAPSHOT)]) + 1
 
+    def _current_folders(self, spark: SparkSession, before: int | None) -> list[str]:
+        """Stepping back from a version finds its snapshot without listing all the folders there ever were."""
+        names = []
+        for version in reversed(range(before or 0)[-self.snapshot_every - 1 :]):
+            for name in (folder_name(SNAPSHOT, version), folder_name(CHANGES, version)):
+                if exists(spark, f"{self.path}/{name}"):
+                    names.insert(0, name)
+                    if name.startswith(SNAPSHOT):
+                        return names
+        return current_folders(list_names(spark, self.path), before)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        names = list_names(spark, self.path)
-        snapshots = stored_versions(names, SNAPSHOT, before)
-        if not snapshots:
-            return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(f"{self.path}/{folder_name(SNAPSHOT, snapshots[-1])}")
-        versions = [version for version in stored_versions(names, CHANGES, before) if version > snapshots[-1]]
-        if not versions:
+        folders = [f"{self.path}/{name}" for name in self._current_folders(spark, before)]
+        rows = spark.read.schema(self.schema).parquet(folders[0]) if folders else no_rows(spark, self.schema)
+        if len(folders) < 2:
             return rows
-
-        reader = spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
-        changes = reader.parquet(*(f"{self.path}/{folder_name(CHANGES, version)}" for version in versions))
-        is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.key))
-        changed = changes.withColumn("_keep", is_newest & ~F.col("_deleted")).where("_keep")
-        unchanged = rows.join(changes, list(self.key), "left_anti")
-        return unchanged.select(*rows.columns).union(changed.select(*rows.columns))
+        changes = spark.read.schema(f"{self.schema}, {CHANGE_COLUMNS}").parquet(*folders[1:])
+        return apply_changes(rows, changes, self.key)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the given rows the whole table."""
-        commit_folder(self._conform(rows), self.path, folder_name(SNAPSHOT, version))
+        commit_folder(conform(rows, self.schema), self.path, folder_name(SNAPSHOT, version))
 
     def upsert(self, rows: DataFrame, version: int, delete: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows``, and remove the other keys that are in ``delete``."""
-        spark = rows.sparkSession
-        snapshots = stored_versions(list_names(spark, self.path), SNAPSHOT, version)
-        if not snapshots:
+        earlier = self._current_folders(rows.sparkSession, version)
+        if not earlier:
             self.replace(rows, version)
             return
-        changes = self._conform(rows).withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            marks = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        commit_folder(changes, self.path, folder_name(CHANGES, version))
-        if version - snapshots[-1] >= self.snapshot_every:
-            self.replace(self.read(spark, before=version + 1), version)
+        marks = None if delete is None else delete.select(*self.key)
+        commit_folder(as_changes(conform(rows, self.schema), version, marks), self.path, folder_name(CHANGES, version))
+        if len(earlier) >= self.snapshot_every:
+            self.replace(self.read(rows.sparkSession, before=version + 1), version)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """Folders that neither readers nor a replayed update need any more, for a retention job to expire."""
@@ -86,6 +109,3 @@ class KeyedTable:
             for kind in (CHANGES, SNAPSHOT)
             for version in stored_versions(names, kind, oldest_needed)
         ]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(no_rows(rows.sparkSession, self.schema).schema)

@@ -6,8 +6,10 @@ Like Spark's own stream checkpoints, `commit_folder` relies on the store renamin
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -45,10 +47,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def claim_number(spark: SparkSession, folder: str) -> int:
-    """Draw the next number of a sequence that several writers share, by creating a file of that name."""
+    """Draw the next number of a sequence that several writers share, by creating a file of that name.
+
+    The numbers have no gaps, so the end is found by doubling and halving, without listing the folder.
+    """
     store, location = _locate(spark, folder)
     store.mkdirs(location)
-    number = store.getContentSummary(location).getFileCount()
+
+    def is_free(number: int) -> bool:
+        return not store.exists(location.suffix(f"/{number}"))
+
+    number = bisect_left(range(next(2**power for power in count() if is_free(2**power))), True, key=is_free)
     while not store.createNewFile(location.suffix(f"/{number}")):
         number += 1
     return number
@@ -73,6 +82,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str | None:
+    """The shared folder, if the next process will find the same one: never the temporary fallback."""
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or "").rstrip("/") or None
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that no other run uses."""
     return f"{shared_folder(spark)}/strandwatch/{purpose}-{uuid.uuid4().hex}"
@@ -109,6 +123,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `cut_lineage` whose tables last only until the end of the block."""
+    with scratch_folder(spark) as folder:
+        numbers = count()
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+
 def commit_folder(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as the Parquet folder ``parent/name``, which appears whole or not at all.
 
@@ -125,3 +147,22 @@ def commit_folder(rows: DataFrame, parent: str, name: str, partition_by: Sequenc
     rows.write.partitionBy(*partition_by).parquet(staging)
     if not store.rename(_locate(spark, staging)[1], target):
         raise OSError(f"could not move {staging} to {parent}/{name}")
+
+
+def commit_partitions(rows: DataFrame, parent: str, column: str, target_of: Callable[[int], str | None]) -> list[int]:
+    """Write rows in one job, and commit those of each value of an integer column as the folder that it is given.
+
+    Each folder appears whole or not at all. Values without a target are left out. Returns all values.
+    """
+    spark, staging = rows.sparkSession, f"{parent}/_staging-{uuid.uuid4().hex}"
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(staging)
+    values = [int(name.removeprefix(f"{column}=")) for name in list_names(spark, staging) if "=" in name]
+    store, staged = _locate(spark, staging)
+    for value in values:
+        if folder := target_of(value):
+            target = _locate(spark, folder)[1]
+            store.mkdirs(target.getParent())
+            if not store.rename(staged.suffix(f"/{column}={value}"), target):
+                raise OSError(f"could not move a part of {staging} to {folder}")
+    store.delete(staged, True)
+    return values

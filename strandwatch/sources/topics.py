@@ -5,7 +5,7 @@ Every source yields *records* in the schema of Spark's Kafka source. Every sink
 """
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,12 @@ class TopicSource(Protocol):
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All records of one topic, from its earliest."""
 
+    def read_matching(self, spark: SparkSession, pattern: str) -> DataFrame:
+        """All records that the topics of a subscription hold now."""
+
+    def from_earliest(self) -> "TopicSource":
+        """The same topics for a new subscriber that must not skip what is already there."""
+
 
 class TopicSink(Protocol):
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -111,6 +117,13 @@ class KafkaBroker:
         whole_topic = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
         return self.connection_options() | whole_topic
 
+    def from_earliest(self) -> "KafkaBroker":
+        return replace(self, options={"startingOffsets": "earliest"} | self.options)
+
+    def read_matching(self, spark: SparkSession, pattern: str) -> DataFrame:
+        options = self.subscribe_options(TopicPattern(spark, pattern), None) | {"startingOffsets": "earliest"}
+        return spark.read.format("kafka").options(**options).load()
+
     def subscribe(self, spark: SparkSession, pattern: str, group: str | None = None) -> DataFrame:
         options = self.subscribe_options(TopicPattern(spark, pattern), group)
         return spark.readStream.format("kafka").options(**options).load()
@@ -155,6 +168,12 @@ class FolderBroker:
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return self.read_all(spark).where(F.col("topic") == topic)
 
+    def read_matching(self, spark: SparkSession, pattern: str) -> DataFrame:
+        return self.read_all(spark).where(TopicPattern(spark, pattern).matches(F.col("topic")))
+
+    def from_earliest(self) -> "FolderBroker":
+        return self
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Each task writes one partition. Offsets are unique and rise from delivery to delivery."""
         first_offset = claim_number(messages.sparkSession, f"{self.root}/_sequence") * self.OFFSETS_PER_DELIVERY
@@ -185,6 +204,13 @@ class Capture:
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return as_records(spark.read.schema(CAPTURE_SCHEMA).parquet(self.path).where(F.col("topic") == topic))
 
+    def read_matching(self, spark: SparkSession, pattern: str) -> DataFrame:
+        rows = spark.read.schema(CAPTURE_SCHEMA).parquet(self.path)
+        return as_records(rows.where(TopicPattern(spark, pattern).matches(F.col("topic"))))
+
+    def from_earliest(self) -> "Capture":
+        return self
+
 
 def open_topics(address: str) -> KafkaBroker | FolderBroker | Capture:
     """``host:port[,host:port]`` is Kafka, a path ending in ``.parquet`` a capture, any other a folder."""

@@ -14,17 +14,20 @@ from strandwatch.operators.logs.alerts import (
     raise_alerts,
     with_severity,
 )
-from strandwatch.operators.logs.configs import PROBLEMS, AlertConfig, route_to_configs, sort_configs
+from strandwatch.operators.logs.configs import PROBLEMS, AlertConfig, ConfigTable
 from strandwatch.operators.logs.entries import RECORD_KEY
-from strandwatch.operators.logs.offsets import committed_positions, from_positions
-from strandwatch.sources.storage import commit_folder
-from strandwatch.sources.topics import ALL_TOPICS, TopicSink, TopicSource, as_capture, as_messages
+from strandwatch.operators.logs.offsets import committed_positions, from_positions, starting_positions
+from strandwatch.operators.scaling import cached
+from strandwatch.sources.storage import commit_folder, exists
+from strandwatch.sources.topics import ALL_TOPICS, TopicSink, TopicSource, as_capture, as_messages, batch_delivery
+from strandwatch.streaming.redelivery import first_deliveries
 from strandwatch.streaming.runs import StreamRun, is_new_group, with_batch_time
 
 log = logging.getLogger(__name__)
 
 # The name under which each batch's progress reports ``n_messages`` and ``n_malformed``.
 MESSAGE_METRICS = "messages"
+POSITIONS_SCHEMA = "topic string, partition_no bigint, next_offset bigint"
 
 
 def publish_alerts(
@@ -82,18 +85,20 @@ def resume_consumer_group(
     """Take over from a stopped consumer group and publish only the alerts that it still owes, once each.
 
     The positions are read from the commit log at the first start and kept, so later commits can't
-    move them. Each alert names the record it came from in the headers ``source_<column>``. A Kafka
-    source must be given ``startingOffsets`` that lie at or before the positions.
+    move them. A partition without a commit starts at the end it has then, and one that appears later
+    at its beginning. Each alert names the record it came from in the headers ``source_<column>``.
     """
     spark = commits.sparkSession
     config.check(spark)
-    positions = committed_positions(commits.where(F.col("consumer_group") == config.consumer_group))
-    commit_folder(positions, run.folder, "positions")
-    positions = spark.read.schema(positions.schema).parquet(run.path("positions"))
+    if not exists(spark, run.path("positions")):
+        committed = committed_positions(commits.where(F.col("consumer_group") == config.consumer_group))
+        backlog = as_capture(source.read_matching(spark, config.in_pattern))
+        commit_folder(starting_positions(committed, backlog), run.folder, "positions")
+    positions = spark.read.schema(POSITIONS_SCHEMA).parquet(run.path("positions"))
 
-    records = as_capture(source.subscribe(spark, config.in_pattern, config.consumer_group))
+    records = as_capture(source.from_earliest().subscribe(spark, config.in_pattern, config.consumer_group))
     lines = from_positions(records, positions).withColumnRenamed("msg_value", "line")
-    owed = run.once_per_record(raise_alerts(lines, config.threshold, labels), "alert")
+    owed = first_deliveries(raise_alerts(lines, config.threshold, labels), "alert")
     origin = {f"source_{name}": F.col(name) for name in RECORD_KEY}
     return publish_alerts(owed, sink, config.out_topic, run, **origin)
 
@@ -122,13 +127,18 @@ def alert_once(
 def fan_out_alerts(source: TopicSource, sink: TopicSink, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Serve a table of configurations with one pass over the topics. Invalid ones are logged and left out.
 
+    Patterns are tried only on each batch's distinct topics, which are then joined to its messages.
     Each alert names its configuration in the header ``config_id``.
     """
-    valid, problems = sort_configs(configs)
-    for config_id, problem in problems.items():
-        log.warning("alert configuration %s is not served: %s", config_id, PROBLEMS[problem])
+    table = ConfigTable(configs)
+    for rejected in table.checked.dropna(subset="problem").toLocalIterator():
+        log.warning("alert configuration %s is not served: %s", rejected.config_id, PROBLEMS[rejected.problem])
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            alerts = encode_alerts(label_severity(table.route(batch).where("severity <= threshold")))
+            messages = as_messages(alerts, F.col("out_topic"), F.col("alert"), config_id=F.col("config_id"))
+            sink.publish(messages, batch_delivery(batch, batch_id))
+
     lines = with_severity(message_values(source.subscribe(configs.sparkSession, ALL_TOPICS), "topic"))
-    loosest = max((config.threshold for config in valid.values()), default=0)
-    routed = route_to_configs(filter_by_severity(lines, loosest), valid)
-    alerts = encode_alerts(label_severity(routed.where(F.col("severity") <= F.col("threshold"))))
-    return publish_alerts(alerts, sink, F.col("out_topic"), run, config_id=F.col("config_id"))
+    return run.for_each_batch(filter_by_severity(lines, table.loosest_threshold), serve)

@@ -31,9 +31,11 @@ def log_files_to_alerts(
     """Take the files that have landed through both stages, and count the output topic's alerts by line.
 
     Each stage has its own checkpoint, so calling this again picks up wherever either one stopped.
+    The alert stage subscribes only after the first files are in, so it starts at the earliest record.
     """
     run = StreamRun(state_folder)
     ingest_log_files(spark, folder, broker, in_topic, run.stage("ingest")).awaitTermination()
-    syslog_alert_job(spark, broker, broker, config, run.stage("alert"), labels="corrected").awaitTermination()
+    source = broker.from_earliest()
+    syslog_alert_job(spark, source, broker, config, run.stage("alert"), labels="corrected").awaitTermination()
     alerts = decode_alerts(broker.read(spark, config.out_topic)).where("decoded")
     return alerts.groupBy("line", "label").agg(F.count("*").alias("n_alerts"))

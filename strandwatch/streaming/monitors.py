@@ -2,6 +2,7 @@
 
 What can be merged (counts, latest values) is a streaming aggregate whose changed rows are upserted.
 What depends on neighbours in time is worked out again around the entries that a batch brings.
+Tables that grow with time are filed by it, so a batch opens only the periods that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,15 @@ from strandwatch.operators.logs.timelines import (
     merge_incidents,
 )
 from strandwatch.operators.scaling import cached, join_skewed
-from strandwatch.sources.history import TimeArchive
 from strandwatch.sources.keyed_table import KeyedTable
+from strandwatch.streaming.redelivery import first_deliveries
 from strandwatch.streaming.runs import LiveTable, StreamRun, is_new_group, with_batch_time
 
 RECORD_KEY_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
 
 
-def _keep_current(aggregates: DataFrame, name: str, key: list[str], run: StreamRun) -> LiveTable:
-    table = KeyedTable(run.path(name), ", ".join(map(" ".join, aggregates.dtypes)), key)
-    return LiveTable(run.for_each_batch(aggregates, table.upsert), table)
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(map(" ".join, rows.dtypes))
 
 
 def keep_severity_windows(entries: DataFrame, run: StreamRun, window_seconds: int = 300) -> LiveTable:
@@ -40,21 +40,21 @@ def keep_severity_windows(entries: DataFrame, run: StreamRun, window_seconds: in
     """
     window, host = ["window_start", "severity"], F.col("host")
     schema = "window_start timestamp_ntz, severity int, label string, n_entries bigint, n_hosts bigint"
-    table = KeyedTable(run.path("windows"), schema, window)
+    table, start = run.table("windows", schema, window, "window_start"), F.col("slot") * window_seconds
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch.sparkSession, before=batch_id).select(*window, "n_hosts")
-        counts = (
-            batch.withColumn("window_start", from_seconds(F.col("slot") * window_seconds))
-            .groupBy(*window)
-            .agg(F.max("n").alias("n_entries"), F.count(F.when(F.col("is_new"), host)).alias("n_new_hosts"))
-            .join(stored, window, "left")
-            .withColumn("n_hosts", F.zeroifnull("n_hosts") + F.col("n_new_hosts"))
-        )
-        table.upsert(label_severity(counts), batch_id)
+        n_new_hosts = F.count(F.when(F.col("is_new"), host)).alias("n_new_hosts")
+        with cached(batch.groupBy("slot", "severity").agg(F.max("n").alias("n_entries"), n_new_hosts)) as counts:
+            stored = table.read(batch.sparkSession, batch_id, table.periods_between(counts, start, start))
+            corrected = (
+                counts.withColumn("window_start", from_seconds(start))
+                .join(stored.select(*window, "n_hosts"), window, "left")
+                .withColumn("n_hosts", F.zeroifnull("n_hosts") + F.col("n_new_hosts"))
+            )
+            table.upsert(label_severity(corrected), batch_id)
 
     changed = (
-        with_batch_time(run.once_per_record(entries, "second", "severity", "host"))
+        with_batch_time(first_deliveries(entries, "second", "severity", "host", aggregated=True))
         .withColumn("host", F.explode(F.array(host, F.lit(None))))
         .groupBy(floor_div("second", window_seconds).alias("slot"), "severity", host)
         .agg(F.count("*").alias("n"), is_new_group().alias("is_new"))
@@ -67,12 +67,14 @@ def keep_alert_bursts(
 ) -> LiveTable:
     """``host, window_start, n_alerts, worst_severity`` for each sliding window with many alerts."""
     bursts = (
-        run.once_per_record(alerts, "host", "ts", "severity")
+        first_deliveries(alerts, "host", "second", "severity", aggregated=True)
+        .withColumn("ts", from_seconds(F.col("second")))
         .groupBy("host", F.window("ts", window, slide)["start"].alias("window_start"))
         .agg(F.count("*").alias("n_alerts"), F.min("severity").alias("worst_severity"))
         .where(F.col("n_alerts") >= min_alerts)
     )
-    return _keep_current(bursts, "bursts", ["host", "window_start"], run)
+    table = run.table("bursts", _schema_of(bursts), ["host", "window_start"], "window_start")
+    return LiveTable(run.for_each_batch(bursts, table.upsert), table)
 
 
 def keep_host_status(entries: DataFrame, run: StreamRun, threshold: int = ERROR) -> LiveTable:
@@ -83,45 +85,59 @@ def keep_host_status(entries: DataFrame, run: StreamRun, threshold: int = ERROR)
     )
     fields = ("last.ts", "last.severity", "last.message", "last_alert.ts", "last_alert.message")
     status = latest.select("host", *(F.col(name).alias(name.replace(".", "_")) for name in fields))
-    return _keep_current(status, "status", ["host"], run)
+    table = KeyedTable(run.path("status"), _schema_of(status), ["host"])
+    return LiveTable(run.for_each_batch(status, table.upsert), table)
 
 
 def keep_incidents(alerts: DataFrame, run: StreamRun, gap: int = INCIDENT_GAP) -> LiveTable:
     """Each host's alerts grouped into incidents, which end after more than ``gap`` quiet seconds.
 
     The table is its own state: a batch is merged with the stored incidents near it, so a late alert can
-    still join two of them.
+    still join two of them. An incident is filed where it begins, and leaves a pointer in each later period
+    that it reaches.
     """
     schema = (
         "host string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_alerts bigint, "
         "programs array<string>, worst_severity int"
     )
-    table = KeyedTable(run.path("incidents"), schema, ["host", "first_ts"])
+    table = run.table("incidents", schema, ["host", "first_ts"], "first_ts")
+    pointers = run.table("pointers", "reaches timestamp_ntz, origin bigint", ["reaches", "origin"], "reaches")
     first, last = to_seconds(F.col("first_ts")), to_seconds(F.col("last_ts"))
 
+    def pointers_to(incidents: DataFrame) -> DataFrame:
+        origin, end = (floor_div(second, run.period_seconds) for second in (first, last))
+        reached = incidents.where(end > origin).select(origin.alias("origin"), F.explode(F.sequence(origin + 1, end)))
+        return reached.select(from_seconds(F.col("col") * run.period_seconds).alias("reaches"), "origin").distinct()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         with cached(alert_spans(batch, gap)) as spans:
+            periods = table.periods_between(spans, first - gap, last + gap)
+            origins = pointers.read(spark, batch_id, periods).select("origin").distinct()
+            periods |= {row.origin for row in origins.collect()}
             reach = spans.groupBy("host").agg(F.min(first - gap).alias("since"), F.max(last + gap).alias("until"))
             near = (
-                table.read(batch.sparkSession, before=batch_id)
+                table.read(spark, batch_id, periods)
                 .join(reach, "host")
                 .where((last >= F.col("since")) & (first <= F.col("until")))
                 .select(*spans.columns)
             )
-            with cached(near):
-                table.upsert(merge_incidents(spans.union(near), gap), batch_id, delete=near)
+            with cached(near), cached(merge_incidents(spans.union(near), gap)) as merged:
+                pointers.upsert(pointers_to(merged), batch_id)
+                table.upsert(merged, batch_id, delete=near)
 
-    new_alerts = run.once_per_record(alerts, "host", "program", "second", "severity")
+    new_alerts = first_deliveries(alerts, "host", "program", "second", "severity")
     return LiveTable(run.for_each_batch(new_alerts, merge), table)
 
 
 def keep_escalations(entries: DataFrame, run: StreamRun, look_back: int = LOOK_BACK) -> LiveTable:
     """The `escalations`. A late warning updates, or creates, those of the critical entries after it."""
     schema = f"{RECORD_KEY_SCHEMA}, host string, ts timestamp_ntz, severity int, n_warnings bigint, lead_seconds bigint"
-    table = KeyedTable(run.path("escalations"), schema, RECORD_KEY)
-    archive = TimeArchive(run.path("seen"))
+    table = run.table("escalations", schema, RECORD_KEY, "ts")
     is_critical, is_warning = F.col("severity") <= CRITICAL, F.col("severity") == WARNING
-    slot = floor_div("second", look_back)
+    relevant = entries.where(is_critical | is_warning).select(*RECORD_KEY, "host", "ts", "second", "severity")
+    archive = run.table("seen", _schema_of(relevant), RECORD_KEY, "ts")
+    second, slot = F.col("second"), floor_div("second", look_back)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -131,9 +147,10 @@ def keep_escalations(entries: DataFrame, run: StreamRun, look_back: int = LOOK_B
                 .groupBy("host", (slot + F.col("shift")).alias("slot"))
                 .agg((F.max("shift") >= 0).alias("is_affected"))
             )
-            seen = archive.add_and_recall(batch, before=2 * look_back, after=2 * look_back)
+            archive.upsert(batch, batch_id)
+            periods = archive.periods_between(batch, second - 2 * look_back, second + 2 * look_back)
+            seen = archive.read(batch.sparkSession, batch_id + 1, periods)
             near = join_skewed(seen.withColumn("slot", slot), scope, ["host", "slot"])
             table.upsert(escalations(near.where(F.col("is_affected") | is_warning), look_back), batch_id)
 
-    relevant = entries.where(is_critical | is_warning).select(*RECORD_KEY, "host", "second", "severity")
     return LiveTable(run.for_each_batch(relevant, revise), table)

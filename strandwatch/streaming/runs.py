@@ -1,6 +1,6 @@
 """How a streaming job is started, and where it keeps what it needs to resume."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strandwatch.functions.clock import to_micros
-from strandwatch.operators.logs.entries import RECORD_KEY
+from strandwatch.functions.clock import DAY, HOUR
 from strandwatch.sources.keyed_table import KeyedTable
+from strandwatch.sources.period_table import PeriodTable
 from strandwatch.sources.storage import is_one_machine, work_folder
 
 # State grows with the input, so it belongs on disk rather than on the executors' heaps.
@@ -57,19 +57,20 @@ class StreamRun:
     With ``interval_ms`` the job runs a micro-batch that often until it is stopped. Without, it works
     off what has arrived and ends.
 
-    Jobs remember every record, so that no delay changes a result. Where the broker's arrival times are
-    known to be at most some ``disorder`` (such as ``"1 day"``) out of order, older records are
-    forgotten, and one that breaks that promise is ignored.
+    Its tables are filed in periods of ``period_seconds``, which must stay the same when it resumes.
     """
 
     folder: str
     interval_ms: int | None = None
-    disorder: str | None = None
+    period_seconds: int = HOUR
 
     @classmethod
     def once(cls, spark: SparkSession, purpose: str) -> "StreamRun":
-        """A run from the beginning of the input to its present end, in a folder of its own."""
-        return cls(work_folder(spark, purpose))
+        """A run from the beginning of the input to its present end, in a folder of its own.
+
+        Its few batches each span days, so long periods spare it many small files.
+        """
+        return cls(work_folder(spark, purpose), period_seconds=7 * DAY)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -78,14 +79,8 @@ class StreamRun:
         """The run of one stage of a chain, which stops and resumes on its own."""
         return replace(self, folder=self.path(name))
 
-    def once_per_record(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The record key and the given columns of a stream's records, each the first time it arrives."""
-        key = list(RECORD_KEY)
-        if self.disorder is None:
-            return rows.select(*key, *columns).dropDuplicates(key)
-        arrival = F.timestamp_micros(to_micros(F.col("msg_time"))).alias("arrival")
-        recent = rows.select(*key, *columns, arrival).withWatermark("arrival", self.disorder)
-        return recent.dropDuplicates([*key, "arrival"]).drop("arrival")
+    def table(self, name: str, schema: str, key: Sequence[str], time: str) -> PeriodTable:
+        return PeriodTable(self.path(name), schema, key, time, self.period_seconds)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_ms is None:
@@ -105,7 +100,7 @@ class LiveTable:
     """A stored table and the stream that keeps it current."""
 
     query: StreamingQuery
-    table: KeyedTable
+    table: KeyedTable | PeriodTable
 
     def final(self, spark: SparkSession) -> DataFrame:
         """Wait for the stream to end, and read the table."""

@@ -1,72 +1,129 @@
-"""An alert stream that notifies at most once per pause for each host and program."""
+"""An alert stream that notifies at most once per pause for each host and program.
 
-from contextlib import ExitStack
+A published alert can't be recalled, yet a partition that lags may still bring an earlier one that takes
+its place. So a notice waits in an outbox until every partition has passed its arrival time.
+"""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strandwatch.functions.clock import to_seconds
-from strandwatch.operators.logs.alerts import encode_alerts, label_severity
+from strandwatch.functions.syslog import ERROR
+from strandwatch.operators.logs.alerts import encode_alerts, filter_by_severity, label_severity
 from strandwatch.operators.logs.entries import RECORD_KEY
+from strandwatch.operators.logs.offsets import PARTITION
 from strandwatch.operators.logs.throttle import PAUSE_SECONDS, SOURCE, throttle
 from strandwatch.operators.scaling import cached, join_skewed
-from strandwatch.sources.history import TimeArchive
 from strandwatch.sources.keyed_table import KeyedTable
+from strandwatch.sources.period_table import PeriodTable
+from strandwatch.sources.storage import passing_steps
 from strandwatch.sources.topics import TopicSink, as_messages, batch_delivery
-from strandwatch.streaming.runs import LiveTable, StreamRun
+from strandwatch.streaming.runs import StreamRun
 
-NOTICE_SCHEMA = (
+ALERT_SCHEMA = (
     "topic string, partition_no bigint, msg_offset bigint, msg_time timestamp_ntz, host string, "
-    "program string, severity int, n_held bigint"
+    "program string, severity int"
 )
+PROGRESS_SCHEMA = "topic string, partition_no bigint, msg_time timestamp_ntz, batch_id bigint"
+
 
+@dataclass(frozen=True)
+class AlertThrottle:
+    """Publishes the alerts that `throttle` lets through, and keeps a table of them with what they held back.
 
-def throttle_alerts(
-    alerts: DataFrame,
-    sink: TopicSink,
-    topic: str,
-    run: StreamRun,
-    *,
-    pause_seconds: int = PAUSE_SECONDS,
-    labels: str = "corrected",
-) -> LiveTable:
-    """Publish the alerts that `throttle` lets through, and keep a table of them with what they held back.
-
-    A batch takes up each source's chain at the pause that is running when its first alert arrived. If
-    partitions are read so unevenly that it goes back before notices already published, the chain is
-    corrected. A notice that drops out of it can't be recalled, so it stays with a null ``n_held``.
+    A run with an interval takes each partition to be in order of arrival, and stops waiting for one that
+    has been silent for ``idle_batches``. A run without one assumes no order and publishes nothing before
+    `finish`. Should an alert still arrive before a published notice, the table is corrected all the same.
     """
-    notices = KeyedTable(run.path("notices"), NOTICE_SCHEMA, RECORD_KEY)
-    archive = TimeArchive(run.path("seen"))
-    source, record, arrival = list(SOURCE), list(RECORD_KEY), F.col("msg_time")
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*source).agg(F.min(arrival).alias("since"))
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as in_use:
-            in_use.enter_context(cached(batch))
-            published = notices.read(batch.sparkSession, before=batch_id)
-            reopened = (
-                standing_notices(published)
-                .join(earliest(batch), source)
-                .where(arrival + F.make_dt_interval(secs=F.lit(pause_seconds)) > F.col("since"))
-                .drop("since", "n_held")
-            )
-            restarts = earliest(batch.select(*source, arrival).union(reopened.select(*source, arrival)))
-            seen = archive.add_and_recall(batch, before=pause_seconds, after=None)
-            chain = in_use.enter_context(cached(join_skewed(seen, restarts, source).where(arrival >= F.col("since"))))
-            sent = in_use.enter_context(cached(throttle(chain, "severity", "line", pause_seconds=pause_seconds)))
 
-            fresh = encode_alerts(label_severity(sent.join(published, record, "left_anti"), labels))
-            sink.publish(as_messages(fresh, F.lit(topic), F.col("alert")), batch_delivery(batch, batch_id))
-            displaced = reopened.join(sent, record, "left_anti")
-            notices.upsert(sent.unionByName(displaced, allowMissingColumns=True), batch_id)
+    sink: TopicSink
+    topic: str
+    run: StreamRun
+    threshold: int = ERROR
+    pause_seconds: int = PAUSE_SECONDS
+    labels: str = "corrected"
+    idle_batches: int = 12
+
+    @property
+    def _notices(self) -> PeriodTable:
+        """A notice that was published and then displaced stays, with a null ``n_held``."""
+        return self.run.table("notices", f"{ALERT_SCHEMA}, n_held bigint", RECORD_KEY, "msg_time")
+
+    @property
+    def _outbox(self) -> KeyedTable:
+        """Batch n leaves version 2n, and `finish` after it version 2n + 1."""
+        return KeyedTable(self.run.path("outbox"), f"{ALERT_SCHEMA}, line string", RECORD_KEY)
+
+    def start(self, entries: DataFrame) -> StreamingQuery:
+        """Follow a stream of entries of any severity: the mild ones show how far each partition has come."""
+        line = F.when(F.col("severity") <= self.threshold, F.col("line")).alias("line")
+        arrived = entries.select(*RECORD_KEY, "msg_time", *SOURCE, "severity", line)
+        return self.run.for_each_batch(arrived, self._advance)
+
+    def finish(self, spark: SparkSession, query: StreamingQuery) -> None:
+        """Wait for the stream to end, take its input as complete, and publish what is still waiting."""
+        query.awaitTermination()
+        if (version := self._outbox.next_version(spark)) % 2:
+            waiting = self._outbox.read(spark, version)
+            self._publish(waiting, f"{query.id}-after-{version // 2}")
+            self._outbox.replace(waiting.limit(0), version)
 
-    arrived = alerts.select(*record, arrival, *source, "severity", "line", to_seconds(arrival).alias("second"))
-    return LiveTable(run.for_each_batch(arrived, advance), notices)
+    def sent_alerts(self, spark: SparkSession) -> DataFrame:
+        """The notices that the rule calls for, given every alert so far."""
+        return self._notices.read(spark).dropna(subset="n_held")
+
+    def _publish(self, notices: DataFrame, delivery: str) -> None:
+        alerts = encode_alerts(label_severity(notices, self.labels))
+        self.sink.publish(as_messages(alerts, F.lit(self.topic), F.col("alert")), delivery)
+
+    def _progress(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return each partition's latest arrival, and the last batch in which it had any."""
+        table = KeyedTable(self.run.path("progress"), PROGRESS_SCHEMA, PARTITION)
+        both = table.read(batch.sparkSession, batch_id).union(batch.select(*PARTITION, "msg_time", F.lit(batch_id)))
+        latest = (F.max(name).alias(name) for name in ("msg_time", "batch_id"))
+        table.replace(both.groupBy(*PARTITION).agg(*latest), batch_id)
+        return table.read(batch.sparkSession, batch_id + 1)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Take up each source's chain at the pause that was running when its first new alert arrived."""
+        spark, source, record, arrival = batch.sparkSession, list(SOURCE), list(RECORD_KEY), F.col("msg_time")
+        archive = self.run.table("seen", self._outbox.schema, RECORD_KEY, "msg_time")
+
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*source).agg(F.min(arrival).alias("since"))
+
+        with cached(batch), passing_steps(spark) as stored:
+            alerts = filter_by_severity(batch, self.threshold)
+            progress = self._progress(batch, batch_id)
+            archive.upsert(alerts, batch_id)
+            newest = F.lit(progress.agg(F.max(to_seconds(arrival))).first()[0]).cast("long")
+            periods = archive.periods_between(alerts, to_seconds(arrival) - self.pause_seconds, newest)
+
+            known = self._notices.read(spark, batch_id, periods)
+            reopened = stored(
+                known.dropna(subset="n_held")
+                .join(earliest(alerts), source)
+                .where(arrival + F.make_dt_interval(secs=F.lit(self.pause_seconds)) > F.col("since"))
+                .drop("since", "n_held")
+            )
+            restarts = earliest(alerts.select(*source, arrival).union(reopened.select(*source, arrival)))
+            chain = join_skewed(archive.read(spark, batch_id + 1, periods), restarts, source)
+            chain = stored(chain.where(arrival >= F.col("since")))
+            sent = stored(throttle(chain, "severity", "line", pause_seconds=self.pause_seconds))
 
+            waiting, displaced = self._outbox.read(spark, 2 * batch_id), reopened.join(sent, record, "left_anti")
+            published = displaced.join(waiting, record, "left_anti")
+            self._notices.upsert(sent.unionByName(published, allowMissingColumns=True), batch_id, delete=displaced)
+            fresh = sent.join(known, record, "left_anti").drop("n_held")
+            self._release(waiting.join(displaced, record, "left_anti").unionByName(fresh), progress, batch_id)
 
-def standing_notices(notices: DataFrame) -> DataFrame:
-    """The notices that the rule calls for, given every alert so far."""
-    return notices.where(F.col("n_held").isNotNull())
+    def _release(self, waiting: DataFrame, progress: DataFrame, batch_id: int) -> None:
+        if self.run.interval_ms is not None:
+            passed = progress.where(F.col("batch_id") > batch_id - self.idle_batches).agg(F.min("msg_time")).scalar()
+            is_due = F.coalesce(F.col("msg_time") < passed, F.lit(False))
+            self._publish(waiting.where(is_due), batch_delivery(waiting, batch_id))
+            waiting = waiting.where(~is_due)
+        self._outbox.replace(waiting, 2 * batch_id)

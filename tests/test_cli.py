@@ -6,6 +6,7 @@ import pytest
 
 from strandwatch.cli.main import main
 from strandwatch.plans.cross_checks import cross_check_sql
+from strandwatch.sources.storage import CHECKPOINT_SETTING
 from strandwatch.sources.tables import table_path
 from tests.comparing import assert_rows, sql_rows, text_in
 from tests.made_up_tables import code_file_lines
@@ -51,6 +52,19 @@ def test_ingest_alert_and_replay_resume_by_group(spark, tmp_path, caplog):
     assert replayed.collect() == [(" err", "3,first"), ("alert:", "3,second")]
 
 
+def test_a_stream_does_not_start_if_the_next_process_could_not_resume_it(spark, tmp_path, monkeypatch, capsys):
+    get = type(spark.conf).get
+
+    def without_shared_folder(settings, name, *default):
+        return None if name == CHECKPOINT_SETTING else get(settings, name, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", without_shared_folder)
+    topics = str(tmp_path / "topics")
+    alert = ["alert", topics, spark.sparkContext.master, "input", "output", "g", "5000", "3", "--once"]
+    assert main(alert) == 1 and "--state" in capsys.readouterr().err
+    assert main([*alert, "--state", str(tmp_path / "state")]) == 0
+
+
 def test_imported_fasta_can_be_queried(spark, tmp_path):
     (tmp_path / "in.fa").write_text(">gene\nATGG\nCCTAA\n")
     assert main(["import-fasta", str(tmp_path / "in.fa"), str(tmp_path / "data")]) == 0

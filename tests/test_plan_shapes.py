@@ -5,7 +5,7 @@ import re
 import pytest
 
 from strandwatch.operators.logs.entries import RECORD_KEY
-from strandwatch.operators.scaling import collect_settings, join_skewed, spread
+from strandwatch.operators.scaling import join_skewed, spread
 from strandwatch.operators.sequences import frames
 from strandwatch.plans import inputs
 from strandwatch.plans.catalog import ready_made_queries
@@ -89,7 +89,23 @@ def test_inputs_that_fill_the_cores_are_not_spread(spark):
     assert spread(wide) is wide
 
 
-def test_too_many_settings_are_refused_rather_than_cut_off(spark):
-    assert len(collect_settings(spark.range(3), 3, "settings")) == 3
-    with pytest.raises(ValueError, match="more than 3 settings"):
-        collect_settings(spark.range(4), 3, "settings")
+def test_frequent_messages_are_sketched_by_their_hashes(spark, small_dir):
+    plan = plan_of(spark, small_dir, "approx_frequent_messages")
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert [keys for keys in shuffles if "msg_offset" in keys] == [[*RECORD_KEY, "item"]]
+    assert re.search(r"AS item#\d+L", plan)
+
+
+def test_each_pair_of_organisms_is_one_joined_row(spark, small_dir):
+    plan = plan_of(spark, small_dir, "organism_codon_distances")
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
+def test_codon_tables_are_validated_in_parallel(spark, small_dir):
+    plan = plan_of(spark, small_dir, "codon_table_validation")
+    assert "Coalesce 1" not in plan and "hashpartitioning(code_file" in plan
+
+
+def test_headers_are_dropped_before_the_text_is_spread(spark, small_dir):
+    plan = plan_of(spark, small_dir, "count_frames_wide")
+    assert re.search(r"FileScan parquet \[line#\d+\].*DataFilters: \[\w", plan)

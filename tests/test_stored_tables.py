@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from strandwatch.functions.clock import from_seconds
 from strandwatch.functions.topic_patterns import TopicPattern
 from strandwatch.jobs.alert_history import AlertRegister, backfill_alerts
 from strandwatch.jobs.sequence_tables import FileCountStore, count_registered_files, load_codon_dictionaries
@@ -15,8 +17,9 @@ from strandwatch.operators.sequences.proteins import translate_records
 from strandwatch.plans import inputs
 from strandwatch.plans.cross_checks import cross_check_sql
 from strandwatch.sources.keyed_table import KeyedTable
+from strandwatch.sources.period_table import PeriodTable
 from strandwatch.sources.reports import write_protein_fasta
-from strandwatch.sources.storage import CHECKPOINT_SETTING, shared_folder
+from strandwatch.sources.storage import CHECKPOINT_SETTING, claim_number, shared_folder
 from strandwatch.sources.tables import read_table
 from strandwatch.sources.topics import Capture, FolderBroker, KafkaBroker, as_messages, open_topics
 from tests.comparing import assert_matches_sql, assert_rows, session_settings, text_in
@@ -40,6 +43,30 @@ def test_keyed_table_follows_a_dictionary_through_snapshots_and_replays(spark, t
     assert superseded == ["changes-0000000001", "snapshot-0000000000"]
 
 
+def test_what_an_update_reads_levels_off_and_a_very_late_row_still_counts(spark, tmp_path):
+    table = PeriodTable(str(tmp_path), "id bigint, ts timestamp_ntz, version int", ["id"], "ts", 100, snapshot_every=8)
+
+    def batch(ids: range, version: int):
+        rows = spark.range(ids.start, ids.stop, numPartitions=1)
+        return rows.withColumns({"ts": from_seconds(F.col("id")), "version": F.lit(version)})
+
+    opened = []
+    for version in range(50):
+        table.upsert(batch(range(10 * version, 10 * version + 10), version), version)
+        files = table.read(spark, version + 1, [version // 10]).inputFiles()
+        opened.append((len(files), sum(pq.read_metadata(file).num_rows for file in files)))
+    assert opened == opened[:10] * 5 and max(opened) == (8, 80)
+
+    for version in (50, -1):
+        table.upsert(batch(range(3, 4), version), 50, delete=batch(range(3, 5), version))
+    expected = [(key, 50 if key == 3 else key // 10) for key in range(500) if key != 4]
+    assert_rows(table.read(spark).drop("ts"), expected)
+
+
+def test_numbers_are_claimed_in_order(spark, tmp_path):
+    assert [claim_number(spark, str(tmp_path)) for _ in range(20)] == list(range(20))
+
+
 def test_a_failed_write_leaves_tables_and_topics_as_they_were(spark, tmp_path):
     table, broker = KeyedTable(str(tmp_path / "table"), "id bigint", ["id"]), FolderBroker(str(tmp_path / "topics"))
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())

@@ -9,20 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strandwatch.functions.topic_patterns import TopicPattern
 from strandwatch.jobs.typed_log import TypedLog
-from strandwatch.operators.logs.alerts import decode_alerts, filter_by_severity
+from strandwatch.operators.logs.alerts import decode_alerts
 from strandwatch.plans import inputs
 from strandwatch.plans.catalog import ready_made_queries
 from strandwatch.plans.cross_checks import cross_check_sql
 from strandwatch.plans.inputs import MAIN_ALERTS
 from strandwatch.sources.tables import stream_table, table_path
-from strandwatch.sources.topics import FolderBroker, as_capture
+from strandwatch.sources.topics import FolderBroker, KafkaBroker, as_capture
 from strandwatch.streaming import monitors
-from strandwatch.streaming.alerting import fan_out_alerts, malformed_messages, syslog_alert_job
+from strandwatch.streaming.alerting import fan_out_alerts, malformed_messages, resume_consumer_group, syslog_alert_job
 from strandwatch.streaming.log_files import ingest_log_files, log_files_to_alerts
+from strandwatch.streaming.redelivery import OFFSETS_PER_BLOCK
 from strandwatch.streaming.runs import STATE_SETTINGS, StreamRun
-from strandwatch.streaming.throttling import throttle_alerts
-from tests.comparing import assert_matches_sql, assert_rows, sql_rows
+from strandwatch.streaming.throttling import AlertThrottle
+from tests.comparing import assert_matches_sql, assert_rows, session_settings, sql_rows
 from tests.made_up_tables import START, as_arrow, as_frame, awkward_tables, log_line
 
 STREAMS = [name for name in ready_made_queries() if name.startswith(("stream_", "syslog_alert_"))]
@@ -48,9 +50,9 @@ def lose_last_commit(run_folder: Path) -> None:
         path.unlink(missing_ok=True)
 
 
-def alert_record(offset: int, seconds: int, severity: int = 3) -> tuple:
+def alert_record(offset: int, seconds: int, severity: int = 3, partition: int = 0) -> tuple:
     time = START + timedelta(seconds=seconds)
-    return ("input", 0, offset, time, None, log_line(severity, time, "web-1", message=f"m{offset}"))
+    return ("input", partition, offset, time, None, log_line(severity, time, "web-1", message=f"m{offset}"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -58,6 +60,10 @@ def test_shuffled_input_with_restarts_and_a_replayed_batch(spark, tmp_path, awkw
     table = "fasta_lines" if name == "stream_amino_acid_counts" else "syslog_records"
     folder, rows = GrowingFolder(tmp_path / "data", awkward_dir, table), awkward_tables()[table]
     monkeypatch.setattr(StreamRun, "once", lambda *_: StreamRun(str(tmp_path / "run")))
+    if name == "syslog_alert_resume":
+        # What reaches a partition without a commit after the take-over is owed too, so its backlog must be there.
+        committed = {commit[1:3] for commit in awkward_tables()["offset_commits"] if commit[0] == "alerts-main"}
+        folder.add([row for row in rows if row[:2] not in committed])
     for part in range(3):
         folder.add(rows[part::3])
         result = ready_made_queries()[name](spark, folder.data_dir)
@@ -121,13 +127,79 @@ def test_a_pause_survives_restarts_and_held_alerts_are_never_published(spark, tm
     folder, broker = GrowingFolder(tmp_path / "data", empty_dir), FolderBroker(str(tmp_path / "topics"))
     for arrivals in ([(0, 0), (1, 10)], [(1, 10), (2, 599), (3, 600)], [(4, 1199)]):
         folder.add([alert_record(*arrival) for arrival in arrivals])
-        alerts = filter_by_severity(inputs.entry_stream(spark, folder.data_dir))
-        notices = throttle_alerts(alerts, broker, "output", StreamRun(str(tmp_path / "run"))).final(spark)
-    assert_rows(notices.select("msg_offset", "n_held"), [(0, 2), (3, 1)])
+        job = AlertThrottle(broker, "output", StreamRun(str(tmp_path / "run")))
+        job.finish(spark, job.start(inputs.entry_stream(spark, folder.data_dir)))
+    assert_rows(job.sent_alerts(spark).select("msg_offset", "n_held"), [(0, 2), (3, 1)])
     published = decode_alerts(broker.read(spark, "output")).select("line")
     assert_rows(published, [alert_record(0, 0)[-1:], alert_record(3, 600)[-1:]])
 
 
+def test_the_throttled_topic_equals_the_sent_alerts_of_a_shuffled_backlog(spark, tmp_path, awkward_dir):
+    folder, rows = GrowingFolder(tmp_path / "data", awkward_dir), awkward_tables()["syslog_records"]
+    job = AlertThrottle(FolderBroker(str(tmp_path / "topics")), "output", StreamRun(str(tmp_path / "run")))
+    for part in range(2):
+        folder.add(rows[part::2])
+        (query := job.start(inputs.entry_stream(spark, folder.data_dir))).awaitTermination()
+    job.finish(spark, query)
+    job.finish(spark, query)
+    lines = {row[:3]: row[-1:] for row in rows}
+    sent = [lines[row[:3]] for row in sql_rows(cross_check_sql("stream_alert_throttle"), awkward_dir)]
+    assert_rows(decode_alerts(job.sink.read(spark, "output")).select("line"), sent)
+
+
+def test_a_notice_waits_until_every_partition_has_passed_it(spark, tmp_path, empty_dir):
+    folder, broker = GrowingFolder(tmp_path / "data", empty_dir), FolderBroker(str(tmp_path / "topics"))
+    job = AlertThrottle(broker, "output", StreamRun(str(tmp_path / "run"), interval_ms=50))
+    ahead = [alert_record(0, 11), alert_record(1, 50, severity=6), alert_record(0, 0, severity=6, partition=1)]
+    lagging = [alert_record(5, 10, partition=1), alert_record(6, 40, severity=6, partition=1)]
+    query = job.start(inputs.entry_stream(spark, folder.data_dir))
+    try:
+        for records, published in ((ahead, []), (lagging, [lagging[0][-1:]])):
+            folder.add(records)
+            query.processAllAvailable()
+            assert_rows(decode_alerts(broker.read(spark, "output")).select("line"), published)
+    finally:
+        query.stop()
+    job.finish(spark, query)
+    assert broker.read(spark, "output").count() == 1
+    assert_rows(job.sent_alerts(spark).select("partition_no", "n_held"), [(1, 1)])
+
+
+def test_a_partition_without_a_commit_starts_at_its_end_and_is_not_muted(spark, tmp_path, empty_dir):
+    folder, broker = GrowingFolder(tmp_path / "data", empty_dir), FolderBroker(str(tmp_path / "topics"))
+    commits, run = as_frame(spark, "offset_commits", []), StreamRun(str(tmp_path / "run"))
+    source, later = inputs.input_topics(folder.data_dir), [alert_record(8, 1), alert_record(0, 2, partition=1)]
+    for records in ([alert_record(7, 0)], later):
+        folder.add(records)
+        resume_consumer_group(source, broker, commits, MAIN_ALERTS, run).awaitTermination()
+    assert_rows(decode_alerts(broker.read(spark, "output")).select("line"), [record[-1:] for record in later])
+
+
+def test_a_take_over_and_the_file_chain_subscribe_to_kafka_at_its_earliest(spark, tmp_path, monkeypatch):
+    stand_in, starts = FolderBroker(str(tmp_path / "topics")), []
+
+    def subscribe(kafka, _, pattern, group=None):
+        starts.append(kafka.subscribe_options(TopicPattern(spark, pattern), group)["startingOffsets"])
+        return stand_in.subscribe(spark, pattern)
+
+    monkeypatch.setattr(KafkaBroker, "subscribe", subscribe)
+    for method in ("read", "read_matching", "stream_writer"):
+        monkeypatch.setattr(KafkaBroker, method, staticmethod(getattr(stand_in, method)))
+    kafka, commits = KafkaBroker("a:9092"), as_frame(spark, "offset_commits", [])
+    (tmp_path / "landed").mkdir()
+    resume_consumer_group(kafka, kafka, commits, MAIN_ALERTS, StreamRun(str(tmp_path / "run"))).awaitTermination()
+    log_files_to_alerts(spark, str(tmp_path / "landed"), kafka, "input", MAIN_ALERTS, str(tmp_path / "chain"))
+    assert starts == ["earliest", "earliest"]
+
+
+def test_an_incident_that_began_hours_ago_is_continued(spark, tmp_path, empty_dir):
+    folder, run = GrowingFolder(tmp_path / "data", empty_dir), StreamRun(str(tmp_path / "run"))
+    for offsets in (range(60), [60]):
+        folder.add([alert_record(offset, 290 * offset) for offset in offsets])
+        incidents = monitors.keep_incidents(inputs.entry_stream(spark, folder.data_dir), run).final(spark)
+    assert_rows(incidents.select("first_ts", "n_alerts"), [(START, 61)])
+
+
 def test_a_warning_before_midnight_explains_a_critical_entry_after_it(spark, tmp_path, empty_dir):
     folder, midnight = GrowingFolder(tmp_path / "data", empty_dir), 2 * 3600
     for record in (alert_record(0, midnight + 1, 2), alert_record(1, midnight - 599, 4), alert_record(2, midnight, 1)):
@@ -137,14 +209,16 @@ def test_a_warning_before_midnight_explains_a_critical_entry_after_it(spark, tmp
     assert_rows(found.select("msg_offset", "n_warnings", "lead_seconds"), [(0, 1, 600), (2, 1, 599)])
 
 
-def test_a_promised_disorder_lets_old_records_be_forgotten(spark, tmp_path, empty_dir):
-    folder, run = GrowingFolder(tmp_path / "data", empty_dir), StreamRun(str(tmp_path / "run"), disorder="1 hour")
-    for records in ([alert_record(0, 0), alert_record(1, 9000)], [alert_record(0, 0), alert_record(1, 9000)]):
-        folder.add(records)
-        live = monitors.keep_incidents(inputs.entry_stream(spark, folder.data_dir), run)
-        assert_rows(live.final(spark).select("n_alerts"), [(1,), (1,)])
+def test_state_grows_with_blocks_of_offsets_and_not_with_records(spark, tmp_path, empty_dir):
+    folder, run = GrowingFolder(tmp_path / "data", empty_dir), StreamRun(str(tmp_path / "run"))
+    records = [alert_record(2**40 + offset, 0) for offset in range(0, 3 * OFFSETS_PER_BLOCK, 16)]
+    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        for delivered in (records[::2] * 2, records):
+            folder.add(delivered)
+            live = monitors.keep_incidents(inputs.entry_stream(spark, folder.data_dir), run)
+            assert_rows(live.final(spark).select("n_alerts"), [(len(set(delivered)),)])
     state = live.query.recentProgress[0].stateOperators[0]
-    assert state.numRowsDroppedByWatermark == 1 and "rocksdbGetCount" in state.customMetrics
+    assert state.numRowsTotal == 3 and "rocksdbGetCount" in state.customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
