@@ -12,6 +12,7 @@ ROWS_PER_BAND = 4
 # A hashed shingle reads, from the top: two bits for its row in the band, its turn, and its random value.
 ROW_SHIFT, TURN_SHIFT = 62, 48
 DRAWS_PER_MINIMUM = 3
+BITMAP_WORDS = 64
 # By default, an aggregate's fast map holds 2^16 groups, and a task has ten for each of its lines.
 ROOM_FOR_BANDS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 BLOCK_CHARS, LEAST_WEIGHT = 2**16, 512
@@ -60,46 +61,61 @@ def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
     return draws.groupBy("node", "rank", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
+def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
+    """Add a ``bitmap`` in which each of a line's shingles has set one bit."""
+    lines, points = deal(lines, "node"), F.col("points")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * (width - 1), F.lit(1)), F.lit(4))
+    bits = (
+        lines.select("node", F.encode("line", "UTF-32").alias("points"))
+        .withColumn("at", F.explode(starts))
+        .select("node", F.xxhash64(F.substring(points, F.col("at"), 4 * width)).alias("hash"))
+        .selectExpr("node", f"hash & {BITMAP_WORDS - 1} AS word", "shiftleft(1L, int(hash >>> 58)) AS bit")
+    )
+    words = bits.groupBy("node", "word").agg(F.bit_or("bit").alias("bits"))
+    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
+    return lines.join(words.groupBy("node").agg(F.expr(f"array({bitmap}) AS bitmap")).hint("merge"), "node")
+
+
 def _shingles(line: str, width: int) -> Column:
     """The distinct runs of ``width`` characters; a shorter line is its own only shingle."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}|\\A.+))"))
-    return F.array_distinct(runs)
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}|\\A.+))")))
 
 
-def _similar(a: Column, b: Column, threshold: float) -> Column:
-    """Whether the exact Jaccard similarity of two sets reaches the threshold, to a millionth."""
-    millionths = round(threshold * 10**6)
-    needed = (F.size(a).cast("long") + F.size(b)) * millionths
+def _verified(pairs: DataFrame, wanted: Column, columns: list[Column], width: int, threshold: float) -> DataFrame:
+    """The ``columns`` of the wanted pairs of lines ``a`` and ``b`` whose Jaccard similarity reaches the threshold.
 
-    def enough(n_shared: Column) -> Column:
-        return n_shared.cast("long") * (10**6 + millionths) >= needed
-
-    return F.when(enough(F.least(F.size(a), F.size(b))), enough(F.size(F.array_intersect(a, b))))
+    Every bit in which two bitmaps differ proves a shingle that only one line has (Sandes et al., 2017).
+    That rules out most pairs, and never a similar one, before their shingles are listed.
+    """
+    needed, whole = round(threshold * 10**6), 10**6
+    differing = "aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0L, (sum, n) -> sum + n)"
+    most_shingles = "(bigint(octet_length(a.line)) + octet_length(b.line))"
+    possible = F.expr(f"{differing} * {whole + needed} <= {most_shingles} * {whole - needed}")
+    # Coming out of a generator, each set is built once, however often the test names it.
+    sets = F.inline(F.array(F.struct(_shingles("a.line", width), _shingles("b.line", width)))).alias("ours", "theirs")
+    only_ours = F.size(F.array_except("ours", "theirs")).cast("long")
+    similar = only_ours * (whole + needed) <= F.expr(f"size(ours) * {whole}L - size(theirs) * {needed}L")
+    return pairs.where(F.when(wanted, possible)).select(*columns, sets).where(similar).drop("ours", "theirs")
 
 
 def _links_to_leaders(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    followers = candidates.select("node", "line", F.explode(F.array_remove("leaders", F.col("node"))).alias("anchor"))
-    leaders = candidates.where(F.array_contains("leaders", F.col("node")))
-    leaders = leaders.select(F.col("node").alias("anchor"), "rank", F.col("line").alias("anchor_line"))
-    pairs = deal(followers.join(leaders, "anchor"), "node")
-    # Coming out of a generator, each set is built once, however often the test names it.
-    sets = F.inline(F.array(F.struct(_shingles("line", width).alias("a"), _shingles("anchor_line", width).alias("b"))))
-    return pairs.select("node", "anchor", "rank", sets).where(_similar(F.col("a"), F.col("b"), threshold)).drop("a", "b")
+    followers = candidates.withColumn("leader", F.explode(F.array_remove("leaders", F.col("node"))))
+    leaders = candidates.where(F.array_contains("leaders", F.col("node"))).withColumnRenamed("node", "leader")
+    pairs = deal(followers.drop("leaders").alias("a").join(leaders.drop("leaders").alias("b"), "leader"), "node")
+    columns = [F.col("node"), F.col("leader").alias("anchor"), F.col("b.rank")]
+    return _verified(pairs, F.lit(True), columns, width, threshold)
 
 
 def _links_among_followers(anchored: DataFrame, width: int, threshold: float, keep: Keep) -> DataFrame:
     followers = anchored.withColumn("weight", F.greatest(F.octet_length("line"), F.lit(LEAST_WEIGHT)))
     followers = followers.withColumn("leader", F.explode(F.array_remove("leaders", F.col("node"))))
-    a, b = (
-        deal(side, *TILE).withColumn("shingles", _shingles("line", width)).drop("line").alias(name)
-        for side, name in zip(unsettled_tiles(followers, BLOCK_CHARS, keep), "ab")
-    )
+    a, b = (deal(side, *TILE).alias(name) for side, name in zip(unsettled_tiles(followers, BLOCK_CHARS, keep), "ab"))
     first_meeting = F.expr(
         "a.anchor != b.anchor AND (NOT b.is_open OR a.node < b.node)"
         " AND array_min(array_intersect(a.leaders, b.leaders)) = a.leader"
     )
-    linked = F.when(first_meeting, _similar(F.col("a.shingles"), F.col("b.shingles"), threshold))
-    return a.join(b.hint("merge"), list(TILE)).where(linked).select("a.anchor", "b.anchor")
+    columns = [F.col("a.anchor").alias("node"), F.col("b.anchor").alias("anchor")]
+    return _verified(a.join(b.hint("merge"), list(TILE)), first_meeting, columns, width, threshold)
 
 
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
@@ -107,8 +123,9 @@ def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, kee
     with setting(lines.sparkSession, *ROOM_FOR_BANDS):
         buckets = keep(_buckets(lines, width, bands))
     members = keep(neighbourhoods(buckets))
-    texts = lines.groupBy("node").agg(F.first("line").alias("line"))
-    candidates = keep(texts.join(members, "node"))
+    candidates = keep(lines.groupBy("node").agg(F.first("line").alias("line")).join(members, "node"))
+    with setting(lines.sparkSession, *ROOM_FOR_BANDS):
+        candidates = keep(_with_bitmaps(candidates, width))
     links = keep(_links_to_leaders(candidates, width, threshold))
     further = _links_among_followers(keep(with_anchors(candidates, links)), width, threshold, keep)
     return union_find(links.select("node", "anchor").union(further), keep)
