@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandwatch.llm.text_batches import (
     count_between,
@@ -43,6 +44,7 @@ PROSE_BANDS = (
     Band(1048576, 0.18, 0.62),
 )
 LEVEL = 3
+SLICES_PER_BAND, FULL_SLICE, DEVIATIONS_PER_IQR = 16, 10, 1.35
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -82,16 +84,49 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _against_band(data: np.ndarray, cuts: np.ndarray, bands: Sequence[Band]) -> tuple[np.ndarray, ...]:
-    """The ratio of the bytes between each two cuts, and whether it is below and above the band for that length."""
-    compress, view = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress, memoryview(data)
-    lengths = np.maximum(np.diff(cuts), 1)
-    ratios = np.array([len(compress(view[a:b])) if b > a else 1 for a, b in pairwise(cuts.tolist())]) / lengths
+def _limits(bands: Sequence[Band], lengths: np.ndarray) -> np.ndarray:
     n_bytes, *limits = np.array(sorted(bands)).T
-    lowest, highest = (np.interp(np.log(lengths), np.log(n_bytes), limit) for limit in limits)
+    return np.array([np.interp(np.log(lengths), np.log(n_bytes), limit) for limit in limits])
+
+
+def _ratios(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The ratio of the bytes between each two cuts."""
+    compress, view = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress, memoryview(data)
+    return np.array([len(compress(view[a:b])) / (b - a) if b > a else 1.0 for a, b in pairwise(cuts.tolist())])
+
+
+def _against_band(data: np.ndarray, cuts: np.ndarray, bands: Sequence[Band]) -> tuple[np.ndarray, ...]:
+    """The `_ratios`, and whether each is below and above the band for its length."""
+    ratios, (lowest, highest) = _ratios(data, cuts), _limits(bands, np.maximum(np.diff(cuts), 1))
     return ratios, ratios < lowest, ratios > highest
 
 
+def fit_bands(documents: DataFrame, deviations: float = 4.0) -> list[Band]:
+    """A band for each doubling of length, around the usual ratio of all documents, most of which must be prose.
+
+    A band reaches so many robust ``deviations`` to either side, and a tenth at least. Its upper limit is never
+    below that of `PROSE_BANDS`, since names and numbers make good texts dense, and lengths with few documents
+    lean on those bands. Narrow slices of length each have one vote, so a flood of near copies moves nothing.
+    Null and empty texts don't count.
+    """
+    ratio = per_text(lambda texts: pa.array(_ratios(*flat_bytes(texts))), "double")
+    length_slice = F.round(SLICES_PER_BAND * F.log2(F.octet_length("text"))).alias("slice")
+    # Rounding leaves few distinct ratios, so their exact quartiles take bounded room.
+    rated = documents.where(F.col("text") != "").select(length_slice, F.round(ratio, 3).alias("ratio"))
+    slices = rated.groupBy("slice").agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75])).collect()
+
+    fitted = {doublings: Band(2**doublings, *_limits(PROSE_BANDS, 2**doublings)) for doublings in range(32)}
+    for doublings, own in groupby(sorted(slices), lambda row: round(row.slice / SLICES_PER_BAND)):
+        places, counts, quartiles = map(np.array, zip(*own))
+        n_bytes, centre = round(2 ** (np.median(places) / SLICES_PER_BAND)), np.median(quartiles[:, 1])
+        reach = max(deviations * np.median(quartiles[:, 2] - quartiles[:, 0]) / DEVIATIONS_PER_IQR, centre / 10)
+        trust = min(np.minimum(counts, FULL_SLICE).sum() / (FULL_SLICE * SLICES_PER_BAND / 2), 1)
+        general = _limits(PROSE_BANDS, n_bytes)
+        lowest, highest = trust * np.array([centre - reach, centre + reach]) + (1 - trust) * general
+        fitted[doublings] = Band(n_bytes, lowest, max(highest, general[1]))
+    return sorted(fitted.values())
+
+
 def _measure(texts: pa.Array, bands: Sequence[Band], chunk_bytes: int, max_odd_share: float) -> pa.Array:
     counts = _word_counts(texts)
     too_short = counts["n_words"] < MIN_WORDS
@@ -145,7 +180,7 @@ def judge_by_compression(
     return documents.withColumns({name: measures[name] for name in MEASURES})
 
 
-def keep_prose(documents: DataFrame) -> DataFrame:
+def keep_prose(documents: DataFrame, bands: Sequence[Band] = PROSE_BANDS) -> DataFrame:
     """The rows that `judge_by_compression` keeps, with all their columns unchanged."""
-    judged = judge_by_compression(documents.selectExpr("text", "struct(*) AS row"))
+    judged = judge_by_compression(documents.selectExpr("text", "struct(*) AS row"), bands)
     return judged.where("kept").select("row.*")

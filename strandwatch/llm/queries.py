@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwatch.llm.compression_bands import MEASURES, judge_by_compression
+from strandwatch.llm.compression_bands import MEASURES, fit_bands, judge_by_compression
 from strandwatch.llm.embedding_dedup import near_duplicate_vectors
 from strandwatch.llm.line_dedup import remove_similar_lines
 from strandwatch.llm.main_text import extract_main_text, learn_token_weights
@@ -29,8 +29,9 @@ def training_mix(documents: DataFrame) -> Mix:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts and compression ratios, and whether they pass for prose."""
-    return judge_by_compression(_documents(spark, data_dir)).select("doc_id", *MEASURES)
+    """Each document's word counts and compression ratios, and whether they pass for prose in this corpus."""
+    documents = _documents(spark, data_dir)
+    return judge_by_compression(documents, fit_bands(documents)).select("doc_id", *MEASURES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from strandwatch.llm.compression_bands import judge_by_compression, keep_prose
+from strandwatch.llm.compression_bands import fit_bands, judge_by_compression, keep_prose
 from tests.comparing import assert_rows, physical_plan
-from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, words_of
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -51,6 +51,15 @@ def test_bands_reject_what_word_counts_miss_and_keep_prose_of_any_length(spark):
     assert_rows(judged.select("doc_id", "kept", "rejected_as"), expected)
 
 
+def test_fitted_bands_are_tighter_and_a_flood_of_near_copies_does_not_move_them(spark):
+    clean = [prose(100 + 2 * n, n) for n in range(600)]
+    # Made-up junk: the same marks after every word.
+    flood = [edited(prose(350, -1).replace(" ", "## "), 2, n) for n in range(300)]
+    documents = frame(spark, list(enumerate([*clean, *flood, None, ""])))
+    assert keep_prose(documents).count() == 900
+    assert_rows(keep_prose(documents, fit_bands(documents)), list(enumerate(clean)))
+
+
 def test_kept_rows_keep_columns_that_clash(spark):
     good = (None, prose(50, 1))
     documents = frame(spark, [good, good, (2, None)]).withColumns({"kept": F.lit("no"), "row": F.lit(7)})
