@@ -9,7 +9,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwatch.llm.compression_bands import keep_prose
+from strandwatch.llm.compression_bands import fit_bands, keep_prose
 from strandwatch.llm.line_dedup import remove_similar_lines
 from strandwatch.llm.near_dedup import keep_one_of_each_group
 from strandwatch.llm.packing import pack_documents, piece_manifest
@@ -27,7 +27,8 @@ def _as_documents(rows: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or too random to be prose."""
-    return keep_prose(spread(docs)).select("doc_id", "text", "lang", "source", "n_chars")
+    docs = spread(docs)
+    return keep_prose(docs, fit_bands(docs)).select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
