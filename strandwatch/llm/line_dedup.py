@@ -1,5 +1,7 @@
 """Removing lines that nearly repeat a line elsewhere in the corpus. No step runs Python in tasks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ ROWS_PER_BAND = 4
 # A hashed shingle reads, from the top: two bits for its row in the band, its turn, and its random value.
 ROW_SHIFT, TURN_SHIFT = 62, 48
 DRAWS_PER_MINIMUM = 3
-BITMAP_WORDS = 64
+BITMAP_SIDE = 8
 # By default, an aggregate's fast map holds 2^16 groups, and a task has ten for each of its lines.
 ROOM_FOR_BANDS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 BLOCK_CHARS, LEAST_WEIGHT = 2**16, 512
@@ -40,82 +42,96 @@ def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
     """
     distinct = lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     # In units of fixed width a shingle is found without counting characters from the start of the line.
-    encoded = distinct.select(
-        "node", leader_rank(F.col("node"), F.col("copies")), F.encode("line", "UTF-16BE").alias("units")
-    )
+    encoded = distinct.select("node", "copies", F.encode("line", "UTF-16BE").alias("units"))
     n_shingles = F.greatest(F.shiftright(F.length("units"), 1) - (width - 1), F.lit(1))
     n_turns = F.ceil(DRAWS_PER_MINIMUM * bands * ROWS_PER_BAND / n_shingles)
     hashed = (
         encoded.withColumn("turn", F.explode(F.sequence(F.lit(1), n_turns)))
         .withColumn("at", F.explode(F.sequence(F.lit(1), 2 * n_shingles, F.lit(2))))
-        .select("node", "rank", "turn", F.xxhash64("turn", F.substring("units", F.col("at"), 2 * width)).alias("hash"))
+        .withColumn("hash", F.xxhash64("turn", F.substring("units", F.col("at"), 2 * width)))
     )
+    band = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bands, 16)
     row_and_value = F.col("hash").bitwiseAND(-(1 << ROW_SHIFT) | (1 << TURN_SHIFT) - 1)
+    # The number of copies rides in the band's key, because every key is hashed and compared for every shingle.
     draws = hashed.select(
         "node",
-        "rank",
-        F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bands, 16).alias("band"),
+        F.shiftleft("copies", 16).bitwiseOR(band).alias("band"),
         row_and_value.bitwiseOR(F.shiftleft("turn", TURN_SHIFT)).alias("draw"),
     )
     minima = [F.min(F.col("draw").bitwiseXOR((row - 2) << ROW_SHIFT)) for row in range(ROWS_PER_BAND)]
-    return draws.groupBy("node", "rank", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    buckets = draws.groupBy("node", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    return buckets.select("node", leader_rank(F.col("node"), F.shiftright("band", 16)), "bucket")
 
 
 def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
-    """Add a ``bitmap`` in which each of a line's shingles has set one bit."""
-    lines, points = deal(lines, "node"), F.col("points")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * (width - 1), F.lit(1)), F.lit(4))
-    bits = (
+    """Add a ``bitmap`` in which each shingle has set one bit. There are from ``n_bits`` to ``n_runs`` distinct ones."""
+    lines = deal(lines, "node").withColumn("n_runs", F.greatest(F.length("line") - (width - 1), F.lit(1)).cast("long"))
+    hashes = (
         lines.select("node", F.encode("line", "UTF-32").alias("points"))
-        .withColumn("at", F.explode(starts))
-        .select("node", F.xxhash64(F.substring(points, F.col("at"), 4 * width)).alias("hash"))
-        .selectExpr("node", f"hash & {BITMAP_WORDS - 1} AS word", "shiftleft(1L, int(hash >>> 58)) AS bit")
+        .withColumn("at", F.expr(f"explode(sequence(1, greatest(length(points) - {4 * (width - 1)}, 1), 4))"))
+        .select("node", F.xxhash64(F.substring("points", F.col("at"), 4 * width)).alias("hash"))
+    )
+    # The bitmap is a square of 64-bit words. A row of it is gathered first, so a shingle touches few aggregates.
+    side = range(BITMAP_SIDE)
+    bits = hashes.selectExpr(
+        "node",
+        f"hash & {BITMAP_SIDE - 1} AS down",
+        f"hash >> 8 & {BITMAP_SIDE - 1} AS across",
+        "shiftleft(1L, int(hash >>> 58)) AS bit",
     )
-    words = bits.groupBy("node", "word").agg(F.bit_or("bit").alias("bits"))
-    bitmap = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
-    return lines.join(words.groupBy("node").agg(F.expr(f"array({bitmap}) AS bitmap")).hint("merge"), "node")
+    rows = bits.groupBy("node", "down").agg(*(F.expr(f"bit_or(if(across = {n}, bit, 0)) AS w{n}") for n in side))
+    bitmap = ", ".join(f"bit_or(if(down = {down}, w{n}, 0))" for down in side for n in side)
+    n_bits = " + ".join(f"bit_count(w{n})" for n in side)
+    bitmaps = rows.groupBy("node").agg(F.expr(f"array({bitmap}) AS bitmap"), F.expr(f"sum({n_bits}) AS n_bits"))
+    return lines.join(bitmaps.hint("merge"), "node")
 
 
-def _shingles(line: str, width: int) -> Column:
-    """The distinct runs of ``width`` characters; a shorter line is its own only shingle."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}|\\A.+))")))
+def _let(value: Column, test: Callable[[Column], Column]) -> Column:
+    """A test of a value that is computed once, however often the test names it."""
+    return F.exists(F.array(value), test)
 
 
-def _verified(pairs: DataFrame, wanted: Column, columns: list[Column], width: int, threshold: float) -> DataFrame:
-    """The ``columns`` of the wanted pairs of lines ``a`` and ``b`` whose Jaccard similarity reaches the threshold.
+def _similar(width: int, threshold: float) -> Column:
+    """Whether the exact Jaccard similarity of the lines ``a`` and ``b`` reaches the threshold, to a millionth.
 
     Every bit in which two bitmaps differ proves a shingle that only one line has (Sandes et al., 2017).
     That rules out most pairs, and never a similar one, before their shingles are listed.
     """
     needed, whole = round(threshold * 10**6), 10**6
-    differing = "aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0L, (sum, n) -> sum + n)"
-    most_shingles = "(bigint(octet_length(a.line)) + octet_length(b.line))"
-    possible = F.expr(f"{differing} * {whole + needed} <= {most_shingles} * {whole - needed}")
-    # Coming out of a generator, each set is built once, however often the test names it.
-    sets = F.inline(F.array(F.struct(_shingles("a.line", width), _shingles("b.line", width)))).alias("ours", "theirs")
-    only_ours = F.size(F.array_except("ours", "theirs")).cast("long")
-    similar = only_ours * (whole + needed) <= F.expr(f"size(ours) * {whole}L - size(theirs) * {needed}L")
-    return pairs.where(F.when(wanted, possible)).select(*columns, sets).where(similar).drop("ours", "theirs")
+    differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_SIDE**2)))
+    possible = differing.cast("long") * (whole + needed) <= (F.col("a.n_runs") + F.col("b.n_runs")) * (whole - needed)
+
+    def compare(runs: Column) -> Column:
+        def reaches(only_in_a: Column, size_a: Column, size_b: Column) -> Column:
+            return only_in_a * (whole + needed) <= size_a * whole - size_b * needed
+
+        sizes = [F.size(F.array_distinct(runs[side])).cast("long") for side in "ab"]
+        only_in_a = F.size(F.array_except(runs["a"], runs["b"])).cast("long")
+        return _let(only_in_a, lambda n: reaches(n, F.col("a.n_bits"), F.col("b.n_runs")) | reaches(n, *sizes))
+
+    # A line that is shorter than a shingle is its own only one.
+    shingle = F.lit(f"(?s)(?=(.{{{width}}}|\\A.+))")
+    runs = F.struct(*(F.regexp_extract_all(f"{side}.line", shingle).alias(side) for side in "ab"))
+    return F.when(possible, _let(runs, compare))
 
 
-def _links_to_leaders(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
+def _links_to_leaders(candidates: DataFrame, similar: Column) -> DataFrame:
     followers = candidates.withColumn("leader", F.explode(F.array_remove("leaders", F.col("node"))))
     leaders = candidates.where(F.array_contains("leaders", F.col("node"))).withColumnRenamed("node", "leader")
-    pairs = deal(followers.drop("leaders").alias("a").join(leaders.drop("leaders").alias("b"), "leader"), "node")
-    columns = [F.col("node"), F.col("leader").alias("anchor"), F.col("b.rank")]
-    return _verified(pairs, F.lit(True), columns, width, threshold)
+    links = followers.alias("a").join(leaders.alias("b").hint("merge"), "leader").where(similar)
+    return links.select("node", F.col("leader").alias("anchor"), "b.rank")
 
 
-def _links_among_followers(anchored: DataFrame, width: int, threshold: float, keep: Keep) -> DataFrame:
-    followers = anchored.withColumn("weight", F.greatest(F.octet_length("line"), F.lit(LEAST_WEIGHT)))
+def _links_among_followers(anchored: DataFrame, similar: Column, keep: Keep) -> DataFrame:
+    followers = anchored.withColumn("weight", F.greatest("n_runs", F.lit(LEAST_WEIGHT)))
     followers = followers.withColumn("leader", F.explode(F.array_remove("leaders", F.col("node"))))
     a, b = (deal(side, *TILE).alias(name) for side, name in zip(unsettled_tiles(followers, BLOCK_CHARS, keep), "ab"))
     first_meeting = F.expr(
         "a.anchor != b.anchor AND (NOT b.is_open OR a.node < b.node)"
         " AND array_min(array_intersect(a.leaders, b.leaders)) = a.leader"
     )
-    columns = [F.col("a.anchor").alias("node"), F.col("b.anchor").alias("anchor")]
-    return _verified(a.join(b.hint("merge"), list(TILE)), first_meeting, columns, width, threshold)
+    links = a.join(b.hint("merge"), list(TILE)).where(F.when(first_meeting, similar))
+    return links.select("a.anchor", "b.anchor")
 
 
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
@@ -126,8 +142,9 @@ def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, kee
     candidates = keep(lines.groupBy("node").agg(F.first("line").alias("line")).join(members, "node"))
     with setting(lines.sparkSession, *ROOM_FOR_BANDS):
         candidates = keep(_with_bitmaps(candidates, width))
-    links = keep(_links_to_leaders(candidates, width, threshold))
-    further = _links_among_followers(keep(with_anchors(candidates, links)), width, threshold, keep)
+    similar = _similar(width, threshold)
+    links = keep(_links_to_leaders(candidates, similar))
+    further = _links_among_followers(keep(with_anchors(candidates, links)), similar, keep)
     return union_find(links.select("node", "anchor").union(further), keep)
 
 
