@@ -1,7 +1,6 @@
 """Mixing sources to target weights by drawing fixed-length blocks of words into output shards."""
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -122,8 +121,8 @@ def _draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
         .withColumn("n_draws", F.expr("end_draw - (portion - 1) * total div n_portions"))
         .select("stripe", "source_key", "source_size", "quota", "end_draw", "n_draws")
     )
-    fill = partial(_fill_stripe, n_shards=-(-n_shards // n_stripes), block_words=block_words, seed=seed)
-    return deal(portions, "stripe").groupBy("stripe").applyInArrow(lambda stripe: fill(stripe), DRAWS)
+    stripes, shards_each = deal(portions, "stripe").groupBy("stripe"), -(-n_shards // n_stripes)
+    return stripes.applyInArrow(lambda stripe: _fill_stripe(stripe, shards_each, block_words, seed), DRAWS)
 
 
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
@@ -167,7 +166,9 @@ def mix_sources(
     block_start = F.col("block") * block_words
     start = F.greatest("offset", block_start)
     end = F.least(F.col("offset") + F.col("size"), block_start + F.col("n_words"))
-    pieces = in_blocks.join(_draw_blocks(sources, block_words, shard_blocks, seed), ["source_key", "block"]).select(
+    # The draws grow with the corpus, but Spark would judge their size by the few sources and broadcast them.
+    draws = _draw_blocks(sources, block_words, shard_blocks, seed).hint("merge")
+    pieces = in_blocks.join(draws, ["source_key", "block"]).select(
         *("shard", "slot", "source_key", "epoch", "document", "offset", "size"),
         (start - block_start).alias("block_offset"),
         (start - F.col("offset")).alias("start"),
