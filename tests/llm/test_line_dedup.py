@@ -9,13 +9,17 @@ from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, edited, frame, jaccard_reaches, least_of_group, prose, words_of
 
 
+def shingles(line: str) -> set[str]:
+    return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
+
+
 def plainly_cleaned(rows: list[tuple]) -> list[tuple]:
     first_seen = {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         for line_no, line in enumerate((text or "").split("\n")):
             if words_of(line):
                 first_seen.setdefault(line, (len(first_seen), doc_id, line_no))
-    sets = {place: {line[at : at + 8] for at in range(max(len(line) - 7, 1))} for line, place in first_seen.items()}
+    sets = {place: shingles(line) for line, place in first_seen.items()}
     links = ((a, b) for a, b in combinations(sets, 2) if jaccard_reaches(sets[a], sets[b], 80))
     staying = {place[1:] for place in least_of_group(sets, links).values()}
 
@@ -54,3 +58,12 @@ def test_matches_brute_force_natively_with_a_hot_group_in_many_tiles(spark, monk
     assert_rows(cleaned.where("row = 'row'").select("doc_id", "text", "n_lines", "n_removed"), expected)
     assert 25 < sum(row[3] for row in expected[:60]) < 55 and [row[3] for row in expected[60:69]] == [0] + [1] * 8
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, physical_plan(cleaned)]))
+
+
+def test_lone_pairs_just_above_the_threshold_are_found(spark):
+    lines = [prose(10 + n % 90, n, 99) for n in range(3000)]
+    pairs = [(line, edited(line, 1 + len(line) // 170, n)) for n, line in enumerate(lines)]
+    sets = {pair: [shingles(line) for line in pair] for pair in pairs}
+    close = [pair for pair in pairs if jaccard_reaches(*sets[pair], 80) and not jaccard_reaches(*sets[pair], 83)]
+    cleaned = remove_similar_lines(frame(spark, list(enumerate(map("\n".join, close)))))
+    assert len(close) > 500 and cleaned.where("n_removed = 1").count() >= 0.99 * len(close)
