@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.llm.banding import TILE, leader_rank, neighbourhoods, unsettled_tiles, with_anchors
-from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, setting, store
+from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, settings, store
 from strandwatch.llm.union_find import union_find
 from strandwatch.operators.scaling import join_skewed
 
@@ -15,8 +15,11 @@ ROWS_PER_BAND = 4
 ROW_SHIFT, TURN_SHIFT = 62, 48
 DRAWS_PER_MINIMUM = 3
 BITMAP_SIDE = 8
-# By default, an aggregate's fast map holds 2^16 groups, and a task has ten for each of its lines.
-ROOM_FOR_BANDS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
+# By default, only partial aggregates have a fast map, of 2^16 groups. A task has ten groups for each of its lines.
+FAST_AGGREGATES = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
 BLOCK_CHARS, LEAST_WEIGHT = 2**16, 512
 
 
@@ -33,7 +36,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
-    """``node, rank, bucket`` for each band of each distinct line.
+    """``node, copies, bucket`` for each band of each distinct line.
 
     One hash sends a shingle to one of the signature's minima, so a character costs the same however many
     bands there are. A short line takes several turns to fill them (Dahlgaard, Knudsen and Thorup, 2017),
@@ -60,7 +63,7 @@ def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
     )
     minima = [F.min(F.col("draw").bitwiseXOR((row - 2) << ROW_SHIFT)) for row in range(ROWS_PER_BAND)]
     buckets = draws.groupBy("node", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    return buckets.select("node", leader_rank(F.col("node"), F.shiftright("band", 16)), "bucket")
+    return buckets.select("node", F.shiftright("band", 16).alias("copies"), "bucket")
 
 
 def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
@@ -72,18 +75,19 @@ def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
         .select("node", F.xxhash64(F.substring("points", F.col("at"), 4 * width)).alias("hash"))
     )
     # The bitmap is a square of 64-bit words. A row of it is gathered first, so a shingle touches few aggregates.
-    side = range(BITMAP_SIDE)
     bits = hashes.selectExpr(
         "node",
         f"hash & {BITMAP_SIDE - 1} AS down",
         f"hash >> 8 & {BITMAP_SIDE - 1} AS across",
         "shiftleft(1L, int(hash >>> 58)) AS bit",
     )
-    rows = bits.groupBy("node", "down").agg(*(F.expr(f"bit_or(if(across = {n}, bit, 0)) AS w{n}") for n in side))
-    bitmap = ", ".join(f"bit_or(if(down = {down}, w{n}, 0))" for down in side for n in side)
-    n_bits = " + ".join(f"bit_count(w{n})" for n in side)
-    bitmaps = rows.groupBy("node").agg(F.expr(f"array({bitmap}) AS bitmap"), F.expr(f"sum({n_bits}) AS n_bits"))
-    return lines.join(bitmaps.hint("merge"), "node")
+    words = [F.expr(f"bit_or(if(across = {n}, bit, 0))") for n in range(BITMAP_SIDE)]
+    rows = bits.groupBy("node", "down").agg(F.array(*words).alias("words"), sum(map(F.bit_count, words)).alias("n"))
+    by_row = F.map_from_entries(F.collect_list(F.struct("down", "words"))).alias("rows")
+    bitmaps = rows.groupBy("node").agg(by_row, F.sum("n").alias("n_bits"))
+    blank = F.array_repeat(F.lit(0), BITMAP_SIDE)
+    bitmap = F.concat(*(F.coalesce(F.col("rows")[down], blank) for down in range(BITMAP_SIDE)))
+    return lines.join(bitmaps.select("node", bitmap.alias("bitmap"), "n_bits").hint("merge"), "node")
 
 
 def _let(value: Column, test: Callable[[Column], Column]) -> Column:
@@ -109,10 +113,11 @@ def _similar(width: int, threshold: float) -> Column:
         only_in_a = F.size(F.array_except(runs["a"], runs["b"])).cast("long")
         return _let(only_in_a, lambda n: reaches(n, F.col("a.n_bits"), F.col("b.n_runs")) | reaches(n, *sizes))
 
-    # A line that is shorter than a shingle is its own only one.
-    shingle = F.lit(f"(?s)(?=(.{{{width}}}|\\A.+))")
-    runs = F.struct(*(F.regexp_extract_all(f"{side}.line", shingle).alias(side) for side in "ab"))
-    return F.when(possible, _let(runs, compare))
+    def runs_of(line: str) -> Column:
+        filled = F.when(F.length(line) < width, F.rpad(line, width, "\n")).otherwise(F.col(line))
+        return F.regexp_extract_all(filled, F.lit(f"(?s)(?=({'.' * width}))."))
+
+    return F.when(possible, _let(F.struct(runs_of("a.line").alias("a"), runs_of("b.line").alias("b")), compare))
 
 
 def _links_to_leaders(candidates: DataFrame, similar: Column) -> DataFrame:
@@ -135,26 +140,28 @@ def _links_among_followers(anchored: DataFrame, similar: Column, keep: Keep) ->
 
 
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
-    """``node, root`` for the lines that are connected to a lesser one by verified links."""
-    with setting(lines.sparkSession, *ROOM_FOR_BANDS):
+    """``node, group`` for the lines that stand more than once or that verified links connect."""
+    with settings(lines.sparkSession, FAST_AGGREGATES):
         buckets = keep(_buckets(lines, width, bands))
-    members = keep(neighbourhoods(buckets))
-    candidates = keep(lines.groupBy("node").agg(F.first("line").alias("line")).join(members, "node"))
-    with setting(lines.sparkSession, *ROOM_FOR_BANDS):
+        members = keep(neighbourhoods(buckets.select("node", leader_rank(F.col("node"), F.col("copies")), "bucket")))
+        candidates = keep(lines.groupBy("node").agg(F.first("line").alias("line")).join(members, "node"))
         candidates = keep(_with_bitmaps(candidates, width))
     similar = _similar(width, threshold)
     links = keep(_links_to_leaders(candidates, similar))
     further = _links_among_followers(keep(with_anchors(candidates, links)), similar, keep)
-    return union_find(links.select("node", "anchor").union(further), keep)
+    roots = union_find(links.select("node", "anchor").union(further), keep)
+
+    connected = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    copied = buckets.where(F.col("copies") > 1).select("node", "node")
+    return keep(connected.union(copied).groupBy("node").agg(F.min("root").alias("group")))
 
 
-def _surplus_lines(places: DataFrame, groups: DataFrame) -> DataFrame:
+def _surplus_lines(lines: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     """``document, surplus``: the numbers of the lines that are not the first of their group."""
-    grouped = join_skewed(places, groups, ["node"], "left").select(
-        F.coalesce("root", "node").alias("group"), F.struct("document", "line_no").alias("place")
-    )
-    repeated = grouped.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n_places"))
-    later = join_skewed(grouped, repeated.where(F.col("n_places") > 1), ["group"]).where("place != first")
+    places = lines.select("node", F.struct("document", "line_no").alias("place"))
+    grouped = keep(join_skewed(places, groups.hint("shuffle_hash"), ["node"]).drop("node"))
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
+    later = join_skewed(grouped, firsts, ["group"]).where("place != first")
     return later.groupBy("place.document").agg(F.collect_set("place.line_no").alias("surplus"))
 
 
@@ -162,10 +169,10 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, width: in
     """Every row with its ``text`` rid of repeated lines, and with ``n_lines`` (before) and ``n_removed``.
 
     Lines end at ``\\n``. Two are linked if their sets of ``width``-character shingles have a Jaccard
-    similarity of ``threshold`` or more. Of all lines that links connect, only the first by ``doc_id`` and
-    position stays. Every link is verified on the shingles themselves. Ten bands propose 99% of the
-    pairs at 0.8 and all but one in 10,000 at 0.9; a line that repeats a few characters over and over may
-    miss a much shorter one. Equal lines are recognised by a 64-bit hash.
+    similarity of ``threshold`` or more; a shorter line is its own only shingle. Of all lines that links
+    connect, only the first by ``doc_id`` and position stays. Every link is verified on the shingles
+    themselves. Ten bands propose 99% of the pairs at 0.8 and all but one in 10,000 at 0.9; a line that
+    repeats a few characters over and over may miss a much shorter one. A 64-bit hash recognises equal lines.
 
     Blank lines always stay, and a null text stays null with no lines. Rows equal in id and text are one
     document and get the same result. A null id comes first, and equal ids are ordered by a hash of their
@@ -174,7 +181,7 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, width: in
     lines = _lines(documents)
     with scratch_tables(documents.sparkSession) as keep:
         groups = _line_groups(lines, width, threshold, bands, keep)
-        surplus = store(_surplus_lines(keep(lines.drop("line")), groups))
+        surplus = store(_surplus_lines(lines, groups, keep))
 
     rows = boxed(documents).join(surplus.hint("shuffle_hash"), "document", "left")
     rows = rows.select("row", "surplus", F.explode(F.array(F.split("row.text", "\n"))).alias("lines"))

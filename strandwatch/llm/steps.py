@@ -15,22 +15,24 @@ Keep = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session a value until the end of the block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session until the end of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _write_step(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table, and have Spark free the shuffle files behind it at once, as nothing will read them again."""
-    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+    with settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         return write_table(rows, folder)
 
 
