@@ -64,6 +64,8 @@ def _start_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Republish severe log messages as JSON alerts."""
+    if args.surplus:
+        log.warning("ignoring the arguments after the threshold: %s", " ".join(args.surplus))
     query, reported, has_ended = _start_alerts(spark, args), -1, False
     while not has_ended:
         has_ended = query.awaitTermination(POLL_SECONDS)
@@ -108,6 +110,7 @@ def add_to(commands) -> None:
     command.add_argument("group", help="consumer group; starting the same group again resumes it")
     command.add_argument("interval", type=int, help="milliseconds between batches")
     command.add_argument("threshold", type=int, help="mildest severity that alerts, from 0 (emerg) to 7 (debug)")
+    command.add_argument("surplus", nargs="*", default=[], help="ignored, so that established launch scripts work")
     command.add_argument("--sink", help=SINK_HELP)
     command.add_argument("--labels", choices=LABEL_STYLES, default="compat", help="how the JSON field is named")
     variant = command.add_mutually_exclusive_group()

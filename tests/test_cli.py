@@ -65,6 +65,12 @@ def test_a_stream_does_not_start_if_the_next_process_could_not_resume_it(spark,
     assert main([*alert, "--state", str(tmp_path / "state")]) == 0
 
 
+def test_arguments_after_the_threshold_are_ignored_with_a_warning(spark, tmp_path, caplog):
+    alert = ["alert", str(tmp_path / "topics"), spark.sparkContext.master, "input", "output", "g", "5000", "3"]
+    assert main([*alert, "left", "over", "--once", "--state", str(tmp_path / "state")]) == 0
+    assert caplog.messages == ["ignoring the arguments after the threshold: left over"]
+
+
 def test_imported_fasta_can_be_queried(spark, tmp_path):
     (tmp_path / "in.fa").write_text(">gene\nATGG\nCCTAA\n")
     assert main(["import-fasta", str(tmp_path / "in.fa"), str(tmp_path / "data")]) == 0
