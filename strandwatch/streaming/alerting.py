@@ -20,8 +20,8 @@ from strandwatch.operators.logs.offsets import committed_positions, from_positio
 from strandwatch.operators.scaling import cached
 from strandwatch.sources.storage import commit_folder, exists
 from strandwatch.sources.topics import ALL_TOPICS, TopicSink, TopicSource, as_capture, as_messages, batch_delivery
-from strandwatch.streaming.redelivery import first_deliveries
-from strandwatch.streaming.runs import StreamRun, is_new_group, with_batch_time
+from strandwatch.streaming.redelivery import first_deliveries, first_sightings
+from strandwatch.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -112,15 +112,10 @@ def alert_once(
     *,
     labels: str = "corrected",
 ) -> StreamingQuery:
-    """Publish an alert when a line is first seen and never again, however late its copies come.
-
-    An aggregate does the remembering because, unlike ``dropDuplicates``, it merges copies before the
-    shuffle: a line that floods the input reaches its task only once from each input split.
-    """
+    """Publish an alert when a line is first seen and never again, however late its copies come."""
     config.check(spark)
     lines = message_values(source.subscribe(spark, config.in_pattern, config.consumer_group))
-    severe = with_batch_time(filter_by_severity(with_severity(lines), config.threshold))
-    new_lines = severe.groupBy("line", "severity").agg(is_new_group().alias("is_new")).where("is_new")
+    new_lines = with_severity(first_sightings(filter_by_severity(with_severity(lines), config.threshold)))
     return publish_alerts(encode_alerts(label_severity(new_lines, labels)), sink, config.out_topic, run)
 
 

@@ -1,10 +1,13 @@
-"""Dropping redelivered records from a stream, however late they come, with one bit of state per record."""
+"""Dropping redelivered records and repeated lines from a stream, however late they come, with little state."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strandwatch.functions.general import floor_div
@@ -33,3 +36,21 @@ def first_deliveries(rows: DataFrame, *columns: str, aggregated: bool = False) -
     blocks, mode = blocked.groupBy("topic", "partition_no", "block"), "append" if aggregated else "update"
     unseen = blocks.applyInPandasWithState(_unseen, blocked.schema, "seen binary", mode, GroupStateTimeout.NoTimeout)
     return unseen.drop("block")
+
+
+def _without_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side combiner that remembers one Arrow batch. A line that is in every batch passes only once."""
+    recent = None
+    for batch in batches:
+        lines = batch["line"].unique()
+        yield pa.record_batch({"line": lines if recent is None else lines.filter(pc.invert(pc.is_in(lines, recent)))})
+        recent = lines
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each ``line`` of a stream, the first time it arrives. The state holds its SHA-256, however long it is.
+
+    Spark's own deduplication has no map-side step, so a line that floods the input is thinned out first.
+    """
+    lines = rows.select("line").mapInArrow(_without_recent_copies, "line string")
+    return lines.withColumn("digest", F.unhex(F.sha2("line", 256))).dropDuplicates(["digest"]).drop("digest")
