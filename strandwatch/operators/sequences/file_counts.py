@@ -1,20 +1,21 @@
 """Counts for each FASTA file. Headers are skipped and frames restart on every line."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.functions.dna import FRAME_COLUMNS, FRAMES, all_frames_total
 from strandwatch.functions.general import sum_if
-from strandwatch.functions.genetic_code import NUCLEOTIDES, STANDARD_CODE_FILE
+from strandwatch.functions.genetic_code import STANDARD_CODE_FILE
 from strandwatch.functions.triplet_coder import TripletCoder
 from strandwatch.operators.sequences.codon_tables import GeneticCode, codon_dictionaries, usable_code_files
 from strandwatch.operators.sequences.frames import count_triplets, without_headers
 from strandwatch.operators.sequences.tallies import sum_frames, tally_lines
 
-ODD_LETTER = f"[^{NUCLEOTIDES}]"
+# The IUPAC letters for nucleotides and for choices among them. In both cases they spell 32,768 triplets.
+IUPAC_LETTERS = "ACGTURYSWKMBDHVN"
+ODD_LETTER = f"[^{IUPAC_LETTERS}{IUPAC_LETTERS.lower()}]"
 TOKEN_CLASSES = ("matched", "short", "unknown", "masked", "other")
 
 
@@ -35,7 +36,7 @@ def _with_code_file(rows: DataFrame, files: DataFrame, default: str) -> DataFram
 
 
 def _tally_odd_triplets(lines: DataFrame) -> DataFrame:
-    """Partial counts ``file_id, codon, rf1, rf2, rf3`` of the triplets with a letter that is no nucleotide."""
+    """Partial counts ``file_id, codon, rf1, rf2, rf3`` of the triplets with an `ODD_LETTER`."""
     counted = count_triplets(without_headers(lines).where(F.col("line").rlike(ODD_LETTER)), by=["file_id"])
     frames = (F.when(F.col("frame") == frame, F.col("n")).otherwise(0) for frame in FRAMES)
     return counted.where(F.col("codon").rlike(ODD_LETTER)).select("file_id", "codon", *frames)
@@ -50,8 +51,10 @@ def count_with_registered_codes(
     If any table has a codon with an odd letter, the lines with such letters are counted a second way too.
     """
     dictionaries = codon_dictionaries(code_lines)
-    partial = tally_lines(lines, ["file_id"], TripletCoder.of_codons(map("".join, product(NUCLEOTIDES, repeat=3))))
-    if not dictionaries.where((F.length("codon") == 3) & F.col("codon").rlike(ODD_LETTER)).isEmpty():
+    triplets, is_odd = dictionaries.where(F.length("codon") == 3), F.col("codon").rlike(ODD_LETTER)
+    in_use, has_odd = triplets.agg(F.collect_set(F.when(~is_odd, F.col("codon"))), F.bool_or(is_odd)).first()
+    partial = tally_lines(lines, ["file_id"], TripletCoder("".join(in_use), dict(zip(in_use, in_use)).get))
+    if has_odd:
         partial = partial.union(_tally_odd_triplets(lines))
     return (
         _with_code_file(partial.withColumnRenamed("label", "codon"), files, default)
