@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from strandwatch.cli.options import add_command, add_stream_options, stream_run
 from strandwatch.jobs.amino_acid_reports import amino_acid_frames_job, amino_acid_report_job
-from strandwatch.jobs.sequence_tables import import_fasta_files
+from strandwatch.jobs.sequence_tables import import_fasta_files, store_tiles
 from strandwatch.operators.sequences.codon_tables import resolve_codon_table
 from strandwatch.operators.sequences.report_lines import order_report
 from strandwatch.sources.text_files import read_codon_table, watch_text_files
@@ -36,6 +36,8 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 def import_fasta(spark: SparkSession, args: Namespace) -> None:
     """Make a data folder for the ready-made queries from FASTA text."""
     import_fasta_files(spark, args.input, args.data_dir, args.code_files)
+    if args.tiles:
+        store_tiles(spark, args.data_dir)
 
 
 def add_to(commands) -> None:
@@ -55,3 +57,4 @@ def add_to(commands) -> None:
     command.add_argument("input", help=INPUT_HELP)
     command.add_argument("data_dir")
     command.add_argument("--code-files", help="folder of codon tables, among them standard.txt")
+    command.add_argument("--tiles", action="store_true", help="also store tiles, to speed up queries over records")

@@ -19,9 +19,10 @@ from strandwatch.operators.sequences.file_counts import (
     count_with_registered_codes,
     files_without_code,
 )
+from strandwatch.operators.sequences.tiles import tile_table
 from strandwatch.sources.keyed_table import KeyedTable
 from strandwatch.sources.storage import cut_lineage, write_table
-from strandwatch.sources.tables import table_path
+from strandwatch.sources.tables import TILE_TABLE, read_table, table_path
 from strandwatch.sources.text_files import read_fasta_files, read_numbered_lines
 
 
@@ -49,6 +50,11 @@ def import_fasta_files(spark: SparkSession, path: str, data_dir: str, code_files
         write_table(rows, table_path(data_dir, table))
 
 
+def store_tiles(spark: SparkSession, data_dir: str) -> None:
+    """Add a tile table to a data folder whose ``fasta_lines`` are final. Queries over whole records then read it."""
+    tile_table(read_table(spark, data_dir, "fasta_lines")).write.parquet(table_path(data_dir, TILE_TABLE))
+
+
 def load_codon_dictionaries(code_lines: DataFrame, folder: str) -> DataFrame:
     """Write the usable tables to ``dictionaries``, and what is wrong with the others to ``bad_lines``."""
     write_table(bad_code_lines(code_lines), f"{folder}/bad_lines")

@@ -3,6 +3,9 @@
 A line's place in its record depends on all lines before it, yet no task may hold a file or a
 chromosome. So the place is a prefix sum in two levels: within blocks of lines, and then over one
 summary row per block.
+
+That takes two shuffles of the text. A stored `tile_table` pays for them once: wherever lines are only
+tiled, it can be given in their place.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,8 @@ HEAVY_LINE = 2**16
 # The ``start`` of the rows that stay with their block. That of a heavy line is its line number.
 BLOCK_START = -(2**63)
 _BUNDLE = ["file_id", "block", "start"]
+# What a stored tile shows of the next one: enough for a peptide of 100 residues, at a cost of under 2%.
+STORED_OVERLAP = 300
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +116,8 @@ def locate_bases(lines: DataFrame, block_lines: int = BLOCK_LINES, heavy_line: i
     )
 
 
-def tile_records(
-    lines: DataFrame, width: int, overlap: int, block_lines: int = BLOCK_LINES, heavy_line: int = HEAVY_LINE
-) -> DataFrame:
-    """``*RECORD, tile_start, bases``: each record's sequence, cut every ``width`` bases.
-
-    ``tile_start`` counts the bases before a tile. A tile answers for what starts in its own ``width``
-    bases, and shows ``overlap`` more so that it can see those things to their end.
-    """
+def _gather_tiles(parts: DataFrame, width: int, overlap: int) -> DataFrame:
+    """Send the parts ``*RECORD, offset, bases`` to the tiles that show them, and join them there."""
     cut = F.posexplode(pieces(F.col("bases"), width)).alias("piece_no", "piece")
     offset, tile_start = F.col("offset"), F.col("tile_start")
     first_tile = floor_div(F.greatest(offset - overlap, F.lit(0)), width) * width
@@ -127,8 +126,7 @@ def tile_records(
     visible = F.substr("piece", skipped + 1, tile_start + width + overlap - offset - skipped)
     in_order = F.sort_array(F.collect_list(F.struct(offset, visible.alias("text"))))
     return (
-        locate_bases(lines, block_lines, heavy_line)
-        .select("*", cut)
+        parts.select("*", cut)
         .withColumn("offset", offset + F.col("piece_no").cast("long") * width)
         .withColumn("tile_start", F.explode(tile_starts))
         .groupBy(*RECORD, "tile_start")
@@ -136,6 +134,36 @@ def tile_records(
     )
 
 
+def _recut(stored: DataFrame, width: int, overlap: int) -> DataFrame:
+    """Tiles from a `tile_table`. They are cut in place if each lies within a stored one, and else in one shuffle."""
+    layout = stored.schema["bases"].metadata
+    if "width" not in layout:
+        raise ValueError("these tiles don't say how they were cut; make them with tile_table")
+    if layout["width"] % width or layout["overlap"] < overlap:
+        own_bases = F.substring("bases", 1, layout["width"]).alias("bases")
+        return _gather_tiles(stored.select(*RECORD, F.col("tile_start").alias("offset"), own_bases), width, overlap)
+    if layout["width"] == width:
+        return stored.withColumn("bases", F.substring("bases", 1, width + overlap))
+    cut = stored.select(*RECORD, "tile_start", F.posexplode(pieces(F.col("bases"), width, overlap)).alias("n", "piece"))
+    return cut.where(F.col("n") < layout["width"] // width).select(
+        *RECORD, (F.col("tile_start") + F.col("n") * width).alias("tile_start"), F.col("piece").alias("bases")
+    )
+
+
+def tile_records(
+    lines: DataFrame, width: int, overlap: int, block_lines: int = BLOCK_LINES, heavy_line: int = HEAVY_LINE
+) -> DataFrame:
+    """``*RECORD, tile_start, bases``: each record's sequence, cut every ``width`` bases.
+
+    ``tile_start`` counts the bases before a tile. A tile answers for what starts in its own ``width``
+    bases, and shows ``overlap`` more so that it can see those things to their end. A `tile_table` gives
+    the same tiles as the lines that it was made from.
+    """
+    if "tile_start" in lines.columns:
+        return _recut(lines, width, overlap)
+    return _gather_tiles(locate_bases(lines, block_lines, heavy_line), width, overlap)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How sequences are divided among tasks. Exact results never depend on it."""
@@ -156,6 +184,11 @@ class Tiling:
         return tile_records(lines, self.width, overlap, self.block_lines, self.heavy_line)
 
 
+def tile_table(lines: DataFrame, tiling: Tiling = Tiling(), overlap: int = STORED_OVERLAP) -> DataFrame:
+    """Tiles to be stored. Their width and overlap are noted in the schema, which Parquet keeps."""
+    return tiling.tiles(lines, overlap).withMetadata("bases", {"width": tiling.width, "overlap": overlap})
+
+
 def record_lengths(tiles: DataFrame) -> DataFrame:
     """``*RECORD, n_bases`` for the records that have tiles."""
     return tiles.groupBy(*RECORD).agg(F.max(F.col("tile_start") + F.length("bases")).alias("n_bases"))

@@ -11,7 +11,8 @@ from strandwatch.operators.logs.entries import log_entries
 from strandwatch.operators.scaling import spread
 from strandwatch.operators.sequences.codon_tables import GeneticCode, dictionary_of, genetic_code
 from strandwatch.operators.sequences.frames import without_headers
-from strandwatch.sources.tables import read_table, stream_table, table_path
+from strandwatch.sources.storage import exists
+from strandwatch.sources.tables import TILE_TABLE, read_table, stream_table, table_path
 from strandwatch.sources.topics import Capture
 
 # Log lines carry no year. Models learn from the entries before the cut-off and are applied to the rest.
@@ -24,6 +25,12 @@ def fasta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fasta_lines")
 
 
+def sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What whole records are tiled from: the folder's tile table if one was written to the end, or else its lines."""
+    stored = table_path(data_dir, TILE_TABLE)
+    return spark.read.parquet(stored) if exists(spark, f"{stored}/_SUCCESS") else fasta_lines(spark, data_dir)
+
+
 def sequence_text(spark: SparkSession, data_dir: str, *, headers: bool = False) -> DataFrame:
     """Only the ``line`` of the FASTA lines, spread over the cores, for counts over all files together."""
     lines = fasta_lines(spark, data_dir).select("line")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwatch.models import coding_records, codon_profiles, gene_finder
-from strandwatch.plans.inputs import code_lines, fasta_files, fasta_lines
+from strandwatch.plans.inputs import code_lines, fasta_files, fasta_lines, sequences
 from strandwatch.sources.storage import work_folder, write_table
 from strandwatch.sources.tables import read_table
 
@@ -48,5 +48,5 @@ def coding_record_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coding_region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record divided into non-coding stretches and genes, with their strand and frame."""
-    tables = fasta_lines(spark, data_dir), fasta_files(spark, data_dir), code_lines(spark, data_dir)
+    tables = sequences(spark, data_dir), fasta_files(spark, data_dir), code_lines(spark, data_dir)
     return gene_finder.segment_records(*tables)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records
-from strandwatch.plans.inputs import code, dictionary, fasta_files, fasta_lines
+from strandwatch.plans.inputs import code, dictionary, fasta_files, fasta_lines, sequences
 from strandwatch.sources.reports import write_protein_fasta
 from strandwatch.sources.storage import work_folder, write_table
 from strandwatch.sources.tables import read_table
@@ -26,49 +26,49 @@ def assembly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amino_acid_counts_across_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amino-acid counts with reading frames that run through whole records."""
-    return count_variants.counts_across_lines(fasta_lines(spark, data_dir), code(spark, data_dir))
+    return count_variants.counts_across_lines(sequences(spark, data_dir), code(spark, data_dir))
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of ten or more unknown bases."""
-    return landmarks.sequence_gaps(fasta_lines(spark, data_dir))
+    return landmarks.sequence_gaps(sequences(spark, data_dir))
 
 
 def amino_acid_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ten or more codons of one amino acid, such as glutamine tracts."""
-    return landmarks.amino_acid_repeats(fasta_lines(spark, data_dir), code(spark, data_dir))
+    return landmarks.amino_acid_repeats(sequences(spark, data_dir), code(spark, data_dir))
 
 
 def stop_codon_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop codons per frame and GC content in windows of 1000 bases that start every 500."""
-    return landmarks.stop_codon_track(fasta_lines(spark, data_dir))
+    return landmarks.stop_codon_track(sequences(spark, data_dir))
 
 
 def open_reading_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate genes of 100 codons or more, from start codon to stop codon, on both strands."""
-    return genes.open_reading_frames(fasta_lines(spark, data_dir))
+    return genes.open_reading_frames(sequences(spark, data_dir))
 
 
 def best_reading_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's forward frame with the longest stretch free of stop codons."""
-    return genes.best_reading_frame(fasta_lines(spark, data_dir))
+    return genes.best_reading_frame(sequences(spark, data_dir))
 
 
 def codon_pair_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which neighbouring codons candidate genes use more or less than their amino acids predict."""
-    return genes.codon_pair_bias(fasta_lines(spark, data_dir), dictionary(spark, data_dir))
+    return genes.codon_pair_bias(sequences(spark, data_dir), dictionary(spark, data_dir))
 
 
 def codon_adaptation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each candidate gene follows its organism's preferred codons."""
-    tables = fasta_lines(spark, data_dir), fasta_files(spark, data_dir), code(spark, data_dir)
+    tables = sequences(spark, data_dir), fasta_files(spark, data_dir), code(spark, data_dir)
     return genes.codon_adaptation_index(*tables)
 
 
 def translate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's three proteins in lines of 60, stored as a table and as FASTA text."""
     folder = work_folder(spark, "proteins")
-    translated = proteins.translate_records(fasta_lines(spark, data_dir), code(spark, data_dir))
+    translated = proteins.translate_records(sequences(spark, data_dir), code(spark, data_dir))
     stored = write_table(translated, f"{folder}/table")
     write_protein_fasta(stored, f"{folder}/fasta")
     return stored
@@ -77,9 +77,9 @@ def translate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def peptide_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a record encodes one of the listed protein fragments."""
     probes = read_table(spark, data_dir, "peptide_probes")
-    return proteins.search_peptides(fasta_lines(spark, data_dir), code(spark, data_dir), probes)
+    return proteins.search_peptides(sequences(spark, data_dir), code(spark, data_dir), probes)
 
 
 def peptide_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many eight-residue peptides occur once, twice and so on."""
-    return proteins.peptide_spectrum(fasta_lines(spark, data_dir), code(spark, data_dir))
+    return proteins.peptide_spectrum(sequences(spark, data_dir), code(spark, data_dir))

@@ -30,6 +30,8 @@ SCHEMAS = {
         "interval_ms bigint, threshold int"
     ),
 }
+# An optional table that is derived from ``fasta_lines``, and read with the schema that it was stored with.
+TILE_TABLE = "fasta_tiles"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,11 +6,11 @@ from strandwatch.operators.logs import offsets, timelines
 from strandwatch.operators.logs.alerts import filter_by_severity
 from strandwatch.operators.logs.throttle import throttle
 from strandwatch.operators.sequences import count_variants, genes, landmarks, proteins, records, usage
-from strandwatch.operators.sequences.tiles import Tiling, tile_records
+from strandwatch.operators.sequences.tiles import Tiling, tile_records, tile_table
 from strandwatch.plans import inputs
 from strandwatch.plans.cross_checks import cross_check_sql
 from strandwatch.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_rows, session_settings, sql_rows
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan, session_settings, sql_rows
 from tests.made_up_tables import STANDARD_CODE
 
 TINY = Tiling(width=9, block_lines=3, heavy_line=60)
@@ -58,15 +58,40 @@ def test_finely_divided_work_without_broadcasts_gives_the_same_result(spark, tab
         assert_matches_sql(FINELY_DIVIDED[name](tables), cross_check_sql(name), awkward_dir)
 
 
+def slices_of_sequences(data_dir: str, width: int, overlap: int) -> list[tuple]:
+    sequences = "-- with: record_sequences\nSELECT file_id, header_line_no, bases FROM record_sequences"
+    return [
+        (file_id, header, start, bases[start : start + width + overlap])
+        for file_id, header, bases in sql_rows(sequences, data_dir)
+        for start in range(0, len(bases), width)
+    ]
+
+
 @pytest.mark.parametrize(
     ("width", "overlap", "block_lines", "heavy_line"),
     [(3, 11, 1, 10**6), (50, 0, 4, 0), (999, 5, 2**20, 10**6), (70, 2, 11, 20), (70, 2, 2**20, 60)],
 )
 def test_tiles_are_the_slices_of_each_sequence(tables, awkward_dir, width, overlap, block_lines, heavy_line):
-    sequences = "-- with: record_sequences\nSELECT file_id, header_line_no, bases FROM record_sequences"
-    expected = [
-        (file_id, header, start, bases[start : start + width + overlap])
-        for file_id, header, bases in sql_rows(sequences, awkward_dir)
-        for start in range(0, len(bases), width)
-    ]
+    expected = slices_of_sequences(awkward_dir, width, overlap)
     assert_rows(tile_records(tables.lines, width, overlap, block_lines, heavy_line), expected)
+
+
+@pytest.fixture(scope="module")
+def stored_tiles(spark, tables, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tiles") / "table")
+    tile_table(tables.lines, Tiling(width=90), overlap=10).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+@pytest.mark.parametrize(
+    ("width", "overlap", "n_shuffles"), [(90, 10, 0), (90, 0, 0), (5, 7, 0), (90, 11, 1), (70, 2, 1), (180, 2, 1)]
+)
+def test_stored_tiles_are_cut_anew_with_at_most_one_shuffle(stored_tiles, awkward_dir, width, overlap, n_shuffles):
+    tiles = tile_records(stored_tiles, width, overlap)
+    assert physical_plan(tiles).count("Exchange") == n_shuffles
+    assert_rows(tiles, slices_of_sequences(awkward_dir, width, overlap))
+
+
+def test_tiles_of_unknown_layout_are_refused(tables):
+    with pytest.raises(ValueError, match="tile_table"):
+        tile_records(tile_records(tables.lines, 90, 10), 90, 2)
