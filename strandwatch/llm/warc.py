@@ -29,14 +29,20 @@ def read_records(spark: SparkSession, path: str, version: str = "1.1") -> DataFr
 
     A record runs from one version line to the next. That trusts no length field, which damage may have
     changed, and lets many tasks share a file. A record whose version line is damaged joins the one before
-    it. Offsets in a compressed file count its uncompressed bytes.
+    it, and whatever stands before the first version line is a record too. Only a byte order mark at the
+    start and a bare version line at the end go unseen. Offsets in a compressed file count uncompressed bytes.
     """
     marker = VERSION_LINE.format(version)
     pieces = spark.read.text(path, lineSep=marker).select(
         F.col("_metadata.file_name").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.concat(F.lit(marker), "value").cast("binary").alias("record"),
+        F.col("value").cast("binary").alias("content"),
     )
-    pieces = store(pieces.withColumn("length", F.length("record")).where(F.col("length") > len(marker)))
-    return with_offsets(pieces, "length", ["archive"], "split", ["position"]).select("archive", "offset", "record")
+    pieces = store(pieces.withColumn("length", F.length("content") + len(marker)))
+    # Spark strips the version line that stands before every piece but a file's first.
+    opening = F.when(F.col("offset") > 0, F.lit(marker.encode())).otherwise(F.lit(b""))
+    records = with_offsets(pieces, "length", ["archive"], "split", ["position"]).select(
+        "archive", (F.col("offset") - F.length(opening)).alias("offset"), F.concat(opening, "content").alias("record")
+    )
+    return records.where(F.length("record") > 0)

@@ -70,3 +70,24 @@ def test_files_are_read_in_splits_and_the_first_of_two_replicas_decides(spark, t
     assert_rows(read[0], [(name, *record, "a") for name in ("1.warc", "2.warc.gz") for record in zip(offsets, records)])
     audit = audit_replicas(merkle_trees(reduce(DataFrame.union, read)), ["a", "b"]).where("status != 'intact'")
     assert_rows(audit.select("archive", "replica", "status", "offset"), [("1.warc", "b", "altered", offsets[17])])
+
+
+def test_damaged_version_lines_are_read_as_they_are(spark, tmp_path):
+    # Made-up records, and made-up damage to their version lines.
+    version, first, second = b"WARC/1.1\r\n", b"WARC/1.1\r\nfirst\r\n\r\n", b"WARC/1.1\r\nsecond\r\n\r\n"
+    files = {
+        "intact": [first, second],
+        "overwritten": [b"X" + first[1:], second],
+        "lost": [first.removeprefix(version), second],
+        "preceded": [b"junk", first, second],
+        "doubled": [first, version, second],
+        "empty": [],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"".join(records))
+    expected = [
+        (name, *placed)
+        for name, records in files.items()
+        for placed in zip(accumulate(map(len, records), initial=0), records)
+    ]
+    assert_rows(read_records(spark, str(tmp_path)), expected)
