@@ -42,6 +42,11 @@ def test_query_matches_its_sql_without_reading_the_lines(spark, tiled_dir, monke
     assert_matches_sql(result, cross_check_sql(name), tiled_dir)
 
 
+def test_the_gene_finder_gives_the_same_segments(spark, awkward_dir, tiled_dir):
+    segments = ready_made_queries()["coding_region_segments"]
+    assert_rows(segments(spark, tiled_dir), segments(spark, awkward_dir))
+
+
 def test_an_unfinished_tile_table_is_not_read(spark, awkward_dir, tmp_path):
     folder = shutil.copytree(awkward_dir, tmp_path / "data")
     (folder / "fasta_tiles.parquet").mkdir()
