@@ -19,6 +19,7 @@ from strandwatch.operators.sequences.records import RECORD
 from strandwatch.operators.sequences.tallies import line_pieces
 from strandwatch.operators.sequences.tiles import Tiling
 from strandwatch.operators.sequences.usage import with_organism
+from strandwatch.operators.spectra import occurrence_spectrum
 
 PEPTIDE_LENGTH = 8
 SEED_LENGTH = 4
@@ -139,11 +140,8 @@ def search_peptides(
     return hits.select("probe_id", *RECORD, "start_pos", "frame")
 
 
-def peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
-    """Replace ``bases`` with a row for each ``peptide``: adjacent residues without a miss or a stop.
-
-    A peptide is given as the number that has its residues for digits, which is exact and quick to group by.
-    """
+def _frame_peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
+    """The rows of `peptides`, with all those of one frame of a text in one array."""
     symbols = symbols_of(code, stops=False)
     coder = TripletCoder.of_labels(symbols)
     if len(coder.labels) ** length >= 2**63:
@@ -158,17 +156,30 @@ def peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
                 numbers = _pack(residues, length, len(coder.labels))[found]
                 yield coded.rows.append_column("peptide", pa.ListArray.from_arrays(bounds, numbers))
 
-    numbered = texts.mapInArrow(number, f"{texts.drop('bases').schema.toDDL()}, peptide array<bigint>")
-    return numbered.withColumn("peptide", F.explode("peptide"))
+    return texts.mapInArrow(number, f"{texts.drop('bases').schema.toDDL()}, peptide array<bigint>")
+
+
+def peptides(texts: DataFrame, code: GeneticCode, length: int) -> DataFrame:
+    """Replace ``bases`` with a row for each ``peptide``: adjacent residues without a miss or a stop.
+
+    A peptide is given as the number that has its residues for digits, which is exact and quick to group by.
+    """
+    return _frame_peptides(texts, code, length).withColumn("peptide", F.explode("peptide"))
 
 
 def peptide_spectrum(
     lines: DataFrame, code: GeneticCode, length: int = PEPTIDE_LENGTH, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """``occurrences, n_peptides``: exactly how many distinct peptides occur once, twice and so on."""
-    tiles = tiling.tiles(lines, overlap=3 * length - 1)
-    counts = peptides(tiles, code, length).groupBy("peptide").agg(F.count("*").alias("occurrences"))
-    return counts.groupBy("occurrences").agg(F.count("*").alias("n_peptides"))
+    """``occurrences, n_peptides``: exactly how many distinct peptides occur once, twice and so on.
+
+    Nearly every base may start a new peptide, so the text is measured first, and counted in that many more tasks.
+    """
+    text = "bases" if "tile_start" in lines.columns else "line"
+    n_bases = lines.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    radix = len(set(symbols_of(code, stops=False).values())) + 1
+    numbered = _frame_peptides(tiling.tiles(lines, overlap=3 * length - 1), code, length)
+    spectrum = occurrence_spectrum(numbered, "peptide", (radix**length).bit_length(), n_bases)
+    return spectrum.withColumnRenamed("n_distinct", "n_peptides")
 
 
 def distinct_peptides(
