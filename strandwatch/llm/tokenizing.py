@@ -2,12 +2,14 @@
 
 import json
 import os
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from strandwatch.llm.text_batches import flat_bytes
 
@@ -16,6 +18,13 @@ CACHED_WORDS = 600_000
 WORDS_PER_CALL = 256
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# A word that the tokenizer won't split further: Latin, Greek and Cyrillic letters that every Unicode version has.
+PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f\u0391-\u03a1\u03a3-\u03ce\u0410-\u044f]+$"
+# A byte-level vocabulary spells printable bytes as themselves, and the others with the characters after them.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = np.array([256 + UNPRINTABLE.index(n) if n in UNPRINTABLE else n for n in range(256)], "<u2")
+# UTF-8 never has this byte, so a vocabulary learned from text merges it with nothing.
+DIVIDER = b"\xff"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -29,11 +38,22 @@ def read_tokenizer(path: str | None = None) -> str:
     return definition
 
 
+def _divider_id(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> int | None:
+    """The id of `DIVIDER`, if words that it joins get from the merges alone the ids that they get apart."""
+    model, divider = tokenizer.model, DIVIDER.decode("latin-1")
+    if not isinstance(model, BPE) or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    return vocabulary[divider] if [token for token in vocabulary if divider in token] == [divider] else None
+
+
 class WordCachingEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
     Such a tokenizer never merges across the space that begins a word, so texts can be cut there and the
-    parts looked up. The names of special tokens are ordinary text.
+    parts looked up. Where only merges decide, words are also cut from the marks behind them, and plain ones
+    skip the tokenizer's splitting, which costs more than its merging. The names of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -44,8 +64,22 @@ class WordCachingEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._merger, self._divider_id = Tokenizer(self._tokenizer.model), _divider_id(self._tokenizer, vocabulary)
         self._known: dict[bytes, bytes] = {}
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, bounds: np.ndarray) -> None:
+        buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False).tolist()))
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        joined = (np.frombuffer(DIVIDER.join([*some, b""]), np.uint8) for some in batched(words, WORDS_PER_CALL))
+        spelled = (BYTE_SPELLING.take(data).tobytes().decode("utf-16-le") for data in joined)
+        encoded = (self._merger.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in spelled)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        is_divider = ids == self._divider_id
+        self._remember(words, ids[~is_divider], np.append(0, np.flatnonzero(is_divider) - np.arange(len(words))))
+
     def _learn(self, words: list[bytes]) -> None:
         texts = [word.decode(errors="replace") for word in words]
         encoded = (
@@ -54,9 +88,22 @@ class WordCachingEncoder:
         )
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         word_ends = np.cumsum([0, *map(len, map(str.encode, texts))])
-        cuts = ID_BYTES * np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        packed = ids.tobytes()
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise(cuts.tolist()))))
+        self._remember(words, ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right"))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, words.tolist())), pa.large_binary())
+        is_new = ids.is_null()
+        new = words[is_new.to_numpy(zero_copy_only=False)].tolist()
+        is_plain = np.zeros(len(new), bool)
+        if self._divider_id is not None:
+            matches = pc.match_substring_regex(distinct.filter(is_new).view(pa.large_string()), PLAIN_WORD)
+            is_plain = matches.to_numpy(zero_copy_only=False)
+            self._learn_plain(list(compress(new, is_plain.tolist())))
+        self._learn(list(compress(new, (~is_plain).tolist())))
+        return pc.replace_with_mask(ids, is_new, pa.array(list(map(self._known.__getitem__, new)), pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
@@ -64,14 +111,11 @@ class WordCachingEncoder:
         spaces = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces[~np.isin(data[spaces + 1], WIDE_SPACE_LEADS)]] = is_cut[offsets] = True
+        if self._divider_id is not None:
+            is_letter = (data | 0x20) - ord("a") < 26
+            is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(words.indices)
-        packed, bounds = flat_bytes(ids)
+        packed, bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return [packed[start:end].tobytes() for start, end in pairwise(bounds[np.searchsorted(cuts, offsets)])]

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -42,6 +43,34 @@ def test_cached_words_give_the_ids_of_whole_texts(encoder, plain_ids, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
+def test_plain_words_are_encoded_once_whatever_mark_follows_and_without_splitting(plain_ids, monkeypatch):
+    encoder, split = WordCachingEncoder(read_tokenizer()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (split.extend(words), learn(words)))
+    text = " crème, crème. crème walking! walking слово"
+    assert np.frombuffer(encoder.encode(as_bytes(pa.array([text])))[0], "<u4").tolist() == plain_ids(text)
+    assert sorted(split) == [b"!", b",", b"."] and len(encoder._known) == 6
+
+
+def test_any_character_in_a_word_gives_the_ids_of_the_whole_text(encoder, plain_ids):
+    texts = [f"{letter}a b{letter} c{letter}d it's{letter} {letter}".encode() for letter in map(chr, range(0x600))]
+    # The broken UTF-8 is made up for the test.
+    texts += [b"ab\xffcd \xff a\xc3 b\xa9c \xc1\x81 a\xc3, end\n"]
+    encoded = encoder.encode(as_bytes(pa.array(texts)))
+    expected = [plain_ids(text.decode(errors="replace")) for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
+def test_added_tokens_and_whole_word_lookups_are_honoured():
+    with_added, looking_up = Tokenizer.from_str(read_tokenizer()), json.loads(read_tokenizer())
+    with_added.add_tokens(["c++", "zzq"])
+    looking_up["model"].update(ignore_merges=True, merges=[])
+    text = "the c++ and azzqb, walking"
+    for definition in (with_added.to_str(), json.dumps(looking_up)):
+        [ids] = WordCachingEncoder(definition).encode(as_bytes(pa.array([text])))
+        assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
