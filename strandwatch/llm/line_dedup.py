@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.llm.banding import TILE, leader_rank, neighbourhoods, unsettled_tiles, with_anchors
-from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, settings, store
+from strandwatch.llm.sieves import sieved
+from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, settings, shuffle_width, store
 from strandwatch.llm.union_find import union_find
 from strandwatch.operators.scaling import join_skewed
 
@@ -20,6 +21,12 @@ FAST_AGGREGATES = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
 }
+# The fast map also ends with its one page of memory, so signatures are computed in more and smaller tasks.
+SIGNATURE_SPLIT, SIGNATURE_TASK_SIZE = 2, "4m"
+# Hashes, bitmaps and distinct lines hardly repeat, so a dictionary of them would be built only to be dropped.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+# Searching a line for another's shingles is quadratic, and beyond this length slower than comparing their sets.
+LONGEST_SEARCHED = 2048
 BLOCK_CHARS, LEAST_WEIGHT = 2**16, 512
 
 
@@ -36,7 +43,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
-    """``node, copies, bucket`` for each band of each distinct line.
+    """``node, copies`` for each distinct line, and a column with its bucket for each band, null if that is empty.
 
     One hash sends a shingle to one of the signature's minima, so a character costs the same however many
     bands there are. A short line takes several turns to fill them (Dahlgaard, Knudsen and Thorup, 2017),
@@ -63,7 +70,8 @@ def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
     )
     minima = [F.min(F.col("draw").bitwiseXOR((row - 2) << ROW_SHIFT)) for row in range(ROWS_PER_BAND)]
     buckets = draws.groupBy("node", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    return buckets.select("node", F.shiftright("band", 16).alias("copies"), "bucket")
+    by_band = (F.expr(f"max(if((band & 65535) = {n}, bucket, NULL)) AS bucket_{n}") for n in range(bands))
+    return buckets.groupBy("node", F.shiftright("band", 16).alias("copies")).agg(*by_band)
 
 
 def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
@@ -78,10 +86,11 @@ def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
     bits = hashes.selectExpr(
         "node",
         f"hash & {BITMAP_SIDE - 1} AS down",
-        f"hash >> 8 & {BITMAP_SIDE - 1} AS across",
+        f"shiftleft(1L, int(hash >> 8 & {BITMAP_SIDE - 1})) AS across",
         "shiftleft(1L, int(hash >>> 58)) AS bit",
     )
-    words = [F.expr(f"bit_or(if(across = {n}, bit, 0))") for n in range(BITMAP_SIDE)]
+    # A mask picks the word, since a branch on a hash can't be predicted.
+    words = [F.expr(f"bit_or(bit & (across << {63 - n} >> 63))") for n in range(BITMAP_SIDE)]
     rows = bits.groupBy("node", "down").agg(F.array(*words).alias("words"), sum(map(F.bit_count, words)).alias("n"))
     by_row = F.map_from_entries(F.collect_list(F.struct("down", "words"))).alias("rows")
     bitmaps = rows.groupBy("node").agg(by_row, F.sum("n").alias("n_bits"))
@@ -90,16 +99,54 @@ def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
     return lines.join(bitmaps.select("node", bitmap.alias("bitmap"), "n_bits").hint("merge"), "node")
 
 
-def _let(value: Column, test: Callable[[Column], Column]) -> Column:
-    """A test of a value that is computed once, however often the test names it."""
-    return F.exists(F.array(value), test)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed once, however often the expression names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _unshared(lists: Column) -> Column:
+    """What each of two lists has that the other hasn't."""
+    return _let(lists, lambda both: F.array(F.array_except(both[0], both[1]), F.array_except(both[1], both[0])))
+
+
+def _verdict_of_words(width: int, needed: int, whole: int) -> Column:
+    """Whether ``a`` and ``b`` have a similarity of ``needed / whole``, or null if their differing words can't tell.
+
+    A stretch is a word and the characters after it that its shingles reach. A shingle that only one line
+    has starts in a stretch that only that line has. So the lengths of those stretches bound the difference,
+    their shingles bound it closely, and a search for these in the other line makes it exact.
+    """
+    lines = F.col("a.line"), F.col("b.line")
+
+    def fits(only_in_a: Column, only_in_b: Column, size_a: str) -> Column:
+        return only_in_a.cast("long") * whole + only_in_b.cast("long") * needed <= F.col(size_a) * (whole - needed)
+
+    def by_shingles(own: Column) -> Column:
+        def exactly(side: int) -> Column:
+            return F.size(F.filter(own[side], lambda shingle: ~lines[1 - side].contains(shingle)))
+
+        is_short = F.greatest("a.n_runs", "b.n_runs") <= LONGEST_SEARCHED
+        searchable = is_short & F.is_valid_utf8(lines[0]) & F.is_valid_utf8(lines[1])
+        refuted = searchable & ~fits(exactly(0), exactly(1), "a.n_runs")
+        return F.when(fits(F.size(own[0]), F.size(own[1]), "a.n_bits"), True).when(refuted, False)
+
+    def by_stretches(own: Column) -> Column:
+        n_starts = (F.length(F.array_join(own[side], "")) - F.size(own[side]) * (width - 1) for side in (0, 1))
+        shingle = F.lit(f"(?d)(?=({'.' * width})).")
+        shingles = F.transform(own, lambda stretches: F.regexp_extract_all(F.array_join(stretches, "\n"), shingle))
+        return F.when(fits(*n_starts, "a.n_bits"), True).otherwise(_let(_unshared(shingles), by_shingles))
+
+    stretch = F.lit(f"(?s)(?=([^\n][^ \n]*+.{{{width - 1}}})).[^ \n]*+")
+    stretches = F.array(*(F.regexp_extract_all(F.concat(line, F.lit("\n" * (width - 1))), stretch) for line in lines))
+    return F.when(F.least("a.n_runs", "b.n_runs") > 1, _let(_unshared(stretches), by_stretches))
 
 
 def _similar(width: int, threshold: float) -> Column:
     """Whether the exact Jaccard similarity of the lines ``a`` and ``b`` reaches the threshold, to a millionth.
 
     Every bit in which two bitmaps differ proves a shingle that only one line has (Sandes et al., 2017).
-    That rules out most pairs, and never a similar one, before their shingles are listed.
+    That rules out most pairs, and never a similar one, before their shingles are listed. Most others
+    are decided by the words in which they differ, and only the rest by all their shingles.
     """
     needed, whole = round(threshold * 10**6), 10**6
     differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_SIDE**2)))
@@ -117,7 +164,8 @@ def _similar(width: int, threshold: float) -> Column:
         filled = F.when(F.length(line) < width, F.rpad(line, width, "\n")).otherwise(F.col(line))
         return F.regexp_extract_all(filled, F.lit(f"(?s)(?=({'.' * width}))."))
 
-    return F.when(possible, _let(F.struct(runs_of("a.line").alias("a"), runs_of("b.line").alias("b")), compare))
+    in_full = _let(F.struct(runs_of("a.line").alias("a"), runs_of("b.line").alias("b")), compare)
+    return F.when(possible, F.coalesce(_verdict_of_words(width, needed, whole), in_full))
 
 
 def _links_to_leaders(candidates: DataFrame, similar: Column) -> DataFrame:
@@ -139,12 +187,28 @@ def _links_among_followers(anchored: DataFrame, similar: Column, keep: Keep) ->
     return links.select("a.anchor", "b.anchor")
 
 
+def _members(signatures: DataFrame, keep: Keep) -> DataFrame:
+    """The `neighbourhoods` of the lines. Nearly all buckets hold one line, and are shuffled only as a bare key."""
+    bucket = F.explode(F.array(*signatures.drop("node", "copies").columns)).alias("bucket")
+    buckets = signatures.select("node", "copies", bucket).where(F.col("bucket").isNotNull())
+    with settings(signatures.sparkSession, FAST_AGGREGATES):
+        shared = keep(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    rank = leader_rank(F.col("node"), F.col("copies"))
+    return keep(neighbourhoods(keep(sieved(buckets, shared, "bucket").select("node", rank, "bucket"))))
+
+
 def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
     """``node, group`` for the lines that stand more than once or that verified links connect."""
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(SIGNATURE_SPLIT * shuffle_width(lines)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SIGNATURE_TASK_SIZE,
+    }
+    with settings(lines.sparkSession, FAST_AGGREGATES | small_tasks):
+        signatures = keep(_buckets(lines, width, bands))
+    members = _members(signatures, keep)
+    texts = sieved(lines, members, "node").groupBy("node").agg(F.first("line").alias("line"))
+    candidates = keep(texts.join(members, "node"))
     with settings(lines.sparkSession, FAST_AGGREGATES):
-        buckets = keep(_buckets(lines, width, bands))
-        members = keep(neighbourhoods(buckets.select("node", leader_rank(F.col("node"), F.col("copies")), "bucket")))
-        candidates = keep(lines.groupBy("node").agg(F.first("line").alias("line")).join(members, "node"))
         candidates = keep(_with_bitmaps(candidates, width))
     similar = _similar(width, threshold)
     links = keep(_links_to_leaders(candidates, similar))
@@ -152,13 +216,13 @@ def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, kee
     roots = union_find(links.select("node", "anchor").union(further), keep)
 
     connected = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    copied = buckets.where(F.col("copies") > 1).select("node", "node")
+    copied = signatures.where(F.col("copies") > 1).select("node", "node")
     return keep(connected.union(copied).groupBy("node").agg(F.min("root").alias("group")))
 
 
 def _surplus_lines(lines: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     """``document, surplus``: the numbers of the lines that are not the first of their group."""
-    places = lines.select("node", F.struct("document", "line_no").alias("place"))
+    places = sieved(lines, groups, "node").select("node", F.struct("document", "line_no").alias("place"))
     grouped = keep(join_skewed(places, groups.hint("shuffle_hash"), ["node"]).drop("node"))
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
     later = join_skewed(grouped, firsts, ["group"]).where("place != first")
@@ -179,7 +243,7 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, width: in
     texts. Other columns pass through, unless they have one of the two new names.
     """
     lines = _lines(documents)
-    with scratch_tables(documents.sparkSession) as keep:
+    with scratch_tables(documents.sparkSession) as keep, settings(documents.sparkSession, NO_DICTIONARIES):
         groups = _line_groups(lines, width, threshold, bands, keep)
         surplus = store(_surplus_lines(lines, groups, keep))
 

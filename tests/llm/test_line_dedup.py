@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strandwatch.llm import line_dedup, steps
@@ -67,3 +68,33 @@ def test_lone_pairs_just_above_the_threshold_are_found(spark):
     close = [pair for pair in pairs if jaccard_reaches(*sets[pair], 80) and not jaccard_reaches(*sets[pair], 83)]
     cleaned = remove_similar_lines(frame(spark, list(enumerate(map("\n".join, close)))))
     assert len(close) > 500 and cleaned.where("n_removed = 1").count() >= 0.99 * len(close)
+
+
+def compared_pairs(spark, pairs: list[tuple[str, str]]):
+    lines = frame(spark, list(enumerate(line for pair in pairs for line in pair)), "node bigint, line string")
+    lines = steps.store(line_dedup._with_bitmaps(lines, 8))
+    return lines.where("node % 2 = 0").alias("a").join(lines.alias("b"), F.expr("a.node + 1 = b.node"))
+
+
+@pytest.mark.parametrize("percent", [10, 80])
+def test_every_verdict_is_that_of_the_full_shingle_sets(spark, percent):
+    lines = [prose(8 + n % 80, n, 99) for n in range(400)]
+    pairs = [(line, edited(line, n % 5, n) + " more" * (n % 3)) for n, line in enumerate(lines)]
+    pairs += [(a.replace(old, new), b.replace(old, new)) for old, new in ("eé", "a𝛑", " _") for a, b in pairs[:150]]
+    pairs += [(a, b + "é") for a, b in pairs[:100]]
+    pairs += [(" abc", "xxxxx abc"), ("abc", "abc"), ("é", "éé"), ("ab " * 50, "ab " * 9), ("12345678", "123456789")]
+    found = compared_pairs(spark, pairs).where(line_dedup._similar(8, percent / 100)).select("a.node")
+    assert_rows(found, [(2 * n,) for n, pair in enumerate(pairs) if jaccard_reaches(*map(shingles, pair), percent)])
+    verifying = [node for node in re.split("[:+]- ", physical_plan(found)) if "array_except" in node]
+    assert len(verifying) == 1 and "Join " in verifying[0]
+
+
+def test_pairs_off_the_threshold_are_decided_by_their_differing_words(spark):
+    line = prose(90, 1, 99)
+    pairs = [(line, edited(line, n_edits, 1)) for n_edits in range(12)]
+    sets = {pair: [shingles(line) for line in pair] for pair in pairs}
+    clear = [pair for pair in pairs if jaccard_reaches(*sets[pair], 83) or not jaccard_reaches(*sets[pair], 79)]
+    verdicts = compared_pairs(spark, clear).select("a.node", line_dedup._verdict_of_words(8, 80, 100))
+    expected = [(2 * n, jaccard_reaches(*sets[pair], 80)) for n, pair in enumerate(clear)]
+    assert_rows(verdicts, expected)
+    assert {verdict for _, verdict in expected} == {True, False}
