@@ -19,8 +19,16 @@ from strandwatch.llm.banding import (
     unsettled_tiles,
     with_anchors,
 )
-from strandwatch.llm.steps import Keep, boxed, ceil_div, deal, scratch_tables, store
-from strandwatch.llm.text_batches import hash_windows, hash_words, per_text, scramble, split_words, struct_of
+from strandwatch.llm.steps import Keep, boxed, ceil_div, deal, scratch_tables, settings, store
+from strandwatch.llm.text_batches import (
+    SMALL_BATCHES,
+    hash_windows,
+    hash_words,
+    per_text,
+    scramble,
+    split_words,
+    struct_of,
+)
 from strandwatch.llm.union_find import union_find
 from strandwatch.operators.scaling import join_skewed
 
@@ -186,7 +194,7 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme = MinHashS
     without an id links with nothing, has no group and is kept. Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    with scratch_tables(documents.sparkSession) as keep:
+    with scratch_tables(documents.sparkSession) as keep, settings(documents.sparkSession, SMALL_BATCHES):
         sketches = keep(_sketches(documents, scheme))
         usable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         node = F.min("doc_id")

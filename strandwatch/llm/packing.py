@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandwatch.llm.steps import store
-from strandwatch.llm.text_batches import as_bytes, bounded_slices
+from strandwatch.llm.steps import settings, store
+from strandwatch.llm.text_batches import SMALL_BATCHES, as_bytes, bounded_slices
 from strandwatch.llm.tokenizing import ID_BYTES, WordCachingEncoder, read_tokenizer
 
 WINDOWS = (
@@ -23,7 +23,8 @@ WINDOWS = (
 )
 WINDOWS_PER_BATCH = 512
 LEFTOVERS_PER_TASK = 4096
-TEXT_BYTES_PER_CALL = 4 * 2**20
+# A reader takes 4,096 rows at once, but never from two row groups, and a sequence holds kilobytes.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
 
 _room = attrgetter("room")
 
@@ -137,7 +138,7 @@ def pack_documents(
         for batch in batches:
             encoder = encoder or WordCachingEncoder(definition.value)
             doc_ids, texts = batch["doc_id"].to_pylist(), as_bytes(batch["text"])
-            for part in bounded_slices(texts, TEXT_BYTES_PER_CALL):
+            for part in bounded_slices(texts):
                 for doc_id, ids in zip(doc_ids[part], encoder.encode(texts[part])):
                     yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
 
@@ -145,6 +146,8 @@ def pack_documents(
         still_open = []
         yield from _as_batches(packer.place(tokenized(batches), still_open), False, schema)
         yield from _as_batches(still_open, True, schema)
+        # The worker outlives its task, and would keep the room of the cached words while it idles.
+        pa.default_memory_pool().release_unused()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         still_open = []
@@ -153,7 +156,8 @@ def pack_documents(
         yield from _as_batches(packer.drain(still_open), False, schema)
 
     def numbered(windows: DataFrame, parity: int) -> DataFrame:
-        return store(windows.withColumn("sequence_id", 2 * F.monotonically_increasing_id() + parity))
+        with settings(windows.sparkSession, SMALL_BATCHES | SMALL_ROW_GROUPS):
+            return store(windows.withColumn("sequence_id", 2 * F.monotonically_increasing_id() + parity))
 
     packed = numbered(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, WINDOWS), 0)
     leftovers = packed.where("is_open")

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwatch.llm.steps import ceil_div, deal, document_key, shuffle_width, store, with_offsets
-from strandwatch.llm.text_batches import count_within, per_text, scramble, split_words
+from strandwatch.llm.steps import ceil_div, deal, document_key, settings, shuffle_width, store, with_offsets
+from strandwatch.llm.text_batches import SMALL_BATCHES, count_within, per_text, scramble, split_words
 
 SHARDS_PER_STRIPE = 16
 FEISTEL_STEPS = 6
@@ -128,7 +128,8 @@ def _draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     """Put each source's documents end to end, in the order of a hash."""
     size = per_text(lambda texts: pa.array(np.diff(split_words(texts).bounds)), "bigint")
-    sized = store(documents.select(document_key(), "source", size.alias("size")))
+    with settings(documents.sparkSession, SMALL_BATCHES):
+        sized = store(documents.select(document_key(), "source", size.alias("size")))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 1)
     part = F.shiftright(order, 63 - shuffle_width(documents).bit_length())
     sized = sized.withColumns({"source_key": F.xxhash64("source"), "order": order, "part": part})

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Working arrays take some tens of times the room of their text.
 SLICE_BYTES = 2**20
+# By default 10,000 rows go to Python at once, however long they are, and both sides keep the room they took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 class Words(NamedTuple):

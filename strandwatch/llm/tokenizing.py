@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import batched, chain, compress, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,9 @@ from tokenizers.models import BPE
 from strandwatch.llm.text_batches import flat_bytes
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+# Some 600,000 words of prose. Text without spaces has far longer ones, so their number would bound nothing.
+CACHED_BYTES = 24 * 2**20
+KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 WORDS_PER_CALL = 256
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -65,12 +67,12 @@ class WordCachingEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._merger, self._divider_id = Tokenizer(self._tokenizer.model), _divider_id(self._tokenizer, vocabulary)
-        self._known: dict[bytes, bytes] = {}
+        self._known = KNOWN_WORDS.empty_table()
 
     def _remember(self, words: list[bytes], ids: np.ndarray, bounds: np.ndarray) -> None:
         buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
         packed = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False).tolist()))
+        self._known = pa.concat_tables([self._known, pa.table([words, packed], schema=KNOWN_WORDS)])
 
     def _learn_plain(self, words: list[bytes]) -> None:
         joined = (np.frombuffer(DIVIDER.join([*some, b""]), np.uint8) for some in batched(words, WORDS_PER_CALL))
@@ -91,19 +93,18 @@ class WordCachingEncoder:
         self._remember(words, ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right"))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known.get, words.tolist())), pa.large_binary())
-        is_new = ids.is_null()
-        new = words[is_new.to_numpy(zero_copy_only=False)].tolist()
-        is_plain = np.zeros(len(new), bool)
-        if self._divider_id is not None:
-            matches = pc.match_substring_regex(distinct.filter(is_new).view(pa.large_string()), PLAIN_WORD)
-            is_plain = matches.to_numpy(zero_copy_only=False)
-            self._learn_plain(list(compress(new, is_plain.tolist())))
-        self._learn(list(compress(new, (~is_plain).tolist())))
-        return pc.replace_with_mask(ids, is_new, pa.array(list(map(self._known.__getitem__, new)), pa.large_binary()))
+        if self._known.nbytes > CACHED_BYTES:
+            self._known = KNOWN_WORDS.empty_table()
+        n_known, met = len(self._known), self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        if self._divider_id is not None and len(new):
+            is_plain = pc.match_substring_regex(new.view(pa.large_string()), PLAIN_WORD)
+            self._learn_plain(new.filter(is_plain).to_numpy(zero_copy_only=False).tolist())
+            new = new.filter(pc.invert(is_plain))
+        if len(new):
+            self._learn(new.to_numpy(zero_copy_only=False).tolist())
+        met = pa.concat_tables([met, self._known[n_known:]])
+        return met["ids"].combine_chunks().take(pc.index_in(distinct, met["word"]))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""

@@ -1,17 +1,20 @@
 import json
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strandwatch.llm import packing
 from strandwatch.llm.packing import Packer, Piece, pack_documents, piece_manifest
 from strandwatch.llm.text_batches import as_bytes
 from strandwatch.llm.tokenizing import WordCachingEncoder, read_tokenizer
@@ -71,6 +74,20 @@ def test_added_tokens_and_whole_word_lookups_are_honoured():
         assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
+def test_long_words_do_not_swell_the_cache(plain_ids):
+    # The runs of control characters are made up for the test: each is one word with a token for every byte.
+    texts = [f"{n}" + "\x01\x02" * 2**17 + " and so on" for n in range(16)]
+    encoder, before = WordCachingEncoder(read_tokenizer()), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for text in texts:
+            [ids] = encoder.encode(as_bytes(pa.array([text])))
+            assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 32 * 2**20
+    finally:
+        tracemalloc.stop()
+    assert np.frombuffer(ids, "<u4").tolist() == plain_ids(texts[-1])
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -110,3 +127,17 @@ def test_sequences_give_back_every_document(spark, plain_ids):
         covered.update((piece.doc_id, piece.start + at) for at in range(piece.length))
     assert covered == Counter((doc_id, at) for doc_id, _ in rows for at in range(len(expected[doc_id])))
     assert max(filled.values()) == 1024 and sum(length < 1016 for length in filled.values()) <= 1
+
+
+def test_a_large_partition_is_read_and_stored_in_small_batches(spark, plain_ids, monkeypatch):
+    def small_as_bytes(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 2 * 2**20:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return as_bytes(texts)
+
+    monkeypatch.setattr(packing, "as_bytes", small_as_bytes)
+    texts = [prose(700, n) for n in range(1000)]
+    sequences = pack_documents(frame(spark, list(enumerate(texts))).repartition(1))
+    assert piece_manifest(sequences).agg(F.sum("length")).first()[0] == sum(len(plain_ids(text)) + 1 for text in texts)
+    files = [pq.read_metadata(path) for path in sequences.inputFiles()]
+    assert max(file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)) < 1000
