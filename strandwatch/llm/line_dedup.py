@@ -23,6 +23,11 @@ FAST_AGGREGATES = {
 }
 # The fast map also ends with its one page of memory, so signatures are computed in more and smaller tasks.
 SIGNATURE_SPLIT, SIGNATURE_TASK_SIZE = 2, "4m"
+# By default, a task that collects more than 128 lists sorts its rows instead.
+MANY_LISTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**15)}
+# Lists that are being collected can't spill, so a task reads about a million keys at most.
+KEY_TASK_BYTES = str(8 * 2**20)
+LEAST_SLOTS, KEYS_PER_SLOT, LONG_LIST = 2**11, 2**16, 2**9
 # Hashes, bitmaps and distinct lines hardly repeat, so a dictionary of them would be built only to be dropped.
 NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 # Searching a line for another's shingles is quadratic, and beyond this length slower than comparing their sets.
@@ -187,12 +192,40 @@ def _links_among_followers(anchored: DataFrame, similar: Column, keep: Keep) ->
     return links.select("a.anchor", "b.anchor")
 
 
+def _repeated_keys(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Each value of ``key``, a 64-bit hash, that stands more than once among about ``n_keys``.
+
+    Shuffling a row costs many times what its key does, so keys travel in lists, one for each task and slot.
+    A long list keeps only two of each key before those of a slot meet, so a hot key can't swell its slot.
+    """
+
+    def at_most_twice(keys: Column) -> Column:
+        return F.filter(keys, lambda value, at: ~value.eqNullSafe(F.get(keys, at + 2)))
+
+    def repeats(keys: Column) -> Column:
+        return F.array_distinct(F.filter(keys, lambda value, at: value == F.get(keys, at + 1)))
+
+    slot = F.pmod(key, F.lit(max(LEAST_SLOTS, n_keys // KEYS_PER_SLOT))).alias("slot")
+    slotted = rows.select(key, slot, F.spark_partition_id().alias("task"))
+    lists = slotted.groupBy("slot", "task").agg(F.collect_list(key).alias("keys"))
+    thinned = F.when(F.size("keys") > LONG_LIST, _let(F.sort_array("keys"), at_most_twice)).otherwise(F.col("keys"))
+    slots = lists.groupBy("slot").agg(F.flatten(F.collect_list(thinned)).alias("keys"))
+    return slots.select(F.explode(_let(F.sort_array("keys"), repeats)).alias(key))
+
+
 def _members(signatures: DataFrame, keep: Keep) -> DataFrame:
     """The `neighbourhoods` of the lines. Nearly all buckets hold one line, and are shuffled only as a bare key."""
-    bucket = F.explode(F.array(*signatures.drop("node", "copies").columns)).alias("bucket")
+    bands = signatures.drop("node", "copies").columns
+    bucket = F.explode(F.array(*bands)).alias("bucket")
     buckets = signatures.select("node", "copies", bucket).where(F.col("bucket").isNotNull())
-    with settings(signatures.sparkSession, FAST_AGGREGATES):
-        shared = keep(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    n_keys = signatures.count() * len(bands)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": KEY_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": KEY_TASK_BYTES,
+        "spark.sql.shuffle.partitions": str(max(shuffle_width(signatures), n_keys >> 20)),
+    }
+    with settings(signatures.sparkSession, small_tasks):
+        shared = keep(_repeated_keys(buckets, "bucket", n_keys))
     rank = leader_rank(F.col("node"), F.col("copies"))
     return keep(neighbourhoods(keep(sieved(buckets, shared, "bucket").select("node", rank, "bucket"))))
 
@@ -202,6 +235,7 @@ def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, kee
     small_tasks = {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(SIGNATURE_SPLIT * shuffle_width(lines)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SIGNATURE_TASK_SIZE,
+        "parquet.block.size": KEY_TASK_BYTES,
     }
     with settings(lines.sparkSession, FAST_AGGREGATES | small_tasks):
         signatures = keep(_buckets(lines, width, bands))
@@ -212,7 +246,8 @@ def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, kee
         candidates = keep(_with_bitmaps(candidates, width))
     similar = _similar(width, threshold)
     links = keep(_links_to_leaders(candidates, similar))
-    further = _links_among_followers(keep(with_anchors(candidates, links)), similar, keep)
+    followers = candidates.where(F.size(F.array_remove("leaders", F.col("node"))) > 0)
+    further = _links_among_followers(keep(with_anchors(followers, links)), similar, keep)
     roots = union_find(links.select("node", "anchor").union(further), keep)
 
     connected = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
@@ -243,7 +278,7 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, width: in
     texts. Other columns pass through, unless they have one of the two new names.
     """
     lines = _lines(documents)
-    with scratch_tables(documents.sparkSession) as keep, settings(documents.sparkSession, NO_DICTIONARIES):
+    with scratch_tables(documents.sparkSession) as keep, settings(documents.sparkSession, NO_DICTIONARIES | MANY_LISTS):
         groups = _line_groups(lines, width, threshold, bands, keep)
         surplus = store(_surplus_lines(lines, groups, keep))
 

@@ -70,6 +70,17 @@ def test_lone_pairs_just_above_the_threshold_are_found(spark):
     assert len(close) > 500 and cleaned.where("n_removed = 1").count() >= 0.99 * len(close)
 
 
+def test_repeated_keys_are_found_without_shuffling_a_row_for_each(spark, capsys):
+    value = "CASE WHEN id % 5 = 0 THEN -1 WHEN id < 1000 THEN id div 5 * 5 WHEN id < 199000 THEN id ELSE id - 1000 END"
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(f"xxhash64({value}) AS key")
+    repeated = line_dedup._repeated_keys(rows, "key", 200_000)
+    expected = rows.groupBy("key").count().where("count > 1").select("key").collect()
+    assert sorted(repeated.collect()) == sorted(expected) and len(expected) == 1001
+    repeated.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 20_000
+
+
 def compared_pairs(spark, pairs: list[tuple[str, str]]):
     lines = frame(spark, list(enumerate(line for pair in pairs for line in pair)), "node bigint, line string")
     lines = steps.store(line_dedup._with_bitmaps(lines, 8))
