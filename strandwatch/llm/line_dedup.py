@@ -1,12 +1,12 @@
 """Removing lines that nearly repeat a line elsewhere in the corpus. No step runs Python in tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwatch.llm.banding import TILE, leader_rank, neighbourhoods, unsettled_tiles, with_anchors
-from strandwatch.llm.sieves import sieved
+from strandwatch.llm.sieves import sieved, with_sieve_verdict
 from strandwatch.llm.steps import Keep, boxed, deal, document_key, scratch_tables, settings, shuffle_width, store
 from strandwatch.llm.union_find import union_find
 from strandwatch.operators.scaling import join_skewed
@@ -16,18 +16,26 @@ ROWS_PER_BAND = 4
 ROW_SHIFT, TURN_SHIFT = 62, 48
 DRAWS_PER_MINIMUM = 3
 BITMAP_SIDE = 8
+BITMAP_BITS = 64 * BITMAP_SIDE**2
+# A bitmap is stored as an array. Where a line meets many others, its words are read faster from columns.
+PACKED_WORDS = tuple(f"bitmap[{n}]" for n in range(BITMAP_SIDE**2))
+WORD_COLUMNS = tuple(f"bits_{n}" for n in range(BITMAP_SIDE**2))
+# A line repeats itself if it sets less than this share of the bits that distinct shingles would.
+REPETITIVE_FILL = 0.85
 # By default, only partial aggregates have a fast map, of 2^16 groups. A task has ten groups for each of its lines.
 FAST_AGGREGATES = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
 }
+# The JVM only interprets longer methods, and Spark generates them for rows with many columns.
+COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # The fast map also ends with its one page of memory, so signatures are computed in more and smaller tasks.
 SIGNATURE_SPLIT, SIGNATURE_TASK_SIZE = 2, "4m"
 # By default, a task that collects more than 128 lists sorts its rows instead.
-MANY_LISTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**15)}
+MANY_LISTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**17)}
 # Lists that are being collected can't spill, so a task reads about a million keys at most.
 KEY_TASK_BYTES = str(8 * 2**20)
-LEAST_SLOTS, KEYS_PER_SLOT, LONG_LIST = 2**11, 2**16, 2**9
+LEAST_SLOTS, KEYS_PER_SLOT, LONG_LIST = 2**11, 2**18, 2**9
 # Hashes, bitmaps and distinct lines hardly repeat, so a dictionary of them would be built only to be dropped.
 NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 # Searching a line for another's shingles is quadratic, and beyond this length slower than comparing their sets.
@@ -79,8 +87,28 @@ def _buckets(lines: DataFrame, width: int, bands: int) -> DataFrame:
     return buckets.groupBy("node", F.shiftright("band", 16).alias("copies")).agg(*by_band)
 
 
+def _stretches(line: Column, width: int) -> Column:
+    """Each word of a line with the characters after it that its shingles reach."""
+    stretch = F.lit(f"(?s)(?=([^\n][^ \n]*+.{{{width - 1}}})).[^ \n]*+")
+    return F.regexp_extract_all(F.concat(line, F.lit("\n" * (width - 1))), stretch)
+
+
+def _shingles(stretches: Column, width: int) -> Column:
+    return F.regexp_extract_all(F.array_join(stretches, "\n"), F.lit(f"(?d)(?=({'.' * width}))."))
+
+
+def _shingle_set(line: Column, width: int) -> Column:
+    """The distinct shingles of a line. A stretch is cut into shingles only once, however often it stands there."""
+    shingles = F.array_distinct(_shingles(F.array_distinct(_stretches(line, width)), width))
+    return F.when(F.length(line) < width, F.array(line)).otherwise(shingles)
+
+
 def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
-    """Add a ``bitmap`` in which each shingle has set one bit. There are from ``n_bits`` to ``n_runs`` distinct ones."""
+    """Add a ``bitmap`` in which each of a line's ``n_runs`` shingles has set one bit.
+
+    There are from ``n_least`` to ``n_most`` distinct ones. Those of a line that repeats itself are counted,
+    since its length would be too loose a bound to rule out any pair.
+    """
     lines = deal(lines, "node").withColumn("n_runs", F.greatest(F.length("line") - (width - 1), F.lit(1)).cast("long"))
     hashes = (
         lines.select("node", F.encode("line", "UTF-32").alias("points"))
@@ -101,7 +129,11 @@ def _with_bitmaps(lines: DataFrame, width: int) -> DataFrame:
     bitmaps = rows.groupBy("node").agg(by_row, F.sum("n").alias("n_bits"))
     blank = F.array_repeat(F.lit(0), BITMAP_SIDE)
     bitmap = F.concat(*(F.coalesce(F.col("rows")[down], blank) for down in range(BITMAP_SIDE)))
-    return lines.join(bitmaps.select("node", bitmap.alias("bitmap"), "n_bits").hint("merge"), "node")
+    lines = lines.join(bitmaps.select("node", bitmap.alias("bitmap"), "n_bits").hint("merge"), "node")
+    is_repetitive = F.col("n_bits") < REPETITIVE_FILL * BITMAP_BITS * (1 - F.exp(-F.col("n_runs") / BITMAP_BITS))
+    lines = lines.withColumn("n_distinct", F.when(is_repetitive, F.size(_shingle_set(F.col("line"), width))))
+    bounds = {"n_least": F.coalesce("n_distinct", "n_bits"), "n_most": F.coalesce("n_distinct", "n_runs")}
+    return lines.withColumns(bounds).drop("n_bits", "n_distinct")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -114,17 +146,49 @@ def _unshared(lists: Column) -> Column:
     return _let(lists, lambda both: F.array(F.array_except(both[0], both[1]), F.array_except(both[1], both[0])))
 
 
+def _greatest_count(limit: Column, holds: Callable[[Column], Column]) -> Column:
+    """The greatest count up to ``limit`` for which a condition holds, or 0. It must hold for all lesser ones too."""
+
+    def with_bit(found: Column, bit: Column) -> Column:
+        tried = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when((tried <= limit) & holds(tried), tried).otherwise(found)
+
+    return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0)), F.lit(0), with_bit)
+
+
+def _middles(width: int) -> Column:
+    """The lines ``a`` and ``b`` without the shingles with which they both begin and both end."""
+    a, b = F.col("a.line"), F.col("b.line")
+    limit = F.least("a.n_runs", "b.n_runs")
+    head = _greatest_count(limit, lambda n: b.startswith(F.substring(a, 1, n + (width - 1))))
+    tail = _greatest_count(limit, lambda n: b.endswith(F.substr(a, F.col("a.n_runs") - n + 1)))
+
+    def middle(side: str, ends: Column) -> Column:
+        n_runs = F.greatest(F.col(f"{side}.n_runs") - ends[0] - ends[1], F.lit(0))
+        return F.substring(f"{side}.line", ends[0] + 1, n_runs + (width - 1))
+
+    return _let(F.array(head, tail), lambda ends: F.array(middle("a", ends), middle("b", ends)))
+
+
 def _verdict_of_words(width: int, needed: int, whole: int) -> Column:
     """Whether ``a`` and ``b`` have a similarity of ``needed / whole``, or null if their differing words can't tell.
 
-    A stretch is a word and the characters after it that its shingles reach. A shingle that only one line
-    has starts in a stretch that only that line has. So the lengths of those stretches bound the difference,
-    their shingles bound it closely, and a search for these in the other line makes it exact.
+    A shingle that only one line has lies in its middle, and starts in a stretch that only that middle has.
+    So the lengths of the middles bound the difference, the lengths and then the shingles of those stretches
+    bound it more closely, and a search for these in the other line makes it exact.
     """
     lines = F.col("a.line"), F.col("b.line")
 
-    def fits(only_in_a: Column, only_in_b: Column, size_a: str) -> Column:
-        return only_in_a.cast("long") * whole + only_in_b.cast("long") * needed <= F.col(size_a) * (whole - needed)
+    def fits(only_in_a: Column, only_in_b: Column, size_a: Column) -> Column:
+        return only_in_a.cast("long") * whole + only_in_b.cast("long") * needed <= size_a * (whole - needed)
+
+    def surely_fits(only_in: Callable[[int], Column]) -> Column:
+        return fits(only_in(0), only_in(1), F.col("a.n_least"))
+
+    def by_counts(n_own: Column) -> Column:
+        size_a = F.size(_shingle_set(lines[0], width)).cast("long")
+        may_fit = fits(n_own[0], n_own[1], F.col("a.n_most"))
+        return surely_fits(lambda side: n_own[side]) | (may_fit & fits(n_own[0], n_own[1], size_a))
 
     def by_shingles(own: Column) -> Column:
         def exactly(side: int) -> Column:
@@ -132,45 +196,59 @@ def _verdict_of_words(width: int, needed: int, whole: int) -> Column:
 
         is_short = F.greatest("a.n_runs", "b.n_runs") <= LONGEST_SEARCHED
         searchable = is_short & F.is_valid_utf8(lines[0]) & F.is_valid_utf8(lines[1])
-        refuted = searchable & ~fits(exactly(0), exactly(1), "a.n_runs")
-        return F.when(fits(F.size(own[0]), F.size(own[1]), "a.n_bits"), True).when(refuted, False)
+        searched = _let(F.array(exactly(0), exactly(1)), by_counts)
+        return F.when(surely_fits(lambda side: F.size(own[side])), True).when(searchable, searched)
 
     def by_stretches(own: Column) -> Column:
-        n_starts = (F.length(F.array_join(own[side], "")) - F.size(own[side]) * (width - 1) for side in (0, 1))
-        shingle = F.lit(f"(?d)(?=({'.' * width})).")
-        shingles = F.transform(own, lambda stretches: F.regexp_extract_all(F.array_join(stretches, "\n"), shingle))
-        return F.when(fits(*n_starts, "a.n_bits"), True).otherwise(_let(_unshared(shingles), by_shingles))
+        are_short = surely_fits(lambda side: F.length(F.array_join(own[side], "")) - F.size(own[side]) * (width - 1))
+        shingles = F.transform(own, lambda stretches: _shingles(stretches, width))
+        return F.when(are_short, True).otherwise(_let(_unshared(shingles), by_shingles))
 
-    stretch = F.lit(f"(?s)(?=([^\n][^ \n]*+.{{{width - 1}}})).[^ \n]*+")
-    stretches = F.array(*(F.regexp_extract_all(F.concat(line, F.lit("\n" * (width - 1))), stretch) for line in lines))
-    return F.when(F.least("a.n_runs", "b.n_runs") > 1, _let(_unshared(stretches), by_stretches))
+    def by_middles(middles: Column) -> Column:
+        are_short = surely_fits(lambda side: F.length(middles[side]) - (width - 1))
+        stretches = F.transform(middles, lambda middle: _stretches(middle, width))
+        return F.when(are_short, True).otherwise(_let(_unshared(stretches), by_stretches))
+
+    return F.when(F.least("a.n_runs", "b.n_runs") > 1, _let(_middles(width), by_middles))
+
+
+def _hashes_refute(width: int, needed: int, whole: int) -> Column:
+    """Whether ``a`` and ``b`` together have too many distinct shingles. Hashes that collide can only hide some."""
 
+    def hashes(side: str) -> Column:
+        # A sequence with a step would keep Spark from testing the pair inside its join.
+        starts = F.sequence(F.lit(0), F.col(f"{side}.n_runs").cast("int") - 1)
+        return _let(
+            F.encode(f"{side}.line", "UTF-32"),
+            lambda points: F.transform(starts, lambda at: F.xxhash64(F.substring(points, at * 4 + 1, 4 * width))),
+        )
 
-def _similar(width: int, threshold: float) -> Column:
+    n_joint = F.size(F.array_union(hashes("a"), hashes("b")))
+    return n_joint.cast("long") * (whole + needed) > (F.col("a.n_most") + F.col("b.n_most")) * whole
+
+
+def _similar(width: int, threshold: float, words: Sequence[str] = PACKED_WORDS) -> Column:
     """Whether the exact Jaccard similarity of the lines ``a`` and ``b`` reaches the threshold, to a millionth.
 
     Every bit in which two bitmaps differ proves a shingle that only one line has (Sandes et al., 2017).
-    That rules out most pairs, and never a similar one, before their shingles are listed. Most others
-    are decided by the words in which they differ, and only the rest by all their shingles.
+    That rules out most pairs, and never a similar one, before their shingles are listed. Pairs that may
+    have passed only because their bitmaps are crowded are tried on whole hashes. Most others are decided
+    by the words in which they differ, and only the rest by all their shingles.
     """
     needed, whole = round(threshold * 10**6), 10**6
-    differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_SIDE**2)))
-    possible = differing.cast("long") * (whole + needed) <= (F.col("a.n_runs") + F.col("b.n_runs")) * (whole - needed)
-
-    def compare(runs: Column) -> Column:
-        def reaches(only_in_a: Column, size_a: Column, size_b: Column) -> Column:
-            return only_in_a * (whole + needed) <= size_a * whole - size_b * needed
-
-        sizes = [F.size(F.array_distinct(runs[side])).cast("long") for side in "ab"]
-        only_in_a = F.size(F.array_except(runs["a"], runs["b"])).cast("long")
-        return _let(only_in_a, lambda n: reaches(n, F.col("a.n_bits"), F.col("b.n_runs")) | reaches(n, *sizes))
+    # Doubles hold these counts exactly, and are added without a test for overflow.
+    differing = F.expr(" + ".join(f"double(bit_count(a.{word} ^ b.{word}))" for word in words)) * (whole + needed)
+    allowed = (F.col("a.n_most") + F.col("b.n_most")) * (whole - needed)
+    is_doubtful = differing > allowed * F.exp(-F.greatest("a.n_most", "b.n_most") / BITMAP_BITS)
 
-    def runs_of(line: str) -> Column:
-        filled = F.when(F.length(line) < width, F.rpad(line, width, "\n")).otherwise(F.col(line))
-        return F.regexp_extract_all(filled, F.lit(f"(?s)(?=({'.' * width}))."))
+    def compare(sets: Column) -> Column:
+        size_a, size_b = (F.size(sets[side]).cast("long") for side in (0, 1))
+        only_in_a = F.size(F.array_except(sets[0], sets[1])).cast("long")
+        return only_in_a * (whole + needed) <= size_a * whole - size_b * needed
 
-    in_full = _let(F.struct(runs_of("a.line").alias("a"), runs_of("b.line").alias("b")), compare)
-    return F.when(possible, F.coalesce(_verdict_of_words(width, needed, whole), in_full))
+    in_full = _let(F.array(*(_shingle_set(F.col(f"{side}.line"), width) for side in "ab")), compare)
+    refuted = (differing > allowed) | (is_doubtful & _hashes_refute(width, needed, whole))
+    return F.when(~refuted, F.coalesce(_verdict_of_words(width, needed, whole), in_full))
 
 
 def _links_to_leaders(candidates: DataFrame, similar: Column) -> DataFrame:
@@ -183,34 +261,46 @@ def _links_to_leaders(candidates: DataFrame, similar: Column) -> DataFrame:
 def _links_among_followers(anchored: DataFrame, similar: Column, keep: Keep) -> DataFrame:
     followers = anchored.withColumn("weight", F.greatest("n_runs", F.lit(LEAST_WEIGHT)))
     followers = followers.withColumn("leader", F.explode(F.array_remove("leaders", F.col("node"))))
-    a, b = (deal(side, *TILE).alias(name) for side, name in zip(unsettled_tiles(followers, BLOCK_CHARS, keep), "ab"))
+    unpacked = {name: F.expr(f"coalesce(get(bitmap, {n}), 0L)") for n, name in enumerate(WORD_COLUMNS)}
+    sides = zip(unsettled_tiles(followers, BLOCK_CHARS, keep), "ab")
+    a, b = (deal(side, *TILE).withColumns(unpacked).alias(name) for side, name in sides)
     first_meeting = F.expr(
         "a.anchor != b.anchor AND (NOT b.is_open OR a.node < b.node)"
         " AND array_min(array_intersect(a.leaders, b.leaders)) = a.leader"
     )
     links = a.join(b.hint("merge"), list(TILE)).where(F.when(first_meeting, similar))
-    return links.select("a.anchor", "b.anchor")
+    with settings(anchored.sparkSession, COMPILED_METHODS):
+        return keep(links.select(F.col("a.anchor").alias("node"), "b.anchor").distinct())
 
 
 def _repeated_keys(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
-    """Each value of ``key``, a 64-bit hash, that stands more than once among about ``n_keys``.
+    """As ``key``, each of about ``n_keys`` 64-bit hashes that stands more than once in any columns. Null counts as 0.
 
-    Shuffling a row costs many times what its key does, so keys travel in lists, one for each task and slot.
-    A long list keeps only two of each key before those of a slot meet, so a hot key can't swell its slot.
+    Shuffling or grouping a row costs many times what its key does, so the keys of a task are sorted in one
+    array and cut into a list for each slot, which is a range of values. A long list keeps only two of each
+    key before those of a slot meet, so a hot key can't swell its slot.
     """
+    slot_bits = max(LEAST_SLOTS, n_keys // KEYS_PER_SLOT).bit_length() - 1
+
+    def n_before(slot: Column) -> Column:
+        return _greatest_count(F.size("keys"), lambda n: F.shiftright(F.get("keys", n - 1), 64 - slot_bits) < slot)
 
     def at_most_twice(keys: Column) -> Column:
         return F.filter(keys, lambda value, at: ~value.eqNullSafe(F.get(keys, at + 2)))
 
-    def repeats(keys: Column) -> Column:
-        return F.array_distinct(F.filter(keys, lambda value, at: value == F.get(keys, at + 1)))
-
-    slot = F.pmod(key, F.lit(max(LEAST_SLOTS, n_keys // KEYS_PER_SLOT))).alias("slot")
-    slotted = rows.select(key, slot, F.spark_partition_id().alias("task"))
-    lists = slotted.groupBy("slot", "task").agg(F.collect_list(key).alias("keys"))
+    tasks = rows.select(F.array(*map(F.zeroifnull, rows.columns)).alias("keys"), F.spark_partition_id().alias("task"))
+    tasks = tasks.groupBy("task").agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"))
+    half = F.lit(1 << slot_bits - 1)
+    cuts = tasks.withColumn("bounds", F.transform(F.sequence(-half, half), n_before))
+    cuts = cuts.withColumn("slot", F.explode(F.sequence(F.lit(1), F.size("bounds") - 1)))
+    start, end = F.get("bounds", F.col("slot") - 1), F.get("bounds", F.col("slot"))
+    lists = cuts.select("slot", F.slice("keys", start + 1, end - start).alias("keys"))
     thinned = F.when(F.size("keys") > LONG_LIST, _let(F.sort_array("keys"), at_most_twice)).otherwise(F.col("keys"))
-    slots = lists.groupBy("slot").agg(F.flatten(F.collect_list(thinned)).alias("keys"))
-    return slots.select(F.explode(_let(F.sort_array("keys"), repeats)).alias(key))
+    slots = lists.groupBy("slot").agg(F.sort_array(F.flatten(F.collect_list(thinned))).alias("keys"))
+    # Outside a lambda, Spark sorts and compares the keys in generated code.
+    following = (F.slice("keys", start, F.size("keys")) for start in (2, 3))
+    keys = slots.select(F.inline(F.arrays_zip("keys", *following)).alias(key, "next", "after_next"))
+    return keys.where((F.col(key) == F.col("next")) & ~F.col(key).eqNullSafe(F.col("after_next"))).select(key)
 
 
 def _members(signatures: DataFrame, keep: Keep) -> DataFrame:
@@ -225,39 +315,49 @@ def _members(signatures: DataFrame, keep: Keep) -> DataFrame:
         "spark.sql.shuffle.partitions": str(max(shuffle_width(signatures), n_keys >> 20)),
     }
     with settings(signatures.sparkSession, small_tasks):
-        shared = keep(_repeated_keys(buckets, "bucket", n_keys))
+        shared = keep(_repeated_keys(signatures.select(*bands), "bucket", n_keys))
     rank = leader_rank(F.col("node"), F.col("copies"))
     return keep(neighbourhoods(keep(sieved(buckets, shared, "bucket").select("node", rank, "bucket"))))
 
 
-def _line_groups(lines: DataFrame, width: int, threshold: float, bands: int, keep: Keep) -> DataFrame:
-    """``node, group`` for the lines that stand more than once or that verified links connect."""
+def _signatures(lines: DataFrame, width: int, bands: int, keep: Keep) -> DataFrame:
     small_tasks = {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(SIGNATURE_SPLIT * shuffle_width(lines)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SIGNATURE_TASK_SIZE,
         "parquet.block.size": KEY_TASK_BYTES,
     }
     with settings(lines.sparkSession, FAST_AGGREGATES | small_tasks):
-        signatures = keep(_buckets(lines, width, bands))
-    members = _members(signatures, keep)
-    texts = sieved(lines, members, "node").groupBy("node").agg(F.first("line").alias("line"))
+        return keep(_buckets(lines, width, bands))
+
+
+def _suspects(lines: DataFrame, copied: DataFrame, members: DataFrame) -> DataFrame:
+    """``node, place, line`` wherever a copied line or a member stands, and for some others. Members have a ``line``."""
+    suspects = sieved(lines, copied.union(members.select("node")), "node")
+    return with_sieve_verdict(suspects, members, "node", "is_member").select(
+        "node", F.struct("document", "line_no").alias("place"), F.when(F.col("is_member"), F.col("line")).alias("line")
+    )
+
+
+def _line_groups(
+    suspects: DataFrame, copied: DataFrame, members: DataFrame, width: int, threshold: float, keep: Keep
+) -> DataFrame:
+    """``node, group`` for the lines that stand more than once or that verified links connect."""
+    texts = suspects.where(F.col("line").isNotNull()).groupBy("node").agg(F.first("line").alias("line"))
     candidates = keep(texts.join(members, "node"))
-    with settings(lines.sparkSession, FAST_AGGREGATES):
+    with settings(suspects.sparkSession, FAST_AGGREGATES):
         candidates = keep(_with_bitmaps(candidates, width))
-    similar = _similar(width, threshold)
-    links = keep(_links_to_leaders(candidates, similar))
+    links = keep(_links_to_leaders(candidates, _similar(width, threshold)))
     followers = candidates.where(F.size(F.array_remove("leaders", F.col("node"))) > 0)
-    further = _links_among_followers(keep(with_anchors(followers, links)), similar, keep)
+    anchored = keep(with_anchors(followers, links))
+    further = _links_among_followers(anchored, _similar(width, threshold, WORD_COLUMNS), keep)
     roots = union_find(links.select("node", "anchor").union(further), keep)
 
     connected = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    copied = signatures.where(F.col("copies") > 1).select("node", "node")
-    return keep(connected.union(copied).groupBy("node").agg(F.min("root").alias("group")))
+    return keep(connected.union(copied.select("node", "node")).groupBy("node").agg(F.min("root").alias("group")))
 
 
-def _surplus_lines(lines: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
+def _surplus_lines(places: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     """``document, surplus``: the numbers of the lines that are not the first of their group."""
-    places = sieved(lines, groups, "node").select("node", F.struct("document", "line_no").alias("place"))
     grouped = keep(join_skewed(places, groups.hint("shuffle_hash"), ["node"]).drop("node"))
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
     later = join_skewed(grouped, firsts, ["group"]).where("place != first")
@@ -279,8 +379,11 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, width: in
     """
     lines = _lines(documents)
     with scratch_tables(documents.sparkSession) as keep, settings(documents.sparkSession, NO_DICTIONARIES | MANY_LISTS):
-        groups = _line_groups(lines, width, threshold, bands, keep)
-        surplus = store(_surplus_lines(lines, groups, keep))
+        signatures = _signatures(lines, width, bands, keep)
+        copied, members = keep(signatures.where(F.col("copies") > 1).select("node")), _members(signatures, keep)
+        suspects = keep(_suspects(lines, copied, members))
+        groups = _line_groups(suspects, copied, members, width, threshold, keep)
+        surplus = store(_surplus_lines(suspects.drop("line"), groups, keep))
 
     rows = boxed(documents).join(surplus.hint("shuffle_hash"), "document", "left")
     rows = rows.select("row", "surplus", F.explode(F.array(F.split("row.text", "\n"))).alias("lines"))

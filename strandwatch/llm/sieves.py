@@ -1,11 +1,20 @@
 """Dropping most of the rows that a join won't match, before they are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_WORD, MOST_WORDS = 8, 2**20
 
 
+def _sieve(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter, and the condition on which a key that passes joins one of them."""
+    n_words = min(1 << (wanted.count() // KEYS_PER_WORD).bit_length(), MOST_WORDS)
+    word = F.col(key).bitwiseAND(n_words - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key} >>> {shift} & 63))" for shift in (46, 52, 58)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(sieve), (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key``, a 64-bit hash, is in the stored table ``wanted``, and those of some other keys.
 
@@ -13,9 +22,10 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     at most `MOST_WORDS` rows, which lets under 4% of the other keys through up to 8 million wanted ones,
     and more beyond that. The rows of one key pass or fail together.
     """
-    n_words = min(1 << (wanted.count() // KEYS_PER_WORD).bit_length(), MOST_WORDS)
-    word = F.col(key).bitwiseAND(n_words - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({key} >>> {shift} & 63))" for shift in (46, 52, 58)))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(*_sieve(wanted, key), "left_semi")
+
+
+def with_sieve_verdict(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows, with a column that says whether they would be among the `sieved` ones."""
+    judged = rows.join(*_sieve(wanted, key), "left")
+    return judged.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")

@@ -109,3 +109,50 @@ def test_pairs_off_the_threshold_are_decided_by_their_differing_words(spark):
     expected = [(2 * n, jaccard_reaches(*sets[pair], 80)) for n, pair in enumerate(clear)]
     assert_rows(verdicts, expected)
     assert {verdict for _, verdict in expected} == {True, False}
+
+
+def test_only_the_middles_of_near_copies_are_compared(spark):
+    head, tail = prose(40, 1, 99) + " é𝛑 1234567", "7654321 𝛑é " + prose(40, 2, 99)
+    pairs = [(f"{head}old{tail}", f"{head}newer{tail}"), (head, f"{head}!"), ("a" * 20, "b" * 30)]
+    middles = compared_pairs(spark, pairs).orderBy("a.node").select(line_dedup._middles(8)).collect()
+    expected = [["1234567old7654321", "1234567newer7654321"], ["1234567", "1234567!"], ["a" * 20, "b" * 30]]
+    assert [row[0] for row in middles] == expected
+
+
+def test_shingles_of_lines_that_repeat_themselves_are_counted(spark):
+    lines = ["again and " * 900, "é𝛑" * 40, f"{prose(30, 1, 99)} " * 3]
+    bounds = line_dedup._with_bitmaps(frame(spark, list(enumerate(lines)), "node bigint, line string"), 8)
+    sizes = [len(shingles(line)) for line in lines]
+    assert_rows(bounds.select("node", "n_least", "n_most"), [(n, size, size) for n, size in enumerate(sizes)])
+
+
+def test_verdicts_on_long_and_repetitive_lines_are_those_of_the_full_sets(spark):
+    lines = [prose(100 + 10 * n, n, 99) for n in range(90)]
+    pairs = [(line, edited(line, len(line) // (70 + 20 * (n % 9)), n)) for n, line in enumerate(lines)]
+    pairs += [(f"{a[:300]} " * (1 + n % 9), f"{b[:300]} " * (1 + n % 4)) for n, (a, b) in enumerate(pairs)]
+    pairs += [(a.replace("a", "𝛑"), b.replace("a", "𝛑")) for a, b in pairs[::5]]
+    similar = [jaccard_reaches(*map(shingles, pair), 80) for pair in pairs]
+    verdicts = line_dedup._similar(8, 0.8).eqNullSafe(True), line_dedup._hashes_refute(8, 80, 100)
+    found, refuted = zip(*compared_pairs(spark, pairs).orderBy("a.node").select(*verdicts).collect())
+    assert list(found) == similar and 40 < sum(similar) < len(pairs) - 40
+    assert sum(refuted) > 0.8 * similar.count(False) and not any(map(all, zip(refuted, similar)))
+
+
+def test_keys_that_repeat_across_columns_are_found(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    rows = frame(spark, [(least, 1), (greatest, least), (-1, -1), (2, greatest), (3, None)], "x bigint, y bigint")
+    assert_rows(line_dedup._repeated_keys(rows, "key", 10), [(least,), (-1,), (greatest,)])
+
+
+def test_surplus_lines_are_found_in_two_scans(spark, monkeypatch):
+    line = prose(60, 1, 99)
+    rows = [(1, f"{line}\ntwice"), (2, f"twice\n{edited(line, 1, 1)}\nonce")]
+    documents, plans, write_table = steps.store(frame(spark, rows)), [], steps.write_table
+
+    def note_and_write(step, folder):
+        plans.append(physical_plan(step))
+        return write_table(step, folder)
+
+    monkeypatch.setattr(steps, "write_table", note_and_write)
+    assert_rows(remove_similar_lines(documents), plainly_cleaned(rows))
+    assert sum("split(text" in plan for plan in plans) == 2

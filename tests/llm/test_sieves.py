@@ -1,7 +1,7 @@
 import pytest
 
 from strandwatch.llm import sieves
-from strandwatch.llm.sieves import sieved
+from strandwatch.llm.sieves import sieved, with_sieve_verdict
 
 
 @pytest.mark.parametrize(("most_words", "most_passing"), [(sieves.MOST_WORDS, 6000), (16, 100_000)])
@@ -12,3 +12,11 @@ def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, most
     ids = [row.id for row in passed.collect()]
     assert passed.columns == rows.columns and set(ids) >= set(range(2000))
     assert len(ids) == len(set(ids)) <= most_passing
+
+
+def test_a_verdict_marks_the_sieved_rows_and_drops_none(spark):
+    rows = spark.range(10_000).selectExpr("id", "xxhash64(id) AS key")
+    wanted = rows.where("id < 200").select("key")
+    judged = with_sieve_verdict(rows, wanted, "key", "passes")
+    assert judged.columns == ["id", "key", "passes"] and judged.count() == 10_000
+    assert sorted(judged.where("passes").drop("passes").collect()) == sorted(sieved(rows, wanted, "key").collect())
